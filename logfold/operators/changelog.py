@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,16 @@ from logfold.operators.ordered import running, total, with_previous
 from logfold.session import materialize
 
 
-def latest_by_key(changes: DataFrame, keys: Sequence[str], order: str = "seq", **extras: Column) -> DataFrame:
+def latest_by_key(
+    changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), **extras: Column
+) -> DataFrame:
     """Each key's row with the highest `order`, deletes included, plus any named aggregates.
 
     Every task reduces its rows to one per key before the shuffle.
     """
     payload = F.struct(*(column for column in changes.columns if column not in keys))
     aggregates = [aggregate.alias(name) for name, aggregate in extras.items()]
-    latest = changes.groupBy(*keys).agg(F.max_by(payload, order).alias("_latest"), *aggregates)
+    latest = changes.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_latest"), *aggregates)
     return latest.select(*keys, "_latest.*", *extras).select(*changes.columns, *extras)
 
 
@@ -49,15 +51,27 @@ def regroup_history(
     *,
     opening_groups: DataFrame | None = None,
     opening_counts: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Every revision of `regroup_count`, as (seq, sub, group, count).
 
     A change first lowers its key's previous group (`sub` 0), then raises the new one (`sub` 1),
     even if both are the same. To continue earlier work, pass each key's group and each group's
-    count as they stood.
+    count as they stood. `keep` stores the steps, which are read more than once.
     """
     moves = with_previous(changes.select(key, group, "seq"), [key], ["seq"], [group], opening=opening_groups)
     steps = moves.select("seq", F.posexplode(F.array(f"previous.{group}", group)).alias("sub", group))
-    steps = materialize(steps.dropna(subset=group))
+    steps = keep(steps.dropna(subset=group))
     signed = F.when(F.col("sub") == 0, -1).otherwise(1)
     return running(steps, [group], ["seq", "sub"], {"count": total(signed)}, opening=opening_counts)
+
+
+def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], removed: str) -> DataFrame:
+    """The changelog from one table to another: new and altered rows, and those that are gone.
+
+    A row that is gone keeps only its keys and has the added column `removed` set.
+    """
+    payload = F.struct(*(column for column in after.columns if column not in keys))
+    old, new = before.select(*keys, payload.alias("_old")), after.select(*keys, payload.alias("_new"))
+    changed = old.join(new, list(keys), "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return changed.select(*keys, "_new.*", F.col("_new").isNull().alias(removed))

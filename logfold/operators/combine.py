@@ -17,3 +17,9 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def stack_named(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """Like `stack`, with each part's name in a first column called `label`."""
     return stack(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
+
+
+def add_up(parts: Iterable[DataFrame], key: str) -> DataFrame:
+    """Stack the parts and sum each of their other columns per key."""
+    terms = stack(parts)
+    return terms.groupBy(key).agg(*(F.sum(column).alias(column) for column in terms.columns if column != key))

@@ -28,14 +28,16 @@ def first_deliveries(rows: DataFrame, identity: Sequence[str], order: str = "seq
     return firsts.select(*identity, "_first.*", "deliveries", *extras).select(*rows.columns, "deliveries", *extras)
 
 
-def with_delivery_tallies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+def with_delivery_tallies(stream: DataFrame, identity: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
     """Add to each micro-batch one tally row per identity in it: its deliveries since the start.
 
     Run the stream in update mode and read its batches with `new_deliveries`. The state store holds
     one number per identity and never expires it, since a retry can come at any time. Unlike
     `dropDuplicates`, this combines copies before the shuffle and lets the earliest copy win.
+    `counted` is a cheaper stream of the same records to tally, such as the one before parsing.
     """
-    tallies = stream.dropna(subset=list(identity)).groupBy(*identity).agg(F.count("*").alias(_EVER))
+    identified = (stream if counted is None else counted).dropna(subset=list(identity))
+    tallies = identified.groupBy(*identity).agg(F.count("*").alias(_EVER))
     return stream.unionByName(tallies, allowMissingColumns=True)
 
 

@@ -12,6 +12,11 @@ from logfold.operators.ordered import running, total
 _PRELIMINARY_GROUPS = 256
 
 
+def top_overall(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
+    """The first `size` rows, with their `place` from 1. Each task sends on only its own first `size`."""
+    return rows.orderBy(*order).limit(size).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int) -> DataFrame:
     """The first `size` rows of each key, with their `place` from 1.
 

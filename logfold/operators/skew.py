@@ -83,7 +83,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     fewest_samples = piece_rows // stride if keys else 1
 
     points = rows.select(_point(keys, order).alias("point"))
-    with cached(points.where(F.pmod(F.xxhash64("point"), F.lit(stride)) == 0)) as sample:
+    with cached(points.where(F.pmod(F.xxhash64("point"), F.lit(stride)) == 0), eager=False) as sample:
         sampled, largest = sample.groupBy("point.key_hash").count().agg(F.sum("count"), F.max("count")).first()
         if not sampled or largest < max(fewest_samples, sampled / pieces):
             return None

@@ -53,10 +53,16 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of a block. Lost partitions are recomputed."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Keep `rows` cached for the length of a block. Lost partitions are recomputed.
+
+    An eager cache is filled first, so that concurrent readers do not each compute it.
+    """
+    rows.persist()
     try:
-        yield rows.persist()
+        if eager:
+            rows.write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -1,0 +1,78 @@
+"""Message-broker topics, and topics kept in folders for sites without a broker."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logfold.sources.datasets import ARCHIVE
+from logfold.sources.outputs import append_batch
+
+WIRE_SCHEMA = "key BINARY, value BINARY"
+
+
+class Broker(Protocol):
+    """Where applications read and publish keyed byte records."""
+
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        """A topic as a stream with the archive's columns, from its earliest record on a first run."""
+
+    def send(self, records: DataFrame, topic: str, batch: int) -> None:
+        """Publish one batch of binary (key, value) records."""
+
+
+def from_connector(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source with the archive's columns."""
+    return records.select(
+        "topic",
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("logged_at"),
+        F.col("key").alias("key_bytes"),
+        F.col("value").alias("value_bytes"),
+    )
+
+
+@dataclass(frozen=True)
+class KafkaBroker:
+    """Topics behind Spark's Kafka connector, whose package must be on the classpath.
+
+    Its sink is at-least-once: a batch replayed after a failure is sent again, with the same records.
+    `options` are passed to both source and sink, for security settings or rate limits.
+    """
+
+    servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def source_options(self, topic: str) -> dict[str, str]:
+        defaults = {"startingOffsets": "earliest", "kafka.isolation.level": "read_committed"}
+        return {**defaults, **self.options, "kafka.bootstrap.servers": self.servers, "subscribe": topic}
+
+    def sink_options(self, topic: str) -> dict[str, str]:
+        defaults = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
+        return {**defaults, **self.options, "kafka.bootstrap.servers": self.servers, "topic": topic}
+
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        return from_connector(spark.readStream.format("kafka").options(**self.source_options(topic)).load())
+
+    def send(self, records: DataFrame, topic: str, batch: int) -> None:
+        records.write.format("kafka").options(**self.sink_options(topic)).save()
+
+
+@dataclass(frozen=True)
+class FolderBroker:
+    """Input topics from archive files that arrive in `inbox`; output topics as logs under `outbox`."""
+
+    inbox: str
+    outbox: str
+
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        records = spark.readStream.schema(ARCHIVE.schema).option("recursiveFileLookup", "true").parquet(self.inbox)
+        return records.where(F.col("topic") == topic)
+
+    def send(self, records: DataFrame, topic: str, batch: int) -> None:
+        append_batch(records, f"{self.outbox}/{topic}", batch)

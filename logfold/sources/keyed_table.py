@@ -38,7 +38,7 @@ class KeyedTable:
         """The whole table."""
         base, recent = self._base_and_recent()
         unchanged = base.join(recent, list(self.keys), "left_anti").select(*base.columns)
-        return unchanged.unionByName(latest_by_key(recent, self.keys, "batch")).drop("batch")
+        return unchanged.unionByName(latest_by_key(recent, self.keys, ["batch"])).drop("batch")
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows with the keys that occur in `wanted`.
@@ -54,7 +54,7 @@ class KeyedTable:
 
     def current(self, versions: DataFrame) -> DataFrame:
         """The newest of each key's versions."""
-        return latest_by_key(versions, self.keys, "batch").drop("batch")
+        return latest_by_key(versions, self.keys, ["batch"]).drop("batch")
 
     def upsert(self, changed: DataFrame, number: int) -> None:
         """Commit new rows for some keys as batch `number`. Offering a number again does nothing."""

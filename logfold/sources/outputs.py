@@ -62,19 +62,19 @@ def stage(rows: DataFrame, path: str, partition_by: str | None = None) -> Staged
     return StagedWrite(rows.hint("rebalance", partition_by), path, [partition_by])
 
 
-def commit_batch(staged: StagedWrite, path: str, number: int, fan_out: bool = False) -> None:
-    """Make staged rows a log's batch `number`, unless an earlier attempt did so already.
+def commit_as(staged: StagedWrite, path: str, folder: str, fan_out: bool = False) -> None:
+    """Make staged rows the folder `<path>/<folder>`, unless an earlier attempt did so already.
 
     With `fan_out`, each staged partition goes to a log of its own, `<path>/<column>=<value>`.
     """
     for partition in staged.partitions() if fan_out else [""]:
-        staged.commit(f"{path}/{partition}/{BATCH}{number}", partition)
+        staged.commit(f"{path}/{partition}/{folder}", partition)
     staged.discard()
 
 
 def append_batch(rows: DataFrame, path: str, number: int, fan_out_by: str | None = None) -> None:
     """Append a numbered batch to a log, or to one log per value of a column, at most once."""
-    commit_batch(stage(rows, path, fan_out_by), path, number, fan_out_by is not None)
+    commit_as(stage(rows, path, fan_out_by), path, f"{BATCH}{number}", fan_out=fan_out_by is not None)
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
