@@ -7,7 +7,7 @@ checkpoints, the file system must rename atomically.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,24 +43,24 @@ class Folder:
 
 
 class StagedWrite:
-    """Rows written under `<destination>/_staging`, where readers do not look.
+    """Files that `write` puts under `<destination>/_staging`, where readers do not look.
 
     Every attempt gets a folder of its own, so a failed one cannot mix with its successor. These
     folders are the only ones that the library ever moves or removes.
     """
 
-    def __init__(self, rows: DataFrame, destination: str, partition_by: Sequence[str] = ()) -> None:
-        self._folder = Folder(rows.sparkSession, f"{destination}/_staging/{uuid.uuid4().hex}")
-        rows.write.partitionBy(*partition_by).parquet(self._folder.path)
+    def __init__(self, spark: SparkSession, destination: str, write: Callable[[str], None]) -> None:
+        self.spark = spark
+        self._folder = Folder(spark, f"{destination}/_staging/{uuid.uuid4().hex}")
+        write(self._folder.path)
 
     def partitions(self) -> list[str]:
         """The names of the partition folders of a partitioned write."""
         return self._folder.children()
 
     def commit(self, target: str, partition: str = "") -> bool:
-        """Rename the rows, or one partition of them, to `target`; false if that exists already."""
-        spark = self._folder.spark
-        source, destination = Folder(spark, f"{self._folder.path}/{partition}"), Folder(spark, target)
+        """Rename the files, or one partition of them, to `target`; false if that exists already."""
+        source, destination = Folder(self.spark, f"{self._folder.path}/{partition}"), Folder(self.spark, target)
         if destination.exists():
             return False
         source._files.mkdirs(destination._path.getParent())

@@ -26,6 +26,15 @@ def next_version(spark: SparkSession, path: str) -> int:
     return max(Folder(spark, path).numbers(VERSION), default=-1) + 1
 
 
+def commit_version(staged: StagedWrite, path: str) -> str:
+    """Make staged files the next version of a table, and return that version's folder."""
+    version = f"{path}/{VERSION}{next_version(staged.spark, path)}"
+    if not staged.commit(version):
+        staged.discard()
+        raise FileExistsError(f"Another run published {version} in the meantime.")
+    return version
+
+
 def publish(rows: DataFrame, path: str | None, partition_by: str | None = None) -> DataFrame:
     """Replace the table at `path` with a new version, and return that version as read back.
 
@@ -33,12 +42,8 @@ def publish(rows: DataFrame, path: str | None, partition_by: str | None = None)
     """
     spark = rows.sparkSession
     path = path or scratch_dir(spark, "table")
-    target = f"{path}/{VERSION}{next_version(spark, path)}"
-    staged = stage(rows, path, partition_by)
-    if not staged.commit(target):
-        staged.discard()
-        raise FileExistsError(f"Another run published {target} in the meantime.")
-    return read_folders(spark, [target], rows.schema).select(*rows.columns)
+    version = commit_version(stage(rows, path, partition_by), path)
+    return read_folders(spark, [version], rows.schema).select(*rows.columns)
 
 
 def publish_all(tables: dict[str, DataFrame], output_dir: str | None) -> dict[str, DataFrame]:
@@ -57,9 +62,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str, below:
 
 def stage(rows: DataFrame, path: str, partition_by: str | None = None) -> StagedWrite:
     """Stage a write. A partitioned one is rebalanced: few files, yet many tasks for a large value."""
-    if partition_by is None:
-        return StagedWrite(rows, path)
-    return StagedWrite(rows.hint("rebalance", partition_by), path, [partition_by])
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    return StagedWrite(rows.sparkSession, path, writer.parquet)
 
 
 def commit_as(staged: StagedWrite, path: str, folder: str, fan_out: bool = False) -> None:

@@ -54,10 +54,10 @@ def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None) ->
     of deliveries that are still to come.
     """
     delivery, count = delivery_numbers(list(logs.values()), F.col("seq") if position is None else position)
-    writes = (
-        partial(StagedWrite, log.withColumn("delivery", delivery), folder, ["delivery"]) for folder, log in logs.items()
-    )
-    staged = dict(zip(logs, run_together(next(iter(logs.values())).sparkSession, writes), strict=True))
+    spark = next(iter(logs.values())).sparkSession
+    writers = {folder: log.withColumn("delivery", delivery).write.partitionBy("delivery") for folder, log in logs.items()}
+    writes = (partial(StagedWrite, spark, folder, writer.parquet) for folder, writer in writers.items())
+    staged = dict(zip(logs, run_together(spark, writes), strict=True))
     for number in range(count):
         part = f"delivery={number}"
         for folder, files in staged.items():
