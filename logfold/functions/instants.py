@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = "1970-01-01T00:00:00Z"
+_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # An ISO 8601 instant in UTC with up to nine fraction digits.
 INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?Z\z"
@@ -46,13 +47,15 @@ def micros_between(earlier: Column, later: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read `YYYY-MM-DDThh:mm:ss[.f]Z` to the millisecond. Other text and unreal dates give null."""
-    return F.when(text.rlike(INSTANT_PATTERN), F.timestamp_millis(F.unix_millis(text.try_cast("timestamp"))))
+    seconds = (text.substr(1, 19).try_cast("timestamp_ntz") - F.expr(_EPOCH_CLOCK)).cast("bigint")
+    millis = F.rpad(F.substring_index(text.substr(21, 3), "Z", 1), 3, "0").cast("int")
+    return F.when(text.rlike(INSTANT_PATTERN), F.timestamp_millis(seconds * 1000 + millis))
 
 
 def format_instant(moment: Column) -> Column:
     """ISO 8601 text in UTC with three fraction digits, or none on a whole second."""
     seconds = period_number(moment, timedelta(seconds=1))
-    clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * seconds
+    clock = F.expr(_EPOCH_CLOCK) + F.expr("INTERVAL 1 SECOND") * seconds
     millis = F.pmod(F.unix_millis(moment), F.lit(1000))
     fraction = F.when(millis == 0, "").otherwise(F.concat(F.lit("."), F.lpad(millis.cast("string"), 3, "0")))
     return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), fraction, F.lit("Z"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +11,18 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A decimal number between optional spaces. Groups: sign, whole digits, fraction digits, exponent.
 _DECIMAL_PATTERN = r"\A *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))? *\z"
+# The common case, which needs no arithmetic.
+_SHORT_DECIMAL_PATTERN = r"\A-?\d{1,18}(?:\.\d*)?\z"
 _BIGINT_DIGITS = 19
 
 
-def object_members(text: Column, names: Sequence[str]) -> Column:
-    """The named top-level members as a struct of variants; null unless `text` is one JSON object.
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a costly value to a lambda variable; Catalyst would otherwise copy it into each use."""
+    return F.transform(F.array(value), use)[0]
+
+
+def read_object(text: Column, names: Sequence[str], convert: Callable[[Column], Column]) -> Column:
+    """Apply `convert` to a struct of the named members as variants; null unless `text` is one JSON object.
 
     An absent member is SQL null, unlike one that holds JSON null. Of repeated members the last
     counts. Spark's parser ignores whatever follows a value, so the text is parsed as the only
@@ -24,7 +31,11 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
     fields = ", ".join(f"`{name}`: VARIANT" for name in names)
     elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON)
     ends_as_object = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return F.when((F.array_size(elements) == 1) & ends_as_object, F.get(elements, 0))
+
+    def only_object(found: Column) -> Column:
+        return F.when((F.array_size(found) == 1) & found[0].isNotNull(), convert(found[0]))
+
+    return F.when(ends_as_object, _evaluated_once(elements, only_object))
 
 
 def _is_string(member: Column) -> Column:
@@ -43,7 +54,7 @@ def truncate_decimal(text: Column) -> Column:
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PATTERN, n) for n in range(1, 5))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    width = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    width = F.length(digits) - F.length(fraction) + F.when(exponent == "", 0).otherwise(exponent.cast("double"))
     return (
         F.when(~text.rlike(_DECIMAL_PATTERN), None)
         .when((digits == "") | (width <= 0), 0)
@@ -58,4 +69,5 @@ def member_integer(member: Column) -> Column:
     """
     text = member.cast("string")
     is_true = (text == "true") & ~_is_string(member)
-    return F.coalesce(F.when(is_true, 1).otherwise(truncate_decimal(text)), F.lit(0))
+    number = F.when(text.rlike(_SHORT_DECIMAL_PATTERN), F.substring_index(text, ".", 1).cast("bigint"))
+    return F.coalesce(number.when(is_true, 1).otherwise(truncate_decimal(text)), F.lit(0))

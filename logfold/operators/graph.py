@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logfold.operators.joins import lookup_join, salted_join
+from logfold.operators.joins import lookup_join
 from logfold.operators.skew import find_hot_keys
-from logfold.session import materialize
+from logfold.session import cached, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -60,8 +60,8 @@ def _only_stars(edges: DataFrame) -> bool:
 def weighted_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank as (node, score) over undirected (node, neighbour) links; a repeat adds weight.
 
-    Scores start at 1 and keep a mean of 1. Links from a node to itself are ignored. The links of
-    hubs are spread over tasks, and what flows into a hub is summed before it is shuffled.
+    Scores start at 1 and keep a mean of 1. Links from a node to itself are ignored. The links are
+    partitioned once, with those of hubs spread over tasks, so an iteration shuffles only scores.
     """
     ends = ("node", "neighbour")
     weights = materialize(
@@ -71,16 +71,19 @@ def weighted_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85)
     )
     edges = weights.union(weights.select("neighbour", "node", "weight"))
     hubs = find_hot_keys(edges, ["node"], ["neighbour"])
+    salt, all_salts = (hubs.salt(["neighbour"]), F.explode(hubs.all_salts())) if hubs else (F.lit(0), F.lit(0))
+    keys = ["node", "salt"] if hubs else ["node"]
 
     strength = F.sum("weight").alias("strength")
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     nodes = edges.groupBy("node").agg(strength, F.lit(1.0).alias("score"))
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-            nodes = materialize(nodes)
-        nodes = (
-            salted_join(edges, nodes, ["node"], hubs)
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg((1 - damping + damping * inflow).alias("score"), strength)
-        )
+    with cached(edges.withColumn("salt", salt).repartition(*keys).sortWithinPartitions(*keys)) as placed:
+        for left in reversed(range(iterations)):
+            nodes = (
+                placed.join(nodes.withColumn("salt", all_salts), keys)
+                .groupBy(F.col("neighbour").alias("node"))
+                .agg((1 - damping + damping * inflow).alias("score"), strength)
+            )
+            if left % _ITERATIONS_PER_CHECKPOINT == 0:
+                nodes = materialize(nodes)
     return nodes.select("node", "score")

@@ -8,25 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logfold.operators.ordered import most_recent, running
-from logfold.operators.skew import HotKeys, find_hot_keys
+from logfold.operators.skew import find_hot_keys
 
 _SALT = "_salt"
 _IS_EVENT = "_is_event"
 _LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def salted_join(
-    events: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "inner"
-) -> DataFrame:
-    """Equi-join that spreads the events of hot keys and copies only those keys' table rows."""
-    if how not in _LOOKUP_JOIN_TYPES:
-        raise ValueError(f"A lookup is one of {_LOOKUP_JOIN_TYPES}, not {how!r}.")
-    if hot is None:
-        return events.join(table, list(keys), how)
-    copies = table.withColumn(_SALT, F.explode(hot.all_pieces()))
-    return events.withColumn(_SALT, hot.piece()).join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
 def lookup_join(
     events: DataFrame,
     table: DataFrame,
@@ -36,10 +24,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join events to a table with one row per key, however large the table or skewed the events.
 
-    `spread_by` names event columns that differ within a key. Spark broadcasts the table only if
-    its size allows.
+    The events of a hot key are salted by `spread_by`, columns that differ within a key, and only that
+    key's table row is copied. Spark broadcasts the table only if its size allows.
     """
-    return salted_join(events, table, keys, find_hot_keys(events, keys, spread_by), how)
+    if how not in _LOOKUP_JOIN_TYPES:
+        raise ValueError(f"A lookup is one of {_LOOKUP_JOIN_TYPES}, not {how!r}.")
+    hot = find_hot_keys(events, keys, spread_by)
+    if hot is None:
+        return events.join(table, list(keys), how)
+    copies = table.withColumn(_SALT, F.explode(hot.all_salts()))
+    return events.withColumn(_SALT, hot.salt(spread_by)).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def asof_join(

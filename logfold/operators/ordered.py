@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logfold.operators.skew import find_hot_keys
+from logfold.operators.skew import cut_hot_keys
 
 _PIECE = "_piece"
 _IS_ROW = "_is_row"
@@ -78,11 +78,9 @@ def running(
     def accumulate(frame: DataFrame, window: WindowSpec) -> DataFrame:
         return frame.withColumns({name: fold.in_order(F.col(name)).over(window) for name, fold in folds.items()})
 
-    hot = find_hot_keys(rows, keys, order)
-    values = rows.withColumns(
-        {name: fold.value for name, fold in folds.items()}
-        | {_PIECE: hot.piece() if hot else F.lit(0), _IS_ROW: F.lit(True)}
-    )
+    hot = cut_hot_keys(rows, keys, order)
+    placed = hot.with_piece(rows, _PIECE) if hot else rows.withColumn(_PIECE, F.lit(0))
+    values = placed.withColumns({name: fold.value for name, fold in folds.items()} | {_IS_ROW: F.lit(True)})
     seeds = (values.limit(0) if opening is None else opening).select(*keys, *folds, F.lit(0).alias(_PIECE))
     if hot:
         piece_totals = (

@@ -1,12 +1,18 @@
-"""Finding the keys that are too large for one task, and cutting them into ordered pieces.
+"""Finding the keys that are too large for one task, to salt them or cut them into ordered pieces.
 
-A sample of the input decides which keys are hot and where to cut them. The sample only steers how
-work is spread: operators give the same rows for any choice of cuts, including none.
+A piece holds about a quarter of an even shuffle partition, but no fewer rows than
+`spark.logfold.hotKeyRows`, and a key is hot if it fills one. What is collected is bounded by the
+number of pieces, whatever the size of the input.
+
+The decision rests on a sample of the key and order columns, taken in one pass. It only steers how
+work is spread: operators give the same rows for any choice of hot keys and cuts, including none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,82 +29,102 @@ PIECES_PER_PARTITION = 4
 MAX_PIECES = 65_536
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that both sides of a join agree whatever their integer width."""
+    return F.xxhash64(F.lit(0), *(F.col(key).cast("string") for key in keys))
+
+
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(_key_hash(keys).alias("_key_hash"), *order)
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of one input, by hash, with a sorted literal array of the points that cut them."""
+    """The number of pieces that each hot key needs, by the key's hash."""
 
     keys: Sequence[str]
-    order: Sequence[str]
-    hashes: frozenset[int]
-    cuts: Column
-    cut_count: int
+    pieces: Mapping[int, int]
 
     def is_hot(self) -> Column:
         """Whether a row's key is hot."""
-        return _key_hash(self.keys).isin(sorted(self.hashes))
+        return _key_hash(self.keys).isin(list(self.pieces))
 
-    def piece(self) -> Column:
-        """A row's piece: 0 for an ordinary key, and from 1 upward in order for a hot one."""
-        point = _point(self.keys, self.order)
-        return F.when(self.is_hot(), 1 + self._leading_cuts(lambda cut: cut <= point)).otherwise(0)
+    def salt(self, spread_by: Sequence[str]) -> Column:
+        """A row's salt, which is the same on every retry of its task; 0 for an ordinary key."""
+        return F.pmod(F.xxhash64(*spread_by), self._salt_count()).cast("int")
 
-    def all_pieces(self) -> Column:
-        """Every piece that rows with this row's key can fall in."""
-        key_hash = _key_hash(self.keys)
-        first = 1 + self._leading_cuts(lambda cut: cut["key_hash"] < key_hash)
-        last = 1 + self._leading_cuts(lambda cut: cut["key_hash"] <= key_hash)
-        return F.when(self.is_hot(), F.sequence(first, last)).otherwise(F.array(F.lit(0)))
+    def all_salts(self) -> Column:
+        """Every salt that rows with this row's key can have."""
+        return F.sequence(F.lit(0), self._salt_count() - 1)
 
-    def _leading_cuts(self, holds: Callable[[Column], Column]) -> Column:
-        """Binary search for the number of leading cuts that satisfy a condition."""
-        steps = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
+    def _salt_count(self) -> Column:
+        """Counts are rounded up to powers of two, so a few set lookups serve any number of keys."""
+        hashes_by_count = defaultdict(list)
+        for key_hash, pieces in self.pieces.items():
+            hashes_by_count[1 << pieces.bit_length()].append(key_hash)
+        count = F.when(~self.is_hot(), 1)
+        for salts, hashes in hashes_by_count.items():
+            count = count.when(_key_hash(self.keys).isin(hashes), salts)
+        return count
 
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(holds(F.get(self.cuts, found + step - 1)), found + step).otherwise(found)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Keys are hashed as text, so that both sides of a join agree whatever their integer width."""
-    return F.xxhash64(F.lit(0), *(F.col(key).cast("string") for key in keys))
 
+@dataclass(frozen=True)
+class HotRanges(HotKeys):
+    """Hot keys with the ascending (key hash, order) points that cut them, each as JSON."""
 
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_key_hash(keys).alias("key_hash"), F.struct(*order).alias("position"))
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
-    """Sample the key and order columns in one pass; return None if no key needs cutting.
-
-    A piece holds about a quarter of an even shuffle partition, but no fewer rows than
-    `spark.logfold.hotKeyRows`; a key is hot if it fills more than one. Rows without key columns
-    are one hot key at any size. Only the cut points are collected, and their number is bounded
-    by the number of pieces, whatever the size of the input.
-    """
-    settings = rows.sparkSession.conf
-    piece_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    pieces = min(MAX_PIECES, PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    stride = max(1, piece_rows // SAMPLES_PER_PIECE)
-    fewest_samples = piece_rows // stride if keys else 1
-
-    points = rows.select(_point(keys, order).alias("point"))
-    with cached(points.where(F.pmod(F.xxhash64("point"), F.lit(stride)) == 0), eager=False) as sample:
-        sampled, largest = sample.groupBy("point.key_hash").count().agg(F.sum("count"), F.max("count")).first()
-        if not sampled or largest < max(fewest_samples, sampled / pieces):
+    order: Sequence[str]
+    cuts: Sequence[str]
+
+    def with_piece(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's piece: 0 for an ordinary key, and from 1 upward in order for a hot one.
+
+        This is a binary search among the cuts with one projection per level, which Spark compiles.
+        """
+        found = rows.withColumns({"_point": _point(self.keys, self.order), name: F.lit(0)})
+        points = ArrayType(found.schema["_point"].dataType)
+        for level in reversed(range(len(self.cuts).bit_length())):
+            middles = F.from_json(F.lit(f"[{','.join(self.cuts[(1 << level) - 1 :: 2 << level])}]"), points)
+            is_past_middle = F.when(F.get(middles, F.col(name)) <= F.col("_point"), 1).otherwise(0)
+            found = found.withColumn(name, 2 * F.col(name) + is_past_middle)
+        return found.withColumn(name, F.when(self.is_hot(), F.col(name) + 1).otherwise(0)).drop("_point")
+
+
+class _Sample:
+    """About `SAMPLES_PER_PIECE` points for every smallest piece of the input."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        settings = rows.sparkSession.conf
+        piece_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        stride = max(1, piece_rows // SAMPLES_PER_PIECE)
+        # Rows without key columns are one hot key at any size.
+        self.fewest_per_piece = piece_rows // stride if keys else 1
+        self.most_pieces = min(MAX_PIECES, PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+        self.points = rows.select(_point(keys, order).alias("point")).where(F.xxhash64("point") % stride == 0)
+
+    def hot_pieces(self) -> tuple[dict[int, int], int]:
+        """The whole pieces that each hot key fills, and the number of points in a piece."""
+        with_total = self.points.select("point._key_hash").rollup("_key_hash").count()
+        large = with_total.where(F.col("count") >= self.fewest_per_piece)
+        counts = dict(large.orderBy(F.desc("count"), "_key_hash").limit(self.most_pieces + 1).collect())
+        per_piece = max(self.fewest_per_piece, math.ceil(counts.pop(None, 0) / self.most_pieces))
+        return {key_hash: count // per_piece for key_hash, count in counts.items() if count >= per_piece}, per_piece
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> HotKeys | None:
+    """The keys to salt, or None if there are none. `spread_by` tells a key's rows apart."""
+    pieces, _ = _Sample(rows, keys, spread_by).hot_pieces()
+    return HotKeys(keys, pieces) if pieces else None
+
+
+def cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotRanges | None:
+    """The hot keys and where to cut them along `order`, or None if there are none."""
+    sample = _Sample(rows, keys, order)
+    with cached(sample.points, eager=False) as points:
+        pieces, per_piece = sample.hot_pieces()
+        if not pieces:
             return None
-        kept = min(sampled, pieces * SAMPLES_PER_PIECE)
-        spacing = max(fewest_samples, -(-kept // pieces))
-        rank = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point"))
-        cuts = (
-            sample.sample(kept / sampled, seed=0)
-            .withColumn("rank", rank)
-            .where(F.col("rank") % spacing == 0)
-            .select("point.key_hash", F.to_json("point").alias("json"))
-            .collect()
-        )
-    if not cuts:
-        return None
-    listed = F.lit("[" + ",".join(cut.json for cut in cuts) + "]")
-    literal = F.sort_array(F.from_json(listed, ArrayType(points.schema["point"].dataType)))
-    return HotKeys(keys, order, frozenset(cut.key_hash for cut in cuts), literal, len(cuts))
+        spacing = min(per_piece, SAMPLES_PER_PIECE)
+        thinned = points.where(F.col("point._key_hash").isin(list(pieces))).sample(spacing / per_piece, seed=0)
+        ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("point._key_hash").orderBy("point")))
+        cuts = ranked.where(F.col("rank") % spacing == 0).select("point._key_hash", "rank", F.to_json("point")).collect()
+    return HotRanges(keys, pieces, order, [point for _, _, point in sorted(cuts)])

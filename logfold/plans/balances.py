@@ -141,11 +141,11 @@ def loaded_balances(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_load(table: KeyedTable, transactions: DataFrame, load: int) -> bool:
     """Add one load of booked transactions to the stored balances; false if it was applied before."""
-    applied = table.batches()
-    if load in applied:
+    applied = table.last_batch() or 0
+    if 1 <= load <= applied:
         return False
-    if applied and load < applied[-1]:
-        raise ValueError(f"Load {load} comes too late: load {applied[-1]} is already applied.")
+    if load != applied + 1:
+        raise ValueError(f"Loads are numbered from 1 without gaps; the next is {applied + 1}, not {load}.")
     added = total_balances(transactions).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
     merged = (
         added.unionByName(table.lookup(transactions))
@@ -177,7 +177,7 @@ def merge_balance_loads(
     table = loaded_balances(spark, output_dir or scratch_dir(spark, "balances"))
     load_number = sum(((F.col("sent_at") >= instant(start)).cast("int") for start in load_starts), F.lit(1))
     transactions = booked_transactions(TRANSACTIONS.read(spark, data_dir))
-    loads = publish(transactions.select("account", "amount", "time", load_number.alias("load")), None, "load")
+    loads = materialize(transactions.select("account", "amount", "time", load_number.alias("load")), "load")
     for load in (*range(1, len(load_starts) + 2), *resent_loads):
         merge_load(table, loads.where(F.col("load") == load), load)
     return table.read()

@@ -112,9 +112,9 @@ def repair_missed_enrichment(
         "sent_at",
     )
     table = KeyedTable(spark, output_dir or scratch_dir(spark, "enriched"), ["seq"], unrepaired.schema)
-    if not table.batches():
+    if table.last_batch() is None:
         table.upsert(unrepaired, 0)
-    table.upsert(near_miss_repairs(table.read(), profiles, grace), table.batches()[-1] + 1)
+    table.upsert(near_miss_repairs(table.read(), profiles, grace), table.last_batch() + 1)
     return table.read().drop("product", "sent_at")
 
 

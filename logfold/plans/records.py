@@ -6,22 +6,21 @@ Every job starts from these views of the raw logs. Those without a shuffle work
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import parse_instant, utc_date
-from logfold.functions.json_values import member_integer, member_text, object_members
+from logfold.functions.json_values import member_integer, member_text, read_object
 from logfold.functions.text import tokens, words
 from logfold.operators.deliveries import first_deliveries
 
 # The colors that a vote may name, unless a job is given others.
 COLORS = ("red", "blue", "green")
 
-# A transaction exactly as senders write it, with nothing escaped. Groups: name, amount, time.
-_USUAL_TRANSACTION = (
-    r'\A\{"name":"([^"\\\x00-\x1f]*+)","amount":(-?(?:0|[1-9]\d{0,17})),"time":"([^"\\\x00-\x1f]*+)"\}\z'
-)
+# A transaction exactly as senders write it, with a plain whole amount and nothing escaped.
+_USUAL_TRANSACTION = r'\A\{"name":"[^"\\\x00-\x1f]*+","amount":-?(?:0|[1-9]\d{0,17}),"time":"[#-Z]*+"\}\z'
 
 
 def sent_day() -> Column:
@@ -71,40 +70,50 @@ def valid_votes(votes: DataFrame, colors: Sequence[str] = COLORS) -> DataFrame:
     return parsed.where(F.col("color").isin(list(colors)))
 
 
-def parse_transactions(log: DataFrame) -> DataFrame:
-    """Add `name`, `amount` and `time` from the JSON value, or a `reject_reason` if it is unreadable.
+@cache
+def _payload() -> Column:
+    """A struct of the value's name, amount and unparsed time; null if the value is no JSON object.
 
-    Records in the senders' usual layout are read by one pattern, several times faster than by the
-    JSON parser, which takes all others.
+    A value in the senders' usual layout is cut at its quotes, which is cheaper than the JSON parser
+    that takes all others. `amount` is null only if the member is absent.
     """
-    value, usual, members = F.col("record_value"), F.col("_usual"), F.col("_members")
+    value = F.col("record_value")
+
+    def piece(from_end: int) -> Column:
+        return F.substring_index(F.substring_index(value, '"', -from_end), '"', 1)
+
+    def payload(name: Column, amount: Column, time: Column) -> Column:
+        return F.struct(name.alias("name"), amount.alias("amount"), time.alias("time"))
+
+    def from_members(members: Column) -> Column:
+        amount = F.when(members["amount"].isNotNull(), member_integer(members["amount"]))
+        return payload(member_text(members["name"]), amount, member_text(members["time"]))
+
+    usual = payload(piece(8), F.btrim(piece(5), F.lit(":,")).cast("bigint"), piece(2))
+    parsed = read_object(value, ["name", "amount", "time"], from_members)
+    return F.when(value.rlike(_USUAL_TRANSACTION), usual).otherwise(parsed)
 
-    def member(group: int, kind: str, parsed: Column) -> Column:
-        return F.when(usual, F.regexp_extract(value, _USUAL_TRANSACTION, group).cast(kind)).otherwise(parsed)
 
+@cache
+def _verdict() -> Column:
+    """The typed columns and reject reason of a row that has a `_payload` and a parsed `_time`."""
+    payload, time = F.col("_payload"), F.col("_time")
+    readable = payload["amount"].isNotNull() & time.isNotNull()
     reason = (
-        F.when(value.isNull(), "null_value")
-        .when(~usual & members.isNull(), "bad_json")
-        .when(~usual & members["amount"].isNull(), "no_amount")
-        .when(F.col("_time").isNull(), "bad_time")
-    )
-    readable = F.col("reject_reason").isNull()
-    # Catalyst would copy the parsing into every filter on the outcome; it stops at a generator.
-    outcome = F.inline(F.array(F.struct(F.col("_time").alias("time"), reason.alias("reject_reason"))))
-    return (
-        log.withColumn("_usual", value.rlike(_USUAL_TRANSACTION))
-        .withColumn("_members", F.when(~usual, object_members(value, ["name", "amount", "time"])))
-        .withColumn("_time", member(3, "string", member_text(members["time"])))
-        .withColumn("_time", parse_instant(F.col("_time")))
-        .select("*", outcome)
-        .select(
-            *log.columns,
-            F.when(readable, member(1, "string", member_text(members["name"]))).alias("name"),
-            F.when(readable, member(2, "bigint", member_integer(members["amount"]))).alias("amount"),
-            F.when(readable, F.col("time")).alias("time"),
-            "reject_reason",
-        )
+        F.when(F.col("record_value").isNull(), "null_value")
+        .when(payload.isNull(), "bad_json")
+        .when(payload["amount"].isNull(), "no_amount")
+        .when(time.isNull(), "bad_time")
     )
+    typed = {"name": payload["name"], "amount": payload["amount"], "time": time}
+    return F.struct(*(F.when(readable, typed[name]).alias(name) for name in typed), reason.alias("reject_reason"))
+
+
+def parse_transactions(log: DataFrame) -> DataFrame:
+    """Add `name`, `amount` and `time` from the JSON value, or a `reject_reason` if it is unreadable."""
+    parsed = log.withColumn("_payload", _payload()).withColumn("_time", parse_instant(F.col("_payload.time")))
+    # Catalyst would copy the parsing into every filter on its outcome, but it stops at a generator.
+    return parsed.select(*log.columns, F.inline(F.array(_verdict())))
 
 
 def typed_transactions(log: DataFrame) -> DataFrame:

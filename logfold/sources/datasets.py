@@ -11,19 +11,27 @@ LOG_SCHEMA = "seq BIGINT, record_key STRING, record_value STRING, sent_at TIMEST
 
 @dataclass(frozen=True)
 class Dataset:
-    """A Parquet file or folder called `<name>.parquet` inside a data folder."""
+    """A Parquet file or folder called `<name>.parquet` inside a data folder.
+
+    `costly_rows` marks those whose values take far longer to parse than to move.
+    """
 
     name: str
     schema: str
+    costly_rows: bool = False
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole dataset as a batch."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        """The whole dataset as a batch. Costly rows are spread out if their files would idle most cores."""
+        rows = spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        cores = spark.sparkContext.defaultParallelism
+        if self.costly_rows and 2 * rows.rdd.getNumPartitions() <= cores:
+            return rows.repartition(cores, rows.columns[0])
+        return rows
 
 
-LINES = Dataset("text_lines", LOG_SCHEMA)
+LINES = Dataset("text_lines", LOG_SCHEMA, costly_rows=True)
 VOTES = Dataset("color_votes", LOG_SCHEMA)
-TRANSACTIONS = Dataset("bank_transactions", f"{LOG_SCHEMA}, record_id BIGINT")
+TRANSACTIONS = Dataset("bank_transactions", f"{LOG_SCHEMA}, record_id BIGINT", costly_rows=True)
 PROFILES = Dataset("user_profiles", LOG_SCHEMA)
 PURCHASES = Dataset("user_purchases", LOG_SCHEMA)
 
@@ -38,4 +46,4 @@ COMMITS = Dataset(
     "app_commits",
     "commit_id BIGINT, app STRING, topic STRING, partition_id BIGINT, next_offset BIGINT, committed_at TIMESTAMP",
 )
-DOCUMENTS = Dataset("documents", "doc_id BIGINT, text STRING, lang STRING")
+DOCUMENTS = Dataset("documents", "doc_id BIGINT, text STRING, lang STRING", costly_rows=True)

@@ -45,13 +45,14 @@ class Folder:
 class StagedWrite:
     """Files that `write` puts under `<destination>/_staging`, where readers do not look.
 
-    Every attempt gets a folder of its own, so a failed one cannot mix with its successor. These
-    folders are the only ones that the library ever moves or removes.
+    Every attempt gets a folder of its own, so a failed one cannot mix with its successor. What
+    an instance wrote itself is all that the library ever moves or removes.
     """
 
     def __init__(self, spark: SparkSession, destination: str, write: Callable[[str], None]) -> None:
         self.spark = spark
         self._folder = Folder(spark, f"{destination}/_staging/{uuid.uuid4().hex}")
+        self._committed: list[Folder] = []
         write(self._folder.path)
 
     def partitions(self) -> list[str]:
@@ -66,15 +67,25 @@ class StagedWrite:
         source._files.mkdirs(destination._path.getParent())
         if not source._files.rename(source._path, destination._path):
             raise OSError(f"Could not rename {source.path} to {target}.")
+        self._committed.append(destination)
         return True
 
     def discard(self) -> None:
         """Remove whatever this write staged and did not commit."""
         self._folder._files.delete(self._folder._path, True)
 
+    def expire(self) -> None:
+        """Remove the folders that this very write committed, now that newer ones replace them."""
+        for folder in self._committed:
+            folder._files.delete(folder._path, True)
 
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
-    """Read Parquet folders. No folders give an empty relation that Catalyst prunes from plans."""
+
+def read_folders(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str | None, **options: str
+) -> DataFrame:
+    """Read Parquet folders. With a schema, no folders give an empty relation that Catalyst prunes."""
+    if schema is None:
+        return spark.read.options(**options).parquet(*paths)
     if not paths:
         return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
     return spark.read.schema(schema).options(**options).parquet(*paths)

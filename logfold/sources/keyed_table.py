@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logfold.operators.changelog import latest_by_key
-from logfold.sources.folders import Folder, read_folders
+from logfold.sources.folders import Folder, StagedWrite, read_folders
 from logfold.sources.outputs import BATCH, append_batch
 
 BATCHES_PER_SNAPSHOT = 16
@@ -20,8 +21,8 @@ BATCHES_PER_SNAPSHOT = 16
 class KeyedTable:
     """Each key's row from the newest batch that holds it, among the batches numbered `below` a limit.
 
-    An update writes only the changed rows. Reads start from the last snapshot, so a key has at
-    most `BATCHES_PER_SNAPSHOT` newer versions to reconcile however long the table has lived.
+    Batches are numbered without gaps, and each writes only the rows it changed. Reads start from
+    the last snapshot, so their cost does not grow with the table's age.
     """
 
     spark: SparkSession
@@ -30,22 +31,24 @@ class KeyedTable:
     schema: StructType | str
     below: int | None = None
 
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches."""
-        return Folder(self.spark, self.path).numbers(BATCH, self.below)
+    def last_batch(self) -> int | None:
+        """The number of the newest batch, or None for a new table."""
+        _, base, recent = self._layout()
+        return max(base + recent, default=None)
 
     def read(self) -> DataFrame:
         """The whole table."""
         base, recent = self._base_and_recent()
-        unchanged = base.join(recent, list(self.keys), "left_anti").select(*base.columns)
-        return unchanged.unionByName(latest_by_key(recent, self.keys, ["batch"])).drop("batch")
+        unchanged = base.join(recent, list(self.keys), "left_anti").select(*base.columns).drop("batch")
+        return unchanged.unionByName(self.current(recent))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows with the keys that occur in `wanted`.
+    def lookup(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """The rows whose keys, or the part of them named in `by`, occur in `wanted`.
 
         Spark broadcasts those keys if they are few; the table is then scanned but not shuffled.
         """
-        return self.current(self.versions().join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi"))
+        by = list(by or self.keys)
+        return self.current(self.versions().join(wanted.select(*by).distinct(), by, "left_semi"))
 
     def versions(self) -> DataFrame:
         """Every row that may be current, with its `batch`. Narrow it, then apply `current`."""
@@ -57,32 +60,39 @@ class KeyedTable:
         return latest_by_key(versions, self.keys, ["batch"]).drop("batch")
 
     def upsert(self, changed: DataFrame, number: int) -> None:
-        """Commit new rows for some keys as batch `number`. Offering a number again does nothing."""
+        """Commit new rows for some keys as batch `number`."""
+        last = self.last_batch()
+        if last is not None and number != last + 1:
+            raise ValueError(f"{self.path} is at batch {last}, so {number} cannot come next.")
         self.snapshot_if_due()
         append_batch(changed, self.path, number)
 
-    def snapshot_if_due(self) -> None:
+    def snapshot_if_due(self) -> StagedWrite | None:
         """Write the whole table once enough batches have piled up since the last snapshot."""
-        _, recent = self._layout()
-        if len(recent) >= BATCHES_PER_SNAPSHOT:
-            append_batch(self.read(), self._snapshots, recent[-1])
+        _, _, recent = self._layout()
+        return append_batch(self.read(), self._snapshots, recent[-1]) if len(recent) >= BATCHES_PER_SNAPSHOT else None
 
     @property
     def _snapshots(self) -> str:
         return f"{self.path}/_snapshots"
 
-    def _layout(self) -> tuple[tuple[str, list[int]], list[int]]:
-        """The log and number of the last complete copy, and the numbers of the batches after it."""
-        batches = self.batches()
+    def _layout(self) -> tuple[str, list[int], list[int]]:
+        """The folder and number of the last complete copy, and the numbers of the batches after it."""
+
+        def is_committed(number: int) -> bool:
+            return number != self.below and Folder(self.spark, f"{self.path}/{BATCH}{number}").exists()
+
         snapshot = Folder(self.spark, self._snapshots).numbers(BATCH, self.below)[-1:]
         if snapshot:
-            return (self._snapshots, snapshot), [number for number in batches if number > snapshot[0]]
-        return (self.path, batches[:1]), batches[1:]
+            return self._snapshots, snapshot, list(takewhile(is_committed, count(snapshot[0] + 1)))
+        batches = Folder(self.spark, self.path).numbers(BATCH, self.below)
+        return self.path, batches[:1], batches[1:]
 
     def _base_and_recent(self) -> tuple[DataFrame, DataFrame]:
-        base, recent = self._layout()
-        return self._read_batches(*base), self._read_batches(self.path, recent)
+        base_folder, base, recent = self._layout()
+        return self._read_batches(base_folder, base), self._read_batches(self.path, recent)
 
-    def _read_batches(self, log: str, numbers: Sequence[int]) -> DataFrame:
-        rows = read_folders(self.spark, [f"{log}/{BATCH}{number}" for number in numbers], self.schema, basePath=log)
+    def _read_batches(self, folder: str, numbers: Sequence[int]) -> DataFrame:
+        paths = [f"{folder}/{BATCH}{number}" for number in numbers]
+        rows = read_folders(self.spark, paths, self.schema, basePath=folder)
         return rows if numbers else rows.withColumn("batch", F.lit(0))

@@ -54,16 +54,17 @@ def publish_all(tables: dict[str, DataFrame], output_dir: str | None) -> dict[st
     return dict(zip(tables, run_together(spark, actions), strict=True))
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str, below: int | None = None) -> DataFrame:
-    """A table's newest version, or its newest below a number. It is empty before the first."""
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, below: int | None = None
+) -> DataFrame:
+    """A table's newest version, or its newest below a number. Given a schema, it is empty before the first."""
     newest = Folder(spark, path).numbers(VERSION, below)[-1:]
     return read_folders(spark, [f"{path}/{VERSION}{number}" for number in newest], schema)
 
 
 def stage(rows: DataFrame, path: str, partition_by: str | None = None) -> StagedWrite:
-    """Stage a write. A partitioned one is rebalanced: few files, yet many tasks for a large value."""
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-    return StagedWrite(rows.sparkSession, path, writer.parquet)
+    """Stage rows for `path`. They are not regrouped by partition, so a large one has many writers."""
+    return StagedWrite(rows.sparkSession, path, partial(rows.write.parquet, partitionBy=partition_by))
 
 
 def commit_as(staged: StagedWrite, path: str, folder: str, fan_out: bool = False) -> None:
@@ -76,11 +77,13 @@ def commit_as(staged: StagedWrite, path: str, folder: str, fan_out: bool = False
     staged.discard()
 
 
-def append_batch(rows: DataFrame, path: str, number: int, fan_out_by: str | None = None) -> None:
+def append_batch(rows: DataFrame, path: str, number: int, fan_out_by: str | None = None) -> StagedWrite:
     """Append a numbered batch to a log, or to one log per value of a column, at most once."""
-    commit_as(stage(rows, path, fan_out_by), path, f"{BATCH}{number}", fan_out=fan_out_by is not None)
+    staged = stage(rows, path, fan_out_by)
+    commit_as(staged, path, f"{BATCH}{number}", fan_out=fan_out_by is not None)
+    return staged
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """All committed records of a log, or of all logs below a folder."""
     return read_folders(spark, [path] if Folder(spark, path).exists() else [], schema, recursiveFileLookup="true")

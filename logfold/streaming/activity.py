@@ -16,7 +16,7 @@ from logfold.plans.records import valid_purchases
 from logfold.sources.datasets import PURCHASES, TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches, state_path
+from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
 
 SESSION_KEYS = ("record_key", "first_at")
 SESSION_SCHEMA = "record_key STRING, first_at TIMESTAMP, last_at TIMESTAMP, events BIGINT, superseded BOOLEAN"
@@ -30,8 +30,7 @@ def _without(rows: DataFrame, marker: str) -> DataFrame:
 
 def _revise_sessions(batch: MicroBatch, table: KeyedTable, gap: timedelta) -> tuple[DataFrame, DataFrame]:
     """Merge a batch into the stored sessions, and return those of its keys before and after."""
-    of_active_keys = table.versions().join(batch.rows.select("record_key").distinct(), "record_key", "left_semi")
-    before = batch.cache(_without(table.current(of_active_keys), "superseded"))
+    before = batch.cache(_without(table.lookup(batch.rows, by=["record_key"]), "superseded"))
     after = sessionize(batch.rows, "record_key", "sent_at", gap, earlier=before)
     batch.upsert(table_changes(before, after, SESSION_KEYS, removed="superseded"), table)
     return before, after
@@ -96,7 +95,7 @@ def run_idle_alerts(
         return F.col("last_at") < F.timestamp_micros(clock - micros(limit))
 
     def handle(batch: MicroBatch) -> None:
-        sessions = batch.table(state_path(checkpoint, "sessions"), SESSION_KEYS, SESSION_SCHEMA)
+        sessions = batch.table(batch.state("sessions"), SESSION_KEYS, SESSION_SCHEMA)
         before, after = _revise_sessions(batch, sessions, limit)
         old_clock = newest(sessions.versions(), "last_at")
         was_overdue, is_overdue = overdue_at(old_clock), overdue_at(F.greatest(old_clock, newest(batch.rows, "sent_at")))

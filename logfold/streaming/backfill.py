@@ -29,8 +29,6 @@ def purchase_counts(spark: SparkSession, path: str) -> KeyedTable:
 def backfill_purchase_counts(history: DataFrame, output: str) -> None:
     """Store the counts of past purchases as the first content of the table."""
     table = purchase_counts(history.sparkSession, output)
-    if table.batches():
-        raise FileExistsError(f"{output} already holds counts; a backfill must come first.")
     counts = valid_purchases(history).groupBy("record_key").count()
     table.upsert(counts.withColumn("backfilled", F.col("count")), _BACKFILL_BATCH)
 

@@ -19,7 +19,7 @@ from logfold.sources.datasets import TRANSACTIONS, VOTES
 from logfold.sources.keyed_table import KeyedTable
 from logfold.sources.outputs import read_log, read_table
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches, state_path
+from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
 
 BALANCE_RECORD_SCHEMA = "record_key STRING, record_value STRING"
 LEADERBOARD_SCHEMA = "place INT, account STRING, balance BIGINT"
@@ -91,7 +91,7 @@ def run_balance_history(
     """Append one JSON balance for every booked transaction. The log must arrive in order."""
 
     def handle(batch: MicroBatch) -> None:
-        accounts = batch.table(state_path(checkpoint, "accounts"), ["account"], BALANCE_SCHEMA)
+        accounts = batch.table(batch.state("accounts"), ["account"], BALANCE_SCHEMA)
         transactions = batch.cache(_book(batch, batch.cache(batch.rows), quarantine))
         entries = batch.cache(ledger(transactions, opening=accounts.lookup(transactions)))
         batch.append(_balance_records(entries, "seq"), output)
@@ -123,7 +123,7 @@ def run_top_balances(
     """
 
     def handle(batch: MicroBatch) -> None:
-        accounts = batch.table(state_path(checkpoint, "accounts"), ["account"], "account STRING, balance BIGINT")
+        accounts = batch.table(batch.state("accounts"), ["account"], "account STRING, balance BIGINT")
         transactions = _book(batch, batch.cache(batch.rows), quarantine)
         moved = batch.cache(transactions.groupBy("account").agg(F.sum("amount").alias("balance")))
         changed = batch.cache(add_up([moved, accounts.lookup(moved)], "account"))
@@ -164,8 +164,8 @@ def run_balance_by_color(
         return owners.select(F.coalesce("color", F.lit("none")).alias("color"), *signed).withColumns(signed)
 
     def handle(batch: MicroBatch) -> None:
-        accounts = batch.table(state_path(checkpoint, "accounts"), ["account"], "account STRING")
-        owners = batch.table(state_path(checkpoint, "owners"), ["user_key"], _OWNER_SCHEMA)
+        accounts = batch.table(batch.state("accounts"), ["account"], "account STRING")
+        owners = batch.table(batch.state("owners"), ["user_key"], _OWNER_SCHEMA)
         totals = batch.table(output, ["color"], COLOR_BALANCE_SCHEMA)
 
         rows, is_vote = batch.cache(batch.rows), F.col("color").isNotNull()

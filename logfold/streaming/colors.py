@@ -14,16 +14,7 @@ from logfold.sources.datasets import LOG_SCHEMA, VOTES
 from logfold.sources.outputs import read_log
 from logfold.streaming.counts import read_counts, run_group_counts
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import (
-    CATCH_UP,
-    MicroBatch,
-    Source,
-    StreamOptions,
-    open_log,
-    run_appends,
-    run_batches,
-    state_path,
-)
+from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_appends, run_batches
 
 COLOR_REVISION_SCHEMA = "seq BIGINT, sub INT, color STRING, count BIGINT"
 
@@ -91,8 +82,8 @@ def run_color_history(
     votes = valid_votes(open_log(spark, source, VOTES.schema, options), colors).drop("sent_at")
 
     def handle(batch: MicroBatch) -> None:
-        users = batch.table(state_path(checkpoint, "users"), ["user_key"], votes.schema)
-        counts = batch.table(state_path(checkpoint, "counts"), ["color"], "color STRING, count BIGINT")
+        users = batch.table(batch.state("users"), ["user_key"], votes.schema)
+        counts = batch.table(batch.state("counts"), ["color"], "color STRING, count BIGINT")
         opening = {"opening_groups": users.lookup(batch.rows), "opening_counts": counts.read()}
         revisions = batch.cache(regroup_history(batch.rows, "user_key", "color", keep=batch.cache, **opening))
         batch.append(revisions, output)

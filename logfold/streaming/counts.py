@@ -10,7 +10,7 @@ from logfold.functions.payloads import decode_count, encode_count
 from logfold.operators.changelog import latest_by_key, newer_changes
 from logfold.operators.combine import stack
 from logfold.sources.keyed_table import KeyedTable
-from logfold.streaming.runner import MicroBatch, StreamOptions, run_batches, state_path
+from logfold.streaming.runner import MicroBatch, StreamOptions, run_batches
 
 COUNT_RECORD_SCHEMA = "record_key STRING, record_value BINARY"
 
@@ -37,7 +37,7 @@ def run_group_counts(changes: DataFrame, output: str, checkpoint: str, options:
     """
 
     def handle(batch: MicroBatch) -> None:
-        members = batch.table(state_path(checkpoint, "members"), ["member"], changes.schema)
+        members = batch.table(batch.state("members"), ["member"], changes.schema)
         counts = batch.table(output, ["record_key"], COUNT_RECORD_SCHEMA)
         moves = batch.cache(newer_changes(latest_by_key(batch.rows, ["member"]), members.lookup(batch.rows), ["member"]))
 

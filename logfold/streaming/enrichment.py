@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +14,27 @@ from logfold.operators.combine import stack_named
 from logfold.operators.joins import lookup_join
 from logfold.plans.enrichment import ENRICHED_SCHEMA, enrich, enriched_records
 from logfold.plans.profiles import current_profiles, last_changes
-from logfold.plans.records import profile_changes, valid_purchases
+from logfold.plans.records import valid_purchases
 from logfold.sources.datasets import PROFILES, PURCHASES
 from logfold.sources.outputs import read_log, read_table
 from logfold.streaming.profiles import profile_table, run_profile_upserts
 from logfold.streaming.replay import deliveries, replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches, state_path
+from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
+
+
+def _in_step(batch: MicroBatch, wait: bool) -> DataFrame:
+    """The rows that both logs have reached, or all without `wait`. The rest are kept for later.
+
+    A log that has no waiting or new row is behind the other, so nothing is released until it moves.
+    """
+    rows = batch.rows.unionByName(batch.previous(batch.state("waiting"), batch.rows.schema))
+    reached = F.lit(True)
+    if wait:
+        ends = rows.groupBy("kind").agg(F.max("seq").alias("end"))
+        frontier = batch.cache(ends.agg(F.when(F.count("*") == 2, F.min("end")))).scalar()
+        reached = F.coalesce(F.col("seq") <= frontier, F.lit(False))
+    batch.replace(rows.where(~reached), batch.state("waiting"))
+    return rows.where(reached)
 
 
 def run_enricher(
@@ -30,37 +44,42 @@ def run_enricher(
     inner_output: str,
     left_output: str,
     checkpoint: str,
+    wait: bool = False,
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Attach the then-current profile to each purchase, feeding both outputs from one lookup.
 
-    The left output gets every purchase and the inner one the hits. Within a micro-batch the shared
-    `seq` decides what came first; between micro-batches, arrival does.
+    The left output gets every purchase and the inner one the hits. Each log must arrive in order.
+    If they do not arrive in step, set `wait`: whichever is ahead is then held back, so the result
+    does not depend on timing. A record with a null key serves as a heartbeat for a quiet log.
     """
     logs = {
-        "purchase": valid_purchases(open_log(spark, purchases, PURCHASES.schema, options)),
-        "profile": profile_changes(open_log(spark, profiles, PROFILES.schema, options)),
+        "purchase": open_log(spark, purchases, PURCHASES.schema, options),
+        "profile": open_log(spark, profiles, PROFILES.schema, options),
     }
 
     def handle(batch: MicroBatch) -> None:
-        bought, changed = (batch.rows.where(F.col("kind") == kind).drop("kind") for kind in logs)
+        released = _in_step(batch, wait)
+        bought, changed = (released.where(F.col("kind") == kind).drop("kind") for kind in logs)
         latest = last_changes(changed)
-        table = batch.table(state_path(checkpoint, "profiles"), ["record_key"], latest.schema)
-        stored = table.lookup(batch.rows)
+        table = batch.table(batch.state("profiles"), ["record_key"], latest.schema)
+        stored = table.lookup(released)
         left = batch.cache(enrich(bought, changed, opening=stored))
         batch.append(left, left_output)
         batch.append(left.where("matched"), inner_output)
         batch.upsert(newer_changes(latest, stored, ["record_key"]).drop("replaced"), table)
 
-    return run_batches(stack_named("kind", logs), handle, checkpoint, options)
+    records = stack_named("kind", logs).select("kind", "seq", "record_key", "record_value")
+    return run_batches(records, handle, checkpoint, options)
 
 
 def enrich_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both logs in step through `run_enricher`, and return both outputs as written."""
+    """Replay both logs, each at its own pace, through `run_enricher`, and return both outputs."""
     locations = replay_folders(spark, "purchases", "profiles", "inner", "left", "checkpoint")
     purchases, profiles, inner, left, _ = locations
     logs = {purchases: PURCHASES.read(spark, data_dir), profiles: PROFILES.read(spark, data_dir)}
-    replay(logs, partial(run_enricher, spark, *locations))
+    for remaining in deliveries(logs, in_step=False):
+        run_enricher(spark, *locations, wait=remaining > 0)
     outputs = {"inner": read_log(spark, inner, ENRICHED_SCHEMA), "left": read_log(spark, left, ENRICHED_SCHEMA)}
     return stack_named("join_type", outputs).drop("matched")
 
@@ -124,6 +143,6 @@ def enrich_unsynchronized_streams(spark: SparkSession, data_dir: str) -> DataFra
     locations = replay_folders(spark, "purchases", "changes", "profiles", "enriched", "checkpoint")
     purchases, profiles, _, output, _ = locations
     logs = {purchases: PURCHASES.read(spark, data_dir), profiles: PROFILES.read(spark, data_dir)}
-    for _ in zip_longest(*(deliveries({folder: log}) for folder, log in logs.items())):
+    for _ in deliveries(logs, in_step=False):
         run_eager_enricher(spark, *locations)
     return read_log(spark, output, ENRICHED_SCHEMA)

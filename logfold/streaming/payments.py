@@ -16,7 +16,7 @@ from logfold.plans.records import valid_purchases, valid_transactions
 from logfold.sources.datasets import PURCHASES, TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches, state_path
+from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
 
 _EVENT_SCHEMA = "seq BIGINT, record_key STRING, sent_micros BIGINT, slot BIGINT"
 _PAYMENT_SCHEMA = f"{_EVENT_SCHEMA}, amount BIGINT"
@@ -70,7 +70,7 @@ def run_payment_matching(
 
     def handle(batch: MicroBatch) -> None:
         matches = batch.table(output, ["seq"], MATCH_SCHEMA)
-        payments = batch.table(state_path(checkpoint, "payments"), ["seq"], _PAYMENT_SCHEMA)
+        payments = batch.table(batch.state("payments"), ["seq"], _PAYMENT_SCHEMA)
         rows = batch.cache(batch.rows)
         in_reach = F.col("slot").between(*rows.agg(F.min("slot") - 1, F.max("slot") + 1).first())
 

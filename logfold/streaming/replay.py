@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from logfold.operators.combine import stack
 from logfold.session import run_together, scratch_dir
 from logfold.sources.folders import StagedWrite
+from logfold.sources.outputs import stage
 from logfold.streaming.runner import CATCH_UP, StreamOptions
 
 DELIVERY_ROWS_SETTING = "spark.logfold.deliveryRows"
@@ -28,40 +30,48 @@ def replay_folders(spark: SparkSession, *names: str) -> list[str]:
     return [f"{root}/{name}" for name in names]
 
 
-def delivery_numbers(logs: Sequence[DataFrame], position: Column) -> tuple[Column, int]:
-    """Cut logs at shared positions into even deliveries: a row's delivery, and how many there are.
+def delivery_count(rows: DataFrame) -> int:
+    """At least two deliveries, and enough to keep each near `spark.logfold.deliveryRows` or below."""
+    limit = int(rows.sparkSession.conf.get(DELIVERY_ROWS_SETTING, str(DEFAULT_DELIVERY_ROWS)))
+    return max(2, math.ceil(rows.count() / limit))
 
-    There are at least two, and enough to keep each near `spark.logfold.deliveryRows` or below.
-    """
-    positions = stack(log.select(position.cast("double").alias("position")) for log in logs)
-    limit = int(positions.sparkSession.conf.get(DELIVERY_ROWS_SETTING, str(DEFAULT_DELIVERY_ROWS)))
-    count = max(2, -(-positions.count() // limit))
-    cuts = positions.approxQuantile("position", [number / count for number in range(1, count)], 0.1 / count)
+
+def delivery_number(rows: DataFrame, position: Column, count: int) -> Column:
+    """Which of `count` even deliveries a row belongs to. The last holds the highest position."""
+    position = position.cast("double")
+    shares = [number / count for number in range(1, count)]
+    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.1 / count)
 
     def among(first: int, last: int) -> Column:
         if first == last:
             return F.lit(first)
         middle = (first + last) // 2
-        return F.when(position.cast("double") <= cuts[middle], among(first, middle)).otherwise(among(middle + 1, last))
+        return F.when(position < cuts[middle], among(first, middle)).otherwise(among(middle + 1, last))
 
-    return among(0, len(cuts)), count
+    return among(0, len(cuts))
 
 
-def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None) -> Iterator[int]:
-    """Append each log to its folder one delivery at a time, in `seq` order unless told otherwise.
+def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None, in_step: bool = True) -> Iterator[int]:
+    """Append each log to its folder one delivery at a time, yielding how many are still to come.
 
-    The logs are written once, and each step only renames its part into place. It yields the number
-    of deliveries that are still to come.
+    Logs are cut by `seq` unless another `position` is given: all at the same points, or with
+    `in_step=False` each at its own. They are written once; a delivery only renames its part.
     """
-    delivery, count = delivery_numbers(list(logs.values()), F.col("seq") if position is None else position)
-    spark = next(iter(logs.values())).sparkSession
-    writers = {folder: log.withColumn("delivery", delivery).write.partitionBy("delivery") for folder, log in logs.items()}
-    writes = (partial(StagedWrite, spark, folder, writer.parquet) for folder, writer in writers.items())
-    staged = dict(zip(logs, run_together(spark, writes), strict=True))
+    position = F.col("seq") if position is None else position
+    everything = stack(logs.values())
+    spark, count = everything.sparkSession, delivery_count(everything)
+    shared = delivery_number(everything, position, count) if in_step else None
+
+    def stage_log(folder: str) -> StagedWrite:
+        delivery = shared if in_step else delivery_number(logs[folder], position, count)
+        return stage(logs[folder].withColumn("delivery", delivery), folder, partition_by="delivery")
+
+    staged = dict(zip(logs, run_together(spark, (partial(stage_log, folder) for folder in logs)), strict=True))
+    parts = {folder: set(files.partitions()) for folder, files in staged.items()}
     for number in range(count):
         part = f"delivery={number}"
         for folder, files in staged.items():
-            if part in files.partitions():
+            if part in parts[folder]:
                 files.commit(f"{folder}/{part}", part)
         yield count - number - 1
 

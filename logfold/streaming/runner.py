@@ -19,8 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from logfold.session import cached, run_together, session_settings
-from logfold.sources.folders import Folder
-from logfold.sources.keyed_table import KeyedTable
+from logfold.sources.folders import Folder, StagedWrite
+from logfold.sources.keyed_table import BATCHES_PER_SNAPSHOT, KeyedTable
 from logfold.sources.outputs import BATCH, VERSION, commit_as, read_log, read_table, stage
 
 # Running totals never forget a key, so their state belongs on disk. A session's own choices win.
@@ -32,6 +32,10 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A running query removes the snapshots, state changes and table versions that it wrote itself this
+# many batches earlier, when newer ones have long replaced them. Output logs are never trimmed.
+RETAINED_BATCHES = 2 * BATCHES_PER_SNAPSHOT
+
 # A query copies the session's settings as it starts, so queries start one at a time.
 _STARTING = Lock()
 
@@ -74,10 +78,12 @@ class MicroBatch:
     A replayed batch sees the same state as its first attempt and skips what that one committed.
     """
 
-    def __init__(self, rows: DataFrame, number: int, cleanup: ExitStack) -> None:
+    def __init__(self, rows: DataFrame, number: int, checkpoint: str, cleanup: ExitStack) -> None:
         self.rows = rows
         self.number = number
         self.spark = rows.sparkSession
+        self.short_lived: list[StagedWrite] = []
+        self._state_dir = f"{checkpoint}/tables/"
         self._cleanup = cleanup
         self._writes: list[_Write] = []
 
@@ -85,6 +91,10 @@ class MicroBatch:
         """Compute rows once for all their uses in this batch."""
         return self._cleanup.enter_context(cached(rows))
 
+    def state(self, name: str) -> str:
+        """The path of a table that is private to the query, under its checkpoint."""
+        return self._state_dir + name
+
     def table(self, path: str, keys: Sequence[str], schema: StructType | str) -> KeyedTable:
         """A keyed table as it stood before this batch."""
         return KeyedTable(self.spark, path, keys, schema, below=self.number)
@@ -99,7 +109,8 @@ class MicroBatch:
 
     def upsert(self, changed: DataFrame, table: KeyedTable) -> None:
         """Give some keys of a table new rows."""
-        table.snapshot_if_due()
+        if snapshot := table.snapshot_if_due():
+            self.short_lived.append(snapshot)
         self.append(changed, table.path)
 
     def replace(self, rows: DataFrame, path: str) -> None:
@@ -115,6 +126,8 @@ class MicroBatch:
             options.before_commit([write.path for write in self._writes])
         for write, files in zip(self._writes, staged, strict=True):
             commit_as(files, write.path, write.folder, fan_out=write.fan_out_by is not None)
+            if write.path.startswith(self._state_dir) or write.folder.startswith(VERSION):
+                self.short_lived.append(files)
             if options.after_commit and write.fan_out_by is None:
                 committed = read_log(self.spark, f"{write.path}/{write.folder}", write.rows.schema)
                 options.after_commit(write.path, committed, self.number)
@@ -142,23 +155,22 @@ def open_log(
     return reader.parquet(source)
 
 
-def state_path(checkpoint: str, name: str) -> str:
-    """Where a query keeps one of its state tables."""
-    return f"{checkpoint}/tables/{name}"
-
-
 def run_batches(
     stream: DataFrame, handle: Callable[[MicroBatch], None], checkpoint: str, options: StreamOptions
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle` and commit its writes. Aggregates arrive as changed rows."""
     adaptive = {"spark.sql.adaptive.enabled": stream.sparkSession.conf.get("spark.sql.adaptive.enabled")}
+    short_lived: dict[int, list[StagedWrite]] = {}
 
     def process(rows: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for a stateful query; the batch work below can use it.
         with session_settings(rows.sparkSession, adaptive), ExitStack() as cleanup:
-            batch = MicroBatch(rows, number, cleanup)
+            batch = MicroBatch(rows, number, checkpoint, cleanup)
             handle(batch)
             batch.commit(options)
+        short_lived[number] = batch.short_lived
+        for files in short_lived.pop(number - RETAINED_BATCHES, []):
+            files.expire()
 
     return _start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(process), checkpoint, options)
 

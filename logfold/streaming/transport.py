@@ -14,7 +14,7 @@ from logfold.plans.archive import RECORD_IDENTITY, decoded_columns, is_decodable
 from logfold.plans.records import sent_day
 from logfold.sources.datasets import ARCHIVE, LOG_SCHEMA, PURCHASES
 from logfold.sources.outputs import read_log
-from logfold.streaming.replay import delivery_numbers, replay, replay_folders
+from logfold.streaming.replay import delivery_count, delivery_number, replay, replay_folders
 from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_appends, run_batches
 
 ROUTED_SCHEMA = (
@@ -63,8 +63,7 @@ def route_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_json_lines(log: DataFrame, folder: str) -> None:
     """Add a log's records to a folder as JSON lines, in one subfolder per UTC day."""
-    daily = log.select("*", sent_day()).hint("rebalance", "sent_day")
-    daily.write.mode("append").partitionBy("sent_day").options(**_JSON_TIMES).json(folder)
+    log.select("*", sent_day()).write.mode("append").partitionBy("sent_day").options(**_JSON_TIMES).json(folder)
 
 
 def run_json_ingest(
@@ -84,7 +83,8 @@ def json_file_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the purchase log through JSON-lines files, restarting the reader after each export."""
     folder, output, checkpoint = replay_folders(spark, "json", "log", "checkpoint")
     purchases = PURCHASES.read(spark, data_dir)
-    delivery, count = delivery_numbers([purchases], F.unix_micros("sent_at"))
+    count = delivery_count(purchases)
+    delivery = delivery_number(purchases, F.unix_micros("sent_at"), count)
     for number in range(count):
         export_json_lines(purchases.where(delivery == number), folder)
         run_json_ingest(spark, folder, output, checkpoint)

@@ -21,7 +21,7 @@ from logfold.plans.records import valid_transactions
 from logfold.sources.datasets import TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches, state_path
+from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
 
 HOUR = timedelta(hours=1)
 
@@ -78,12 +78,11 @@ def run_hourly_totals(
     The stream's clock is the greatest `sent_at` so far in log order, and an hour closes once the
     clock is `grace` past its end. The log must arrive in order.
     """
-    clock_path = state_path(checkpoint, "clock")
     late = micros_between(F.col("hour_start"), F.col("clock")) >= micros(HOUR + grace)
 
     def handle(batch: MicroBatch) -> None:
         hours = batch.table(output, ["hour_start"], HOURLY_SCHEMA)
-        clock = batch.previous(clock_path, "clock TIMESTAMP")
+        clock = batch.previous(batch.state("clock"), "clock TIMESTAMP")
         clocked = running(batch.cache(batch.rows), [], ["seq"], {"clock": highest(F.col("sent_at"))}, opening=clock)
         clocked = batch.cache(clocked.withColumn("hour_start", period_start(F.col("sent_at"), HOUR)))
         added = clocked.groupBy("hour_start").agg(
@@ -94,7 +93,7 @@ def run_hourly_totals(
         )
         batch.upsert(add_up([added, hours.lookup(clocked)], "hour_start"), hours)
         batch.append(clocked.where(late), late_output)
-        batch.replace(clock.union(clocked.select("clock")).agg(F.max("clock").alias("clock")), clock_path)
+        batch.replace(clock.union(clocked.select("clock")).agg(F.max("clock").alias("clock")), batch.state("clock"))
 
     transactions = valid_transactions(open_log(spark, source, TRANSACTIONS.schema, options))
     return run_batches(transactions, handle, checkpoint, options)
