@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,42 +12,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A decimal number between optional spaces. Groups: sign, whole digits, fraction digits, exponent.
 _DECIMAL_PATTERN = r"\A *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))? *\z"
-# The common case, which needs no arithmetic.
-_SHORT_DECIMAL_PATTERN = r"\A-?\d{1,18}(?:\.\d*)?\z"
+_SMALL_INTEGER_PATTERN = r"\A-?\d{1,18}\z"
+# How a member begins, once rendered as text, if it is not a JSON string.
+_NON_STRING_PATTERN = r'\A(?:[-\d\[{"]|true\z|false\z)'
 _BIGINT_DIGITS = 19
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a costly value to a lambda variable; Catalyst would otherwise copy it into each use."""
-    return F.transform(F.array(value), use)[0]
-
-
-def read_object(text: Column, names: Sequence[str], convert: Callable[[Column], Column]) -> Column:
-    """Apply `convert` to a struct of the named members as variants; null unless `text` is one JSON object.
-
-    An absent member is SQL null, unlike one that holds JSON null. Of repeated members the last
-    counts. Spark's parser ignores whatever follows a value, so the text is parsed as the only
-    element of an array, where anything that follows is an error or a second element.
-    """
-    fields = ", ".join(f"`{name}`: VARIANT" for name in names)
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON)
-    ends_as_object = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-
-    def only_object(found: Column) -> Column:
-        return F.when((F.array_size(found) == 1) & found[0].isNotNull(), convert(found[0]))
-
-    return F.when(ends_as_object, _evaluated_once(elements, only_object))
-
-
-def _is_string(member: Column) -> Column:
-    return F.schema_of_variant(member) == "STRING"
-
-
-def member_text(member: Column) -> Column:
-    """A member's text if it is a JSON string, else null."""
-    return F.when(_is_string(member), member.cast("string"))
-
-
 def truncate_decimal(text: Column) -> Column:
     """Decimal text truncated toward zero; null if it is no number or exceeds 64 bits.
 
@@ -62,12 +33,60 @@ def truncate_decimal(text: Column) -> Column:
     )
 
 
-def member_integer(member: Column) -> Column:
-    """A number or numeric string truncated toward zero, 1 for `true`, and 0 for anything else.
+@dataclass(frozen=True)
+class JsonObject:
+    """A JSON object's source and a struct of its members rendered as text. Of repeats the last counts.
+
+    The text settles most members. Where it does not, the member is read again as a typed variant.
+    """
+
+    source: Column
+    members: Column
+
+    def string(self, name: str) -> Column:
+        """A member if it is a JSON string, else null."""
+        text = self.members[name]
+        return F.when(~text.rlike(_NON_STRING_PATTERN) | self._is_string(name), text)
+
+    def integer(self, name: str) -> Column:
+        """A number or numeric string truncated toward zero, 1 for `true`, else 0; null if absent.
+
+        An unquoted number with an exponent or over 38 digits has double precision, as is usual in JSON.
+        """
+        text = self.members[name]
+        exact_number = _evaluated_once(self._variant(name).cast("string"), truncate_decimal)
+        return (
+            F.when(text.isNull(), F.when(F.array_contains(F.json_object_keys(self.source), name), 0))
+            .when(text.rlike(_SMALL_INTEGER_PATTERN), text.cast("bigint"))
+            .when((text == "true") & ~self._is_string(name), 1)
+            .otherwise(F.coalesce(exact_number, F.lit(0)))
+        )
+
+    def _variant(self, name: str) -> Column:
+        return F.from_json(self.source, f"`{name}` VARIANT")[name]
+
+    def _is_string(self, name: str) -> Column:
+        return F.schema_of_variant(self._variant(name)) == "STRING"
+
 
-    An unquoted number with an exponent or over 38 digits has double precision, as is usual in JSON.
+def read_object(text: Column, names: Sequence[str], convert: Callable[[JsonObject], Column]) -> Column:
+    """Apply `convert` to the object with the named members; null unless `text` is one JSON object.
+
+    Spark's parser ignores whatever follows a value. The text is therefore parsed inside an array,
+    before a marker that holds its hash: if the marker comes out second, nothing lay in between.
     """
-    text = member.cast("string")
-    is_true = (text == "true") & ~_is_string(member)
-    number = F.when(text.rlike(_SHORT_DECIMAL_PATTERN), F.substring_index(text, ".", 1).cast("bigint"))
-    return F.coalesce(number.when(is_true, 1).otherwise(truncate_decimal(text)), F.lit(0))
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":'), marker, F.lit("}]"))
+    fields = ", ".join(f"`{name}`: STRING" for name in (*names, "_marker"))
+
+    def only_object(elements: Column) -> Column:
+        members = F.get(elements, 0)
+        is_whole = members.isNotNull() & (F.get(elements, 1)["_marker"] == marker)
+        return F.when(is_whole, convert(JsonObject(text, members)))
+
+    return _evaluated_once(F.from_json(wrapped, f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON), only_object)
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a costly value to a lambda variable; Catalyst would otherwise copy it into each use."""
+    return F.transform(F.array(value), use)[0]

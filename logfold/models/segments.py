@@ -47,7 +47,8 @@ def account_segments(
     steps = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment"),
+        # The block solver fails when there are fewer distinct accounts than segments.
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment"),
     ]
     model = save_and_reload(spark, Pipeline(stages=steps).fit(accounts), f"{output_dir}/model")
     return model.transform(accounts).select(*accounts.columns, "segment")

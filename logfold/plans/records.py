@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import parse_instant, utc_date
-from logfold.functions.json_values import member_integer, member_text, read_object
+from logfold.functions.json_values import JsonObject, read_object
 from logfold.functions.text import tokens, words
 from logfold.operators.deliveries import first_deliveries
 
@@ -85,12 +85,11 @@ def _payload() -> Column:
     def payload(name: Column, amount: Column, time: Column) -> Column:
         return F.struct(name.alias("name"), amount.alias("amount"), time.alias("time"))
 
-    def from_members(members: Column) -> Column:
-        amount = F.when(members["amount"].isNotNull(), member_integer(members["amount"]))
-        return payload(member_text(members["name"]), amount, member_text(members["time"]))
+    def from_object(found: JsonObject) -> Column:
+        return payload(found.string("name"), found.integer("amount"), found.members["time"])
 
     usual = payload(piece(8), F.btrim(piece(5), F.lit(":,")).cast("bigint"), piece(2))
-    parsed = read_object(value, ["name", "amount", "time"], from_members)
+    parsed = read_object(value, ["name", "amount", "time"], from_object)
     return F.when(value.rlike(_USUAL_TRANSACTION), usual).otherwise(parsed)
 
 

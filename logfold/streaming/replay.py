@@ -76,8 +76,8 @@ def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None, in
         yield count - number - 1
 
 
-def crash_once(application: Callable[..., object], output: str) -> None:
-    """Run an application until it has written a batch for `output`, and fail it before the commit."""
+def crash_once(application: Callable[..., object], output: str) -> bool:
+    """Fail an application between writing a batch for `output` and committing it; false if it had none."""
 
     def crash(destinations: Sequence[str]) -> None:
         if output in destinations:
@@ -88,6 +88,8 @@ def crash_once(application: Callable[..., object], output: str) -> None:
     except StreamingQueryException as failure:
         if RehearsedCrash.__name__ not in str(failure):
             raise
+        return True
+    return False
 
 
 def replay(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -51,11 +52,12 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str = LOG_SCHEMA) -> D
 
 
 def deliver(folder: Path, rows: list[tuple], schema: str = LOG_SCHEMA) -> None:
-    """Add one file to an input folder."""
+    """Add one file to an input folder, dated after the others, since streams take files by age."""
     folder.mkdir(parents=True, exist_ok=True)
-    hidden = folder / ".incoming"
+    number, hidden = len(list(folder.iterdir())), folder / ".incoming"
     pq.write_table(arrow_table(rows, schema), hidden)
-    hidden.rename(folder / f"part-{len(list(folder.iterdir())):05}.parquet")
+    os.utime(hidden, (at(seconds=number).timestamp(),) * 2)
+    hidden.rename(folder / f"part-{number:05}.parquet")
 
 
 def write_data_dir(folder: Path, tables: dict[Dataset, list[tuple]]) -> str:
