@@ -12,17 +12,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold import models, plans, streaming
-from logfold.plans.transactions import write_synthetic_transactions
+from logfold.plans.synthetic import write_synthetic_transactions
 from logfold.session import build_session
 from logfold.sources.broker import Broker, KafkaBroker
 from logfold.sources.outputs import publish
 from logfold.streaming.runner import StreamOptions
 
+_SECONDS = {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"}
 _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
-    timedelta: {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
+    timedelta: _SECONDS,
+    timedelta | None: _SECONDS,
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "*", "type": int},
     Mapping[str, str] | None: {"nargs": "+", "type": lambda text: text.split("=", 1), "metavar": "NAME=VALUE"},

@@ -47,9 +47,8 @@ def micros_between(earlier: Column, later: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read `YYYY-MM-DDThh:mm:ss[.f]Z` to the millisecond. Other text and unreal dates give null."""
-    seconds = (text.substr(1, 19).try_cast("timestamp_ntz") - F.expr(_EPOCH_CLOCK)).cast("bigint")
-    millis = F.rpad(F.substring_index(text.substr(21, 3), "Z", 1), 3, "0").cast("int")
-    return F.when(text.rlike(INSTANT_PATTERN), F.timestamp_millis(seconds * 1000 + millis))
+    to_the_millisecond = F.timestamp_millis(F.unix_millis(text.try_cast("timestamp")))
+    return F.when(text.rlike(INSTANT_PATTERN), to_the_millisecond)
 
 
 def format_instant(moment: Column) -> Column:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logfold.functions.binding import evaluated_once
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A decimal number between optional spaces. Groups: sign, whole digits, fraction digits, exponent.
@@ -54,7 +56,7 @@ class JsonObject:
         An unquoted number with an exponent or over 38 digits has double precision, as is usual in JSON.
         """
         text = self.members[name]
-        exact_number = _evaluated_once(self._variant(name).cast("string"), truncate_decimal)
+        exact_number = evaluated_once(self._variant(name).cast("string"), truncate_decimal)
         return (
             F.when(text.isNull(), F.when(F.array_contains(F.json_object_keys(self.source), name), 0))
             .when(text.rlike(_SMALL_INTEGER_PATTERN), text.cast("bigint"))
@@ -84,9 +86,4 @@ def read_object(text: Column, names: Sequence[str], convert: Callable[[JsonObjec
         is_whole = members.isNotNull() & (F.get(elements, 1)["_marker"] == marker)
         return F.when(is_whole, convert(JsonObject(text, members)))
 
-    return _evaluated_once(F.from_json(wrapped, f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON), only_object)
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a costly value to a lambda variable; Catalyst would otherwise copy it into each use."""
-    return F.transform(F.array(value), use)[0]
+    return evaluated_once(F.from_json(wrapped, f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON), only_object)

@@ -5,28 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logfold.functions.binding import evaluated_once
+
 
 def fields(profile: Column) -> Column:
     """A map from field name to text; empty for a null profile.
 
     Pieces are split at their first `=`. Pieces without one are ignored, and of repeated names the
-    last counts.
+    last counts. Repeats are found by sorting, so a profile of many fields stays cheap.
     """
+
+    def field(piece: Column, position: Column) -> Column:
+        name, text = F.substring_index(piece, "=", 1), F.substr(piece, F.instr(piece, "=") + 1)
+        return F.struct(name.alias("name"), position.alias("position"), text.alias("text"))
+
+    def last_of_each_name(by_name: Column) -> Column:
+        return F.filter(by_name, lambda found, index: ~found["name"].eqNullSafe(F.get(by_name, index + 1)["name"]))
+
     pieces = F.filter(F.split(F.coalesce(profile, F.lit("")), ","), lambda piece: piece.contains("="))
-    names = F.array_distinct(F.transform(pieces, lambda piece: F.substring_index(piece, "=", 1)))
-    return F.map_from_entries(F.transform(names, lambda name: F.struct(name, field_text(profile, name))))
+    kept = evaluated_once(F.sort_array(F.transform(pieces, field)), last_of_each_name)
+    return F.map_from_entries(F.transform(kept, lambda found: F.struct(found["name"], found["text"])))
 
 
-def field_text(profile: Column, name: Column) -> Column:
+def field_text(profile: Column, name: str) -> Column:
     """The text of the last field with this name, or null if there is none."""
-    delimited, marker = F.concat(F.lit(","), profile), F.concat(F.lit(","), name, F.lit("="))
-    after_last_marker = F.call_function("substring_index", delimited, marker, F.lit(-1))
-    return F.when(delimited.contains(marker), F.substring_index(after_last_marker, ",", 1))
+    delimited, marker = F.concat(F.lit(","), profile), f",{name}="
+    return F.when(delimited.contains(marker), F.substring_index(F.substring_index(delimited, marker, -1), ",", 1))
 
 
 def mail_address(profile: Column) -> Column:
     """The lower-cased `Email` field if it contains `@`, else null."""
-    text = field_text(profile, F.lit("Email"))
+    text = field_text(profile, "Email")
     return F.when(text.contains("@"), F.lower(text))
 
 

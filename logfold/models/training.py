@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfold.session import shuffle_partitions
 from logfold.sources.folders import StagedWrite
 from logfold.sources.outputs import commit_version
 
@@ -25,8 +26,7 @@ def save_and_reload(spark: SparkSession, model: Fitted, path: str) -> Fitted:
 
 def in_stable_order(rows: DataFrame, key: str) -> DataFrame:
     """Lay rows out by a unique key, so that a seeded learner does not depend on how they were stored."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, F.xxhash64(key)).sortWithinPartitions(key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(key)).sortWithinPartitions(key)
 
 
 def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:

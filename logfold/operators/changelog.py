@@ -16,12 +16,14 @@ def latest_by_key(
 ) -> DataFrame:
     """Each key's row with the highest `order`, deletes included, plus any named aggregates.
 
-    Every task reduces its rows to one per key before the shuffle.
+    `order` must tell a key's rows apart. Every task reduces its rows to one per key before the shuffle.
     """
-    payload = F.struct(*(column for column in changes.columns if column not in keys))
-    aggregates = [aggregate.alias(name) for name, aggregate in extras.items()]
-    latest = changes.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_latest"), *aggregates)
-    return latest.select(*keys, "_latest.*", *extras).select(*changes.columns, *extras)
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    latest = changes.groupBy(*keys).agg(
+        *(F.max_by(column, position).alias(column) for column in changes.columns if column not in keys),
+        *(aggregate.alias(name) for name, aggregate in extras.items()),
+    )
+    return latest.select(*changes.columns, *extras)
 
 
 def newer_changes(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,14 +36,21 @@ def newer_changes(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return changes.join(replaced, list(keys), "left").where(is_newer)
 
 
-def regroup_count(changes: DataFrame, key: str, group: str) -> DataFrame:
+def regroup_count(changes: DataFrame, key: str, group: str, groups: Sequence[str]) -> DataFrame:
     """Per group ever named, the `count` of keys whose latest change names it; 0 if all have left.
 
-    A change with a null group takes its key out of every group.
+    Every change names one of the few `groups`. A key is reduced to its last seq in each of them,
+    which one hash aggregation can do, and belongs to the group with the greatest.
     """
-    members = latest_by_key(changes.select(key, group, "seq"), [key]).select(group, F.lit(1).alias("count"))
-    named = changes.select(group, F.lit(0).alias("count"))
-    return members.unionByName(named).dropna(subset=group).groupBy(group).agg(F.sum("count").alias("count"))
+    last_seqs = (F.max(F.when(F.col(group) == name, F.col("seq"))) for name in dict.fromkeys(groups))
+    members = changes.groupBy(key).agg(F.array(*last_seqs).alias("last_seqs"))
+    by_group = F.map_from_arrays(F.array_distinct(F.lit(list(groups))), "last_seqs")
+    return (
+        members.select(F.array_max("last_seqs").alias("latest"), F.explode(by_group).alias(group, "seq"))
+        .dropna(subset="seq")
+        .groupBy(group)
+        .agg(F.count_if(F.col("seq") == F.col("latest")).alias("count"))
+    )
 
 
 def regroup_history(

@@ -13,23 +13,25 @@ _EVER = "_deliveries_ever"
 
 
 def first_deliveries(rows: DataFrame, identity: Sequence[str], order: str = "seq", **extras: Column) -> DataFrame:
-    """Per identity, the row with the lowest `order`, its number of `deliveries` and any extras.
+    """Per identity, the row with the lowest `order`, its number of `deliveries` and any named aggregates.
 
     A row whose identity has a null is a record of its own, told apart by `order`. Copies are
-    reduced before the shuffle, so a storm of retries does not meet in one task.
+    reduced before the shuffle, so a storm of retries does not meet in one task. Each column is
+    aggregated on its own, which lets Catalyst prune those that the caller does not use.
     """
     anonymous = F.when(reduce(or_, (F.col(column).isNull() for column in identity)), F.col(order))
-    payload = F.struct(*(column for column in rows.columns if column not in identity))
+    payload = [column for column in rows.columns if column not in (*identity, order)]
     firsts = rows.groupBy(*identity, anonymous.alias("_anonymous")).agg(
-        F.min_by(payload, order).alias("_first"),
+        F.min(order).alias(order),
+        *(F.min_by(column, order).alias(column) for column in payload),
         F.count(order).alias("deliveries"),
         *(aggregate.alias(name) for name, aggregate in extras.items()),
     )
-    return firsts.select(*identity, "_first.*", "deliveries", *extras).select(*rows.columns, "deliveries", *extras)
+    return firsts.select(*rows.columns, "deliveries", *extras)
 
 
 def with_delivery_tallies(stream: DataFrame, identity: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
-    """Add to each micro-batch one tally row per identity in it: its deliveries since the start.
+    """Add to each micro-batch a tally row for every identity in it that has ever been repeated.
 
     Run the stream in update mode and read its batches with `new_deliveries`. The state store holds
     one number per identity and never expires it, since a retry can come at any time. Unlike
@@ -38,7 +40,7 @@ def with_delivery_tallies(stream: DataFrame, identity: Sequence[str], counted: D
     """
     identified = (stream if counted is None else counted).dropna(subset=list(identity))
     tallies = identified.groupBy(*identity).agg(F.count("*").alias(_EVER))
-    return stream.unionByName(tallies, allowMissingColumns=True)
+    return stream.unionByName(tallies.where(F.col(_EVER) > 1), allowMissingColumns=True)
 
 
 def all_deliveries(batch: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def all_deliveries(batch: DataFrame) -> DataFrame:
 def new_deliveries(batch: DataFrame, identity: Sequence[str], order: str = "seq") -> DataFrame:
     """The first copy of each record that no earlier micro-batch held.
 
-    A record is new if this batch holds all the deliveries that its tally has ever counted.
+    A record is new if it has no tally, or if this batch holds all the deliveries that its tally counts.
     """
     firsts = first_deliveries(batch, identity, order, _tally=F.max(_EVER))
     is_new = F.col("_tally").isNull() | (F.col("_tally") == F.col("deliveries"))

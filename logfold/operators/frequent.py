@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logfold.operators.combine import add_up
+
 SUMMARY_SCHEMA = "counters ARRAY<STRUCT<item: STRING, count: BIGINT>>, total BIGINT, shortfall BIGINT"
 
 
@@ -22,7 +24,7 @@ def merge_summary(summary: DataFrame, counts: DataFrame, capacity: int) -> DataF
     def sum_of(rows: DataFrame, column: str) -> Column:
         return F.coalesce(rows.select(F.sum(column)).scalar(), F.lit(0))
 
-    combined = counts.unionByName(summary.select(F.inline("counters"))).groupBy("item").agg(F.sum("count").alias("count"))
+    combined = add_up([counts, summary.select(F.inline("counters"))], "item")
     leaders = combined.orderBy(F.desc("count"), "item").limit(capacity + 1)
     gathered = leaders.agg(
         F.collect_list(F.struct("item", "count")).alias("counters"),

@@ -11,7 +11,7 @@ from logfold.operators.ordered import most_recent, running
 from logfold.operators.skew import find_hot_keys
 
 _SALT = "_salt"
-_IS_EVENT = "_is_event"
+_TURN = "_turn"
 _LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -43,31 +43,49 @@ def asof_join(
     name: str,
     order: Sequence[str] = ("seq",),
     *,
+    ties: Sequence[str] = (),
+    inclusive: bool = True,
     opening: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each event a struct `name`: its key's last change at or before it, or null.
+    """Add to each event a struct `name`: its key's last change at or before it in `order`, or null.
 
     The struct holds the change's columns other than the keys. A change whose payload is null is
-    still a change, so a delete hides older versions. Null keys match nothing. `opening`, shaped
-    like `changes`, holds the version of each key that is in force before all of these rows.
+    still a change, so a delete hides older versions. Null keys match nothing.
+
+    ties: further columns of both sides that rank the rows of one side which are equal in `order`.
+    inclusive: whether a change that equals the event in `order` applies to it.
+    opening: shaped like `changes`; the version of each key that is in force before all of these rows.
 
     Both sides are merged into one ordered log, so no event is paired with more than one change.
     """
     version = F.struct(*(column for column in changes.columns if column not in keys)).alias(name)
-    keyed_changes = changes.dropna(subset=list(keys)).select(*keys, *order, version, F.lit(False).alias(_IS_EVENT))
-    log = events.withColumn(_IS_EVENT, F.lit(True)).unionByName(keyed_changes, allowMissingColumns=True)
+    event_turn = 1 if inclusive else -1
+    versions = changes.dropna(subset=list(keys)).select(*keys, *order, *ties, version, F.lit(0).alias(_TURN))
+    log = events.withColumn(_TURN, F.lit(event_turn)).unionByName(versions, allowMissingColumns=True)
     if opening is not None:
         opening = opening.select(*keys, version)
-    matched = running(log, keys, [*order, _IS_EVENT], {name: most_recent(F.col(name))}, opening=opening)
-    return matched.where(_IS_EVENT).drop(_IS_EVENT)
+    matched = running(log, keys, [*order, _TURN, *ties], {name: most_recent(F.col(name))}, opening=opening)
+    return matched.where(F.col(_TURN) == event_turn).drop(_TURN)
 
 
 def next_join(
-    events: DataFrame, changes: DataFrame, keys: Sequence[str], name: str, order: Sequence[str] = ("seq",)
+    events: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    order: Sequence[str] = ("seq",),
+    *,
+    ties: Sequence[str] = (),
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Like `asof_join`, for the first change at or after each event. `order` holds integers."""
-    reversed_order = {f"_reversed_{column}": F.bitwise_not(column) for column in order}
-    matched = asof_join(
-        events.withColumns(reversed_order), changes.withColumns(reversed_order), keys, name, list(reversed_order)
-    )
-    return matched.withColumn(name, F.col(name).dropFields(*reversed_order)).drop(*reversed_order)
+    """Like `asof_join`, for the first change at or after each event. `order` and `ties` hold integers."""
+
+    def reversed_names(columns: Sequence[str]) -> list[str]:
+        return [f"_reversed_{column}" for column in columns]
+
+    # Unlike negation, the bitwise complement reverses the order of all integers without overflow.
+    positions = [*order, *ties]
+    mirrored = dict(zip(reversed_names(positions), map(F.bitwise_not, positions), strict=True))
+    sides = (events.withColumns(mirrored), changes.withColumns(mirrored))
+    matched = asof_join(*sides, keys, name, reversed_names(order), ties=reversed_names(ties), inclusive=inclusive)
+    return matched.withColumn(name, F.col(name).dropFields(*mirrored)).drop(*mirrored)

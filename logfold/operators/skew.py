@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from logfold.session import cached
+from logfold.session import cached, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.logfold.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 32_768
@@ -78,27 +78,30 @@ class HotRanges(HotKeys):
     def with_piece(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's piece: 0 for an ordinary key, and from 1 upward in order for a hot one.
 
-        This is a binary search among the cuts with one projection per level, which Spark compiles.
+        This is a binary search among the cuts. Each projection compares a row with the middle cut of
+        the range found so far and appends one bit to its piece, so the generated code stays short
+        however many cuts there are.
         """
-        found = rows.withColumns({"_point": _point(self.keys, self.order), name: F.lit(0)})
-        points = ArrayType(found.schema["_point"].dataType)
+        point, piece = F.col("_point"), F.col(name)
+        found = rows.withColumns({"_point": F.when(self.is_hot(), _point(self.keys, self.order)), name: F.lit(0)})
+        point_list = ArrayType(found.schema["_point"].dataType)
         for level in reversed(range(len(self.cuts).bit_length())):
-            middles = F.from_json(F.lit(f"[{','.join(self.cuts[(1 << level) - 1 :: 2 << level])}]"), points)
-            is_past_middle = F.when(F.get(middles, F.col(name)) <= F.col("_point"), 1).otherwise(0)
-            found = found.withColumn(name, 2 * F.col(name) + is_past_middle)
-        return found.withColumn(name, F.when(self.is_hot(), F.col(name) + 1).otherwise(0)).drop("_point")
+            half_range = 2**level
+            middles = F.from_json(F.lit(f"[{','.join(self.cuts[half_range - 1 :: 2 * half_range])}]"), point_list)
+            found = found.withColumn(name, 2 * piece + F.when(point >= F.get(middles, piece), 1).otherwise(0))
+        return found.withColumn(name, F.when(point.isNotNull(), piece + 1).otherwise(0)).drop("_point")
 
 
 class _Sample:
     """About `SAMPLES_PER_PIECE` points for every smallest piece of the input."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        settings = rows.sparkSession.conf
-        piece_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        spark = rows.sparkSession
+        piece_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         stride = max(1, piece_rows // SAMPLES_PER_PIECE)
         # Rows without key columns are one hot key at any size.
         self.fewest_per_piece = piece_rows // stride if keys else 1
-        self.most_pieces = min(MAX_PIECES, PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+        self.most_pieces = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark))
         self.points = rows.select(_point(keys, order).alias("point")).where(F.xxhash64("point") % stride == 0)
 
     def hot_pieces(self) -> tuple[dict[int, int], int]:
@@ -126,5 +129,5 @@ def cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         spacing = min(per_piece, SAMPLES_PER_PIECE)
         thinned = points.where(F.col("point._key_hash").isin(list(pieces))).sample(spacing / per_piece, seed=0)
         ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("point._key_hash").orderBy("point")))
-        cuts = ranked.where(F.col("rank") % spacing == 0).select("point._key_hash", "rank", F.to_json("point")).collect()
-    return HotRanges(keys, pieces, order, [point for _, _, point in sorted(cuts)])
+        cuts = ranked.where(F.col("rank") % spacing == 0).select("point._key_hash", "rank", F.to_json("point"))
+        return HotRanges(keys, pieces, order, [point for _, _, point in sorted(cuts.collect())])

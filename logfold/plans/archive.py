@@ -1,4 +1,8 @@
-"""Checking, ordering, replaying and resuming from a byte archive of broker topics."""
+"""Checking, ordering and replaying a byte archive of broker topics.
+
+A record is identified by topic, partition and offset, and counts once however often it was exported.
+Records of different partitions are ordered by the time they were logged, then by that identity.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +13,15 @@ from pyspark.sql import functions as F
 
 from logfold.functions.payloads import is_text
 from logfold.operators.combine import stack, stack_named
-from logfold.operators.joins import lookup_join
 from logfold.operators.ordered import row_count, running, with_previous
 from logfold.plans.balances import balance_value, total_balances
 from logfold.plans.colors import count_colors
 from logfold.plans.enrichment import enrich
 from logfold.plans.records import rejected, typed_transactions, valid
 from logfold.plans.words import count_words
-from logfold.session import materialize, scratch_dir
-from logfold.sources.datasets import ARCHIVE, COMMITS
-from logfold.sources.outputs import append_batch, next_version, publish, publish_all, read_log, read_table
+from logfold.session import materialize
+from logfold.sources.datasets import ARCHIVE
+from logfold.sources.outputs import publish, publish_all
 
 PARTITION = ("topic", "partition_id")
 RECORD_IDENTITY = (*PARTITION, "log_offset")
@@ -33,8 +36,6 @@ APP_TOPICS = {
 }
 APPS = tuple(APP_TOPICS)
 
-POSITION_SCHEMA = "app STRING, topic STRING, partition_id BIGINT, next_offset BIGINT"
-
 
 def topics_of(apps: Sequence[str]) -> list[str]:
     """The input topics of the named applications."""
@@ -73,7 +74,12 @@ def as_log(records: DataFrame) -> DataFrame:
 
 
 def archive_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every partition of the archive for lost and doubled records."""
+    """Check every partition of the archive for lost and doubled records, before it is replayed.
+
+    Returns one row per `topic` and `partition_id`: its `first_offset` and `last_offset`, its distinct
+    `records` and their surplus `repeats`, and the number of `gaps` between its offsets, with their total
+    length, `missing`, and the `longest_gap`.
+    """
     offsets = materialize(ARCHIVE.read(spark, data_dir).groupBy(*RECORD_IDENTITY).count())
     gap = F.coalesce(F.col("log_offset") - F.col("previous.log_offset") - 1, F.lit(0))
     return (
@@ -92,9 +98,11 @@ def archive_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Number all archived records in one order from 1, and write them as one log per topic.
+    """Give all archived records one log order, so that order-sensitive jobs can run on them.
 
-    The order is cut into ranges that are numbered in parallel.
+    Writes the records with their bytes and a `seq` that runs from 1 without gaps, in one folder per topic.
+    Returns `topic`, `partition_id`, `log_offset` and `seq`. The order is cut into ranges that are
+    numbered in parallel.
     """
     records = materialize(ARCHIVE.read(spark, data_dir).distinct())
     numbered = running(records, [], LOG_ORDER, {"seq": row_count()}).withColumn("log", topic_folder())
@@ -107,7 +115,8 @@ def replay_archive(
     """Rebuild the outputs of the named applications from the archive, as after losing their state.
 
     Each output is a table of keyed text records: `words`, `colors`, `balances`, `left` and `inner`.
-    Undecodable records and unreadable transactions go to `quarantine`.
+    Undecodable records and unreadable transactions go to `quarantine`, other topics are ignored, and a
+    rerun replaces every table. Returns all outputs as `output_name`, `record_key` and `record_value`.
     """
     archive = ARCHIVE.read(spark, data_dir).where(F.col("topic").isin(topics_of(apps)))
     records = materialize(archive.distinct(), partition_by="topic")
@@ -135,46 +144,3 @@ def replay_archive(
 
     written = publish_all(outputs | {"quarantine": stack(set_aside)}, output_dir)
     return stack_named("output_name", {name: written[name] for name in outputs})
-
-
-def start_offsets(archive: DataFrame, positions: DataFrame) -> DataFrame:
-    """Where each application resumes each partition of its topics: its position, else the start."""
-    reader = F.create_map(*(F.lit(name) for app in APPS for topic in APP_TOPICS[app] for name in (topic, app)))
-    partitions = archive.groupBy(*PARTITION).agg(F.min("log_offset").alias("first_offset"))
-    return (
-        partitions.withColumn("app", reader[F.col("topic")])
-        .join(positions, ["app", *PARTITION], "left")
-        .select("app", *PARTITION, F.coalesce("next_offset", "first_offset").alias("start_offset"))
-    )
-
-
-def resume_from_commits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand each stopped application the archived records it has not processed, then save its positions.
-
-    Records are appended to `inputs/app=<name>`. The table `positions` is derived from the records
-    as written and overrides the archived commits on later runs, so a run that fails in between is
-    completed by the next without losing or repeating a record.
-    """
-    output_dir = output_dir or scratch_dir(spark, "takeover")
-    inputs_dir, positions_dir = f"{output_dir}/inputs", f"{output_dir}/positions"
-    reading = ["app", *PARTITION]
-    run = next_version(spark, positions_dir)
-
-    saved = read_table(spark, positions_dir, POSITION_SCHEMA).withColumn("is_saved", F.lit(True))
-    newest = F.max_by("next_offset", F.struct("is_saved", "commit_id")).alias("next_offset")
-    positions = stack([COMMITS.read(spark, data_dir), saved]).groupBy(*reading).agg(newest)
-
-    archive = ARCHIVE.read(spark, data_dir).where(F.col("topic").isin(topics_of(APPS)))
-    starts = materialize(start_offsets(archive, positions))
-    placed = lookup_join(archive.distinct(), starts, PARTITION, spread_by=["log_offset"])
-    pending = placed.where(F.col("log_offset") >= F.col("start_offset")).select(*archive.columns, "app")
-    append_batch(pending, inputs_dir, run, fan_out_by="app")
-
-    written = {app: read_log(spark, f"{inputs_dir}/app={app}/batch={run}", ARCHIVE.schema) for app in APPS}
-    progress = (
-        stack_named("app", written)
-        .groupBy(*reading)
-        .agg(F.count("*").alias("delivered"), (F.max("log_offset") + 1).alias("next_offset"))
-    )
-    nothing_pending = {"delivered": F.coalesce("delivered", F.lit(0)), "next_offset": F.coalesce("next_offset", "start_offset")}
-    return publish(starts.join(progress, reading, "left").withColumns(nothing_pending), positions_dir)

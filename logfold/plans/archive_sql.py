@@ -45,18 +45,3 @@ UNION ALL SELECT 'balances', account, {BALANCE_TEXT} FROM balances
 UNION ALL SELECT 'left', record_key, record_value FROM lookups
 UNION ALL SELECT 'inner', record_key, record_value FROM lookups WHERE profile IS NOT NULL
 """
-
-RESUME_FROM_COMMITS = """
-WITH readers(app, topic) AS (
-    VALUES ('words', 'lines'), ('colors', 'votes'), ('balances', 'transactions'),
-           ('enricher', 'profiles'), ('enricher', 'purchases')
-),
-positions AS (
-    SELECT app, topic, partition_id, arg_max_null(next_offset, commit_id) AS saved FROM app_commits GROUP BY ALL
-)
-SELECT app, topic, partition_id, coalesce(saved, min(log_offset)) AS start_offset,
-       count(DISTINCT log_offset) FILTER (saved IS NULL OR log_offset >= saved) AS delivered,
-       greatest(start_offset, max(log_offset) + 1) AS next_offset
-FROM topic_archive JOIN readers USING (topic) LEFT JOIN positions USING (app, topic, partition_id)
-GROUP BY app, topic, partition_id, saved
-"""

@@ -1,4 +1,9 @@
-"""Account balances from the transaction log: totals, ledgers, statements and reconciliations."""
+"""Account balances from the transaction log: totals, ledgers, statements and incremental loads.
+
+An account is a record's exact key; the name inside the JSON is ignored. Only *booked* transactions
+count: those with a key and a readable value that are not a retry. Sums have 64 bits, and nothing
+stops a balance from going below zero.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,7 @@ from pyspark.sql import functions as F
 from logfold.functions.instants import EPOCH, instant, utc_date
 from logfold.functions.payloads import balance_json
 from logfold.operators.ordered import highest, most_recent, row_count, running, total
-from logfold.plans.records import booked, booked_transactions, rejected, typed_transactions, valid
+from logfold.plans.records import booked, booked_transactions, rejected, typed_transactions
 from logfold.session import cached, materialize, scratch_dir
 from logfold.sources.datasets import TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
@@ -49,19 +54,32 @@ def balance_value() -> Column:
 
 
 def bank_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill the table `balances` from the whole log, setting unreadable rows aside in `quarantine`."""
+    """Backfill every account's balance from the whole transaction log.
+
+    Writes and returns the table `balances`: per `account`, the `count` of booked transactions, their
+    sum as `balance`, and their greatest payload `time`, never before 1970. Unreadable rows go to the
+    table `quarantine` with their raw value and a reason. A rerun replaces both.
+    """
     with cached(typed_transactions(TRANSACTIONS.read(spark, data_dir))) as typed:
         tables = {"balances": total_balances(booked(typed)), "quarantine": rejected(typed)}
         return publish_all(tables, output_dir)["balances"]
 
 
 def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every account's ledger: the count, balance and time after each booked transaction."""
+    """Rebuild every account's ledger.
+
+    Returns one row per booked transaction: its `seq`, `account` and `amount`, and the account's `count`,
+    `balance` and `time` after it. A late transaction counts at its place in the log.
+    """
     return ledger(materialize(booked_transactions(TRANSACTIONS.read(spark, data_dir)).drop("sent_at")))
 
 
 def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every stretch of a ledger in which the running balance was below zero."""
+    """Find every stretch of a ledger in which the running balance was below zero.
+
+    Returns one row per episode: `account`, its first `start_seq`, the number of `transactions` in it,
+    the `lowest` balance, and the `recovered_seq` that ended it, or null while it lasts.
+    """
     overdrawn = F.col("balance") < 0
     was_overdrawn = F.col("balance") < F.col("amount")
     entries = balance_history(spark, data_dir).select("account", "seq", "amount", "balance")
@@ -81,7 +99,9 @@ def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_account_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write daily statements per account, placing each transaction on the day of its payload time.
 
-    An account's window holds one row per day, however many transactions it has.
+    Returns one row per `account` and `statement_day` with any `transactions`: the `opening` balance,
+    the `credits`, the `debits` (at most 0) and the `closing` balance. An account's window holds one
+    row per day, however many transactions it has.
     """
     amount = F.col("amount")
     days = (
@@ -103,7 +123,11 @@ def daily_account_statements(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def restated_balances(spark: SparkSession, data_dir: str, close: str = "2024-03-01T00:00:00Z") -> DataFrame:
-    """Give balances as of a close, both as known then and as corrected by backdated transactions."""
+    """Give balances as of a close, both as known then and as corrected by backdated transactions.
+
+    Returns one row per `account` with a payload time before `close`: the sum `reported` from what had
+    been sent by then, the sum `restated` from everything, and how many transactions were `backdated`.
+    """
     known_then = F.col("sent_at") < instant(close)
     return (
         booked_transactions(TRANSACTIONS.read(spark, data_dir))
@@ -117,23 +141,6 @@ def restated_balances(spark: SparkSession, data_dir: str, close: str = "2024-03-
     )
 
 
-def retry_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accounts that a consumer gets wrong if it counts retries, and by how much."""
-    typed = materialize(typed_transactions(TRANSACTIONS.read(spark, data_dir)).drop("record_value"))
-    is_booked = F.col("is_booked")
-    both = valid(typed).withColumn("is_booked", F.lit(False)).union(booked(typed).withColumn("is_booked", F.lit(True)))
-    return (
-        both.groupBy("account")
-        .agg(
-            (F.count_if(~is_booked) - F.count_if(is_booked)).alias("retries"),
-            amount_where(~is_booked).alias("naive_balance"),
-            amount_where(is_booked).alias("balance"),
-        )
-        .where(F.col("retries") > 0)
-        .withColumn("excess", F.col("naive_balance") - F.col("balance"))
-    )
-
-
 def loaded_balances(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `merge_load` maintains. Its batch numbers are the loads applied so far."""
     return KeyedTable(spark, path, ["account"], f"{BALANCE_SCHEMA}, first_load INT, last_load INT")
@@ -171,8 +178,12 @@ def merge_balance_loads(
 ) -> DataFrame:
     """Build the balance table load by load, without recomputing history.
 
-    Load 1 is what was sent before the first of `load_starts`. `resent_loads` are offered again at
-    the end, as a scheduler's retry would offer them, and change nothing.
+    Load 1 is what was sent before the first of `load_starts`, and so on. Each load inserts new accounts
+    and adds to stored ones in one atomic step, whose number records that it was applied. `resent_loads`
+    are offered again at the end, as a scheduler's retry would offer them, and change nothing.
+
+    Returns the stored table: `account`, `count`, `balance`, `time`, and the `first_load` and `last_load`
+    that touched the account.
     """
     table = loaded_balances(spark, output_dir or scratch_dir(spark, "balances"))
     load_number = sum(((F.col("sent_at") >= instant(start)).cast("int") for start in load_starts), F.lit(1))

@@ -44,13 +44,6 @@ SELECT account, {amount_where("sent < '2024-03-01'")} AS reported, CAST(sum(amou
 FROM booked WHERE time < '2024-03-01' GROUP BY account
 """
 
-RETRY_OVERCOUNT = f"""
-WITH {TRANSACTIONS}
-SELECT account, count(*) FILTER (is_retry) AS retries, CAST(sum(amount) AS BIGINT) AS naive_balance,
-       {amount_where("NOT is_retry")} AS balance, {amount_where("is_retry")} AS excess
-FROM valid GROUP BY account HAVING retries > 0
-"""
-
 MERGE_BALANCE_LOADS = f"""
 WITH {TRANSACTIONS},
 loads AS (

@@ -1,4 +1,8 @@
-"""Users per favorite color: now, step by step, day by day and projected forward."""
+"""Users per favorite color: now, step by step, day by day and projected forward.
+
+A user's color is that of their valid vote with the highest seq. Any other record is dropped first,
+so it leaves the earlier vote standing.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from logfold.sources.outputs import publish
 
 def count_colors(votes: DataFrame, colors: Sequence[str] = COLORS) -> DataFrame:
     """The users per current color as (color, count). A color that all have left stays, with 0."""
-    return regroup_count(valid_votes(votes, colors), "user_key", "color")
+    return regroup_count(valid_votes(votes, colors), "user_key", "color", colors)
 
 
 def color_moves(votes: DataFrame, colors: Sequence[str] = COLORS) -> DataFrame:
@@ -28,26 +32,39 @@ def color_moves(votes: DataFrame, colors: Sequence[str] = COLORS) -> DataFrame:
 def favorite_color(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, colors: Sequence[str] = COLORS
 ) -> DataFrame:
-    """Backfill the number of users per current favorite color from the whole vote log."""
+    """Backfill the number of users per current favorite color from the whole vote log.
+
+    Writes and returns one row per allowed `color` that ever had a vote, with the `count` of users who
+    hold it now, which may be 0. A rerun replaces the table.
+    """
     return publish(count_colors(VOTES.read(spark, data_dir), colors), output_dir)
 
 
 def latest_color_by_user(spark: SparkSession, data_dir: str, colors: Sequence[str] = COLORS) -> DataFrame:
-    """Read the vote log as a table of each user's current color."""
+    """Read the vote log as a table of each user's current color.
+
+    Returns one row per `user_key`, with the `color` and `seq` of their latest valid vote.
+    """
     votes = valid_votes(VOTES.read(spark, data_dir), colors)
     return latest_by_key(votes.select("user_key", "color", "seq"), ["user_key"])
 
 
 def color_count_history(spark: SparkSession, data_dir: str, colors: Sequence[str] = COLORS) -> DataFrame:
-    """Rebuild the full color-count changelog, with every retraction and addition."""
+    """Rebuild the full color-count changelog, with every retraction and addition.
+
+    A vote first lowers its user's previous color, if any (`sub` 0), then raises the new one (`sub` 1),
+    even if both are the same. Returns each step's `seq`, `sub`, `color` and the `count` after it.
+    """
     return regroup_history(valid_votes(VOTES.read(spark, data_dir), colors), "user_key", "color")
 
 
 def color_counts_daily(spark: SparkSession, data_dir: str, colors: Sequence[str] = COLORS) -> DataFrame:
     """Show the color counts as they stood at the end of each day, with the day's net change.
 
-    Votes are first reduced to one per user, day and color, so windows grow with the calendar and
-    not with how often a user votes.
+    Returns one row per `vote_day` with a valid vote and `color` that ever had one. `count` is the users
+    whose latest vote, among those sent by then, names the color; `net_change` is its difference from
+    the day listed before. Votes are first reduced to one per user, day and color, so windows grow with
+    the calendar and not with how often a user votes.
     """
     votes = valid_votes(VOTES.read(spark, data_dir), colors)
     daily = votes.groupBy("user_key", sent_day().alias("vote_day"), "color").agg(F.max("seq").alias("seq"))
@@ -75,7 +92,12 @@ def color_counts_daily(spark: SparkSession, data_dir: str, colors: Sequence[str]
 
 
 def color_transitions(spark: SparkSession, data_dir: str, colors: Sequence[str] = COLORS) -> DataFrame:
-    """Measure how users move between colors from one vote to the next."""
+    """Measure how users move between colors from one vote to the next.
+
+    Two consecutive votes of a user make a move, also within one color. Returns one row per `from_color`
+    and `to_color`: the `moves`, the distinct `users` who made them, and their `share` of all moves
+    from that color.
+    """
     return (
         color_moves(VOTES.read(spark, data_dir), colors)
         .dropna(subset="from_color")
@@ -90,7 +112,9 @@ def color_share_forecast(
 ) -> DataFrame:
     """Project the color shares forward as a Markov chain of the switching seen so far.
 
-    One pass reduces the log to a count per pair of colors; the chain is an expression over those.
+    Returns each `color`'s `share` of the users after everyone has voted `round_no` more times, from 0
+    (today) to `steps`. A color that nobody has moved from keeps its users. One pass reduces the log to
+    a count per pair of colors, and the chain is an expression over those few numbers.
     """
     origin, target, votes = F.col("from_color"), F.col("to_color"), F.col("count")
 

@@ -1,4 +1,9 @@
-"""Attaching to each event what was true of its user at that moment: profile, balance or color."""
+"""Attaching to each event what was true of its user at that moment: profile, balance or color.
+
+The moment is the event's seq, which is comparable across the logs. A change of equal seq applies, a
+delete hides earlier profiles, and a later change never revises a result. Purchases without a buyer
+or a product are dropped.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +20,7 @@ from logfold.operators.joins import asof_join, lookup_join, next_join
 from logfold.operators.ordered import running, total
 from logfold.operators.ranking import top_per_key
 from logfold.plans.profiles import last_changes
-from logfold.plans.records import COLORS, booked_transactions, valid_purchases, valid_votes
+from logfold.plans.records import COLORS, booked_transactions, profile_changes, valid_purchases, valid_votes
 from logfold.session import materialize, scratch_dir
 from logfold.sources.datasets import PROFILES, PURCHASES, TRANSACTIONS, VOTES
 from logfold.sources.keyed_table import KeyedTable
@@ -51,7 +56,11 @@ def enrich(purchases: DataFrame, profiles: DataFrame, opening: DataFrame | None
 
 
 def enrich_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill the outputs `left` and `inner`, giving each purchase its then-current profile."""
+    """Backfill both enriched outputs, giving each purchase the profile that was current when it was logged.
+
+    Writes the table `left` with every purchase and the table `inner` with the hits; a rerun replaces both.
+    Returns `left`: `seq`, `record_key`, the published text as `record_value`, and whether a profile `matched`.
+    """
     output_dir = output_dir or scratch_dir(spark, "enriched")
     left = publish(enrich(PURCHASES.read(spark, data_dir), PROFILES.read(spark, data_dir)), f"{output_dir}/left")
     publish(left.where("matched"), f"{output_dir}/inner")
@@ -59,7 +68,11 @@ def enrich_purchases(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def enrich_votes_with_profile(spark: SparkSession, data_dir: str, colors: Sequence[str] = COLORS) -> DataFrame:
-    """Attach each voter's then-current profile, looked up by the user named in the vote's value."""
+    """Attach each voter's then-current profile, looked up by the user named in the vote's value.
+
+    Returns each valid vote that finds a profile: its `seq`, `user_key` and `color`, the `profile` and
+    the `profile_seq` of the change that set it. Profile keys are not lower-cased.
+    """
     votes = valid_votes(VOTES.read(spark, data_dir), colors)
     rekeyed = votes.select("seq", F.col("user_key").alias("record_key"), "color")
     matched = with_profile(rekeyed, PROFILES.read(spark, data_dir)).dropna(subset="profile")
@@ -67,28 +80,50 @@ def enrich_votes_with_profile(spark: SparkSession, data_dir: str, colors: Sequen
 
 
 def enrichment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each purchase's lookup: why it missed, or what has become of the attached profile."""
-    profiles = PROFILES.read(spark, data_dir)
-    purchases = valid_purchases(PURCHASES.read(spark, data_dir)).select("seq", "record_key")
-    final = last_changes(profiles).withColumnsRenamed({"record_value": "final_profile", "seq": "final_seq"})
+    """Explain each purchase's lookup: why it missed, or what has become of the attached profile.
+
+    Returns each purchase's `seq` and `record_key`, the `profile_seq` of the change in force for it, and an
+    `outcome`. A miss is `unknown_user`, `not_yet` or `deleted`; a hit is `deleted_since`, `changed_since`
+    or `current`. Outcomes are settled per change, so purchases are shuffled once and carry no profile.
+    """
+    changes = profile_changes(PROFILES.read(spark, data_dir))
+    final = materialize(last_changes(changes).select("record_key", F.col("record_value").alias("final_value")))
     outcome = (
-        F.when(F.col("final_seq").isNull(), "unknown_user")
-        .when(F.col("profile_seq").isNull(), "not_yet")
-        .when(F.col("profile").isNull(), "deleted")
-        .when(F.col("final_profile").isNull(), "deleted_since")
-        .when(F.col("final_profile") != F.col("profile"), "changed_since")
+        F.when(F.col("record_value").isNull(), "deleted")
+        .when(F.col("final_value").isNull(), "deleted_since")
+        .when(F.col("final_value") != F.col("record_value"), "changed_since")
         .otherwise("current")
     )
-    audited = lookup_join(with_profile(purchases, profiles), final, ["record_key"], "left")
-    return audited.select("seq", "record_key", "profile_seq", outcome.alias("outcome"))
+    judged = lookup_join(changes, final, ["record_key"]).select("record_key", "seq", outcome.alias("outcome"))
+    not_yet = final.select("record_key", F.lit(None).cast("bigint").alias("seq"), F.lit("not_yet").alias("outcome"))
+    purchases = valid_purchases(PURCHASES.read(spark, data_dir)).select("seq", "record_key")
+    return asof_join(purchases, materialize(judged), ["record_key"], "change", opening=not_yet).select(
+        *purchases.columns,
+        F.col("change.seq").alias("profile_seq"),
+        F.coalesce("change.outcome", F.lit("unknown_user")).alias("outcome"),
+    )
+
+
+def lookup_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the purchases whose profile depends on whether log order or the senders' clocks decide.
+
+    These are the lookups that a delayed record can have got wrong. By the clock, a purchase's profile is
+    the last one sent at or before it, with ties going to the higher seq. Returns the purchase's `seq` and
+    `record_key`, and the differing `profile_by_log` and `profile_by_clock`, either of which may be null.
+    """
+    profiles = PROFILES.read(spark, data_dir)
+    purchases = valid_purchases(PURCHASES.read(spark, data_dir)).select("seq", "record_key", "sent_at")
+    by_log = materialize(with_profile(purchases, profiles).drop("profile_seq"))
+    both = asof_join(by_log, profiles, ["record_key"], "sent", order=["sent_at"], ties=["seq"])
+    logged, clocked = F.col("profile"), F.col("sent.record_value")
+    raced = both.where(~logged.eqNullSafe(clocked))
+    return raced.select("seq", "record_key", logged.alias("profile_by_log"), clocked.alias("profile_by_clock"))
 
 
 def near_miss_repairs(enriched: DataFrame, profiles: DataFrame, grace: timedelta) -> DataFrame:
     """Corrected rows for the misses whose user's next change is a profile sent within `grace`."""
-    # A purchase sorts after a change of equal seq, so that only later changes count as next.
-    misses = enriched.where(F.col("status") == "miss").withColumn("turn", F.lit(1))
-    changes = profiles.withColumn("turn", F.lit(0))
-    followed = next_join(misses, changes, ["record_key"], "next", ["seq", "turn"])
+    misses = enriched.where(F.col("status") == "miss")
+    followed = next_join(misses, profiles, ["record_key"], "next", inclusive=False)
     in_time = micros_between(F.col("sent_at"), F.col("next.sent_at")) <= micros(grace)
     profile = F.col("next.record_value")
     corrections = {"record_value": enriched_text(F.col("product"), profile), "status": F.lit("repaired")}
@@ -100,7 +135,9 @@ def repair_missed_enrichment(
 ) -> DataFrame:
     """Repair the stored left output where a purchase narrowly overtook its user's profile.
 
-    The unrepaired output is stored first if the table is new. Only repaired rows are merged in.
+    The unrepaired output is stored first if the table is new. A miss then gets its user's next change if
+    that is a profile sent at most `grace` after it, and only such rows are merged in, by seq. Returns the
+    table as read back: `seq`, `record_key`, `record_value` and a `status` of `hit`, `repaired` or `miss`.
     """
     profiles = PROFILES.read(spark, data_dir)
     unrepaired = with_profile(valid_purchases(PURCHASES.read(spark, data_dir)), profiles).select(
@@ -119,9 +156,11 @@ def repair_missed_enrichment(
 
 
 def purchases_with_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each purchase the count and balance that the buyer's account had at that moment.
+    """Look each purchase up in the changing balance table.
 
-    Purchases join the ledger as entries without an amount, so one running sum does the lookup too.
+    Returns its `seq` and `record_key` with the `count` and `balance` that the buyer's account had at that
+    moment, both null before its first booked transaction. Purchases join the ledger as entries without
+    an amount, so one running sum does the lookup too.
     """
     purchases = valid_purchases(PURCHASES.read(spark, data_dir)).select("seq", "record_key")
     transactions = booked_transactions(TRANSACTIONS.read(spark, data_dir))
@@ -135,7 +174,11 @@ def purchases_with_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_color(
     spark: SparkSession, data_dir: str, size: int = 10, colors: Sequence[str] = COLORS
 ) -> DataFrame:
-    """Find the products bought most by the holders of each color, by the color held at the time."""
+    """Find the products bought most by the holders of each color, by the color held at the time.
+
+    A buyer votes under their lower-cased key, and counts under `none` until they do. Returns the first
+    `size` products per `color`: `place`, `product`, `purchases` and distinct `buyers`. Ties go by product.
+    """
     purchases = valid_purchases(PURCHASES.read(spark, data_dir)).withColumn("user_key", F.lower("record_key"))
     votes = valid_votes(VOTES.read(spark, data_dir), colors).drop("sent_at")
     sales = (

@@ -51,3 +51,11 @@ SELECT color, CAST(row_number() OVER (PARTITION BY color ORDER BY purchases DESC
        product, purchases, buyers
 FROM sales QUALIFY place <= 10
 """
+
+LOOKUP_RACES = f"""
+WITH {LOOKUPS}
+SELECT p.seq, p.record_key, p.profile AS profile_by_log, c.record_value AS profile_by_clock
+FROM lookups p LEFT JOIN changes c ON p.record_key = c.record_key AND c.sent <= p.sent
+QUALIFY row_number() OVER (PARTITION BY p.seq ORDER BY c.sent DESC, c.seq DESC) = 1
+    AND profile_by_log IS DISTINCT FROM profile_by_clock
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.operators.combine import stack, stack_named
@@ -12,36 +12,55 @@ from logfold.plans.records import daily_tokens, sent_day, valid_transactions, va
 from logfold.sources.datasets import KEYED_LOGS, LINES, PURCHASES, TRANSACTIONS, VOTES
 from logfold.sources.outputs import publish
 
-# Sketches have 2^14 slots, for a standard error below 1%.
+# Sketches of distinct items have 2^14 slots, for a standard error below 1%.
 SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# The width of a KLL quantile sketch, for a rank error of about 0.04%. Fewer values are kept exactly.
+QUANTILE_WIDTH = 8192
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_MERGE_SHARDS = 64
+
 
 def _sketch_item(column: str) -> Column:
     """Sketches skip empty text, which is a key like any other here, so they are fed its hash."""
     return F.xxhash64(column)
 
 
+def _sharded_by(rows: DataFrame, key: Column | str) -> GroupedData:
+    """Groups for a first merge, so that no task receives a sketch from every input partition."""
+    return rows.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS).groupBy(key, "shard")
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the vocabulary per day and overall, from one stored HyperLogLog sketch per day."""
-    days = daily_tokens(LINES.read(spark, data_dir)).groupBy("sent_day")
-    sketch = F.hll_sketch_agg(_sketch_item("word"), SKETCH_BITS)
-    stored = publish(days.agg(F.count("*").alias("tokens"), sketch.alias("sketch")), output_dir)
+    """Estimate the size of the vocabulary per day and overall.
+
+    Stores one HyperLogLog sketch per day and answers from those. Returns one row per `period`, which is a
+    day or `all`: the exact number of `tokens` and the estimated `distinct_words`.
+    """
+    shards = _sharded_by(daily_tokens(LINES.read(spark, data_dir)), "sent_day").agg(
+        F.count("*").alias("tokens"), F.hll_sketch_agg(_sketch_item("word"), SKETCH_BITS).alias("sketch")
+    )
+    merged = (F.sum("tokens").alias("tokens"), F.hll_union_agg("sketch").alias("sketch"))
     return (
-        stored.withColumn("period", F.explode(F.array(F.col("sent_day").cast("string"), F.lit("all"))))
+        publish(shards.groupBy("sent_day").agg(*merged), output_dir)
+        .withColumn("period", F.explode(F.array(F.col("sent_day").cast("string"), F.lit("all"))))
         .groupBy("period")
-        .agg(F.sum("tokens").alias("tokens"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words"))
+        .agg(*merged)
+        .select("period", "tokens", F.hll_sketch_estimate("sketch").alias("distinct_words"))
     )
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate daily and rolling seven-day active users, from one stored HyperLogLog sketch per day."""
+    """Estimate daily and rolling seven-day active users across the vote, transaction and purchase logs.
+
+    A user, lower-cased, is active on a day with a valid vote or any keyed record of theirs. Stores one
+    HyperLogLog sketch per day, and returns each `active_day` with its `daily_users` and `weekly_users`.
+    """
     keyed = stack(log.read(spark, data_dir) for log in (TRANSACTIONS, PURCHASES)).dropna(subset="record_key")
     activity = stack([valid_votes(VOTES.read(spark, data_dir)), keyed.withColumn("user_key", F.lower("record_key"))])
     sketch = F.hll_sketch_agg(_sketch_item("user_key"), SKETCH_BITS)
-    stored = publish(activity.groupBy(sent_day()).agg(sketch.alias("sketch")), output_dir)
+    shards = _sharded_by(activity, sent_day()).agg(sketch.alias("sketch"))
+    stored = publish(shards.groupBy("sent_day").agg(F.hll_union_agg("sketch").alias("sketch")), output_dir)
 
     own_day = F.when(F.col("days_later") == 0, F.hll_sketch_estimate("sketch"))
     return (
@@ -58,14 +77,16 @@ def approx_active_users(spark: SparkSession, data_dir: str, output_dir: str | No
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many keys each two keyed logs share, to foresee the hit rate of a lookup.
 
+    Returns one row per `left_log` and `right_log`: the estimated `left_keys`, `right_keys` and `shared_keys`.
     Each log is reduced to one theta sketch, and sketches are intersected in place of a join.
     """
-    keys = stack_named("log_name", {log.name: log.read(spark, data_dir) for log in KEYED_LOGS}).dropna(subset="record_key")
-    names = sorted(log.name for log in KEYED_LOGS)
-    per_log = keys.groupBy("log_name").agg(F.theta_sketch_agg(_sketch_item("record_key"), SKETCH_BITS).alias("sketch"))
-    sketches = per_log.agg(
-        *(F.theta_union_agg(F.when(F.col("log_name") == name, F.col("sketch")), SKETCH_BITS).alias(name) for name in names)
-    )
+    logs = {log.name: log.read(spark, data_dir).select("record_key").dropna() for log in KEYED_LOGS}
+    sketch = F.theta_sketch_agg(_sketch_item("record_key"), SKETCH_BITS)
+    shards = _sharded_by(stack_named("log_name", logs), "log_name").agg(sketch.alias("sketch"))
+
+    def sketch_of(name: str) -> Column:
+        return F.theta_union_agg(F.when(F.col("log_name") == name, F.col("sketch")), SKETCH_BITS).alias(name)
+
     overlaps = (
         F.struct(
             F.lit(left).alias("left_log"),
@@ -74,18 +95,22 @@ def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             F.theta_sketch_estimate(right).alias("right_keys"),
             F.theta_sketch_estimate(F.theta_intersection(left, right)).alias("shared_keys"),
         )
-        for left, right in combinations(names, 2)
+        for left, right in combinations(sorted(logs), 2)
     )
-    return sketches.select(F.inline(F.array(*overlaps)))
+    return shards.agg(*map(sketch_of, logs)).select(F.inline(F.array(*overlaps)))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of transaction amounts per day.
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimate the median and upper quantiles of transaction amounts per day, retries included.
 
-    The summary holds doubles, so an amount beyond 2^53 is reported to the nearest one.
+    Stores one KLL sketch per day, and returns each `sent_day` with its exact number of `transactions` and
+    `p50`, `p90` and `p99`. The sketch holds 64-bit integers, so every quantile is an amount that occurred.
     """
-    quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    days = valid_transactions(TRANSACTIONS.read(spark, data_dir)).groupBy(sent_day())
-    return days.agg(
-        F.count("*").alias("transactions"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES))
+    sketch = F.kll_sketch_agg_bigint("amount", QUANTILE_WIDTH).alias("sketch")
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_WIDTH).alias("sketch")
+    shards = _sharded_by(valid_transactions(TRANSACTIONS.read(spark, data_dir)), sent_day()).agg(sketch)
+    return publish(shards.groupBy("sent_day").agg(merged), output_dir).select(
+        "sent_day",
+        F.kll_sketch_get_n_bigint("sketch").alias("transactions"),
+        *(F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name) for name, rank in QUANTILES.items()),
     )

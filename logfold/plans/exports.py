@@ -16,9 +16,10 @@ from logfold.sources.outputs import publish, publish_all
 
 
 def export_count_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the word and color counts as UTF-8 keys and 8-byte values, one folder per topic.
+    """Export the word and color counts as binary records.
 
-    The result shows the written bytes in hexadecimal.
+    Writes the tables `word_counts` and `color_counts`, with UTF-8 keys and counts of 8 big-endian bytes.
+    Returns the records as read back: their `topic`, and their bytes as `key_hex` and `value_hex`.
     """
 
     def records(counts: DataFrame, key: str) -> DataFrame:
@@ -33,7 +34,11 @@ def export_count_records(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def export_transaction_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Re-publish the booked transactions as clean JSON records in the senders' own format."""
+    """Re-publish the booked transactions as clean JSON records in the senders' own format.
+
+    Writes and returns `seq`, `record_key` and a `record_value` whose name is the account, whose amount is
+    a whole number, and whose time is the payload time to the millisecond.
+    """
     account = F.col("account")
     value = transaction_json(account, F.col("amount"), F.col("time"))
     transactions = booked_transactions(TRANSACTIONS.read(spark, data_dir))
@@ -45,7 +50,8 @@ def export_profile_changes(
 ) -> DataFrame:
     """Export the changelog that brings a copy of the profile table made at `since` up to date.
 
-    A delete is a null value. One aggregation yields both states of every key.
+    Writes and returns one row per `record_key` whose profile differs: a `change_type` of `insert`, `update`
+    or `delete`, and the new `record_value`, null for a delete. One aggregation yields both states of a key.
     """
     seq_if_copied = F.when(F.col("sent_at") < instant(since), F.col("seq"))
     states = (
@@ -56,4 +62,5 @@ def export_profile_changes(
     old, new = F.col("old"), F.col("new")
     change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     changed = states.where(~old.eqNullSafe(new))
-    return publish(changed.select("record_key", change_type.alias("change_type"), new.alias("record_value")), output_dir)
+    records = changed.select("record_key", change_type.alias("change_type"), new.alias("record_value"))
+    return publish(records, output_dir)

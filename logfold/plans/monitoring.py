@@ -30,7 +30,8 @@ LATENESS_LIMITS = {"over_minute": timedelta(minutes=1), "over_hour": timedelta(h
 def _transaction_outcomes(log: DataFrame) -> DataFrame:
     """(sent_day, outcome, records) terms that add up to the report for the transaction log.
 
-    A day's retries are all its rows less its first deliveries, which spares a join back to the log.
+    Every row is counted as a retry, and each first delivery is then moved to its own outcome. That
+    spares a join back to the log.
     """
     outcome = (
         F.when(F.col("record_value").isNull(), "null_value")
@@ -39,13 +40,23 @@ def _transaction_outcomes(log: DataFrame) -> DataFrame:
         .otherwise("used")
     )
     judged = parse_transactions(log).select("seq", "record_id", sent_day(), outcome.alias("outcome"))
-    own_outcome_not_retry = F.stack(F.lit(2), F.col("outcome"), F.lit(1), F.lit("retry"), F.lit(-1))
-    firsts = first_deliveries(judged, ["record_id"]).select("sent_day", own_outcome_not_retry.alias("outcome", "records"))
-    return firsts.union(log.select(sent_day(), F.lit("retry"), F.lit(1)))
+    all_as_retries = log.select(sent_day(), F.lit("retry").alias("outcome"), F.lit(1).alias("records"))
+    correction = F.create_map(F.lit("retry"), F.lit(-1), F.col("outcome"), F.lit(1))
+    return all_as_retries.union(first_deliveries(judged, ["record_id"]).select("sent_day", F.explode(correction)))
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every input record per log and day: used, or dropped for which reason."""
+    """Account for every input record per log and day: used, or dropped for which reason.
+
+    Returns the number of `records` per `log_name`, `sent_day` and `outcome`. A record's outcome is the first
+    that applies for its log, or else `used`:
+
+        text_lines         null_value, no_tokens
+        color_votes        null_value, no_comma, bad_color
+        bank_transactions  retry, null_value, unreadable, null_key
+        user_profiles      null_key, delete
+        user_purchases     null_key, null_value
+    """
     no_key, value = F.col("record_key").isNull(), F.col("record_value")
     reasons = {
         LINES: F.when(value.isNull(), "null_value").when(~has_tokens(value), "no_tokens"),
@@ -69,7 +80,12 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far behind the newest time so far each log's records arrive, to choose a grace period."""
+    """Measure how far out of time order each log arrives, to choose a grace period for windows.
+
+    A record is late by the time between its `sent_at` and the greatest so far in its log. Returns one row
+    per `log_name` and `sent_day`: the `records`, how many are late by `over_minute`, `over_hour` and
+    `over_day`, and the greatest lateness as `worst_ms`.
+    """
     records = stack_named("log_name", {log.name: log.read(spark, data_dir).select("seq", "sent_at") for log in LOGS})
     clocked = running(records, ["log_name"], ["seq"], {"clock": highest(F.col("sent_at"))})
     late_ms = F.call_function("div", micros_between(F.col("sent_at"), F.col("clock")), F.lit(1000))
@@ -81,7 +97,11 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_keys(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """Find the keys that carry the most records into each application's grouping or lookup."""
+    """Find the keys that carry the most records into each application's grouping or lookup.
+
+    The key of a token is itself, that of a valid vote its user, and that of other records their own.
+    Returns the first `size` keys per `log_name`: `place`, `record_key`, `records` and their `share` of the log.
+    """
     keys = {
         LINES.name: line_tokens(LINES.read(spark, data_dir)).select(F.col("word").alias("record_key")),
         VOTES.name: valid_votes(VOTES.read(spark, data_dir)).select(F.col("user_key").alias("record_key")),
@@ -96,7 +116,11 @@ def hot_keys(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
 
 
 def new_keys_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how the vocabulary, the voters and the accounts grow, since their tables never forget a key."""
+    """Track how the vocabulary, the voters and the accounts grow, since their tables never forget a key.
+
+    Returns one row per `kind` (`word`, `voter` or `account`) and `first_day` on which any key was first sent:
+    the `new_keys` of that day and the `total_keys` through it.
+    """
     sightings = {
         "word": line_tokens(LINES.read(spark, data_dir)).select("word", "sent_at"),
         "voter": valid_votes(VOTES.read(spark, data_dir)).select("user_key", "sent_at"),

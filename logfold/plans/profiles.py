@@ -1,4 +1,8 @@
-"""The profile changelog as a current table, a compacted log, a versioned table and an audit trail."""
+"""The profile changelog as a current table, a compacted log, a versioned table and an audit trail.
+
+Each record replaces its user's whole profile, and a null value deletes the user. Empty text is a
+profile like any other. Records without a key are ignored.
+"""
 
 from __future__ import annotations
 
@@ -30,16 +34,20 @@ def effective_changes(profiles: DataFrame) -> DataFrame:
 
 
 def current_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the lookup table of the users who exist now."""
+    """Write the lookup table of the users who exist now.
+
+    Returns each `record_key` whose latest change is not a delete, with that change's `record_value` and `seq`.
+    """
     return publish(last_changes(PROFILES.read(spark, data_dir)).dropna(subset="record_value"), output_dir)
 
 
 def compact_profile_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_deletes: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """Write the changelog with each key's last record only, as a new version.
+    """Shrink the changelog to each key's last record, as a new version that appears whole or not at all.
 
-    Recent deletes are kept, so that a reader that lags behind still learns of them.
+    A delete is kept if it was sent within `keep_deletes` of the log's newest record, so that a reader that
+    lags behind still learns of it. Returns the kept rows, each with the number of rows it `superseded`.
     """
     profiles = PROFILES.read(spark, data_dir)
     age = micros_between(F.col("sent_at"), profiles.select(F.max("sent_at")).scalar())
@@ -50,8 +58,12 @@ def compact_profile_log(
 def profile_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every version of every profile with its validity range, for point-in-time lookups.
 
-    A change ends the version it replaces, if any, and starts one unless it is a delete. Grouping
-    by version number brings each version's start and end together.
+    Returns per `record_key` and `version_no` from 1: the `record_value` in force from `from_seq` until before
+    `to_seq`, and whether it was `ended_by` an `update` or a `delete`. Both are null for a current version.
+    A rewrite that changes nothing starts no version.
+
+    A change ends the version it replaces, if any, and starts one unless it is a delete. Grouping by
+    version number brings each version's start and end together.
     """
     starts, ends = F.col("record_value").isNotNull(), F.col("old_value").isNotNull()
     changes = materialize(effective_changes(PROFILES.read(spark, data_dir)).withColumn("ends", ends).drop("old_value"))
@@ -76,7 +88,11 @@ def profile_versions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def profile_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn whole-profile rewrites into an audit trail of the fields added, changed or removed."""
+    """Turn whole-profile rewrites into an audit trail of the fields added, changed or removed.
+
+    Returns one row per change and differing field: `seq`, `field_name`, `record_key`, `old_text` and
+    `new_text`, which are null where the field is absent. A delete removes every field.
+    """
     side_by_side = F.map_zip_with(
         fields(F.col("old_value")),
         fields(F.col("record_value")),

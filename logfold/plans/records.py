@@ -71,7 +71,7 @@ def valid_votes(votes: DataFrame, colors: Sequence[str] = COLORS) -> DataFrame:
 
 
 @cache
-def _payload() -> Column:
+def _payload(with_name: bool) -> Column:
     """A struct of the value's name, amount and unparsed time; null if the value is no JSON object.
 
     A value in the senders' usual layout is cut at its quotes, which is cheaper than the JSON parser
@@ -83,7 +83,7 @@ def _payload() -> Column:
         return F.substring_index(F.substring_index(value, '"', -from_end), '"', 1)
 
     def payload(name: Column, amount: Column, time: Column) -> Column:
-        return F.struct(name.alias("name"), amount.alias("amount"), time.alias("time"))
+        return F.struct(F.when(F.lit(with_name), name).alias("name"), amount.alias("amount"), time.alias("time"))
 
     def from_object(found: JsonObject) -> Column:
         return payload(found.string("name"), found.integer("amount"), found.members["time"])
@@ -108,9 +108,14 @@ def _verdict() -> Column:
     return F.struct(*(F.when(readable, typed[name]).alias(name) for name in typed), reason.alias("reject_reason"))
 
 
-def parse_transactions(log: DataFrame) -> DataFrame:
-    """Add `name`, `amount` and `time` from the JSON value, or a `reject_reason` if it is unreadable."""
-    parsed = log.withColumn("_payload", _payload()).withColumn("_time", parse_instant(F.col("_payload.time")))
+def parse_transactions(log: DataFrame, with_name: bool = True) -> DataFrame:
+    """Add `name`, `amount` and `time` from the JSON value, or a `reject_reason` if it is unreadable.
+
+    The reason is the first that applies of `null_value`, `bad_json` (not one JSON object),
+    `no_amount` and `bad_time` (no real UTC instant). An amount of any kind is accepted and coerced
+    to a whole number. Without `with_name`, the name is not read and stays null.
+    """
+    parsed = log.withColumn("_payload", _payload(with_name)).withColumn("_time", parse_instant(F.col("_payload.time")))
     # Catalyst would copy the parsing into every filter on its outcome, but it stops at a generator.
     return parsed.select(*log.columns, F.inline(F.array(_verdict())))
 
@@ -121,7 +126,7 @@ def typed_transactions(log: DataFrame) -> DataFrame:
     The raw value is kept for rejected rows only, and the unused `name` is left out.
     """
     raw_if_rejected = F.when(F.col("reject_reason").isNotNull(), F.col("record_value"))
-    return parse_transactions(log).withColumn("record_value", raw_if_rejected).drop("name")
+    return parse_transactions(log, with_name=False).withColumn("record_value", raw_if_rejected).drop("name")
 
 
 def rejected(typed: DataFrame) -> DataFrame:
@@ -137,12 +142,12 @@ def valid(typed: DataFrame) -> DataFrame:
 
 def booked(typed: DataFrame) -> DataFrame:
     """The valid rows that are not retries. An id is used up by its first row, valid or not."""
-    return valid(first_deliveries(typed.drop("record_value"), ["record_id"]))
+    return valid(first_deliveries(typed, ["record_id"]))
 
 
 def valid_transactions(log: DataFrame) -> DataFrame:
     """The valid transactions of a raw log, retries included."""
-    return valid(parse_transactions(log))
+    return valid(typed_transactions(log))
 
 
 def booked_transactions(log: DataFrame) -> DataFrame:

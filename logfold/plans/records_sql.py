@@ -23,7 +23,9 @@ def enriched_text(purchase: str, profile: str) -> str:
 
 SENT_AT = utc("sent_at")
 SENT_DAY = f"CAST({SENT_AT} AS DATE)"
-BALANCE_TEXT = f"""'{{"count":' || count || ',"balance":' || balance || ',"time":"' || {instant_text("time")} || '"}}'"""
+BALANCE_TEXT = f"""
+'{{"count":' || count || ',"balance":' || balance || ',"time":"' || {instant_text("time")} || '"}}'
+"""
 
 TOKENS = f"""
 tokens AS (

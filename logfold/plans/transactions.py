@@ -1,30 +1,25 @@
-"""Cleaning, checking and generating the transaction log."""
+"""Typing the transaction log, and flagging its outliers."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.instants import instant
-from logfold.functions.payloads import transaction_json
 from logfold.operators.combine import stack
-from logfold.operators.deliveries import first_deliveries
 from logfold.operators.joins import lookup_join
 from logfold.operators.ranking import lower_medians
 from logfold.plans.records import parse_transactions, rejected, valid_transactions
 from logfold.session import cached, materialize
 from logfold.sources.datasets import TRANSACTIONS
-from logfold.sources.outputs import publish, publish_all
-
-LOAD_TEST_ACCOUNTS = ("acct_a", "acct_b", "acct_c")
+from logfold.sources.outputs import publish_all
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the raw JSON log into the tables `transactions` and `quarantine`, and return both.
+    """Split the raw JSON log into a typed table and a table of rejects.
 
-    Retries and null keys are kept: this step judges only whether a value can be read.
+    Readable rows go to `transactions`, and the others to `quarantine` with their raw value; no row
+    stops the job. Retries and null keys are kept, as this step judges only whether a value can be read.
+    Returns both tables as one: `seq`, `account`, and either `name`, `amount` and `time` or a `reject_reason`.
     """
     parsed = parse_transactions(TRANSACTIONS.read(spark, data_dir)).withColumnRenamed("record_key", "account")
     is_rejected = F.col("reject_reason").isNotNull()
@@ -34,67 +29,37 @@ def ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     return stack(tables.values()).select("seq", "account", "name", "amount", "time", "reject_reason")
 
 
-def dedupe_retries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the log without the records that a sender's retries repeated.
-
-    Only the sender's record id marks a retry; equal payments with other or no ids are all real.
-    """
-    return publish(first_deliveries(TRANSACTIONS.read(spark, data_dir), ["record_id"]), output_dir)
+def _distance_from_typical() -> Column:
+    """Two 64-bit amounts can lie further apart than 64 bits hold."""
+    return F.abs(F.col("amount").cast("decimal(20,0)") - F.col("typical"))
 
 
-def unusual_amounts(spark: SparkSession, data_dir: str, min_transactions: int = 10, tolerance: int = 10) -> DataFrame:
-    """Flag amounts more than `tolerance` median absolute deviations from their account's median.
+def usual_ranges(transactions: DataFrame, min_transactions: int) -> DataFrame:
+    """Per account with enough transactions: the median amount, `typical`, and the median distance from it, `spread`.
 
-    Both medians are exact and come from a histogram of each account's amounts.
+    Both medians are exact, and come from a histogram of the account's amounts.
     """
-    transactions = materialize(valid_transactions(TRANSACTIONS.read(spark, data_dir)).select("seq", "account", "amount"))
     amounts = materialize(transactions.groupBy("account", "amount").count())
-    typical = materialize(lower_medians(amounts, ["account"], "amount", "typical"))
-
-    # Two 64-bit amounts can lie further apart than 64 bits hold.
-    distance = F.abs(F.col("amount").cast("decimal(20,0)") - F.col("typical"))
-    centred = lookup_join(amounts, typical, ["account"], spread_by=["amount"])
-    distances = materialize(centred.groupBy("account", "typical", distance.alias("distance")).agg(F.sum("count").alias("count")))
-    active = distances.groupBy("account").agg(F.sum("count").alias("count")).where(F.col("count") >= min_transactions)
-    ranges = lower_medians(distances, ["account", "typical"], "distance", "spread").join(active, "account", "left_semi")
-    return (
-        lookup_join(transactions, ranges, ["account"])
-        .where(distance > tolerance * F.greatest("spread", F.lit(1)))
-        .select("seq", "account", "amount", "typical", F.col("spread").cast("bigint"))
+    active = amounts.groupBy("account").agg(F.sum("count").alias("count")).where(F.col("count") >= min_transactions)
+    typical = lower_medians(amounts, ["account"], "amount", "typical").join(active, "account", "left_semi")
+    distances = (
+        lookup_join(amounts, typical, ["account"], spread_by=["amount"])
+        .groupBy("account", "typical", _distance_from_typical().alias("distance"))
+        .agg(F.sum("count").alias("count"))
     )
+    return lower_medians(materialize(distances), ["account", "typical"], "distance", "spread")
 
 
-def synthetic_transactions(
-    spark: SparkSession,
-    size: int,
-    seed: int = 0,
-    accounts: Sequence[str] = LOAD_TEST_ACCOUNTS,
-    start: str = "2024-01-01T00:00:00Z",
-    interval_ms: int = 100,
-) -> DataFrame:
-    """A log in the senders' format: accounts in rotation and amounts from 0 to 99.
+def unusual_amounts(spark: SparkSession, data_dir: str, min_transactions: int = 10, tolerance: int = 10) -> DataFrame:
+    """Flag transactions whose amount lies far outside their account's usual range.
 
-    An amount is a hash of seed and position, so it depends neither on partitioning nor on retries.
+    Returns each valid transaction, retry or not, that lies more than `tolerance` spreads (of at least 1)
+    from its account's typical amount: `seq`, `account`, `amount`, `typical` and `spread`.
     """
-    seq = F.col("id")
-    account = F.lit(list(accounts))[(seq % len(accounts)).cast("int")]
-    amount = F.pmod(F.xxhash64(F.lit(seed), seq), F.lit(100))
-    sent_at = F.timestamp_millis(F.unix_millis(instant(start)) + seq * interval_ms)
-    return spark.range(size).select(
-        seq.alias("seq"),
-        account.alias("record_key"),
-        transaction_json(account, amount, sent_at).alias("record_value"),
-        sent_at.alias("sent_at"),
+    valid = valid_transactions(TRANSACTIONS.read(spark, data_dir))
+    transactions = materialize(valid.select("seq", "account", "amount"))
+    return (
+        lookup_join(transactions, usual_ranges(transactions, min_transactions), ["account"])
+        .where(_distance_from_typical() > tolerance * F.greatest("spread", F.lit(1)))
+        .select("seq", "account", "amount", "typical", F.col("spread").cast("bigint"))
     )
-
-
-def write_synthetic_transactions(
-    spark: SparkSession, size: int, seed: int = 0, output_dir: str | None = None
-) -> DataFrame:
-    """Write a repeatable transaction log of any size, to load-test the balance jobs."""
-    return publish(synthetic_transactions(spark, size, seed), output_dir)
-
-
-def generate_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
-    """Write a repeatable load-test log as long as the stored transaction log."""
-    return write_synthetic_transactions(spark, TRANSACTIONS.read(spark, data_dir).count(), seed, output_dir)

@@ -21,7 +21,9 @@ _SAMPLING_SLOTS = 1 << 32
 def user_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one row per user with their profile, favorite color, balance and purchases.
 
-    The four logs are stacked and aggregated once, in place of three full outer joins.
+    Returns `user_key`, the current `profile` and `color` or nulls, the number of booked `transactions` and their
+    `balance`, and the number of `purchases`. The four logs are stacked and aggregated once, in place of
+    three full outer joins.
     """
     user = F.col("record_key").alias("user_key")
     profiles = profile_changes(PROFILES.read(spark, data_dir))
@@ -46,8 +48,9 @@ def user_overview(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def linked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the user keys that ever shared a mail address, directly or through other users.
 
-    The holders of an address are each linked to the least of them, not to one another, so a widely
-    shared placeholder adds one link per holder.
+    Returns every `record_key` of the profile log with its group's least key, `group_key`, and `group_size`.
+    The holders of an address are each linked to the least of them, not to one another, so a widely shared
+    placeholder adds one link per holder.
     """
     changes = profile_changes(PROFILES.read(spark, data_dir))
     address = mail_address(F.col("record_value")).alias("address")
@@ -77,9 +80,10 @@ def is_sampled(key: Column, fraction: float, seed: int) -> Column:
 def sample_users_for_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Write the keyed logs of a repeatable sample of users, and return each one's row counts.
+    """Cut a repeatable sample of users out of the keyed logs, for trial replays.
 
-    A chosen user keeps their whole history, so trial replays give true balances and lookups.
+    A chosen user keeps their whole history, so replays give true balances and lookups. Writes the three
+    sampled logs, and returns each chosen `record_key` with its rows in `transactions`, `profiles` and `purchases`.
     """
     chosen = is_sampled(F.col("record_key"), fraction, seed)
     logs = publish_all({log.name: log.read(spark, data_dir).where(chosen) for log in KEYED_LOGS}, output_dir)
@@ -91,8 +95,9 @@ def sample_users_for_replay(
 def erase_deleted_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write copies of the profile, purchase and vote logs without the users who are now deleted.
 
-    Each user's last delete stays, so that readers of the changelog still learn of it. Votes name
-    their user in any case, valid or not. The result counts each log's removed and kept rows.
+    Each user's last delete stays, so that readers of the changelog still learn of it. A vote is removed
+    if it names such a user in upper or lower case, whether or not it is valid. Returns each `log_name`
+    with the rows `removed` and, counted from the written copy, `kept`.
     """
     logs = {log.name: log.read(spark, data_dir) for log in (PROFILES, PURCHASES, VOTES)}
     deletes = last_changes(logs[PROFILES.name]).where(F.col("record_value").isNull())

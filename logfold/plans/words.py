@@ -1,4 +1,8 @@
-"""Word counts over the line log, and what follows from them."""
+"""Word counts over the line log, and what follows from them.
+
+A *token* is any piece of a lower-cased line between single spaces, even an empty one; a *word*,
+where the two are told apart, is a token that is not empty. Repeated and late lines always count.
+"""
 
 from __future__ import annotations
 
@@ -28,31 +32,41 @@ def word_revisions(lines: DataFrame, opening: DataFrame | None = None) -> DataFr
 
 
 def word_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill the word-count table from the whole line log."""
+    """Backfill the word-count table from the whole line log.
+
+    Writes and returns one row per distinct token: `word` and its `count`. A rerun replaces the table.
+    """
     return publish(count_words(LINES.read(spark, data_dir)), output_dir)
 
 
 def word_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the full word-count changelog, with one revision for every token."""
+    """Rebuild the full word-count changelog, with one revision for every token.
+
+    Returns the line's `seq`, the token's `pos` in it from 0, the `word`, and that word's `count` so
+    far in (seq, pos) order. A first line "GO go Go" gives the counts 1, 2 and 3.
+    """
     return word_revisions(LINES.read(spark, data_dir))
 
 
 def word_count_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the word-count changelog coalesced to daily loads, one folder per load.
 
+    A load is the lines sent on one UTC day. Returns one row per `load_day` and `word` that occurs in
+    it: the occurrences `added` and the `count` through that load. A rerun replaces all folders.
     A word's window holds one row per day, however frequent the word.
     """
     loads = daily_tokens(LINES.read(spark, data_dir)).groupBy(F.col("sent_day").alias("load_day"), "word")
     through_load = F.sum("added").over(Window.partitionBy("word").orderBy("load_day"))
     revisions = loads.agg(F.count("*").alias("added")).withColumn("count", through_load)
-    return publish(revisions, output_dir, partition_by="load_day")
+    return publish(revisions.hint("rebalance", "load_day"), output_dir, partition_by="load_day")
 
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count words per language in the document table, with the documents that hold each.
+    """Count tokens per language in the document table, with the documents that hold each.
 
-    A document yields its tokens and then its distinct tokens, so both counts are plain sums and
-    document ids are never shuffled.
+    Each text is taken whole as one line. Returns one row per `lang` (null is a language of its own)
+    and `word`: its `count` and the number of `docs`. A document yields its tokens and then its
+    distinct tokens, so both figures are plain sums and document ids are never shuffled.
     """
     documents = DOCUMENTS.read(spark, data_dir).select("lang", tokens(F.col("text")).alias("tokens"))
     both_lists = F.posexplode(F.array("tokens", F.array_distinct("tokens"))).alias("is_distinct", "tokens")
@@ -65,7 +79,12 @@ def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_words(spark: SparkSession, data_dir: str, min_count: int = 5, min_growth: float = 3.0) -> DataFrame:
-    """Find the words whose use jumps from one day to the next. The log's first day has no baseline."""
+    """Find the words whose use jumps from one day to the next.
+
+    Returns each `sent_day` and `word` whose `count` reaches `min_count` and is at least `min_growth`
+    times that of the calendar day before, `previous`. `growth` is their ratio, with a previous count
+    of 0 taken as 1. The log's first day has nothing to compare with and is left out.
+    """
     lines = LINES.read(spark, data_dir)
     first_day = lines.select(utc_date(F.min("sent_at"))).scalar()
     by_day = Window.partitionBy("word").orderBy("sent_day")
@@ -82,7 +101,12 @@ def trending_words(spark: SparkSession, data_dir: str, min_count: int = 5, min_g
 
 
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count two-word phrases, with each one's share of the phrases that start with its first word."""
+    """Count two-word phrases, and how likely each word is to follow another.
+
+    Returns one row per `word` and `next_word` that are consecutive within a line: their `count`, and
+    its `share` of all phrases that start with `word`. The totals are joined back rather than taken
+    over a window, since a common word precedes much of the vocabulary.
+    """
     pairs = materialize(adjacent_words(LINES.read(spark, data_dir)).groupBy("word", "next_word").count())
     starts = pairs.groupBy("word").agg(F.sum("count").alias("starts"))
     with_starts = lookup_join(pairs, starts, ["word"], spread_by=["next_word"])
@@ -90,6 +114,10 @@ def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_rank(spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """Score words by how central they are among their neighbours, as a keyword measure."""
+    """Score words by how central they are among their neighbours, as a keyword measure.
+
+    Two different words are linked, with one more unit of weight, each time they are consecutive in a
+    line. Returns every linked `word` with its PageRank `score`; the scores have a mean of 1.
+    """
     links = adjacent_words(LINES.read(spark, data_dir)).toDF("node", "neighbour")
     return weighted_rank(links, iterations, damping).withColumnRenamed("node", "word")

@@ -6,8 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logfold.sources.folders import Folder
+
 LOG_SCHEMA = "seq BIGINT, record_key STRING, record_value STRING, sent_at TIMESTAMP"
 
+# Parquet's usual row group, which is the least that one task can read.
+_ROW_GROUP_BYTES = 128 * 1024**2
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -21,11 +26,17 @@ class Dataset:
     costly_rows: bool = False
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole dataset as a batch. Costly rows are spread out if their files would idle most cores."""
-        rows = spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        """The whole dataset as a batch.
+
+        Costly rows are shuffled once if they lie in so few row groups that most cores would idle.
+        A dataset that is large for the cluster is never shuffled here.
+        """
+        path = f"{data_dir}/{self.name}.parquet"
+        rows = spark.read.schema(self.schema).parquet(path)
         cores = spark.sparkContext.defaultParallelism
-        if self.costly_rows and 2 * rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores, rows.columns[0])
+        if self.costly_rows and len(rows.inputFiles()) <= cores / 2:
+            if Folder(spark, path).size() / _ROW_GROUP_BYTES <= cores / 2:
+                return rows.repartition(cores, rows.columns[0])
         return rows
 
 

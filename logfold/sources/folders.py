@@ -23,12 +23,20 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def scheme(self) -> str:
+        """The kind of file system, such as `file` or `hdfs`."""
+        return self._files.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The names of the visible entries; none if the folder does not exist."""
         if not self.exists():

@@ -1,9 +1,18 @@
-"""A table that is updated by key, stored as a log of the rows that each batch changed."""
+"""A table that is updated by key, stored as a log of the rows that each batch changed.
+
+    table/batch=0, table/batch=1, ...      the changelog, which any Parquet reader can follow
+    table/_merged/span-16/batch=15, ...    each key's last row of the 16 batches that end there
+    table/_merged/span-256/batch=255, ...  the same for 16 such folders, and so on
+
+Merging keeps the number of folders that a read opens, and the number of times that a row is
+rewritten, logarithmic in the table's age.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logfold.operators.changelog import latest_by_key
+from logfold.operators.combine import stack
 from logfold.sources.folders import Folder, StagedWrite, read_folders
 from logfold.sources.outputs import BATCH, append_batch
 
-BATCHES_PER_SNAPSHOT = 16
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each key's row from the newest batch that holds it, among the batches numbered `below` a limit.
 
-    Batches are numbered without gaps, and each writes only the rows it changed. Reads start from
-    the last snapshot, so their cost does not grow with the table's age.
+    Batches are numbered without gaps. Keys are never null, and a batch holds a key at most once.
     """
 
     spark: SparkSession
@@ -33,12 +42,13 @@ class KeyedTable:
 
     def last_batch(self) -> int | None:
         """The number of the newest batch, or None for a new table."""
-        _, base, recent = self._layout()
-        return max(base + recent, default=None)
+        return max((numbers[-1] for numbers in self._layout().values()), default=None)
 
     def read(self) -> DataFrame:
-        """The whole table."""
-        base, recent = self._base_and_recent()
+        """The whole table. Its oldest folder is not shuffled if the later ones are small enough to broadcast."""
+        layout = self._layout()
+        oldest = {span: [layout[span].pop(0)] for span in list(layout)[:1]}
+        base, recent = self._read(oldest), self._read(layout)
         unchanged = base.join(recent, list(self.keys), "left_anti").select(*base.columns).drop("batch")
         return unchanged.unionByName(self.current(recent))
 
@@ -52,8 +62,7 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """Every row that may be current, with its `batch`. Narrow it, then apply `current`."""
-        base, recent = self._base_and_recent()
-        return base.unionByName(recent)
+        return self._read(self._layout())
 
     def current(self, versions: DataFrame) -> DataFrame:
         """The newest of each key's versions."""
@@ -64,35 +73,45 @@ class KeyedTable:
         last = self.last_batch()
         if last is not None and number != last + 1:
             raise ValueError(f"{self.path} is at batch {last}, so {number} cannot come next.")
-        self.snapshot_if_due()
+        self.merge_folders()
         append_batch(changed, self.path, number)
 
-    def snapshot_if_due(self) -> StagedWrite | None:
-        """Write the whole table once enough batches have piled up since the last snapshot."""
-        _, _, recent = self._layout()
-        return append_batch(self.read(), self._snapshots, recent[-1]) if len(recent) >= BATCHES_PER_SNAPSHOT else None
-
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.path}/_snapshots"
+    def merge_folders(self) -> list[tuple[int, StagedWrite]]:
+        """Merge wherever enough folders of one span have piled up, and return each new folder with its span."""
+        for span, numbers in self._layout().items():
+            if len(numbers) >= FOLDERS_PER_MERGE:
+                due, wider = numbers[:FOLDERS_PER_MERGE], span * FOLDERS_PER_MERGE
+                merged = append_batch(self.current(self._read({span: due})), self._root(wider), due[-1])
+                return [(wider, merged), *self.merge_folders()]
+        return []
 
-    def _layout(self) -> tuple[str, list[int], list[int]]:
-        """The folder and number of the last complete copy, and the numbers of the batches after it."""
+    def _root(self, span: int) -> str:
+        return self.path if span == 1 else f"{self.path}/_merged/span-{span}"
 
-        def is_committed(number: int) -> bool:
-            return number != self.below and Folder(self.spark, f"{self.path}/{BATCH}{number}").exists()
+    def _is_committed(self, span: int, number: int) -> bool:
+        in_view = self.below is None or number < self.below
+        return in_view and Folder(self.spark, f"{self._root(span)}/{BATCH}{number}").exists()
 
-        snapshot = Folder(self.spark, self._snapshots).numbers(BATCH, self.below)[-1:]
-        if snapshot:
-            return self._snapshots, snapshot, list(takewhile(is_committed, count(snapshot[0] + 1)))
-        batches = Folder(self.spark, self.path).numbers(BATCH, self.below)
-        return self.path, batches[:1], batches[1:]
+    def _layout(self) -> dict[int, list[int]]:
+        """The numbers of the fewest folders that cover all batches, by span, oldest first.
 
-    def _base_and_recent(self) -> tuple[DataFrame, DataFrame]:
-        base_folder, base, recent = self._layout()
-        return self._read_batches(base_folder, base), self._read_batches(self.path, recent)
-
-    def _read_batches(self, folder: str, numbers: Sequence[int]) -> DataFrame:
-        paths = [f"{folder}/{BATCH}{number}" for number in numbers]
-        rows = read_folders(self.spark, paths, self.schema, basePath=folder)
-        return rows if numbers else rows.withColumn("batch", F.lit(0))
+        Only the widest span is listed. The others are probed, as a changelog can be very long.
+        """
+        spans = [1, *Folder(self.spark, f"{self.path}/_merged").numbers("span-")]
+        layout, last = {}, None
+        for span in reversed(spans):
+            if last is None:
+                numbers = Folder(self.spark, self._root(span)).numbers(BATCH, self.below)
+            else:
+                numbers = list(takewhile(partial(self._is_committed, span), count(last + span, span)))
+            if numbers:
+                layout[span], last = numbers, numbers[-1]
+        return layout
+
+    def _read(self, layout: Mapping[int, Sequence[int]]) -> DataFrame:
+        def batches(root: str, numbers: Sequence[int]) -> DataFrame:
+            paths = [f"{root}/{BATCH}{number}" for number in numbers]
+            return read_folders(self.spark, paths, self.schema, basePath=root)
+
+        parts = [batches(self._root(span), numbers) for span, numbers in layout.items() if numbers]
+        return stack(parts) if parts else batches(self.path, []).withColumn("batch", F.lit(0))

@@ -15,8 +15,9 @@ from logfold.operators.sessions import sessionize
 from logfold.plans.records import valid_purchases
 from logfold.sources.datasets import PURCHASES, TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
+from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 SESSION_KEYS = ("record_key", "first_at")
 SESSION_SCHEMA = "record_key STRING, first_at TIMESTAMP, last_at TIMESTAMP, events BIGINT, superseded BOOLEAN"
@@ -44,7 +45,10 @@ def run_purchase_sessions(
     gap: timedelta = timedelta(minutes=30),
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
-    """Keep a table of each buyer's shopping sessions. A late purchase can join two into one."""
+    """Keep a table of each buyer's shopping sessions, which end at a pause longer than `gap`.
+
+    A late purchase can join two sessions into one; those it replaces are then marked as superseded.
+    """
 
     def handle(batch: MicroBatch) -> None:
         _revise_sessions(batch, batch.table(output, SESSION_KEYS, SESSION_SCHEMA), gap)
@@ -60,7 +64,10 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
 
 
 def purchase_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the purchase log through `run_purchase_sessions`, and return the stored sessions."""
+    """Replay the purchase log through `run_purchase_sessions`, with restarts.
+
+    Returns every session, open ones too: the buyer's `record_key`, `first_at`, `last_at` and its `purchases`.
+    """
     source, output, checkpoint = replay_folders(spark, "purchases", "sessions", "checkpoint")
     replay({source: PURCHASES.read(spark, data_dir)}, partial(run_purchase_sessions, spark, source, output, checkpoint))
     return read_sessions(spark, output)
@@ -98,7 +105,8 @@ def run_idle_alerts(
         sessions = batch.table(batch.state("sessions"), SESSION_KEYS, SESSION_SCHEMA)
         before, after = _revise_sessions(batch, sessions, limit)
         old_clock = newest(sessions.versions(), "last_at")
-        was_overdue, is_overdue = overdue_at(old_clock), overdue_at(F.greatest(old_clock, newest(batch.rows, "sent_at")))
+        new_clock = F.greatest(old_clock, newest(batch.rows, "sent_at"))
+        was_overdue, is_overdue = overdue_at(old_clock), overdue_at(new_clock)
 
         # A session that was not yet overdue is its account's last, as another would lie beyond the clock.
         fallen_due = _without(sessions.read(), "superseded").where(is_overdue & ~was_overdue)
@@ -117,7 +125,11 @@ def read_idle_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def idle_accounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the transaction log through `run_idle_alerts`, and return the alerts that stand."""
+    """Replay the transaction log through `run_idle_alerts`, with restarts.
+
+    Any keyed record is activity, readable or not. Returns the alerts that stand: the `account`, the activity
+    it was `silent_since`, and when it `resumed_at`, or null if it has not.
+    """
     source, output, checkpoint = replay_folders(spark, "transactions", "alerts", "checkpoint")
     replay({source: TRANSACTIONS.read(spark, data_dir)}, partial(run_idle_alerts, spark, source, output, checkpoint))
     return read_idle_alerts(spark, output)

@@ -12,8 +12,9 @@ from logfold.functions.instants import instant
 from logfold.plans.records import valid_purchases
 from logfold.sources.datasets import PURCHASES
 from logfold.sources.keyed_table import KeyedTable
+from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 PURCHASE_COUNT_SCHEMA = "record_key STRING, backfilled BIGINT, count BIGINT"
 
@@ -51,8 +52,13 @@ def run_purchase_counts(
     return run_batches(purchases.groupBy("record_key").count(), handle, checkpoint, options)
 
 
-def backfill_then_stream_counts(spark: SparkSession, data_dir: str, handover: str = "2024-03-18T00:00:00Z") -> DataFrame:
-    """Backfill the purchases sent before `handover`, stream the others, and return the stored totals."""
+def backfill_then_stream_counts(
+    spark: SparkSession, data_dir: str, handover: str = "2024-03-18T00:00:00Z"
+) -> DataFrame:
+    """Backfill the purchases sent before `handover`, then replay the others through `run_purchase_counts`.
+
+    Returns the stored totals: each buyer's `record_key`, the purchases `backfilled` and the overall `count`.
+    """
     source, output, checkpoint = replay_folders(spark, "purchases", "counts", "checkpoint")
     purchases, is_history = PURCHASES.read(spark, data_dir), F.col("sent_at") < instant(handover)
     backfill_purchase_counts(purchases.where(is_history), output)

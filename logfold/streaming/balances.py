@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.operators.changelog import latest_by_key
-from logfold.operators.combine import add_up, stack
-from logfold.operators.deliveries import all_deliveries, new_deliveries, with_delivery_tallies
+from logfold.operators.combine import add_up
 from logfold.operators.ranking import top_overall
 from logfold.plans.balances import BALANCE_SCHEMA, balance_value, ledger, total_balances
-from logfold.plans.records import COLORS, rejected, typed_transactions, valid, valid_votes
-from logfold.sources.datasets import TRANSACTIONS, VOTES
+from logfold.sources.datasets import TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
 from logfold.sources.outputs import read_log, read_table
+from logfold.streaming.booking import book, open_transactions, run_booking
+from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 BALANCE_RECORD_SCHEMA = "record_key STRING, record_value STRING"
 LEADERBOARD_SCHEMA = "place INT, account STRING, balance BIGINT"
-COLOR_BALANCE_SCHEMA = "color STRING, accounts BIGINT, balance BIGINT"
-_OWNER_SCHEMA = f"user_key STRING, seq BIGINT, {COLOR_BALANCE_SCHEMA}"
-
-
-def _tallied_transactions(spark: SparkSession, source: Source, options: StreamOptions) -> DataFrame:
-    """The parsed stream, with the delivery tallies that `_book` needs."""
-    log = open_log(spark, source, TRANSACTIONS.schema, options)
-    return with_delivery_tallies(typed_transactions(log), ["record_id"], counted=log)
-
-
-def _book(batch: MicroBatch, tallied: DataFrame, quarantine: str) -> DataFrame:
-    """Set a batch's unreadable rows aside, and return its valid rows that are not retries."""
-    batch.append(rejected(all_deliveries(tallied)), quarantine)
-    return valid(new_deliveries(tallied.drop("record_value"), ["record_id"]))
 
 
 def _balance_records(balances: DataFrame, *kept: str) -> DataFrame:
@@ -53,33 +38,38 @@ def run_balances(
 ) -> list[StreamingQuery]:
     """Publish each account's changed balance as JSON, counting every transaction exactly once.
 
-    One query books transactions into a log under the checkpoint, and another totals that log.
-    Spark allows one updating aggregation per query, and this way both keep their state in its store.
+    `output` is a changelog keyed by account. One query books transactions into a log under the
+    checkpoint, and another totals that log. Spark allows one updating aggregation per query, and
+    this way both keep their state in its store.
     """
-    tallied = _tallied_transactions(spark, source, options)
-    booked_log = f"{checkpoint}/booked"
 
-    def book(batch: MicroBatch) -> None:
-        batch.append(_book(batch, batch.cache(batch.rows), quarantine), booked_log)
-
-    def publish(batch: MicroBatch) -> None:
+    def handle(batch: MicroBatch) -> None:
         batch.upsert(_balance_records(batch.rows), batch.table(output, ["record_key"], BALANCE_RECORD_SCHEMA))
 
-    booking = run_batches(tallied, book, f"{checkpoint}/booking", options)
-    totals = total_balances(open_log(spark, booked_log, valid(tallied).schema))
-    return [booking, run_batches(totals, publish, f"{checkpoint}/totals", options)]
+    booked_log = f"{checkpoint}/booked"
+    booking = run_booking(spark, source, booked_log, quarantine, f"{checkpoint}/booking", options)
+    totals = total_balances(open_log(spark, booked_log, "account STRING, amount BIGINT, time TIMESTAMP"))
+    return [booking, run_batches(totals, handle, f"{checkpoint}/totals", options)]
 
 
-def exactly_once_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log through `run_balances`, crashing it once, and return each account's last record."""
-    source, output, quarantine, checkpoint = replay_folders(spark, "transactions", "balances", "quarantine", "checkpoint")
-    application = partial(run_balances, spark, source, output, quarantine, checkpoint)
-    replay({source: TRANSACTIONS.read(spark, data_dir)}, application, crash_on=output)
+def read_balances(spark: SparkSession, output: str) -> DataFrame:
+    """Each account's last record in the changelog of `run_balances`, with its count and balance decoded."""
     records = KeyedTable(spark, output, ["record_key"], BALANCE_RECORD_SCHEMA).read()
     decoded = records.withColumn("totals", F.from_json("record_value", "count BIGINT, balance BIGINT"))
     return decoded.select(F.col("record_key").alias("account"), "totals.*", "record_value")
 
 
+def exactly_once_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the transaction log through `run_balances`, with restarts and one crash before a commit.
+
+    Returns each `account` with its `count`, its `balance` and its last published JSON as `record_value`.
+    """
+    source, output, quarantine, checkpoint = replay_folders(spark, "input", "balances", "quarantine", "checkpoint")
+    application = partial(run_balances, spark, source, output, quarantine, checkpoint)
+    replay({source: TRANSACTIONS.read(spark, data_dir)}, application, crash_on=output)
+    return read_balances(spark, output)
+
+
 def run_balance_history(
     spark: SparkSession,
     source: Source,
@@ -88,21 +78,27 @@ def run_balance_history(
     checkpoint: str,
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
-    """Append one JSON balance for every booked transaction. The log must arrive in order."""
+    """Append one JSON balance for every booked transaction, exactly once.
+
+    Each batch's ledger continues from the stored balances, so the log should arrive in order.
+    """
 
     def handle(batch: MicroBatch) -> None:
         accounts = batch.table(batch.state("accounts"), ["account"], BALANCE_SCHEMA)
-        transactions = batch.cache(_book(batch, batch.cache(batch.rows), quarantine))
+        transactions = batch.cache(book(batch, batch.cache(batch.rows), quarantine))
         entries = batch.cache(ledger(transactions, opening=accounts.lookup(transactions)))
         batch.append(_balance_records(entries, "seq"), output)
         batch.upsert(latest_by_key(entries, ["account"]).drop("seq", "amount"), accounts)
 
-    return run_batches(_tallied_transactions(spark, source, options), handle, checkpoint, options)
+    return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
 
 
 def balance_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log through `run_balance_history`, crashing it once, and return every revision."""
-    source, output, quarantine, checkpoint = replay_folders(spark, "transactions", "ledger", "quarantine", "checkpoint")
+    """Replay the transaction log through `run_balance_history`, with restarts and one crash before a commit.
+
+    Returns every revision: the transaction's `seq` and `record_key`, and the JSON balance as `record_value`.
+    """
+    source, output, quarantine, checkpoint = replay_folders(spark, "input", "ledger", "quarantine", "checkpoint")
     application = partial(run_balance_history, spark, source, output, quarantine, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application, crash_on=output)
     return read_log(spark, output, f"seq BIGINT, {BALANCE_RECORD_SCHEMA}")
@@ -124,76 +120,22 @@ def run_top_balances(
 
     def handle(batch: MicroBatch) -> None:
         accounts = batch.table(batch.state("accounts"), ["account"], "account STRING, balance BIGINT")
-        transactions = _book(batch, batch.cache(batch.rows), quarantine)
+        transactions = book(batch, batch.cache(batch.rows), quarantine)
         moved = batch.cache(transactions.groupBy("account").agg(F.sum("amount").alias("balance")))
         changed = batch.cache(add_up([moved, accounts.lookup(moved)], "account"))
         everyone = accounts.read().join(changed, "account", "left_anti").unionByName(changed)
         batch.upsert(changed, accounts)
         batch.replace(top_overall(everyone, [F.desc("balance"), F.asc("account")], size), output)
 
-    return run_batches(_tallied_transactions(spark, source, options), handle, checkpoint, options)
+    return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
 
 
 def top_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log through `run_top_balances`, and return the stored leaderboard."""
-    source, output, quarantine, checkpoint = replay_folders(spark, "transactions", "leaders", "quarantine", "checkpoint")
+    """Replay the transaction log through `run_top_balances`, with restarts.
+
+    Returns the stored leaderboard: `place` from 1, `account` and `balance`. Ties go by account.
+    """
+    source, output, quarantine, checkpoint = replay_folders(spark, "input", "leaders", "quarantine", "checkpoint")
     application = partial(run_top_balances, spark, source, output, quarantine, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application)
     return read_table(spark, output, LEADERBOARD_SCHEMA)
-
-
-def run_balance_by_color(
-    spark: SparkSession,
-    transactions: Source,
-    votes: Source,
-    output: str,
-    quarantine: str,
-    checkpoint: str,
-    colors: Sequence[str] = COLORS,
-    options: StreamOptions = CATCH_UP,
-) -> StreamingQuery:
-    """Publish the accounts and total balance per current favorite color, revised by either input.
-
-    An account's owner is its lower-cased key. Every owner that a batch touches is subtracted as
-    stored and added as revised, which moves a whole balance when its owner switches.
-    """
-    choices = valid_votes(open_log(spark, votes, VOTES.schema, options), colors)
-
-    def contribution(owners: DataFrame, sign: int) -> DataFrame:
-        signed = {measure: sign * F.col(measure) for measure in ("accounts", "balance")}
-        return owners.select(F.coalesce("color", F.lit("none")).alias("color"), *signed).withColumns(signed)
-
-    def handle(batch: MicroBatch) -> None:
-        accounts = batch.table(batch.state("accounts"), ["account"], "account STRING")
-        owners = batch.table(batch.state("owners"), ["user_key"], _OWNER_SCHEMA)
-        totals = batch.table(output, ["color"], COLOR_BALANCE_SCHEMA)
-
-        rows, is_vote = batch.cache(batch.rows), F.col("color").isNotNull()
-        booked = _book(batch, rows.where(~is_vote).drop("user_key", "color"), quarantine)
-        moved = batch.cache(booked.groupBy("account").agg(F.sum("amount").alias("balance")))
-        opened = moved.select("account").join(accounts.lookup(moved), "account", "left_anti")
-        by_account = stack([moved, opened.withColumn("accounts", F.lit(1))]).withColumn("user_key", F.lower("account"))
-        news = stack([by_account, rows.where(is_vote).select("user_key", "seq", "color")])
-
-        stored = batch.cache(owners.lookup(news))
-        revised = stack([stored, news]).fillna(0, ["accounts", "balance"]).groupBy("user_key")
-        revised = revised.agg(
-            F.max("seq").alias("seq"),
-            F.max_by("color", "seq").alias("color"),
-            F.sum("accounts").alias("accounts"),
-            F.sum("balance").alias("balance"),
-        )
-        batch.upsert(opened, accounts)
-        batch.upsert(batch.cache(revised), owners)
-        batch.upsert(add_up([totals.read(), contribution(stored, -1), contribution(revised, 1)], "color"), totals)
-
-    return run_batches(stack([_tallied_transactions(spark, transactions, options), choices]), handle, checkpoint, options)
-
-
-def balance_by_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both logs through `run_balance_by_color`, and return the colors that end with accounts."""
-    locations = replay_folders(spark, "transactions", "votes", "totals", "quarantine", "checkpoint")
-    transactions, votes, output, *_ = locations
-    logs = {transactions: TRANSACTIONS.read(spark, data_dir), votes: VOTES.read(spark, data_dir)}
-    replay(logs, partial(run_balance_by_color, spark, *locations))
-    return KeyedTable(spark, output, ["color"], COLOR_BALANCE_SCHEMA).read().where(F.col("accounts") > 0)

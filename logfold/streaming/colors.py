@@ -13,8 +13,9 @@ from logfold.plans.records import COLORS, valid_votes
 from logfold.sources.datasets import LOG_SCHEMA, VOTES
 from logfold.sources.outputs import read_log
 from logfold.streaming.counts import read_counts, run_group_counts
+from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_appends, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_appends, run_batches
 
 COLOR_REVISION_SCHEMA = "seq BIGINT, sub INT, color STRING, count BIGINT"
 
@@ -36,7 +37,11 @@ def run_vote_staging(
 
 
 def stage_rekeyed_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the vote log through `run_vote_staging`, and return the staged log."""
+    """Replay the vote log through `run_vote_staging`, with restarts.
+
+    Returns the staged log: every valid vote's `seq` and `sent_at`, its user as `record_key` and its color
+    as `record_value`.
+    """
     source, stage, checkpoint = replay_folders(spark, "votes", "stage", "checkpoint")
     replay({source: VOTES.read(spark, data_dir)}, partial(run_vote_staging, spark, source, stage, checkpoint))
     return read_log(spark, stage, LOG_SCHEMA)
@@ -53,8 +58,9 @@ def run_favorite_color(
 ) -> list[StreamingQuery]:
     """Count users per current color, lowering a count when a user switches.
 
-    One query stages the valid votes. Another reads the stage as a table of each user's latest
-    color and publishes the changed counts to a count changelog.
+    One query appends the valid votes, keyed by user, to the log at `stage`. Another reads that log as a
+    table of each user's latest color and publishes the changed counts, zeros too. `output` is a changelog
+    keyed by color, with each count as 8 big-endian bytes; `read_counts` decodes it.
     """
     votes = open_log(spark, source, VOTES.schema, options)
     staging = run_vote_staging(spark, votes, stage, f"{checkpoint}/staging", colors, options)
@@ -64,7 +70,10 @@ def run_favorite_color(
 
 
 def favorite_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the vote log through `run_favorite_color`, and return each color's last published count."""
+    """Replay the vote log through `run_favorite_color`, with restarts.
+
+    Returns each `color` that ever had a vote with the last `count` published for it.
+    """
     source, stage, output, checkpoint = replay_folders(spark, "votes", "stage", "counts", "checkpoint")
     replay({source: VOTES.read(spark, data_dir)}, partial(run_favorite_color, spark, source, stage, output, checkpoint))
     return read_counts(spark, output, "color")
@@ -94,7 +103,11 @@ def run_color_history(
 
 
 def color_count_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the vote log through `run_color_history`, and return every published revision."""
+    """Replay the vote log through `run_color_history`, with restarts.
+
+    Returns every revision: the vote's `seq`, `sub` (0 for a retraction, 1 for an addition), the `color` and
+    its `count` after that step.
+    """
     source, output, checkpoint = replay_folders(spark, "votes", "revisions", "checkpoint")
     replay({source: VOTES.read(spark, data_dir)}, partial(run_color_history, spark, source, output, checkpoint))
     return read_log(spark, output, COLOR_REVISION_SCHEMA)

@@ -10,7 +10,8 @@ from logfold.functions.payloads import decode_count, encode_count
 from logfold.operators.changelog import latest_by_key, newer_changes
 from logfold.operators.combine import stack
 from logfold.sources.keyed_table import KeyedTable
-from logfold.streaming.runner import MicroBatch, StreamOptions, run_batches
+from logfold.streaming.micro_batch import MicroBatch
+from logfold.streaming.runner import StreamOptions, run_batches
 
 COUNT_RECORD_SCHEMA = "record_key STRING, record_value BINARY"
 
@@ -36,14 +37,14 @@ def run_group_counts(changes: DataFrame, output: str, checkpoint: str, options:
     that is null. A group is published when first named and whenever its count changes, even to 0.
     """
 
+    def steps(rows: DataFrame, group: str, step: int) -> DataFrame:
+        return rows.select(F.col(group).alias("record_key"), F.lit(step).alias("step")).dropna()
+
     def handle(batch: MicroBatch) -> None:
         members = batch.table(batch.state("members"), ["member"], changes.schema)
         counts = batch.table(output, ["record_key"], COUNT_RECORD_SCHEMA)
-        moves = batch.cache(newer_changes(latest_by_key(batch.rows, ["member"]), members.lookup(batch.rows), ["member"]))
-
-        def steps(rows: DataFrame, group: str, step: int) -> DataFrame:
-            return rows.select(F.col(group).alias("record_key"), F.lit(step).alias("step")).dropna()
-
+        latest = latest_by_key(batch.rows, ["member"])
+        moves = batch.cache(newer_changes(latest, members.lookup(batch.rows), ["member"]))
         net = stack([steps(moves, "group", 1), steps(moves, "replaced.group", -1), steps(batch.rows, "group", 0)])
         net = net.groupBy("record_key").agg(F.sum("step").alias("step"))
         revised = (

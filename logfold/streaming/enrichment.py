@@ -17,9 +17,10 @@ from logfold.plans.profiles import current_profiles, last_changes
 from logfold.plans.records import valid_purchases
 from logfold.sources.datasets import PROFILES, PURCHASES
 from logfold.sources.outputs import read_log, read_table
+from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.profiles import profile_table, run_profile_upserts
 from logfold.streaming.replay import deliveries, replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 
 def _in_step(batch: MicroBatch, wait: bool) -> DataFrame:
@@ -59,11 +60,11 @@ def run_enricher(
     }
 
     def handle(batch: MicroBatch) -> None:
-        released = _in_step(batch, wait)
+        released = batch.cache(_in_step(batch, wait))
         bought, changed = (released.where(F.col("kind") == kind).drop("kind") for kind in logs)
         latest = last_changes(changed)
         table = batch.table(batch.state("profiles"), ["record_key"], latest.schema)
-        stored = table.lookup(released)
+        stored = batch.cache(table.lookup(released))
         left = batch.cache(enrich(bought, changed, opening=stored))
         batch.append(left, left_output)
         batch.append(left.where("matched"), inner_output)
@@ -74,7 +75,11 @@ def run_enricher(
 
 
 def enrich_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both logs, each at its own pace, through `run_enricher`, and return both outputs."""
+    """Replay the purchase and profile logs, each at its own pace, through `run_enricher`, with restarts.
+
+    Returns both outputs as written: the `join_type` (`inner` or `left`), the purchase's `seq` and
+    `record_key`, and the published text as `record_value`.
+    """
     locations = replay_folders(spark, "purchases", "profiles", "inner", "left", "checkpoint")
     purchases, profiles, inner, left, _ = locations
     logs = {purchases: PURCHASES.read(spark, data_dir), profiles: PROFILES.read(spark, data_dir)}
@@ -98,11 +103,17 @@ def _run_lookups(
         profiles = profiles_for(batch.rows).select("record_key", F.col("record_value").alias("profile"))
         batch.append(enriched_records(lookup_join(batch.rows, profiles, ["record_key"], "left")), output)
 
-    return run_batches(valid_purchases(open_log(spark, purchases, PURCHASES.schema, options)), handle, checkpoint, options)
+    bought = valid_purchases(open_log(spark, purchases, PURCHASES.schema, options))
+    return run_batches(bought, handle, checkpoint, options)
 
 
 def run_snapshot_enricher(
-    spark: SparkSession, purchases: Source, snapshot: str, output: str, checkpoint: str, options: StreamOptions = CATCH_UP
+    spark: SparkSession,
+    purchases: Source,
+    snapshot: str,
+    output: str,
+    checkpoint: str,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Enrich purchases from the table that `current_profiles` wrote, as it is when the query starts."""
     profiles = read_table(spark, snapshot, "record_key STRING, record_value STRING")
@@ -110,7 +121,11 @@ def run_snapshot_enricher(
 
 
 def enrich_with_fixed_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the final profiles, replay the purchases through `run_snapshot_enricher`, and return its log."""
+    """Store the final profiles, then replay the purchases through `run_snapshot_enricher`, with restarts.
+
+    Returns its log: each purchase's `seq` and `record_key`, the published text as `record_value`, and
+    whether a profile `matched`. All purchases of a user show the same profile.
+    """
     locations = replay_folders(spark, "purchases", "snapshot", "enriched", "checkpoint")
     purchases, snapshot, output, _ = locations
     current_profiles(spark, data_dir, snapshot)
@@ -139,7 +154,11 @@ def run_eager_enricher(
 
 
 def enrich_unsynchronized_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both logs, each at its own pace, through `run_eager_enricher`, and return its log."""
+    """Replay the purchase and profile logs, each at its own pace, through `run_eager_enricher`, with restarts.
+
+    Returns its log: each purchase's `seq` and `record_key`, the published text as `record_value`, and
+    whether a profile `matched`.
+    """
     locations = replay_folders(spark, "purchases", "changes", "profiles", "enriched", "checkpoint")
     purchases, profiles, _, output, _ = locations
     logs = {purchases: PURCHASES.read(spark, data_dir), profiles: PROFILES.read(spark, data_dir)}

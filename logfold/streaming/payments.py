@@ -15,8 +15,9 @@ from logfold.operators.joins import lookup_join, next_join
 from logfold.plans.records import valid_purchases, valid_transactions
 from logfold.sources.datasets import PURCHASES, TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
+from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 _EVENT_SCHEMA = "seq BIGINT, record_key STRING, sent_micros BIGINT, slot BIGINT"
 _PAYMENT_SCHEMA = f"{_EVENT_SCHEMA}, amount BIGINT"
@@ -28,11 +29,7 @@ def _first_payments(purchases: DataFrame, payments: DataFrame, within: timedelta
 
     This is an as-of lookup, so a burst of purchases is never paired with a burst of payments.
     """
-    # At one instant a purchase sorts before all payments, and those sort by seq.
-    order = ["sent_micros", "turn", "seq"]
-    followed = next_join(
-        purchases.withColumn("turn", F.lit(0)), payments.withColumn("turn", F.lit(1)), ["record_key"], "payment", order
-    )
+    followed = next_join(purchases, payments, ["record_key"], "payment", order=["sent_micros"], ties=["seq"])
     payment = F.when(F.col("payment.sent_micros") - F.col("sent_micros") < micros(within), F.col("payment"))
     return followed.select(*purchases.columns, payment["seq"].alias("payment_seq"), payment["amount"].alias("amount"))
 
@@ -94,7 +91,11 @@ def read_matches(spark: SparkSession, output: str) -> DataFrame:
 
 
 def purchase_payment_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both logs through `run_payment_matching`, and return the paid and unpaid purchases."""
+    """Replay the purchase and transaction logs through `run_payment_matching`, with restarts.
+
+    Returns every purchase's `seq` and `record_key` with the `payment_seq` and `amount` of its payment, both
+    null while it is unpaid. Retries count as payments, and one payment may serve several purchases.
+    """
     locations = replay_folders(spark, "purchases", "transactions", "matches", "checkpoint")
     purchases, transactions, output, _ = locations
     logs = {purchases: PURCHASES.read(spark, data_dir), transactions: TRANSACTIONS.read(spark, data_dir)}

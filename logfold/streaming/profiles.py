@@ -15,8 +15,9 @@ from logfold.plans.records import profile_changes
 from logfold.sources.datasets import PROFILES
 from logfold.sources.keyed_table import KeyedTable
 from logfold.streaming.counts import read_counts, run_group_counts
+from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 PROFILE_TABLE_SCHEMA = "record_key STRING, seq BIGINT, record_value STRING, deleted BOOLEAN"
 
@@ -29,9 +30,10 @@ def profile_table(spark: SparkSession, path: str) -> KeyedTable:
 def run_profile_upserts(
     spark: SparkSession, source: Source, output: str, checkpoint: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Merge profile changes that arrive in any order into a stored table.
+    """Merge profile changes that arrive in any order into a stored table, which `profile_table` reads.
 
-    Deletes stay as markers, so that a late older change cannot bring a user back.
+    A change applies only if its seq is above the stored one. Deletes stay as markers, so that a late
+    older change cannot bring a user back.
     """
 
     def handle(batch: MicroBatch) -> None:
@@ -43,7 +45,11 @@ def run_profile_upserts(
 
 
 def upsert_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the changelog, out of order, through `run_profile_upserts`, and return the stored table."""
+    """Replay the profile changelog, out of order, through `run_profile_upserts`, with restarts.
+
+    Returns the stored table: every `record_key` ever seen, the `seq` and `record_value` of its latest
+    change, and whether that `deleted` it.
+    """
     source, output, checkpoint = replay_folders(spark, "changes", "profiles", "checkpoint")
     application = partial(run_profile_upserts, spark, source, output, checkpoint)
     replay({source: PROFILES.read(spark, data_dir)}, application, position=F.xxhash64("seq"))
@@ -55,12 +61,15 @@ def run_mail_domain_counts(
 ) -> StreamingQuery:
     """Publish the users per mail domain to a count changelog, subtracting on every move and delete."""
     changes = profile_changes(open_log(spark, source, PROFILES.schema, options))
-    domains = changes.select(F.col("record_key").alias("member"), mail_domain(F.col("record_value")).alias("group"), "seq")
+    domains = changes.select("record_key", mail_domain(F.col("record_value")), "seq").toDF("member", "group", "seq")
     return run_group_counts(domains, output, checkpoint, options)
 
 
 def users_per_mail_domain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the changelog through `run_mail_domain_counts`, and return each domain's last count."""
+    """Replay the profile changelog through `run_mail_domain_counts`, with restarts.
+
+    Returns every `mail_domain` ever named with the last `count` published for it, which may be 0.
+    """
     source, output, checkpoint = replay_folders(spark, "changes", "counts", "checkpoint")
     replay({source: PROFILES.read(spark, data_dir)}, partial(run_mail_domain_counts, spark, source, output, checkpoint))
     return read_counts(spark, output, "mail_domain")

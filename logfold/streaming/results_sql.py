@@ -31,6 +31,11 @@ WITH {VOTES}
 SELECT seq, user_key AS record_key, color AS record_value, {SENT_AT} AS sent_at FROM votes JOIN color_votes USING (seq)
 """
 
+BOOK_TRANSACTIONS_STREAM = f"""
+WITH {TRANSACTIONS}
+SELECT seq, account, amount, time, sent AS sent_at FROM booked
+"""
+
 EXACTLY_ONCE_BALANCE = f"""
 WITH {TRANSACTIONS}
 SELECT account, count, balance, {BALANCE_TEXT} AS record_value FROM balances

@@ -8,20 +8,23 @@ state function would pass all of a key's rows through one Python worker.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from logfold.session import cached, run_together, session_settings
+from logfold.session import session_settings
 from logfold.sources.folders import Folder, StagedWrite
-from logfold.sources.keyed_table import BATCHES_PER_SNAPSHOT, KeyedTable
-from logfold.sources.outputs import BATCH, VERSION, commit_as, read_log, read_table, stage
+from logfold.sources.keyed_table import FOLDERS_PER_MERGE
+from logfold.streaming.micro_batch import AfterCommit, BeforeCommit, MicroBatch
+
+logger = logging.getLogger(__name__)
 
 # Running totals never forget a key, so their state belongs on disk. A session's own choices win.
 STATE_STORE_DEFAULTS = {
@@ -32,9 +35,19 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A running query removes the snapshots, state changes and table versions that it wrote itself this
-# many batches earlier, when newer ones have long replaced them. Output logs are never trimmed.
-RETAINED_BATCHES = 2 * BATCHES_PER_SNAPSHOT
+# For a checkpoint on a plain `file:` path. Hadoop checksums such files itself, and Spark's default
+# manager would start a process for each rename.
+PLAIN_FILE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+# A running query removes the state changes and table versions that it wrote itself this many batches
+# earlier, when newer folders have long replaced them. A merged folder lasts as much longer as its span.
+# Output logs are never trimmed.
+RETAINED_BATCHES = 2 * FOLDERS_PER_MERGE
 
 # A query copies the session's settings as it starts, so queries start one at a time.
 _STARTING = Lock()
@@ -57,122 +70,57 @@ class StreamOptions:
 
     interval: str | None = None
     max_files_per_batch: int | None = None
-    before_commit: Callable[[Sequence[str]], None] | None = None
-    after_commit: Callable[[str, DataFrame, int], None] | None = None
+    before_commit: BeforeCommit | None = None
+    after_commit: AfterCommit | None = None
 
 
 CATCH_UP = StreamOptions()
 
 
-@dataclass(frozen=True)
-class _Write:
-    rows: DataFrame
-    path: str
-    folder: str
-    fan_out_by: str | None = None
-
-
-class MicroBatch:
-    """One micro-batch: its rows, the state from before it, and the writes that it will commit.
-
-    A replayed batch sees the same state as its first attempt and skips what that one committed.
-    """
-
-    def __init__(self, rows: DataFrame, number: int, checkpoint: str, cleanup: ExitStack) -> None:
-        self.rows = rows
-        self.number = number
-        self.spark = rows.sparkSession
-        self.short_lived: list[StagedWrite] = []
-        self._state_dir = f"{checkpoint}/tables/"
-        self._cleanup = cleanup
-        self._writes: list[_Write] = []
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for all their uses in this batch."""
-        return self._cleanup.enter_context(cached(rows))
-
-    def state(self, name: str) -> str:
-        """The path of a table that is private to the query, under its checkpoint."""
-        return self._state_dir + name
-
-    def table(self, path: str, keys: Sequence[str], schema: StructType | str) -> KeyedTable:
-        """A keyed table as it stood before this batch."""
-        return KeyedTable(self.spark, path, keys, schema, below=self.number)
-
-    def previous(self, path: str, schema: StructType | str) -> DataFrame:
-        """A replaced table as it stood before this batch."""
-        return read_table(self.spark, path, schema, below=self.number)
-
-    def append(self, rows: DataFrame, path: str, fan_out_by: str | None = None) -> None:
-        """Append rows to a log, or to one log per value of a column."""
-        self._writes.append(_Write(rows, path, f"{BATCH}{self.number}", fan_out_by))
-
-    def upsert(self, changed: DataFrame, table: KeyedTable) -> None:
-        """Give some keys of a table new rows."""
-        if snapshot := table.snapshot_if_due():
-            self.short_lived.append(snapshot)
-        self.append(changed, table.path)
-
-    def replace(self, rows: DataFrame, path: str) -> None:
-        """Replace a small table with a new version."""
-        self._writes.append(_Write(rows, path, f"{VERSION}{self.number}"))
-
-    def commit(self, options: StreamOptions) -> None:
-        """Stage all writes, and only then make them visible."""
-        for write in self._writes:
-            self._claim(write.path)
-        staged = run_together(self.spark, (partial(stage, w.rows, w.path, w.fan_out_by) for w in self._writes))
-        if options.before_commit:
-            options.before_commit([write.path for write in self._writes])
-        for write, files in zip(self._writes, staged, strict=True):
-            commit_as(files, write.path, write.folder, fan_out=write.fan_out_by is not None)
-            if write.path.startswith(self._state_dir) or write.folder.startswith(VERSION):
-                self.short_lived.append(files)
-            if options.after_commit and write.fan_out_by is None:
-                committed = read_log(self.spark, f"{write.path}/{write.folder}", write.rows.schema)
-                options.after_commit(write.path, committed, self.number)
-
-    def _claim(self, path: str) -> None:
-        """Tie a destination to one checkpoint. Under another, new batches would pass for replays."""
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        writers = Folder(self.spark, f"{path}/_writer").children()
-        if not writers:
-            Folder(self.spark, f"{path}/_writer/{query_id}").create()
-        elif query_id not in writers:
-            raise RuntimeError(f"{path} was written under another checkpoint. Use that one, or a new output.")
+def file_reader(spark: SparkSession, schema: StructType | str, options: StreamOptions) -> DataStreamReader:
+    """A reader of new files. Spark would skip a file dated a week before the newest; this one takes any."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", options.max_files_per_batch) if options.max_files_per_batch else reader
 
 
 def open_log(
     spark: SparkSession, source: Source, schema: StructType | str, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """A log as a stream: from its start on a first run, and from the checkpoint on later ones."""
+    """A log as a stream: from its start on a first run, and from the checkpoint on later ones.
+
+    The folder is created if need be, so that an application can start before its senders do.
+    """
     if isinstance(source, DataFrame):
         return source
     Folder(spark, source).create()
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if options.max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", options.max_files_per_batch)
-    return reader.parquet(source)
+    return file_reader(spark, schema, options).option("recursiveFileLookup", "true").parquet(source)
 
 
 def run_batches(
     stream: DataFrame, handle: Callable[[MicroBatch], None], checkpoint: str, options: StreamOptions
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle` and commit its writes. Aggregates arrive as changed rows."""
-    adaptive = {"spark.sql.adaptive.enabled": stream.sparkSession.conf.get("spark.sql.adaptive.enabled")}
-    short_lived: dict[int, list[StagedWrite]] = {}
+    spark = stream.sparkSession
+    # Spark turns adaptive execution off for a stateful query. The work on each batch can use it,
+    # for cached rows too, so that a small batch is written as a few files.
+    adaptive = {
+        "spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled"),
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    expiring: dict[int, list[StagedWrite]] = defaultdict(list)
 
     def process(rows: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for a stateful query; the batch work below can use it.
         with session_settings(rows.sparkSession, adaptive), ExitStack() as cleanup:
             batch = MicroBatch(rows, number, checkpoint, cleanup)
             handle(batch)
-            batch.commit(options)
-        short_lived[number] = batch.short_lived
-        for files in short_lived.pop(number - RETAINED_BATCHES, []):
+            batch.commit(options.before_commit, options.after_commit)
+        logger.info("Committed batch %d of %s", number, checkpoint)
+        for span, files in batch.short_lived:
+            expiring[number + span * RETAINED_BATCHES].append(files)
+        for files in expiring.pop(number, []):
             files.expire()
 
-    return _start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(process), checkpoint, options)
+    return _start(spark, stream.writeStream.outputMode("update").foreachBatch(process), checkpoint, options)
 
 
 def run_appends(stream: DataFrame, output: str, checkpoint: str, options: StreamOptions) -> StreamingQuery:
@@ -182,7 +130,8 @@ def run_appends(stream: DataFrame, output: str, checkpoint: str, options: Stream
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: StreamOptions) -> StreamingQuery:
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = {name: spark.conf.get(name, default) for name, default in STATE_STORE_DEFAULTS.items()}
+    defaults = STATE_STORE_DEFAULTS | (PLAIN_FILE_DEFAULTS if Folder(spark, checkpoint).scheme() == "file" else {})
+    settings = {name: spark.conf.get(name, default) for name, default in defaults.items()}
     with _STARTING, session_settings(spark, settings):
         query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     if not options.interval:

@@ -68,9 +68,10 @@ def run_between_topics(
 
 
 def broker_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archive to topics in folders, run all four applications, and decode their output topics.
+    """Replay the archive, as topics kept in folders, through `run_between_topics`, with restarts.
 
-    The result has each total's last record and every enriched purchase, like that of `replay_archive`.
+    Returns the output topics decoded as `output_name`, `record_key` and `record_value`: each total's last
+    record and every enriched purchase, like the result of `replay_archive`.
     """
     inbox, outbox, work_dir = replay_folders(spark, "inbox", "outbox", "work")
     application = partial(run_between_topics, spark, FolderBroker(inbox, outbox), work_dir)
@@ -78,8 +79,10 @@ def broker_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def consume(topic: str) -> DataFrame:
         path, value = f"{outbox}/{topic}", F.col("value")
-        is_total = topic in ("words", "colors", "balances")
-        records = KeyedTable(spark, path, ["key"], WIRE_SCHEMA).read() if is_total else read_log(spark, path, WIRE_SCHEMA)
+        if topic in ("inner", "left"):
+            records = read_log(spark, path, WIRE_SCHEMA)
+        else:
+            records = KeyedTable(spark, path, ["key"], WIRE_SCHEMA).read()
         text = (decode_count(value) if topic in ("words", "colors") else value).cast("string")
         return records.select(F.col("key").cast("string").alias("record_key"), text.alias("record_value"))
 

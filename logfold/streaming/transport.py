@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,11 @@ from logfold.operators.deliveries import new_deliveries, with_delivery_tallies
 from logfold.plans.archive import RECORD_IDENTITY, decoded_columns, is_decodable, topic_folder
 from logfold.plans.records import sent_day
 from logfold.sources.datasets import ARCHIVE, LOG_SCHEMA, PURCHASES
+from logfold.sources.folders import StagedWrite
 from logfold.sources.outputs import read_log
-from logfold.streaming.replay import delivery_count, delivery_number, replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_appends, run_batches
+from logfold.streaming.micro_batch import MicroBatch
+from logfold.streaming.replay import replay, replay_folders
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, file_reader, open_log, run_appends, run_batches
 
 ROUTED_SCHEMA = (
     "topic STRING, partition_id BIGINT, log_offset BIGINT, logged_at TIMESTAMP, record_key STRING, record_value STRING"
@@ -50,7 +53,11 @@ def run_router(
 
 
 def route_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive through `run_router`, and return the routed and the quarantined records."""
+    """Replay the archive through `run_router`, with restarts.
+
+    Returns every distinct record's `topic`, `partition_id`, `log_offset` and `logged_at`, and its `status`:
+    `routed`, with `record_key` and `record_value` as text, or `quarantined`, without them.
+    """
     source, output, quarantine, checkpoint = replay_folders(spark, "archive", "logs", "quarantine", "checkpoint")
     application = partial(run_router, spark, source, output, quarantine, checkpoint)
     replay({source: ARCHIVE.read(spark, data_dir)}, application, position=F.unix_micros("logged_at"))
@@ -73,19 +80,22 @@ def run_json_ingest(
 
     A malformed line stops the query, since skipping it would lose a record unnoticed.
     """
-    reader = spark.readStream.schema(DAILY_LOG_SCHEMA).options(mode="FAILFAST", **_JSON_TIMES)
-    if options.max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", options.max_files_per_batch)
+    reader = file_reader(spark, DAILY_LOG_SCHEMA, options).options(mode="FAILFAST", **_JSON_TIMES)
     return run_appends(reader.json(folder), output, checkpoint, options)
 
 
 def json_file_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the purchase log through JSON-lines files, restarting the reader after each export."""
+    """Carry the purchase log through JSON-lines files and `run_json_ingest`, with a restart midway.
+
+    The log is exported once, and its daily folders reach the reader in two halves. Returns the typed log:
+    every row's `seq`, `record_key`, `record_value` and `sent_at` unchanged, and its folder's `sent_day`.
+    """
     folder, output, checkpoint = replay_folders(spark, "json", "log", "checkpoint")
-    purchases = PURCHASES.read(spark, data_dir)
-    count = delivery_count(purchases)
-    delivery = delivery_number(purchases, F.unix_micros("sent_at"), count)
-    for number in range(count):
-        export_json_lines(purchases.where(delivery == number), folder)
+    export = StagedWrite(spark, folder, partial(export_json_lines, PURCHASES.read(spark, data_dir)))
+    days = export.partitions()
+    middle = math.ceil(len(days) / 2)
+    for arrivals in (days[:middle], days[middle:]):
+        for day in arrivals:
+            export.commit(f"{folder}/{day}", day)
         run_json_ingest(spark, folder, output, checkpoint)
     return read_log(spark, output, DAILY_LOG_SCHEMA)

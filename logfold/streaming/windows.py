@@ -1,7 +1,7 @@
-"""Transaction totals over time windows.
+"""Transaction totals over time windows, by `sent_at`. Retries count, as they are traffic too.
 
-Neither job sets a watermark: it would drop late rows, and which ones would depend on how the stream
-happens to be cut into batches.
+Neither job sets a watermark unless told to: it would drop late rows, and which ones would depend on
+how the stream happens to be cut into batches.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from logfold.plans.balances import amount_where
 from logfold.plans.records import valid_transactions
 from logfold.sources.datasets import TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
+from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 HOUR = timedelta(hours=1)
 
@@ -38,13 +39,20 @@ def run_velocity_alerts(
     threshold: int = 5,
     window: timedelta = timedelta(minutes=10),
     slide: timedelta = timedelta(minutes=5),
+    max_lateness: timedelta | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
-    """Alert on accounts with `threshold` transactions in a sliding window, and revise as more come."""
+    """Alert on accounts with `threshold` transactions in a sliding window, and revise as more come.
+
+    `output` is a changelog keyed by account and window. By default no row is too late, so every window
+    stays in the state store. With `max_lateness`, older windows are evicted and their stragglers ignored.
+    """
     sliding = F.window("sent_at", f"{micros(window)} microseconds", f"{micros(slide)} microseconds")
+    transactions = valid_transactions(open_log(spark, source, TRANSACTIONS.schema, options))
+    if max_lateness is not None:
+        transactions = transactions.withWatermark("sent_at", f"{micros(max_lateness)} microseconds")
     alerts = (
-        valid_transactions(open_log(spark, source, TRANSACTIONS.schema, options))
-        .groupBy("account", sliding)
+        transactions.groupBy("account", sliding)
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("total"))
         .where(F.col("transactions") >= threshold)
         .select("account", F.col("window.start").alias("window_start"), "transactions", "total")
@@ -57,7 +65,10 @@ def run_velocity_alerts(
 
 
 def transaction_velocity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log through `run_velocity_alerts`, and return each alert's last revision."""
+    """Replay the transaction log through `run_velocity_alerts`, with restarts.
+
+    Returns each alert's last revision: `account`, `window_start`, the `transactions` and their `total`.
+    """
     source, output, checkpoint = replay_folders(spark, "transactions", "alerts", "checkpoint")
     application = partial(run_velocity_alerts, spark, source, output, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application)
@@ -100,7 +111,11 @@ def run_hourly_totals(
 
 
 def hourly_totals_with_grace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log through `run_hourly_totals`, and return each hour's last published totals."""
+    """Replay the transaction log through `run_hourly_totals`, with restarts.
+
+    Returns each `hour_start`, open hours too, with the `transactions` that came in time and their `total`,
+    and the `late_transactions` and their `late_total`.
+    """
     source, output, late_output, checkpoint = replay_folders(spark, "transactions", "hours", "late", "checkpoint")
     application = partial(run_hourly_totals, spark, source, output, late_output, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application)

@@ -13,10 +13,11 @@ from logfold.operators.ranking import top_per_key
 from logfold.plans.records import daily_words
 from logfold.plans.words import count_words, word_revisions
 from logfold.sources.datasets import LINES
-from logfold.sources.outputs import read_log, read_table
+from logfold.sources.outputs import publish, read_log, read_table
 from logfold.streaming.counts import COUNT_RECORD_SCHEMA, count_records, read_counts
+from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, MicroBatch, Source, StreamOptions, open_log, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 WORD_REVISION_SCHEMA = "seq BIGINT, pos INT, word STRING, count BIGINT"
 TOP_WORDS_SCHEMA = "sent_day DATE, place INT, word STRING, count BIGINT"
@@ -25,7 +26,10 @@ TOP_WORDS_SCHEMA = "sent_day DATE, place INT, word STRING, count BIGINT"
 def run_word_count(
     spark: SparkSession, source: Source, output: str, checkpoint: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Keep a running count of every word, and publish the changed totals to a count changelog."""
+    """Keep a running count of every token, and publish the changed totals.
+
+    `output` is a changelog keyed by word, with each count as 8 big-endian bytes; `read_counts` decodes it.
+    """
 
     def handle(batch: MicroBatch) -> None:
         batch.upsert(count_records(batch.rows, "word"), batch.table(output, ["record_key"], COUNT_RECORD_SCHEMA))
@@ -34,12 +38,34 @@ def run_word_count(
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the line log through `run_word_count`, and return each word's last published count."""
+    """Replay the line log through `run_word_count`, with restarts.
+
+    Returns each `word` with the last `count` published for it.
+    """
     source, output, checkpoint = replay_folders(spark, "lines", "counts", "checkpoint")
     replay({source: LINES.read(spark, data_dir)}, partial(run_word_count, spark, source, output, checkpoint))
     return read_counts(spark, output, "word")
 
 
+def read_word_count_state(spark: SparkSession, checkpoint: str, batch: int | None = None) -> DataFrame:
+    """The totals inside a running or stopped `run_word_count`, after its last batch or a given recent one."""
+    state = spark.read.format("statestore").options(**({} if batch is None else {"batchId": batch})).load(checkpoint)
+    return state.select("key.word", "value.count")
+
+
+def restore_word_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rehearse the loss of the word-count output: replay the line log, then rebuild from the checkpoint alone.
+
+    Writes and returns each `word` with the `count` that the application's state store holds for it.
+    """
+    source, output, checkpoint = replay_folders(spark, "lines", "counts", "checkpoint")
+    lines = LINES.read(spark, data_dir)
+    replay({source: lines}, partial(run_word_count, spark, source, output, checkpoint))
+    # An application that never got a line has no state store to read.
+    counts = count_words(lines) if lines.isEmpty() else read_word_count_state(spark, checkpoint)
+    return publish(counts, output_dir)
+
+
 def run_word_history(
     spark: SparkSession, source: Source, output: str, checkpoint: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
@@ -61,7 +87,10 @@ def run_word_history(
 
 
 def word_count_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the line log through `run_word_history`, and return every published revision."""
+    """Replay the line log through `run_word_history`, with restarts.
+
+    Returns every revision: the line's `seq`, the token's `pos` in it, the `word` and its `count` so far.
+    """
     source, output, checkpoint = replay_folders(spark, "lines", "revisions", "checkpoint")
     replay({source: LINES.read(spark, data_dir)}, partial(run_word_history, spark, source, output, checkpoint))
     return read_log(spark, output, WORD_REVISION_SCHEMA)
@@ -85,7 +114,10 @@ def run_daily_top_words(
 
 
 def daily_top_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the line log through `run_daily_top_words`, and return the stored list."""
+    """Replay the line log through `run_daily_top_words`, with restarts.
+
+    Returns the stored list: per `sent_day`, the `place` from 1, the non-empty `word` and its `count`.
+    """
     source, output, checkpoint = replay_folders(spark, "lines", "top_words", "checkpoint")
     replay({source: LINES.read(spark, data_dir)}, partial(run_daily_top_words, spark, source, output, checkpoint))
     return read_table(spark, output, TOP_WORDS_SCHEMA)
@@ -112,7 +144,11 @@ def run_frequent_words(
 
 
 def approx_frequent_words_stream(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
-    """Replay the line log through `run_frequent_words`, and return the tokens as common as one in `one_in`."""
+    """Replay the line log through `run_frequent_words`, with restarts.
+
+    Returns every `word` that makes up one in `one_in` of the `total_tokens`, and none that is less than
+    three quarters as common. Its `estimate` is short by at most a quarter of that threshold.
+    """
     source, output, checkpoint = replay_folders(spark, "lines", "summary", "checkpoint")
     application = partial(run_frequent_words, spark, source, output, checkpoint, capacity=4 * one_in)
     replay({source: LINES.read(spark, data_dir)}, application)

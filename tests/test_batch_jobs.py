@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from logfold.plans import archive, balances, colors, enrichment, profiles, transactions, users, words
+from logfold.plans import archive, balances, colors, consumers, enrichment, profiles, synthetic, users, words
 from logfold.plans.records import valid_transactions
 from logfold.session import session_settings
 from logfold.sources.datasets import ARCHIVE, COMMITS, KEYED_LOGS, LINES, PROFILES, PURCHASES, TRANSACTIONS, VOTES
@@ -84,7 +84,7 @@ def test_erasing_twice_removes_nothing_more(spark, awkward_data, output, tmp_pat
 
 def test_generated_transactions_are_even_readable_and_repeatable(spark):
     size, start = 12_000, datetime(2024, 1, 1, tzinfo=UTC)
-    log = transactions.write_synthetic_transactions(spark, size, seed=3)
+    log = synthetic.write_synthetic_transactions(spark, size, seed=3)
     rows = rows_of(log)
     assert [(seq, key, sent_at) for seq, key, _, sent_at in rows] == [
         (seq, f"acct_{'abc'[seq % 3]}", start + timedelta(milliseconds=100 * seq)) for seq in range(size)
@@ -94,13 +94,13 @@ def test_generated_transactions_are_even_readable_and_repeatable(spark):
     assert rows[1][2] == f'{{"name":"acct_b","amount":{amounts[1]},"time":"2024-01-01T00:00:00.100Z"}}'
     assert valid_transactions(log).where("time = sent_at").count() == size
     with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
-        assert rows_of(transactions.synthetic_transactions(spark, size, seed=3)) == rows
-    assert rows_of(transactions.synthetic_transactions(spark, size, seed=4)) != rows
+        assert rows_of(synthetic.synthetic_transactions(spark, size, seed=3)) == rows
+    assert rows_of(synthetic.synthetic_transactions(spark, size, seed=4)) != rows
 
 
 def test_the_load_test_log_is_as_long_as_the_stored_one(spark, data, empty_data):
-    assert transactions.generate_transactions(spark, data).count() == len(examples.TRANSACTIONS)
-    assert transactions.generate_transactions(spark, empty_data).isEmpty()
+    assert synthetic.generate_transactions(spark, data).count() == len(examples.TRANSACTIONS)
+    assert synthetic.generate_transactions(spark, empty_data).isEmpty()
 
 
 def test_sampled_users_keep_their_whole_histories(spark, stored_data, output):
@@ -139,10 +139,10 @@ def test_a_takeover_that_fails_before_saving_positions_is_completed_later(spark,
     tables = {ARCHIVE: [line(3), line(5), line(5), line(8)], COMMITS: [(1, "words", "lines", 0, 9), (2, "words", "lines", 0, 4)]}
     data = write_data_dir(tmp_path / "data", tables)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="not saved"):
-        patch.setattr(archive, "publish", fail)
-        archive.resume_from_commits(spark, data, output)
+        patch.setattr(consumers, "publish", fail)
+        consumers.resume_from_commits(spark, data, output)
     deliver(tmp_path / "data" / "topic_archive.parquet", [line(9)], ARCHIVE.schema)
 
-    runs = [rows_of(archive.resume_from_commits(spark, data, output))[0][3:] for _ in range(3)]
+    runs = [rows_of(consumers.resume_from_commits(spark, data, output))[0][3:] for _ in range(3)]
     assert runs == [(4, 2, 9), (9, 1, 10), (10, 0, 10)]
     assert rows_of(read_log(spark, f"{output}/inputs/app=words", ARCHIVE.schema)) == [line(5), line(8), line(9)]

@@ -9,14 +9,20 @@ from logfold.plans import (
     balances_sql,
     colors,
     colors_sql,
+    consumers,
+    consumers_sql,
     enrichment,
     enrichment_sql,
     exports,
     exports_sql,
     monitoring,
     monitoring_sql,
+    partitioning,
+    partitioning_sql,
     profiles,
     profiles_sql,
+    retries,
+    retries_sql,
     transactions,
     transactions_sql,
     users,
@@ -29,7 +35,6 @@ from tests.support import assert_matches_sql
 EXPECTED = {
     archive.archive_offset_gaps: archive_sql.ARCHIVE_OFFSET_GAPS,
     archive.replay_archive: archive_sql.REPLAY_ARCHIVE,
-    archive.resume_from_commits: archive_sql.RESUME_FROM_COMMITS,
     archive.sequence_archive: archive_sql.SEQUENCE_ARCHIVE,
     balances.balance_history: balances_sql.BALANCE_HISTORY,
     balances.bank_balance: balances_sql.BANK_BALANCE,
@@ -37,16 +42,19 @@ EXPECTED = {
     balances.merge_balance_loads: balances_sql.MERGE_BALANCE_LOADS,
     balances.overdraft_episodes: balances_sql.OVERDRAFT_EPISODES,
     balances.restated_balances: balances_sql.RESTATED_BALANCES,
-    balances.retry_overcount: balances_sql.RETRY_OVERCOUNT,
     colors.color_count_history: colors_sql.COLOR_COUNT_HISTORY,
     colors.color_counts_daily: colors_sql.COLOR_COUNTS_DAILY,
     colors.color_share_forecast: colors_sql.COLOR_SHARE_FORECAST,
     colors.color_transitions: colors_sql.COLOR_TRANSITIONS,
     colors.favorite_color: colors_sql.FAVORITE_COLOR,
     colors.latest_color_by_user: colors_sql.LATEST_COLOR_BY_USER,
+    consumers.commit_rewinds: consumers_sql.COMMIT_REWINDS,
+    consumers.consumer_lag: consumers_sql.CONSUMER_LAG,
+    consumers.resume_from_commits: consumers_sql.RESUME_FROM_COMMITS,
     enrichment.enrich_purchases: enrichment_sql.ENRICH_PURCHASES,
     enrichment.enrich_votes_with_profile: enrichment_sql.ENRICH_VOTES_WITH_PROFILE,
     enrichment.enrichment_audit: enrichment_sql.ENRICHMENT_AUDIT,
+    enrichment.lookup_races: enrichment_sql.LOOKUP_RACES,
     enrichment.purchases_with_balance: enrichment_sql.PURCHASES_WITH_BALANCE,
     enrichment.repair_missed_enrichment: enrichment_sql.REPAIR_MISSED_ENRICHMENT,
     enrichment.top_products_by_color: enrichment_sql.TOP_PRODUCTS_BY_COLOR,
@@ -57,11 +65,15 @@ EXPECTED = {
     monitoring.input_quality_report: monitoring_sql.INPUT_QUALITY_REPORT,
     monitoring.late_record_report: monitoring_sql.LATE_RECORD_REPORT,
     monitoring.new_keys_daily: monitoring_sql.NEW_KEYS_DAILY,
+    partitioning.copartition_topics: partitioning_sql.COPARTITION_TOPICS,
+    partitioning.split_keys: partitioning_sql.SPLIT_KEYS,
     profiles.compact_profile_log: profiles_sql.COMPACT_PROFILE_LOG,
     profiles.current_profiles: profiles_sql.CURRENT_PROFILES,
     profiles.profile_field_changes: profiles_sql.PROFILE_FIELD_CHANGES,
     profiles.profile_versions: profiles_sql.PROFILE_VERSIONS,
-    transactions.dedupe_retries: transactions_sql.DEDUPE_RETRIES,
+    retries.dedupe_retries: retries_sql.DEDUPE_RETRIES,
+    retries.retry_delays: retries_sql.RETRY_DELAYS,
+    retries.retry_overcount: retries_sql.RETRY_OVERCOUNT,
     transactions.ingest_transactions: transactions_sql.INGEST_TRANSACTIONS,
     transactions.unusual_amounts: transactions_sql.UNUSUAL_AMOUNTS,
     users.erase_deleted_users: users_sql.ERASE_DELETED_USERS,

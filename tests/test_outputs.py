@@ -37,8 +37,8 @@ def test_a_batch_is_appended_at_most_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path))) == [("a", 1, 0), ("a", 2, 1)]
 
 
-def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 2)
+def test_a_keyed_table_reads_the_same_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLDERS_PER_MERGE", 2)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA), {}
     assert table.read().isEmpty()
     for number, keys in enumerate(["abz", "b", "", "cd", "a", "ad", "e"]):

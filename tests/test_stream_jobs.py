@@ -130,7 +130,7 @@ def test_an_output_refuses_a_second_checkpoint(spark, site):
 
 
 def test_a_long_run_trims_its_own_state_but_not_its_output(spark, site, monkeypatch):
-    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(keyed_table, "FOLDERS_PER_MERGE", 2)
     monkeypatch.setattr(runner, "RETAINED_BATCHES", 4)
     for seq, user in enumerate("abcdbca"):
         site.deliver([(seq, user, f"Email=made.up@{seq % 2}.example")])

@@ -8,6 +8,8 @@ from logfold.streaming import (
     activity,
     backfill,
     balances,
+    booking,
+    color_balances,
     colors,
     enrichment,
     payments,
@@ -25,10 +27,11 @@ EXPECTED = {
     activity.idle_accounts_stream: results_sql.IDLE_ACCOUNTS_STREAM,
     activity.purchase_sessions_stream: results_sql.PURCHASE_SESSIONS_STREAM,
     backfill.backfill_then_stream_counts: results_sql.BACKFILL_THEN_STREAM_COUNTS,
-    balances.balance_by_color_stream: results_sql.BALANCE_BY_COLOR_STREAM,
     balances.balance_history_stream: results_sql.BALANCE_HISTORY_STREAM,
     balances.exactly_once_balance: results_sql.EXACTLY_ONCE_BALANCE,
     balances.top_balances_stream: results_sql.TOP_BALANCES_STREAM,
+    booking.book_transactions_stream: results_sql.BOOK_TRANSACTIONS_STREAM,
+    color_balances.balance_by_color_stream: results_sql.BALANCE_BY_COLOR_STREAM,
     colors.color_count_history_stream: colors_sql.COLOR_COUNT_HISTORY,
     colors.favorite_color_stream: colors_sql.FAVORITE_COLOR,
     colors.stage_rekeyed_votes: results_sql.STAGE_REKEYED_VOTES,
@@ -43,6 +46,7 @@ EXPECTED = {
     windows.hourly_totals_with_grace_stream: results_sql.HOURLY_TOTALS_WITH_GRACE_STREAM,
     windows.transaction_velocity_stream: results_sql.TRANSACTION_VELOCITY_STREAM,
     words.daily_top_words_stream: results_sql.DAILY_TOP_WORDS_STREAM,
+    words.restore_word_counts: words_sql.WORD_COUNT,
     words.word_count_history_stream: words_sql.WORD_COUNT_HISTORY,
     words.word_count_stream: words_sql.WORD_COUNT,
 }
