@@ -46,10 +46,12 @@ def buyer_lapse_model(
     cutoff: str = "2024-03-18T00:00:00Z",
     horizon: timedelta = timedelta(days=14),
 ) -> DataFrame:
-    """Give each buyer's risk of buying nothing within `horizon` of `cutoff`, beside what happened.
+    """Learn which buyers will buy nothing within `horizon` of `cutoff`.
 
-    The model learns from the same question asked one horizon earlier, whose answers are known by
-    the cutoff. It is saved as `model`, and `report` holds its area under the ROC curve.
+    Returns one row per `record_key` with `purchases` before the cutoff: whether the buyer `lapsed`, and the
+    `risk` of that from 0 to 1. The model learns from the same question asked one horizon earlier, whose
+    answers are known by the cutoff, so later purchases influence no risk. It is saved as `model`, and the
+    table `report` holds its area under the ROC curve.
     """
     output_dir = output_dir or scratch_dir(spark, "lapse")
     purchases = valid_purchases(PURCHASES.read(spark, data_dir))

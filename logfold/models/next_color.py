@@ -44,10 +44,12 @@ def voting_examples(votes: DataFrame, colors: Sequence[str]) -> DataFrame:
 def next_color_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, colors: Sequence[str] = COLORS
 ) -> DataFrame:
-    """Give the chances of each color for every repeat voter's last vote, which is held out.
+    """Learn from voting histories which color a user will choose next.
 
-    A multinomial regression learns from all other votes and is saved as `model`. The table `report`
-    holds its held-out log loss beside that of always guessing the training shares.
+    The last vote of every repeat voter is held out. Returns each such `user_key` with its `actual` color and
+    the chance of every color, as `p_red` and so on. A multinomial regression learns from all other votes
+    and is saved as `model`. The table `report` holds its held-out log loss beside that of always guessing
+    the training shares.
     """
     output_dir = output_dir or scratch_dir(spark, "next_color")
     features = feature_names(colors)

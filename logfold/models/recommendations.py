@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.instants import instant
 from logfold.models.training import in_stable_order, save_and_reload
+from logfold.operators.combine import stack
 from logfold.operators.joins import lookup_join
 from logfold.operators.ordered import row_count, running
 from logfold.plans.records import valid_purchases
@@ -67,7 +68,7 @@ def best_new_products(members: DataFrame, holdings: DataFrame, ranking: DataFram
     counted = running(held, member, ["rank"], {"held_so_far": row_count()})
     new_ahead = F.col("rank") - F.col("held_so_far")
     ranks = F.array(*(place + F.count_if(new_ahead < place) for place in range(1, size + 1)))
-    wanted = materialize(members.unionByName(counted, allowMissingColumns=True).groupBy(*member).agg(ranks.alias("ranks")))
+    wanted = materialize(stack([members, counted]).groupBy(*member).agg(ranks.alias("ranks")))
     picks = wanted.select(*member, F.posexplode("ranks").alias("index", "rank"))
     named = lookup_join(picks, ranking, ["taste", "rank"], spread_by=["record_key"])
     return named.select(*member, (F.col("index") + 1).alias("place"), "product")
@@ -98,8 +99,9 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend `size` new products to each buyer, from the purchases sent before `cutoff`.
 
-    The model is saved as `tastes` and `ranking`, and the result as `recommendations`. The table
-    `report` holds the hit rate on later purchases beside that of recommending best sellers.
+    Writes and returns `recommendations`: the buyer's `record_key`, the `place` from 1 and the `product`. The
+    model is saved as `tastes` and `ranking`. The table `report` holds the hit rate on later purchases beside
+    that of recommending best sellers.
     """
     output_dir = output_dir or scratch_dir(spark, "recommendations")
     purchases = valid_purchases(PURCHASES.read(spark, data_dir)).withColumnRenamed("record_value", "product")

@@ -36,9 +36,11 @@ def account_segments(
     min_transactions: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn segments by k-means on standardized features, and assign every active account to one.
+    """Learn segments of accounts with similar behaviour, by k-means on standardized features.
 
-    Scaling and centres are saved together as `model`.
+    Returns each `account` with at least `min_transactions` valid ones: its `activity` (log of their number),
+    `magnitude` (mean log size), `debit_share`, and its `segment` from 0. Scaling and centres are saved
+    together as `model`.
     """
     output_dir = output_dir or scratch_dir(spark, "segments")
     accounts = materialize(account_features(valid_transactions(TRANSACTIONS.read(spark, data_dir)), min_transactions))

@@ -102,7 +102,7 @@ class _Sample:
         # Rows without key columns are one hot key at any size.
         self.fewest_per_piece = piece_rows // stride if keys else 1
         self.most_pieces = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark))
-        self.points = rows.select(_point(keys, order).alias("point")).where(F.xxhash64("point") % stride == 0)
+        self.points = rows.where(F.xxhash64(*keys, *order) % stride == 0).select(_point(keys, order).alias("point"))
 
     def hot_pieces(self) -> tuple[dict[int, int], int]:
         """The whole pieces that each hot key fills, and the number of points in a piece."""

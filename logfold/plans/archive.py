@@ -55,8 +55,8 @@ def decoded_columns() -> list[Column]:
 
 
 def topic_folder() -> Column:
-    """A topic's name in a form that any file system accepts."""
-    return F.url_encode("topic")
+    """A topic's name, or its MD5 if the name is not one that every file system accepts."""
+    return F.when(F.col("topic").rlike(r"\A[\w.-]{1,249}\z"), F.col("topic")).otherwise(F.md5("topic"))
 
 
 def as_log(records: DataFrame) -> DataFrame:

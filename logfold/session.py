@@ -17,7 +17,11 @@ Result = TypeVar("Result")
 
 def build_session(app_name: str = "logfold", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session in UTC. Master and sizing come from `settings` or from spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.ui.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map=defaults | dict(settings or {})).getOrCreate()
 
 

@@ -1,6 +1,6 @@
 """Structured Streaming applications.
 
 The `run_*` functions are the entry points: they take input, output and checkpoint locations.
-The functions of `(spark, data_dir)` beside them replay a stored log through an entry point,
-restarting it on the way, and return what it published.
+The functions of `(spark, data_dir)` beside them replay a stored log through an entry point, stopping
+and restarting it on the way, and return what it published; see `replay`.
 """

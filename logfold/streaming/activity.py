@@ -63,12 +63,12 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     return _without(sessions, "superseded").withColumnRenamed("events", "purchases")
 
 
-def purchase_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the purchase log through `run_purchase_sessions`, with restarts.
 
     Returns every session, open ones too: the buyer's `record_key`, `first_at`, `last_at` and its `purchases`.
     """
-    source, output, checkpoint = replay_folders(spark, "purchases", "sessions", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "purchases", "sessions", "checkpoint")
     replay({source: PURCHASES.read(spark, data_dir)}, partial(run_purchase_sessions, spark, source, output, checkpoint))
     return read_sessions(spark, output)
 
@@ -124,12 +124,12 @@ def read_idle_alerts(spark: SparkSession, output: str) -> DataFrame:
     return _without(KeyedTable(spark, output, SILENCE_KEYS, SILENCE_SCHEMA).read(), "withdrawn")
 
 
-def idle_accounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_accounts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the transaction log through `run_idle_alerts`, with restarts.
 
     Any keyed record is activity, readable or not. Returns the alerts that stand: the `account`, the activity
     it was `silent_since`, and when it `resumed_at`, or null if it has not.
     """
-    source, output, checkpoint = replay_folders(spark, "transactions", "alerts", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "transactions", "alerts", "checkpoint")
     replay({source: TRANSACTIONS.read(spark, data_dir)}, partial(run_idle_alerts, spark, source, output, checkpoint))
     return read_idle_alerts(spark, output)

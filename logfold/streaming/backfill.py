@@ -53,13 +53,13 @@ def run_purchase_counts(
 
 
 def backfill_then_stream_counts(
-    spark: SparkSession, data_dir: str, handover: str = "2024-03-18T00:00:00Z"
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, handover: str = "2024-03-18T00:00:00Z"
 ) -> DataFrame:
     """Backfill the purchases sent before `handover`, then replay the others through `run_purchase_counts`.
 
     Returns the stored totals: each buyer's `record_key`, the purchases `backfilled` and the overall `count`.
     """
-    source, output, checkpoint = replay_folders(spark, "purchases", "counts", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "purchases", "counts", "checkpoint")
     purchases, is_history = PURCHASES.read(spark, data_dir), F.col("sent_at") < instant(handover)
     backfill_purchase_counts(purchases.where(is_history), output)
     replay({source: purchases.where(~is_history)}, partial(run_purchase_counts, spark, source, output, checkpoint))

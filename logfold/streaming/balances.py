@@ -59,12 +59,13 @@ def read_balances(spark: SparkSession, output: str) -> DataFrame:
     return decoded.select(F.col("record_key").alias("account"), "totals.*", "record_value")
 
 
-def exactly_once_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def exactly_once_balance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the transaction log through `run_balances`, with restarts and one crash before a commit.
 
     Returns each `account` with its `count`, its `balance` and its last published JSON as `record_value`.
     """
-    source, output, quarantine, checkpoint = replay_folders(spark, "input", "balances", "quarantine", "checkpoint")
+    locations = replay_folders(spark, work_dir, "transactions", "balances", "quarantine", "checkpoint")
+    source, output, quarantine, checkpoint = locations
     application = partial(run_balances, spark, source, output, quarantine, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application, crash_on=output)
     return read_balances(spark, output)
@@ -93,12 +94,13 @@ def run_balance_history(
     return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
 
 
-def balance_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_history_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the transaction log through `run_balance_history`, with restarts and one crash before a commit.
 
     Returns every revision: the transaction's `seq` and `record_key`, and the JSON balance as `record_value`.
     """
-    source, output, quarantine, checkpoint = replay_folders(spark, "input", "ledger", "quarantine", "checkpoint")
+    locations = replay_folders(spark, work_dir, "transactions", "ledger", "quarantine", "checkpoint")
+    source, output, quarantine, checkpoint = locations
     application = partial(run_balance_history, spark, source, output, quarantine, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application, crash_on=output)
     return read_log(spark, output, f"seq BIGINT, {BALANCE_RECORD_SCHEMA}")
@@ -130,12 +132,13 @@ def run_top_balances(
     return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
 
 
-def top_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_balances_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the transaction log through `run_top_balances`, with restarts.
 
     Returns the stored leaderboard: `place` from 1, `account` and `balance`. Ties go by account.
     """
-    source, output, quarantine, checkpoint = replay_folders(spark, "input", "leaders", "quarantine", "checkpoint")
+    locations = replay_folders(spark, work_dir, "transactions", "leaders", "quarantine", "checkpoint")
+    source, output, quarantine, checkpoint = locations
     application = partial(run_top_balances, spark, source, output, quarantine, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application)
     return read_table(spark, output, LEADERBOARD_SCHEMA)

@@ -50,12 +50,13 @@ def run_booking(
     return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
 
 
-def book_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_transactions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the transaction log through `run_booking`, with restarts.
 
     Returns the booked log: `seq`, `account`, `amount`, the payload `time` and `sent_at`.
     """
-    source, output, quarantine, checkpoint = replay_folders(spark, "input", "booked", "quarantine", "checkpoint")
+    locations = replay_folders(spark, work_dir, "transactions", "booked", "quarantine", "checkpoint")
+    source, output, quarantine, checkpoint = locations
     application = partial(run_booking, spark, source, output, quarantine, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application)
     return read_log(spark, output, BOOKED_SCHEMA)

@@ -77,12 +77,12 @@ def run_balance_by_color(
     return run_batches(stack([open_transactions(spark, transactions, options), choices]), handle, checkpoint, options)
 
 
-def balance_by_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_by_color_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the transaction and vote logs through `run_balance_by_color`, with restarts.
 
     Returns each `color` that ends with any `accounts`, and their total `balance`.
     """
-    locations = replay_folders(spark, "transactions", "votes", "totals", "quarantine", "checkpoint")
+    locations = replay_folders(spark, work_dir, "transactions", "votes", "totals", "quarantine", "checkpoint")
     transactions, votes, output, *_ = locations
     logs = {transactions: TRANSACTIONS.read(spark, data_dir), votes: VOTES.read(spark, data_dir)}
     replay(logs, partial(run_balance_by_color, spark, *locations))

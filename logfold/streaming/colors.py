@@ -36,13 +36,13 @@ def run_vote_staging(
     return run_appends(_rekeyed(open_log(spark, source, VOTES.schema, options), colors), stage, checkpoint, options)
 
 
-def stage_rekeyed_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_rekeyed_votes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the vote log through `run_vote_staging`, with restarts.
 
     Returns the staged log: every valid vote's `seq` and `sent_at`, its user as `record_key` and its color
     as `record_value`.
     """
-    source, stage, checkpoint = replay_folders(spark, "votes", "stage", "checkpoint")
+    source, stage, checkpoint = replay_folders(spark, work_dir, "votes", "stage", "checkpoint")
     replay({source: VOTES.read(spark, data_dir)}, partial(run_vote_staging, spark, source, stage, checkpoint))
     return read_log(spark, stage, LOG_SCHEMA)
 
@@ -69,12 +69,12 @@ def run_favorite_color(
     return [staging, run_group_counts(choices, output, f"{checkpoint}/counting", options)]
 
 
-def favorite_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def favorite_color_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the vote log through `run_favorite_color`, with restarts.
 
     Returns each `color` that ever had a vote with the last `count` published for it.
     """
-    source, stage, output, checkpoint = replay_folders(spark, "votes", "stage", "counts", "checkpoint")
+    source, stage, output, checkpoint = replay_folders(spark, work_dir, "votes", "stage", "counts", "checkpoint")
     replay({source: VOTES.read(spark, data_dir)}, partial(run_favorite_color, spark, source, stage, output, checkpoint))
     return read_counts(spark, output, "color")
 
@@ -102,12 +102,12 @@ def run_color_history(
     return run_batches(votes, handle, checkpoint, options)
 
 
-def color_count_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def color_count_history_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the vote log through `run_color_history`, with restarts.
 
     Returns every revision: the vote's `seq`, `sub` (0 for a retraction, 1 for an addition), the `color` and
     its `count` after that step.
     """
-    source, output, checkpoint = replay_folders(spark, "votes", "revisions", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "votes", "revisions", "checkpoint")
     replay({source: VOTES.read(spark, data_dir)}, partial(run_color_history, spark, source, output, checkpoint))
     return read_log(spark, output, COLOR_REVISION_SCHEMA)

@@ -74,13 +74,13 @@ def run_enricher(
     return run_batches(records, handle, checkpoint, options)
 
 
-def enrich_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_purchases_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the purchase and profile logs, each at its own pace, through `run_enricher`, with restarts.
 
     Returns both outputs as written: the `join_type` (`inner` or `left`), the purchase's `seq` and
     `record_key`, and the published text as `record_value`.
     """
-    locations = replay_folders(spark, "purchases", "profiles", "inner", "left", "checkpoint")
+    locations = replay_folders(spark, work_dir, "purchases", "profiles", "inner", "left", "checkpoint")
     purchases, profiles, inner, left, _ = locations
     logs = {purchases: PURCHASES.read(spark, data_dir), profiles: PROFILES.read(spark, data_dir)}
     for remaining in deliveries(logs, in_step=False):
@@ -120,13 +120,13 @@ def run_snapshot_enricher(
     return _run_lookups(spark, purchases, lambda _: profiles, output, checkpoint, options)
 
 
-def enrich_with_fixed_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_with_fixed_profiles_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the final profiles, then replay the purchases through `run_snapshot_enricher`, with restarts.
 
     Returns its log: each purchase's `seq` and `record_key`, the published text as `record_value`, and
     whether a profile `matched`. All purchases of a user show the same profile.
     """
-    locations = replay_folders(spark, "purchases", "snapshot", "enriched", "checkpoint")
+    locations = replay_folders(spark, work_dir, "purchases", "snapshot", "enriched", "checkpoint")
     purchases, snapshot, output, _ = locations
     current_profiles(spark, data_dir, snapshot)
     replay({purchases: PURCHASES.read(spark, data_dir)}, partial(run_snapshot_enricher, spark, *locations))
@@ -153,13 +153,13 @@ def run_eager_enricher(
     return [upserts, _run_lookups(spark, purchases, arrived, output, f"{checkpoint}/purchases", options)]
 
 
-def enrich_unsynchronized_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_unsynchronized_streams(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the purchase and profile logs, each at its own pace, through `run_eager_enricher`, with restarts.
 
     Returns its log: each purchase's `seq` and `record_key`, the published text as `record_value`, and
     whether a profile `matched`.
     """
-    locations = replay_folders(spark, "purchases", "changes", "profiles", "enriched", "checkpoint")
+    locations = replay_folders(spark, work_dir, "purchases", "changes", "profiles", "enriched", "checkpoint")
     purchases, profiles, _, output, _ = locations
     logs = {purchases: PURCHASES.read(spark, data_dir), profiles: PROFILES.read(spark, data_dir)}
     for _ in deliveries(logs, in_step=False):

@@ -90,13 +90,13 @@ def read_matches(spark: SparkSession, output: str) -> DataFrame:
     return KeyedTable(spark, output, ["seq"], MATCH_SCHEMA).read().select("seq", "record_key", "payment_seq", "amount")
 
 
-def purchase_payment_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_payment_match_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the purchase and transaction logs through `run_payment_matching`, with restarts.
 
     Returns every purchase's `seq` and `record_key` with the `payment_seq` and `amount` of its payment, both
     null while it is unpaid. Retries count as payments, and one payment may serve several purchases.
     """
-    locations = replay_folders(spark, "purchases", "transactions", "matches", "checkpoint")
+    locations = replay_folders(spark, work_dir, "purchases", "transactions", "matches", "checkpoint")
     purchases, transactions, output, _ = locations
     logs = {purchases: PURCHASES.read(spark, data_dir), transactions: TRANSACTIONS.read(spark, data_dir)}
     replay(logs, partial(run_payment_matching, spark, *locations))

@@ -44,13 +44,13 @@ def run_profile_upserts(
     return run_batches(open_log(spark, source, PROFILES.schema, options), handle, checkpoint, options)
 
 
-def upsert_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_profiles_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the profile changelog, out of order, through `run_profile_upserts`, with restarts.
 
     Returns the stored table: every `record_key` ever seen, the `seq` and `record_value` of its latest
     change, and whether that `deleted` it.
     """
-    source, output, checkpoint = replay_folders(spark, "changes", "profiles", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "changes", "profiles", "checkpoint")
     application = partial(run_profile_upserts, spark, source, output, checkpoint)
     replay({source: PROFILES.read(spark, data_dir)}, application, position=F.xxhash64("seq"))
     return profile_table(spark, output).read()
@@ -65,11 +65,11 @@ def run_mail_domain_counts(
     return run_group_counts(domains, output, checkpoint, options)
 
 
-def users_per_mail_domain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_per_mail_domain_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the profile changelog through `run_mail_domain_counts`, with restarts.
 
     Returns every `mail_domain` ever named with the last `count` published for it, which may be 0.
     """
-    source, output, checkpoint = replay_folders(spark, "changes", "counts", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "changes", "counts", "checkpoint")
     replay({source: PROFILES.read(spark, data_dir)}, partial(run_mail_domain_counts, spark, source, output, checkpoint))
     return read_counts(spark, output, "mail_domain")

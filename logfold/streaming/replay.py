@@ -1,4 +1,9 @@
-"""Feeding stored logs to a streaming application, to backfill its state or rehearse its recovery."""
+"""Feeding stored logs to a streaming application, to build up its state or rehearse its recovery.
+
+The files of a stored log are in no order, so a replay copies the log into the application's input folder
+as consecutive deliveries, and runs the application to a stop after each. Given a `work_dir`, it leaves
+input, outputs and checkpoint there, and the application can carry on from them with live records.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logfold.operators.combine import stack
 from logfold.session import run_together, scratch_dir
-from logfold.sources.folders import StagedWrite
+from logfold.sources.folders import Folder, StagedWrite
 from logfold.sources.outputs import stage
 from logfold.streaming.runner import CATCH_UP, StreamOptions
 
@@ -24,19 +29,21 @@ class RehearsedCrash(Exception):
     """Stops a query between writing a batch and committing it."""
 
 
-def replay_folders(spark: SparkSession, *names: str) -> list[str]:
-    """Fresh locations in the shared folder for one replay."""
-    root = scratch_dir(spark, "replay")
-    return [f"{root}/{name}" for name in names]
+def replay_folders(spark: SparkSession, work_dir: str | None, *names: str) -> list[str]:
+    """The locations of one replay: in `work_dir`, which must be unused, or else in the shared folder."""
+    work_dir = work_dir or scratch_dir(spark, "replay")
+    if Folder(spark, work_dir).children():
+        raise FileExistsError(f"A replay starts from nothing, but {work_dir} is not empty.")
+    return [f"{work_dir}/{name}" for name in names]
 
 
-def delivery_count(rows: DataFrame) -> int:
+def _delivery_count(rows: DataFrame) -> int:
     """At least two deliveries, and enough to keep each near `spark.logfold.deliveryRows` or below."""
     limit = int(rows.sparkSession.conf.get(DELIVERY_ROWS_SETTING, str(DEFAULT_DELIVERY_ROWS)))
     return max(2, math.ceil(rows.count() / limit))
 
 
-def delivery_number(rows: DataFrame, position: Column, count: int) -> Column:
+def _delivery_number(rows: DataFrame, position: Column, count: int) -> Column:
     """Which of `count` even deliveries a row belongs to. The last holds the highest position."""
     position = position.cast("double")
     shares = [number / count for number in range(1, count)]
@@ -59,11 +66,11 @@ def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None, in
     """
     position = F.col("seq") if position is None else position
     everything = stack(logs.values())
-    spark, count = everything.sparkSession, delivery_count(everything)
-    shared = delivery_number(everything, position, count) if in_step else None
+    spark, count = everything.sparkSession, _delivery_count(everything)
+    shared = _delivery_number(everything, position, count) if in_step else None
 
     def stage_log(folder: str) -> StagedWrite:
-        delivery = shared if in_step else delivery_number(logs[folder], position, count)
+        delivery = shared if in_step else _delivery_number(logs[folder], position, count)
         return stage(logs[folder].withColumn("delivery", delivery), folder, partition_by="delivery")
 
     staged = dict(zip(logs, run_together(spark, (partial(stage_log, folder) for folder in logs)), strict=True))

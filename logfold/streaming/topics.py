@@ -67,13 +67,13 @@ def run_between_topics(
     return [query for queries in run_together(spark, (partial(start, app) for app in apps)) for query in queries]
 
 
-def broker_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_topics_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the archive, as topics kept in folders, through `run_between_topics`, with restarts.
 
     Returns the output topics decoded as `output_name`, `record_key` and `record_value`: each total's last
     record and every enriched purchase, like the result of `replay_archive`.
     """
-    inbox, outbox, work_dir = replay_folders(spark, "inbox", "outbox", "work")
+    inbox, outbox, work_dir = replay_folders(spark, work_dir, "inbox", "outbox", "work")
     application = partial(run_between_topics, spark, FolderBroker(inbox, outbox), work_dir)
     replay({inbox: ARCHIVE.read(spark, data_dir).distinct()}, application, position=F.unix_micros("logged_at"))
 

@@ -52,13 +52,14 @@ def run_router(
     return run_batches(tallied, handle, checkpoint, options)
 
 
-def route_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_archive_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the archive through `run_router`, with restarts.
 
     Returns every distinct record's `topic`, `partition_id`, `log_offset` and `logged_at`, and its `status`:
     `routed`, with `record_key` and `record_value` as text, or `quarantined`, without them.
     """
-    source, output, quarantine, checkpoint = replay_folders(spark, "archive", "logs", "quarantine", "checkpoint")
+    locations = replay_folders(spark, work_dir, "archive", "logs", "quarantine", "checkpoint")
+    source, output, quarantine, checkpoint = locations
     application = partial(run_router, spark, source, output, quarantine, checkpoint)
     replay({source: ARCHIVE.read(spark, data_dir)}, application, position=F.unix_micros("logged_at"))
     written = {
@@ -84,13 +85,13 @@ def run_json_ingest(
     return run_appends(reader.json(folder), output, checkpoint, options)
 
 
-def json_file_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_file_log_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Carry the purchase log through JSON-lines files and `run_json_ingest`, with a restart midway.
 
     The log is exported once, and its daily folders reach the reader in two halves. Returns the typed log:
     every row's `seq`, `record_key`, `record_value` and `sent_at` unchanged, and its folder's `sent_day`.
     """
-    folder, output, checkpoint = replay_folders(spark, "json", "log", "checkpoint")
+    folder, output, checkpoint = replay_folders(spark, work_dir, "json", "log", "checkpoint")
     export = StagedWrite(spark, folder, partial(export_json_lines, PURCHASES.read(spark, data_dir)))
     days = export.partitions()
     middle = math.ceil(len(days) / 2)

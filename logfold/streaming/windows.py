@@ -64,15 +64,20 @@ def run_velocity_alerts(
     return run_batches(alerts, handle, checkpoint, options)
 
 
-def transaction_velocity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_velocity_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The last revision of each alert of `run_velocity_alerts`."""
+    return KeyedTable(spark, output, VELOCITY_KEYS, VELOCITY_SCHEMA).read()
+
+
+def transaction_velocity_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the transaction log through `run_velocity_alerts`, with restarts.
 
     Returns each alert's last revision: `account`, `window_start`, the `transactions` and their `total`.
     """
-    source, output, checkpoint = replay_folders(spark, "transactions", "alerts", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "transactions", "alerts", "checkpoint")
     application = partial(run_velocity_alerts, spark, source, output, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application)
-    return KeyedTable(spark, output, VELOCITY_KEYS, VELOCITY_SCHEMA).read()
+    return read_velocity_alerts(spark, output)
 
 
 def run_hourly_totals(
@@ -110,13 +115,19 @@ def run_hourly_totals(
     return run_batches(transactions, handle, checkpoint, options)
 
 
-def hourly_totals_with_grace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_hourly_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The last totals that `run_hourly_totals` published for each hour."""
+    return KeyedTable(spark, output, ["hour_start"], HOURLY_SCHEMA).read()
+
+
+def hourly_totals_with_grace_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the transaction log through `run_hourly_totals`, with restarts.
 
     Returns each `hour_start`, open hours too, with the `transactions` that came in time and their `total`,
     and the `late_transactions` and their `late_total`.
     """
-    source, output, late_output, checkpoint = replay_folders(spark, "transactions", "hours", "late", "checkpoint")
+    locations = replay_folders(spark, work_dir, "transactions", "hours", "late", "checkpoint")
+    source, output, late_output, checkpoint = locations
     application = partial(run_hourly_totals, spark, source, output, late_output, checkpoint)
     replay({source: TRANSACTIONS.read(spark, data_dir)}, application)
-    return KeyedTable(spark, output, ["hour_start"], HOURLY_SCHEMA).read()
+    return read_hourly_totals(spark, output)

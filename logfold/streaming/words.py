@@ -37,12 +37,12 @@ def run_word_count(
     return run_batches(count_words(open_log(spark, source, LINES.schema, options)), handle, checkpoint, options)
 
 
-def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the line log through `run_word_count`, with restarts.
 
     Returns each `word` with the last `count` published for it.
     """
-    source, output, checkpoint = replay_folders(spark, "lines", "counts", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "lines", "counts", "checkpoint")
     replay({source: LINES.read(spark, data_dir)}, partial(run_word_count, spark, source, output, checkpoint))
     return read_counts(spark, output, "word")
 
@@ -53,12 +53,14 @@ def read_word_count_state(spark: SparkSession, checkpoint: str, batch: int | Non
     return state.select("key.word", "value.count")
 
 
-def restore_word_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def restore_word_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Rehearse the loss of the word-count output: replay the line log, then rebuild from the checkpoint alone.
 
     Writes and returns each `word` with the `count` that the application's state store holds for it.
     """
-    source, output, checkpoint = replay_folders(spark, "lines", "counts", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "lines", "counts", "checkpoint")
     lines = LINES.read(spark, data_dir)
     replay({source: lines}, partial(run_word_count, spark, source, output, checkpoint))
     # An application that never got a line has no state store to read.
@@ -86,12 +88,12 @@ def run_word_history(
     return run_batches(lines.unionByName(count_words(lines), allowMissingColumns=True), handle, checkpoint, options)
 
 
-def word_count_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_history_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the line log through `run_word_history`, with restarts.
 
     Returns every revision: the line's `seq`, the token's `pos` in it, the `word` and its `count` so far.
     """
-    source, output, checkpoint = replay_folders(spark, "lines", "revisions", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "lines", "revisions", "checkpoint")
     replay({source: LINES.read(spark, data_dir)}, partial(run_word_history, spark, source, output, checkpoint))
     return read_log(spark, output, WORD_REVISION_SCHEMA)
 
@@ -113,12 +115,12 @@ def run_daily_top_words(
     return run_batches(daily_counts, handle, checkpoint, options)
 
 
-def daily_top_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_words_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the line log through `run_daily_top_words`, with restarts.
 
     Returns the stored list: per `sent_day`, the `place` from 1, the non-empty `word` and its `count`.
     """
-    source, output, checkpoint = replay_folders(spark, "lines", "top_words", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "lines", "top_words", "checkpoint")
     replay({source: LINES.read(spark, data_dir)}, partial(run_daily_top_words, spark, source, output, checkpoint))
     return read_table(spark, output, TOP_WORDS_SCHEMA)
 
@@ -143,13 +145,15 @@ def run_frequent_words(
     return run_batches(open_log(spark, source, LINES.schema, options), handle, checkpoint, options)
 
 
-def approx_frequent_words_stream(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+def approx_frequent_words_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, one_in: int = 1000
+) -> DataFrame:
     """Replay the line log through `run_frequent_words`, with restarts.
 
     Returns every `word` that makes up one in `one_in` of the `total_tokens`, and none that is less than
     three quarters as common. Its `estimate` is short by at most a quarter of that threshold.
     """
-    source, output, checkpoint = replay_folders(spark, "lines", "summary", "checkpoint")
+    source, output, checkpoint = replay_folders(spark, work_dir, "lines", "summary", "checkpoint")
     application = partial(run_frequent_words, spark, source, output, checkpoint, capacity=4 * one_in)
     replay({source: LINES.read(spark, data_dir)}, application)
     return frequent_items(read_table(spark, output, SUMMARY_SCHEMA), one_in).toDF("word", "estimate", "total_tokens")

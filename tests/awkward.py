@@ -25,7 +25,8 @@ USERS = ["hub"] * 9 + ["HUB", " hub", "", "ada", "Ada", "bo", "cy", "dee", "zoë
 WORDS = ["go"] * 6 + ["Go", "", "", "to", "to,", "a\tb", "x\ny", "é", "é", " ", "🙂", "ｚ", "МИР"]
 PRODUCTS = ["tea"] * 4 + ["Tea", " tea", "", "null", "a,b", '[x]"', "two\nlines", "🙂", "ｚ", "p1", "p2", "p3", None]
 FIELDS = ["First=A", "First=", "Last=b=c", "=x", "junk", "", "email=a@b", "Email=nobody", "Email=@", "Email=a@b@ C "]
-AMOUNTS = [0, 1, 1, 2, 3, 5, -4, -9, -40, 90, 2**31 - 1, -(2**31), 2.9, -2.9, "7", " -1.5e1 ", "x", True, None, [1], 2**70]
+WHOLE_AMOUNTS = [0, 1, 1, 2, 3, 5, -4, -9, -40, 90, 2**31 - 1, -(2**31)]
+AMOUNTS = [*WHOLE_AMOUNTS, 2.9, -2.9, "7", " -1.5e1 ", "x", True, None, [1], 2**70]
 TIMES = [
     "2024-02-29T23:59:59.999999999Z",
     "2024-03-01T00:00:00Z",

@@ -11,9 +11,9 @@ from tests.support import write_data_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose zone has daylight saving within the data's span, which no result may notice."""
+    """A session that retries a failed task, in a zone whose daylight saving no result may notice."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

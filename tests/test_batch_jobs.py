@@ -47,7 +47,8 @@ def test_a_new_vote_retracts_the_old_one(spark, data):
 def test_balances_count_late_rows_and_quarantine_unreadable_ones(spark, data, output):
     history = balances.balance_history(spark, data).select("seq", "account", balances.balance_value())
     assert rows_of(history) == examples.BALANCE_REVISIONS
-    assert [row[:3] for row in rows_of(balances.bank_balance(spark, data, output))] == [("a", 4, 45), ("b", 4, 2147483655)]
+    totals = balances.bank_balance(spark, data, output).drop("time")
+    assert rows_of(totals) == [("a", 4, 45), ("b", 4, 2147483655)]
     quarantine = read_table(spark, f"{output}/quarantine").select("seq", "record_value", "reject_reason")
     assert rows_of(quarantine) == examples.QUARANTINED
 
@@ -123,7 +124,8 @@ def test_replaying_one_application_quarantines_what_it_cannot_read(spark, tmp_pa
     assert rows_of(archive.replay_archive(spark, data, output, ["balances"])) == [
         ("balances", *examples.BALANCE_REVISIONS[0][1:])
     ]
-    quarantine = read_table(spark, f"{output}/quarantine").select("log_offset", "value_bytes", "record_value", "reject_reason")
+    columns = ("log_offset", "value_bytes", "record_value", "reject_reason")
+    quarantine = read_table(spark, f"{output}/quarantine").select(*columns)
     assert rows_of(quarantine) == [(1, b"\xff", None, "not_utf8"), (2, None, "{", "bad_json")]
     with pytest.raises(ValueError, match="unknown"):
         archive.replay_archive(spark, data, output, ["unknown"])
@@ -136,7 +138,8 @@ def test_a_takeover_that_fails_before_saving_positions_is_completed_later(spark,
     def fail(*_):
         raise OSError("positions not saved")
 
-    tables = {ARCHIVE: [line(3), line(5), line(5), line(8)], COMMITS: [(1, "words", "lines", 0, 9), (2, "words", "lines", 0, 4)]}
+    commits = [(1, "words", "lines", 0, 9), (2, "words", "lines", 0, 4)]
+    tables = {ARCHIVE: [line(3), line(5), line(5), line(8)], COMMITS: commits}
     data = write_data_dir(tmp_path / "data", tables)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="not saved"):
         patch.setattr(consumers, "publish", fail)

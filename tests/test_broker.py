@@ -10,15 +10,16 @@ from tests.support import START, at, deliver, frame, rows_of
 
 def test_connector_rows_are_ordered_by_time_then_position(spark):
     schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    rows = [(b"k", b"third", "t", 0, 1, at(seconds=1)), (b"k", None, "t", 1, 0, START), (None, b"first", "t", 0, 9, START)]
+    rows = [(b"k", b"third", "t", 0, 1, at(seconds=1)), (b"k", None, "t", 1, 0), (None, b"first", "t", 0, 9)]
     log = as_log(from_connector(frame(spark, rows, schema))).orderBy("seq")
-    assert [(row.record_key, row.record_value) for row in log.collect()] == [(None, "first"), ("k", None), ("k", "third")]
+    assert log.select("record_key", "record_value").collect() == [(None, "first"), ("k", None), ("k", "third")]
 
 
 def test_topics_are_read_from_the_start_and_written_idempotently():
     broker = KafkaBroker("broker.example:9092", {"maxOffsetsPerTrigger": "1000"})
     source, sink = broker.source_options("in"), broker.sink_options("out")
-    assert (source["subscribe"], source["startingOffsets"], source["maxOffsetsPerTrigger"]) == ("in", "earliest", "1000")
+    assert (source["subscribe"], source["startingOffsets"]) == ("in", "earliest")
+    assert source["maxOffsetsPerTrigger"] == "1000"
     assert (sink["topic"], sink["kafka.acks"], sink["kafka.enable.idempotence"]) == ("out", "all", "true")
 
 
@@ -27,4 +28,5 @@ def test_one_application_runs_between_a_sites_own_topics(spark, tmp_path):
     deliver(tmp_path / "in", records, ARCHIVE.schema)
     broker = FolderBroker(str(tmp_path / "in"), str(tmp_path / "out"))
     run_between_topics(spark, broker, str(tmp_path / "work"), ["words"], {"lines": "chat", "words": "chat-counts"})
-    assert rows_of(read_log(spark, str(tmp_path / "out" / "chat-counts"), WIRE_SCHEMA)) == [(b"hi", (2).to_bytes(8, "big"))]
+    published = read_log(spark, str(tmp_path / "out" / "chat-counts"), WIRE_SCHEMA)
+    assert rows_of(published) == [(b"hi", (2).to_bytes(8, "big"))]

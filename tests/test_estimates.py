@@ -7,9 +7,9 @@ import pytest
 from logfold.plans import estimates
 from logfold.plans.records_sql import SENT_DAY, TOKENS, TRANSACTIONS, VOTES
 from logfold.plans.words_sql import WORD_COUNT
-from logfold.sources.datasets import KEYED_LOGS
+from logfold.sources import datasets
 from logfold.streaming.words import approx_frequent_words_stream
-from tests.support import rows_of, sql_rows
+from tests.support import payment, rows_of, sql_rows, write_data_dir
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -48,7 +48,8 @@ def test_active_users(spark, data):
 
 
 def test_key_overlap(spark, data):
-    keys = {log.name: set(sql_rows(f"SELECT DISTINCT record_key FROM {log.name}", data)) - {(None,)} for log in KEYED_LOGS}
+    distinct_keys = "SELECT DISTINCT record_key FROM {} WHERE record_key IS NOT NULL"
+    keys = {log.name: set(sql_rows(distinct_keys.format(log.name), data)) for log in datasets.KEYED_LOGS}
     pairs = sorted((left, right) for left in keys for right in keys if left < right)
     assert rows_of(estimates.approx_key_overlap(spark, data)) == [
         (left, right, about(len(keys[left])), about(len(keys[right])), about(len(keys[left] & keys[right])))
@@ -69,6 +70,11 @@ def test_amount_quantiles(spark, data):
             assert sum(amount < quantile for amount in amounts[day]) <= (share + 0.002) * count + 1
 
 
+def test_a_quantile_keeps_all_64_bits(spark, tmp_path):
+    data = write_data_dir(tmp_path, {datasets.TRANSACTIONS: [(1, "a", payment(2**60 + 1))]})
+    assert rows_of(estimates.approx_amount_quantiles(spark, data).select("p99")) == [(2**60 + 1,)]
+
+
 def test_frequent_words(spark, data):
     exact = dict(sql_rows(WORD_COUNT, data))
     total = sum(exact.values())

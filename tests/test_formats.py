@@ -2,7 +2,7 @@
 
 import json
 import random
-from datetime import UTC, date, datetime
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F

@@ -105,7 +105,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_data, tmp_path):
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     returning = before.keys() & after.keys()
     baseline = {b: [p for p in best_sellers[: 10 + len(before[b])] if p not in before[b]][:10] for b in returning}
-    rates = [np.mean([not after[buyer].isdisjoint(picks[buyer]) for buyer in returning]) for picks in (recommended, baseline)]
+    rates = [np.mean([not after[b].isdisjoint(picks[b]) for b in returning]) for picks in (recommended, baseline)]
     assert rates[0] >= 1.2 * rates[1]
     assert tuple(report(spark, tmp_path)) == pytest.approx((len(returning), *rates))
 
@@ -123,9 +123,8 @@ def test_a_buyer_who_owns_nearly_everything_gets_what_is_left(spark, awkward_dat
 @pytest.mark.parametrize("model", [buyer_lapse_model, product_recommendations])
 def test_later_purchases_and_row_order_influence_nothing(spark, awkward_data, tmp_path, model):
     earlier = [row for row in reversed(awkward_tables(seed=1)[PURCHASES]) if row[3] < CUTOFF]
-    with_later, without = (
-        rows_of(model(spark, data).drop("lapsed")) for data in (awkward_data, write_data_dir(tmp_path, {PURCHASES: earlier}))
-    )
+    shortened_data = write_data_dir(tmp_path, {PURCHASES: earlier})
+    with_later, without = (rows_of(model(spark, data).drop("lapsed")) for data in (awkward_data, shortened_data))
     assert with_later == [pytest.approx(row) for row in without]
 
 
@@ -141,7 +140,13 @@ def test_lines_with_the_same_vocabulary_share_a_theme(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("model", "rows"),
-    [(account_segments, 1), (next_color_model, 1), (buyer_lapse_model, 1), (product_recommendations, 0), (line_topics, 1)],
+    [
+        (account_segments, 1),
+        (next_color_model, 1),
+        (buyer_lapse_model, 1),
+        (product_recommendations, 0),
+        (line_topics, 1),
+    ],
 )
 def test_no_data_or_a_single_user(spark, empty_data, tmp_path, model, rows):
     one_user = {

@@ -74,7 +74,8 @@ def test_running_folds_continue_from_their_opening(spark, inclusive):
         seen[key] = after
 
     folds = {"sum": total(F.col("value")), "max": highest(F.col("value")), "last": most_recent(F.col("value"))}
-    start = frame(spark, [(key, n, n, n) for key, n in opening.items()], "key STRING, sum BIGINT, max BIGINT, last BIGINT")
+    starts = [(key, value, value, value) for key, value in opening.items()]
+    start = frame(spark, starts, "key STRING, sum BIGINT, max BIGINT, last BIGINT")
     result = running(frame(spark, rows, SCHEMA), ["key"], ["seq"], folds, opening=start, inclusive=inclusive)
     assert rows_of(result) == expected
 
@@ -85,7 +86,8 @@ def test_temporal_joins_find_the_nearest_change_even_a_delete(spark, join, direc
     events, changes = skewed_rows(2), skewed_rows(3)
 
     def nearest(seq, key):
-        reachable = [(at, value) for at, other, value in changes if key and other == key and direction * (seq - at) >= 0]
+        own = [(at, value) for at, other, value in changes if key and other == key]
+        reachable = [(at, value) for at, value in own if direction * (seq - at) >= 0]
         return min(reachable, key=lambda change: abs(change[0] - seq), default=(None, None))
 
     joined = join(frame(spark, events, SCHEMA), frame(spark, changes, SCHEMA), ["key"], "change")
@@ -94,6 +96,17 @@ def test_temporal_joins_find_the_nearest_change_even_a_delete(spark, join, direc
     ]
 
 
+@pytest.mark.parametrize(
+    ("join", "inclusive", "found"),
+    [(asof_join, True, 4), (asof_join, False, 9), (next_join, True, 2), (next_join, False, 1)],
+)
+def test_temporal_joins_settle_equal_positions(spark, join, inclusive, found):
+    changes = frame(spark, [(9, "a", 10), (2, "a", 20), (4, "a", 20), (1, "a", 30)], SCHEMA)
+    event = frame(spark, [(3, "a", 20)], SCHEMA)
+    joined = join(event, changes, ["key"], "change", ["value"], ties=["seq"], inclusive=inclusive)
+    assert rows_of(joined.select("change.seq")) == [(found,)]
+
+
 @pytest.mark.usefixtures("split_early")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
@@ -143,7 +156,8 @@ def test_a_frequency_summary_stays_small_and_within_its_bound(spark):
     batches = [Counter("uvwxyz"), *(Counter(str(int(rng.paretovariate(0.7))) for _ in range(300)) for _ in range(3))]
     summary = read_folders(spark, [], SUMMARY_SCHEMA)
     for counts in batches:
-        summary = materialize(merge_summary(summary, frame(spark, [*counts.items()], "item STRING, count BIGINT"), capacity))
+        counted = frame(spark, [*counts.items()], "item STRING, count BIGINT")
+        summary = materialize(merge_summary(summary, counted, capacity))
     exact, (counters, seen, shortfall) = sum(batches, Counter()), summary.first()
     assert len(counters) <= capacity and seen == exact.total() and 0 < shortfall <= seen / (capacity + 1)
     assert all(0 <= count - dict(counters).get(item, 0) <= shortfall for item, count in exact.items())

@@ -50,6 +50,17 @@ def test_a_keyed_table_reads_the_same_across_merges(spark, tmp_path, monkeypatch
     assert rows_of(KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, below=3).read()) == [("a", 0), ("b", 1), ("z", 0)]
 
 
+def test_merging_rewrites_a_row_once_per_span_and_keeps_reads_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLDERS_PER_MERGE", 3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
+    for number in range(14):
+        table.upsert(frame(spark, [(str(number), number)], SCHEMA), number)
+    folders = {str(Path(path).parent).split(tmp_path.name)[1] for path in table.read().inputFiles()}
+    assert folders == {"/_merged/span-9/batch=8", "/_merged/span-3/batch=11", "/batch=12", "/batch=13"}
+    assert [read_log(spark, f"{tmp_path}/_merged/span-{span}").count() for span in (3, 9)] == [12, 9]
+    assert table.read().count() == 14
+
+
 def test_a_keyed_table_refuses_a_gap(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
     table.upsert(frame(spark, [], SCHEMA), 0)

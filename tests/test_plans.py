@@ -65,4 +65,5 @@ def test_hot_keys_are_shuffled_by_piece_without_a_broadcast(scan, plan):
 
 
 def test_top_lists_are_cut_before_the_shuffle(scan, plan):
-    assert re.search(r"WindowGroupLimit .* Partial", plan(top_per_key(scan(PURCHASES), ["record_key"], [F.asc("seq")], 10)))
+    text = plan(top_per_key(scan(PURCHASES), ["record_key"], [F.asc("seq")], 10))
+    assert re.search(r"WindowGroupLimit .* Partial", text)

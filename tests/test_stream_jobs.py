@@ -1,14 +1,17 @@
 """What the streaming applications publish along the way, and how they recover."""
 
 import random
+from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from logfold.plans.enrichment import ENRICHED_SCHEMA
 from logfold.sources import keyed_table
-from logfold.sources.datasets import ARCHIVE, LOG_SCHEMA, PROFILES, PURCHASES, TRANSACTIONS
+from logfold.sources.datasets import ARCHIVE, LINES, LOG_SCHEMA, PROFILES, PURCHASES, TRANSACTIONS
 from logfold.sources.folders import StagedWrite
 from logfold.sources.outputs import read_log, read_table
 from logfold.streaming import (
@@ -16,6 +19,7 @@ from logfold.streaming import (
     balances,
     colors,
     enrichment,
+    feed,
     payments,
     profiles,
     results_sql,
@@ -28,7 +32,7 @@ from logfold.streaming.counts import read_counts
 from logfold.streaming.replay import crash_once
 from logfold.streaming.runner import StreamOptions
 from tests import examples
-from tests.support import START, assert_matches_sql, at, deliver, payment, rows_of, sql_rows
+from tests.support import START, assert_matches_sql, at, deliver, payment, rows_of, sql_rows, write_data_dir
 
 
 class Site:
@@ -66,6 +70,24 @@ def test_word_count_publishes_only_changed_totals(site):
     assert site.published_counts() == [(0, "a", 2), (0, "b", 1), (1, "b", 2)]
 
 
+def test_an_application_carries_on_from_a_replay(spark, tmp_path):
+    data, site = write_data_dir(tmp_path / "data", {LINES: examples.LINES}), Site(spark, tmp_path / "work")
+    words.word_count_stream(spark, data, str(site.root))
+    site.deliver([(9, None, "go")], to="lines")
+    site.application(words.run_word_count, "lines", "counts")()
+    assert dict(rows_of(read_counts(spark, site["counts"], "word"))) == dict(examples.WORD_REVISIONS) | {"go": 4}
+    with pytest.raises(FileExistsError, match="not empty"):
+        words.word_count_stream(spark, data, str(site.root))
+
+
+def test_word_count_state_can_be_read_as_of_a_batch(spark, site):
+    for line in [(1, None, "a b a"), (2, None, "B")]:
+        site.deliver([line])
+    site.application(words.run_word_count, "in", "out")(options=StreamOptions(max_files_per_batch=1))
+    assert rows_of(words.read_word_count_state(spark, site["checkpoint"], batch=0)) == [("a", 2), ("b", 1)]
+    assert rows_of(words.read_word_count_state(spark, site["checkpoint"])) == [("a", 2), ("b", 2)]
+
+
 def test_word_history_continues_across_limited_batches(site):
     for line in examples.LINES:
         site.deliver([line])
@@ -74,7 +96,8 @@ def test_word_history_continues_across_limited_batches(site):
 
 
 def test_a_running_color_application_lowers_a_count_to_zero(site):
-    queries = site.application(colors.run_favorite_color, "in", "stage", "out")(options=StreamOptions("200 milliseconds"))
+    application = site.application(colors.run_favorite_color, "in", "stage", "out")
+    queries = application(options=StreamOptions("200 milliseconds"))
     try:
         for votes in (examples.VOTES[:2], examples.VOTES[2:7]):
             site.deliver(votes)
@@ -122,6 +145,28 @@ def test_a_crash_among_or_after_the_commits_doubles_nothing(site, monkeypatch, c
     assert site.log("quarantine").count() == len(examples.QUARANTINED)
 
 
+def test_tasks_that_fail_midway_and_run_again_double_nothing(spark, site):
+    @F.udf("boolean")
+    def survives(seq):
+        if seq == 11 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return True
+
+    site.deliver(examples.TRANSACTIONS, TRANSACTIONS.schema)
+    flaky = runner.open_log(spark, site["in"], TRANSACTIONS.schema).where(survives("seq"))
+    balances.run_balance_history(spark, flaky, site["out"], site["quarantine"], site["checkpoint"])
+    assert rows_of(site.log("out")) == examples.BALANCE_REVISIONS
+
+
+def test_the_live_feed_continues_its_numbering_and_is_booked_in_full(spark, site):
+    for _ in range(2):
+        feed.run_transaction_feed(spark, site["in"], site["feed_checkpoint"], rows_per_batch=30)
+    assert rows_of(site.log("in").select("seq")) == [(seq,) for seq in range(60)]
+    site.application(balances.run_balances, "in", "out", "quarantine")()
+    counts = balances.read_balances(spark, site["out"]).select("account", "count")
+    assert rows_of(counts) == [("acct_a", 20), ("acct_b", 20), ("acct_c", 20)]
+
+
 def test_an_output_refuses_a_second_checkpoint(spark, site):
     site.deliver(examples.LINES)
     site.application(words.run_word_count, "in", "out")()
@@ -188,6 +233,16 @@ def test_a_transaction_after_the_grace_period_goes_to_the_side_log(site):
     assert rows_of(site.log("late").select("seq")) == [(5,)]
 
 
+@pytest.mark.parametrize(("max_lateness", "counted"), [(None, 3), (timedelta(hours=1), 2)])
+def test_a_straggler_revises_an_alert_unless_lateness_is_limited(spark, site, max_lateness, counted):
+    application = site.application(windows.run_velocity_alerts, "in", "out", threshold=2, max_lateness=max_lateness)
+    for hours in ([(1, 0), (2, 0), (3, 5)], [(4, 0)]):
+        site.deliver([(seq, "a", payment(1), at(hours=hour)) for seq, hour in hours], TRANSACTIONS.schema)
+        application()
+    alerts = rows_of(windows.read_velocity_alerts(spark, site["out"]))
+    assert alerts == [("a", at(minutes=start), counted, counted) for start in (-5, 0)]
+
+
 def test_a_late_purchase_joins_two_sessions(spark, site):
     sessions = []
     for minutes in ([0, 60], [30]):
