@@ -15,6 +15,10 @@ from logfold.session import materialize, scratch_dir
 from logfold.sources.datasets import VOTES
 from logfold.sources.outputs import publish
 
+# Beyond this many votes, each doubling of a user's history halves the weight of their next vote, so
+# that one tireless voter cannot set the model for everyone.
+_FULL_WEIGHT_VOTES = 32
+
 
 def feature_names(colors: Sequence[str]) -> list[str]:
     """Per color: whether it was the user's last choice, and its share of their earlier votes."""
@@ -36,11 +40,23 @@ def voting_examples(votes: DataFrame, colors: Sequence[str]) -> DataFrame:
         "seq",
         "label",
         F.col("last").isNotNull().alias("has_history"),
+        F.greatest(F.ceil(F.log2(sum(smoothed) / _FULL_WEIGHT_VOTES)), F.lit(0)).alias("halvings"),
         *(F.col("last").eqNullSafe(index).cast("double").alias(f"was_last_{index}") for index in indexes),
         *(F.round(smoothed[index] / sum(smoothed), 2).alias(f"share_{index}") for index in indexes),
     )
 
 
+def _log_losses(scored: DataFrame, training: DataFrame, classes: int) -> DataFrame:
+    """The model's mean loss on the scored votes, and that of always guessing the training shares."""
+    label = F.col("label")
+    shares = (F.sum(F.when(label == index, F.col("votes"))) / F.sum("votes") for index in range(classes))
+    return scored.withColumn("baseline", training.select(F.array(*shares)).scalar()).agg(
+        F.count("*").alias("held_out_votes"),
+        F.avg(-F.log(F.col("chances")[label])).alias("log_loss"),
+        F.avg(F.coalesce(-F.log(F.col("baseline")[label]), F.lit(float("inf")))).alias("baseline_log_loss"),
+    )
+
+
 def next_color_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, colors: Sequence[str] = COLORS
 ) -> DataFrame:
@@ -57,20 +73,13 @@ def next_color_model(
     held_out = materialize(latest_by_key(examples, ["user_key"]).where("has_history"))
 
     # A held-out vote cancels its own copy among the examples, which spares an anti join.
-    signed = examples.withColumn("weight", F.lit(1)).unionByName(held_out.withColumn("weight", F.lit(-1)))
-    tallied = signed.groupBy("label", *features).agg(F.sum("weight").alias("weight"))
-    training = materialize(tallied.where(F.col("weight") > 0))
+    signed = examples.withColumn("votes", F.lit(1)).unionByName(held_out.withColumn("votes", F.lit(-1)))
+    tallied = signed.groupBy("label", "halvings", *features).agg(F.sum("votes").alias("votes"))
+    weighted = tallied.where(F.col("votes") > 0).withColumn("weight", F.col("votes") / F.pow(2, "halvings"))
+    training = materialize(weighted)
     model = save_and_reload(spark, fit_classifier(training, features, len(colors)), f"{output_dir}/model")
 
-    label = F.col("label")
     scored = with_chances(model, held_out, features)
-    shares = (F.sum(F.when(label == index, F.col("weight"))) / F.sum("weight") for index in range(len(colors)))
-    compared = scored.withColumn("baseline", training.select(F.array(*shares)).scalar())
-    report = compared.agg(
-        F.count("*").alias("held_out_votes"),
-        F.avg(-F.log(F.col("chances")[label])).alias("log_loss"),
-        F.avg(F.coalesce(-F.log(F.col("baseline")[label]), F.lit(float("inf")))).alias("baseline_log_loss"),
-    )
-    publish(report, f"{output_dir}/report")
+    publish(_log_losses(scored, training, len(colors)), f"{output_dir}/report")
     chances = (F.col("chances")[index].alias(f"p_{color}") for index, color in enumerate(colors))
-    return scored.select("user_key", F.lit(list(colors))[label].alias("actual"), *chances)
+    return scored.select("user_key", F.lit(list(colors))[F.col("label")].alias("actual"), *chances)

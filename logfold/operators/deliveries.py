@@ -9,6 +9,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most repeated identities that a micro-batch broadcasts, as hashes of 8 bytes each.
+MAX_BROADCAST_REPEATS = 2_000_000
+
 _EVER = "_deliveries_ever"
 
 
@@ -49,10 +52,20 @@ def all_deliveries(batch: DataFrame) -> DataFrame:
 
 
 def new_deliveries(batch: DataFrame, identity: Sequence[str], order: str = "seq") -> DataFrame:
-    """The first copy of each record that no earlier micro-batch held.
+    """The first copy of each record that no earlier micro-batch held. Cache the batch first.
 
     A record is new if it has no tally, or if this batch holds all the deliveries that its tally counts.
+    While the tallies are few enough to broadcast, only the records that have one are shuffled.
     """
-    firsts = first_deliveries(batch, identity, order, _tally=F.max(_EVER))
-    is_new = F.col("_tally").isNull() | (F.col("_tally") == F.col("deliveries"))
-    return firsts.where(is_new).drop(_EVER, "deliveries", "_tally")
+
+    def settled(rows: DataFrame) -> DataFrame:
+        firsts = first_deliveries(rows, identity, order, _tally=F.max(_EVER))
+        is_new = F.col("_tally").isNull() | (F.col("_tally") == F.col("deliveries"))
+        return firsts.where(is_new).drop(_EVER, "deliveries", "_tally")
+
+    repeated = batch.where(F.col(_EVER).isNotNull()).select(F.xxhash64(*identity).alias("_repeated"))
+    if repeated.count() > MAX_BROADCAST_REPEATS:
+        return settled(batch)
+    is_repeated = F.xxhash64(*identity) == F.col("_repeated")
+    contested, single = (batch.join(F.broadcast(repeated), is_repeated, how) for how in ("left_semi", "left_anti"))
+    return single.drop(_EVER).unionByName(settled(contested))

@@ -71,7 +71,7 @@ def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     rows.persist()
     try:
         if eager:
-            rows.write.format("noop").mode("append").save()
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -62,9 +62,10 @@ def read_table(
     return read_folders(spark, [f"{path}/{VERSION}{number}" for number in newest], schema)
 
 
-def stage(rows: DataFrame, path: str, partition_by: str | None = None) -> StagedWrite:
+def stage(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> StagedWrite:
     """Stage rows for `path`. They are not regrouped by partition, so a large one has many writers."""
-    return StagedWrite(rows.sparkSession, path, partial(rows.write.parquet, partitionBy=partition_by))
+    writer = rows.write.options(**options)
+    return StagedWrite(rows.sparkSession, path, partial(writer.parquet, partitionBy=partition_by))
 
 
 def commit_as(staged: StagedWrite, path: str, folder: str, fan_out: bool = False) -> None:

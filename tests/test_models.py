@@ -70,6 +70,14 @@ def test_next_color_beats_the_overall_shares(spark, large_data, tmp_path):
     assert tuple(report(spark, tmp_path)) == pytest.approx((len(result), loss, baseline))
 
 
+def test_one_tireless_voter_does_not_set_the_model_for_everyone(spark, tmp_path):
+    loyal = [f"user{number},{COLORS[number % 3]}" for number in range(150)] * 4
+    restless = [f"robot,{color}" for color in COLORS] * 3000
+    data = write_data_dir(tmp_path, {VOTES: [(seq, None, vote) for seq, vote in enumerate(loyal + restless)]})
+    predictions = rows_of(next_color_model(spark, data).where("user_key <> 'robot'"))
+    assert min(chances[COLORS.index(actual)] for _, actual, *chances in predictions) > 0.9
+
+
 def test_held_out_colors_influence_no_prediction(spark, tmp_path):
     def chances(last_color):
         choices = ["a,red", "b,blue", "a,red", "c,green", "b,red", f"a,{last_color}", f"b,{last_color}"]

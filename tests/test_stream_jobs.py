@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from logfold.operators import deliveries
 from logfold.plans.enrichment import ENRICHED_SCHEMA
 from logfold.sources import keyed_table
 from logfold.sources.datasets import ARCHIVE, LINES, LOG_SCHEMA, PROFILES, PURCHASES, TRANSACTIONS
@@ -17,6 +18,7 @@ from logfold.sources.outputs import read_log, read_table
 from logfold.streaming import (
     activity,
     balances,
+    booking,
     colors,
     enrichment,
     feed,
@@ -145,6 +147,15 @@ def test_a_crash_among_or_after_the_commits_doubles_nothing(site, monkeypatch, c
     assert site.log("quarantine").count() == len(examples.QUARANTINED)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_retries_are_dropped_within_and_across_batches(site, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(deliveries, "MAX_BROADCAST_REPEATS", broadcast_limit)
+    for ids in ({2: 7, 1: 7, 3: 8, 4: None}, {5: 7, 6: 8, 8: 9, 7: 9, 9: None}):
+        site.deliver([(seq, "a", payment(1), START, id_) for seq, id_ in ids.items()], TRANSACTIONS.schema)
+        site.application(booking.run_booking, "in", "out", "quarantine")()
+    assert rows_of(site.log("out").select("seq")) == [(1,), (3,), (4,), (7,), (9,)]
+
+
 def test_tasks_that_fail_midway_and_run_again_double_nothing(spark, site):
     @F.udf("boolean")
     def survives(seq):
