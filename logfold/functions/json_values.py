@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from logfold.functions.binding import evaluated_once
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 # A decimal number between optional spaces. Groups: sign, whole digits, fraction digits, exponent.
 _DECIMAL_PATTERN = r"\A *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))? *\z"
 _SMALL_INTEGER_PATTERN = r"\A-?\d{1,18}\z"
 # How a member begins, once rendered as text, if it is not a JSON string.
 _NON_STRING_PATTERN = r'\A(?:[-\d\[{"]|true\z|false\z)'
+# In valid JSON, everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER_PATTERN = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-])*+)([\d.eE+-]++)'
 _BIGINT_DIGITS = 19
 
 
@@ -39,7 +41,7 @@ def truncate_decimal(text: Column) -> Column:
 class JsonObject:
     """A JSON object's source and a struct of its members rendered as text. Of repeats the last counts.
 
-    The text settles most members. Where it does not, the member is read again as a typed variant.
+    The text settles most members. Where it does not, the member is read again from the source.
     """
 
     source: Column
@@ -51,12 +53,9 @@ class JsonObject:
         return F.when(~text.rlike(_NON_STRING_PATTERN) | self._is_string(name), text)
 
     def integer(self, name: str) -> Column:
-        """A number or numeric string truncated toward zero, 1 for `true`, else 0; null if absent.
-
-        An unquoted number with an exponent or over 38 digits has double precision, as is usual in JSON.
-        """
+        """A number or numeric string truncated toward zero, 1 for `true`, else 0; null if absent."""
         text = self.members[name]
-        exact_number = evaluated_once(self._variant(name).cast("string"), truncate_decimal)
+        exact_number = evaluated_once(self._as_written(name), truncate_decimal)
         return (
             F.when(text.isNull(), F.when(F.array_contains(F.json_object_keys(self.source), name), 0))
             .when(text.rlike(_SMALL_INTEGER_PATTERN), text.cast("bigint"))
@@ -64,26 +63,30 @@ class JsonObject:
             .otherwise(F.coalesce(exact_number, F.lit(0)))
         )
 
-    def _variant(self, name: str) -> Column:
-        return F.from_json(self.source, f"`{name}` VARIANT")[name]
+    def _as_written(self, name: str) -> Column:
+        """The parser renders a fraction by way of a double. With every number put in quotes, no digit is lost."""
+        quoted = F.regexp_replace(self.source, _UP_TO_NUMBER_PATTERN, '$1"$2"')
+        return F.from_json(quoted, f"`{name}` STRING")[name]
 
     def _is_string(self, name: str) -> Column:
-        return F.schema_of_variant(self._variant(name)) == "STRING"
+        return F.schema_of_variant(F.from_json(self.source, f"`{name}` VARIANT")[name]) == "STRING"
 
 
 def read_object(text: Column, names: Sequence[str], convert: Callable[[JsonObject], Column]) -> Column:
-    """Apply `convert` to the object with the named members; null unless `text` is one JSON object.
+    """Apply `convert` to the object with the named members; null unless `text` is exactly one JSON object.
 
-    Spark's parser ignores whatever follows a value. The text is therefore parsed inside an array,
+    Spark's parser is lenient in two ways. It reads on past a damaged member, which only its corrupt-record
+    column reveals, and it ignores whatever follows a value. The text is therefore parsed inside an array,
     before a marker that holds its hash: if the marker comes out second, nothing lay in between.
     """
     marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":'), marker, F.lit("}]"))
+    wrapped = F.concat(F.lit('{"elements":['), text, F.lit(',{"_marker":'), marker, F.lit("}]}"))
     fields = ", ".join(f"`{name}`: STRING" for name in (*names, "_marker"))
+    schema = f"elements ARRAY<STRUCT<{fields}>>, damage STRING"
 
-    def only_object(elements: Column) -> Column:
-        members = F.get(elements, 0)
-        is_whole = members.isNotNull() & (F.get(elements, 1)["_marker"] == marker)
+    def only_object(parsed: Column) -> Column:
+        members, following = F.get(parsed["elements"], 0), F.get(parsed["elements"], 1)
+        is_whole = parsed["damage"].isNull() & members.isNotNull() & (following["_marker"] == marker)
         return F.when(is_whole, convert(JsonObject(text, members)))
 
-    return evaluated_once(F.from_json(wrapped, f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON), only_object)
+    return evaluated_once(F.from_json(wrapped, schema, _STRICT_JSON), only_object)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from logfold.sources.outputs import publish
 MIN_LINES = 3
 MAX_SHARE = 0.05
 
+KEYWORDS_PER_THEME = 5
+
 
 def telling_words(lines: DataFrame, size: int, max_share: float) -> list[str]:
     """The `size` most widespread words that are neither rare nor in all kinds of lines."""
@@ -27,6 +31,16 @@ def telling_words(lines: DataFrame, size: int, max_share: float) -> list[str]:
     return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
+def theme_keywords(clusters: KMeansModel, vocabulary: Sequence[str]) -> list[str]:
+    """Each theme's leading words, joined by spaces."""
+
+    def leading(centre: np.ndarray) -> list[str]:
+        heaviest = np.argsort(-centre, kind="stable")[:KEYWORDS_PER_THEME]
+        return [vocabulary[index] for index in heaviest if centre[index] > 0]
+
+    return [" ".join(leading(centre)) for centre in clusters.clusterCenters()]
+
+
 def line_topics(
     spark: SparkSession,
     data_dir: str,
@@ -36,29 +50,25 @@ def line_topics(
     max_share: float = MAX_SHARE,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn themes by spherical k-means on the words of each line, and label every line.
+    """Learn the themes of the line log by spherical k-means on its words, and label every line.
 
-    The result, also written as `labels`, is (seq, topic, keywords): the theme's number and its five
-    leading words. Both are null for a line without a telling word. The `model` is saved beside it.
+    Writes and returns `labels`: each line's `seq`, its theme's number as `topic`, and that theme's
+    `keywords`. Both are null for a line without a telling word. The `model` is saved beside it.
     """
     output_dir = output_dir or scratch_dir(spark, "themes")
-    lines = LINES.read(spark, data_dir).select("seq", F.array_distinct(words(F.col("record_value"))).alias("words"))
+    distinct_words = F.array_distinct(words(F.coalesce("record_value", F.lit(""))))
+    lines = LINES.read(spark, data_dir).select("seq", distinct_words.alias("words"))
+    no_theme = ("seq", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("string").alias("keywords"))
     vocabulary = telling_words(lines, vocabulary_size, max_share)
-    known = F.filter("words", lambda word: word.isin(vocabulary))
-    lines = materialize(lines.withColumn("words", known))
-
-    is_telling = F.coalesce(F.array_size("words"), F.lit(0)) > 0
-    no_theme = {"topic": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
-    labels = lines.where(~is_telling).select("seq").withColumns(no_theme)
-    if vocabulary:
-        counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        with cached(counting.transform(in_stable_order(lines.where(is_telling), "seq"))) as vectors:
-            clusters = KMeans(k=themes, seed=seed, distanceMeasure="cosine", predictionCol="topic").fit(vectors)
-        model = save_and_reload(spark, PipelineModel([counting, clusters]), f"{output_dir}/model")
-        keywords = [
-            " ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:5] if centre[index] > 0)
-            for centre in clusters.clusterCenters()
-        ]
-        themed = model.transform(lines.where(is_telling))
-        labels = labels.union(themed.select("seq", "topic", F.lit(keywords)[F.col("topic")]))
-    return publish(labels, f"{output_dir}/labels")
+    if not vocabulary:
+        return publish(lines.select(*no_theme), f"{output_dir}/labels")
+
+    counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    is_telling = F.array_size(F.unwrap_udt("features")["values"]) > 0
+    with cached(in_stable_order(counting.transform(lines).drop("words"), "seq")) as vectors:
+        learner = KMeans(k=themes, seed=seed, distanceMeasure="cosine", predictionCol="topic")
+        model = PipelineModel([counting, learner.fit(vectors.where(is_telling))])
+        clusters = save_and_reload(spark, model, f"{output_dir}/model").stages[-1]
+        keywords = F.lit(theme_keywords(clusters, vocabulary))[F.col("topic")]
+        themed = clusters.transform(vectors.where(is_telling)).select("seq", "topic", keywords.alias("keywords"))
+        return publish(themed.union(vectors.where(~is_telling).select(*no_theme)), f"{output_dir}/labels")

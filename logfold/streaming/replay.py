@@ -24,8 +24,9 @@ from logfold.streaming.runner import CATCH_UP, StreamOptions
 DELIVERY_ROWS_SETTING = "spark.logfold.deliveryRows"
 DEFAULT_DELIVERY_ROWS = 1_000_000_000
 
-# One delivery comes from few of the log's files. Small row groups let all cores share in reading it.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024**2)}
+# A delivery comes from few of the log's files and is read once. Small row groups let all cores share in
+# that, and dictionaries would cost more than they save.
+_DELIVERY_FORMAT = {"parquet.block.size": str(4 * 1024**2), "parquet.enable.dictionary": "false"}
 
 
 class RehearsedCrash(Exception):
@@ -74,7 +75,7 @@ def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None, in
 
     def stage_log(folder: str) -> StagedWrite:
         delivery = shared if in_step else _delivery_number(logs[folder], position, count)
-        return stage(logs[folder].withColumn("delivery", delivery), folder, "delivery", **_SMALL_ROW_GROUPS)
+        return stage(logs[folder].withColumn("delivery", delivery), folder, "delivery", **_DELIVERY_FORMAT)
 
     staged = dict(zip(logs, run_together(spark, (partial(stage_log, folder) for folder in logs)), strict=True))
     parts = {folder: set(files.partitions()) for folder, files in staged.items()}

@@ -44,6 +44,13 @@ PLAIN_FILE_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A micro-batch's caches are too short-lived to repay compression. Letting Spark merge their small
+# partitions keeps a small batch from being written as many files.
+BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 # A running query removes the state changes and table versions that it wrote itself this many batches
 # earlier, when newer folders have long replaced them. A merged folder lasts as much longer as its span.
 # Output logs are never trimmed.
@@ -101,16 +108,12 @@ def run_batches(
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle` and commit its writes. Aggregates arrive as changed rows."""
     spark = stream.sparkSession
-    # Spark turns adaptive execution off for a stateful query. The work on each batch can use it,
-    # for cached rows too, so that a small batch is written as a few files.
-    adaptive = {
-        "spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled"),
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    }
+    # Spark turns adaptive execution off for a stateful query, but the work on each batch can use it.
+    settings = BATCH_SETTINGS | {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
     expiring: dict[int, list[StagedWrite]] = defaultdict(list)
 
     def process(rows: DataFrame, number: int) -> None:
-        with session_settings(rows.sparkSession, adaptive), ExitStack() as cleanup:
+        with session_settings(rows.sparkSession, settings), ExitStack() as cleanup:
             batch = MicroBatch(rows, number, checkpoint, cleanup)
             handle(batch)
             batch.commit(options.before_commit, options.after_commit)

@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,11 @@ def test_every_command_has_help(capsys):
         assert stopped.value.code == 0 and name in capsys.readouterr().out
 
 
+def test_the_job_list_names_every_command():
+    listed = re.findall(r"`([a-z-]+)`", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text())
+    assert set(commands()) <= set(listed)
+
+
 def test_options_take_the_types_of_their_parameters():
     parse = build_parser().parse_args
     assert parse("compact-profile-log --data-dir d --keep-deletes 90".split()).keep_deletes == timedelta(seconds=90)

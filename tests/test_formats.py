@@ -122,6 +122,9 @@ def test_amounts_of_any_kind_are_coerced(spark):
         '{"a":1,"a":2}': 0,
         '[{"a":1,"a":2},3]': 0,
         "0.99999999999999999999": 0,
+        "0." + "9" * 50: 0,
+        "9.223372036854775807e18": 2**63 - 1,
+        '2.5,"memo":"' + '1 \\" ' * 50_000 + '"': 2,
         '1,"amount":2': 2,
     }
     expected = {f'{{"name":"n","amount":{text},{TIME}}}': amount for text, amount in amounts.items()}

@@ -1,6 +1,7 @@
 """What every exact streaming application ends with, against its plain SQL."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from logfold.plans import archive_sql, colors_sql, words_sql
 from logfold.session import session_settings
@@ -12,9 +13,11 @@ from logfold.streaming import (
     color_balances,
     colors,
     enrichment,
+    micro_batch,
     payments,
     profiles,
     results_sql,
+    runner,
     topics,
     transport,
     windows,
@@ -54,6 +57,31 @@ EXPECTED = {
 pytestmark = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
+@pytest.fixture
+def crash_in_every_batch(monkeypatch):
+    """Fail each batch once when only its first destination is committed, and start its query again."""
+    commit, start, crashed = micro_batch.MicroBatch.commit, runner._start, set()
+
+    def power_cut(*_):
+        raise OSError("power cut")
+
+    def commit_partly_at_first(batch, before, after):
+        attempt = (batch.state(""), batch.number)
+        is_first = attempt not in crashed
+        crashed.add(attempt)
+        commit(batch, before, power_cut if is_first else after)
+
+    def start_until_caught_up(*arguments):
+        try:
+            return start(*arguments)
+        except StreamingQueryException as failure:
+            assert "power cut" in str(failure)
+            return start_until_caught_up(*arguments)
+
+    monkeypatch.setattr(micro_batch.MicroBatch, "commit", commit_partly_at_first)
+    monkeypatch.setattr(runner, "_start", start_until_caught_up)
+
+
 def test_on_stored_tables(spark, stored_data, job):
     assert_matches_sql(job(spark, stored_data), EXPECTED[job], stored_data)
 
@@ -64,5 +92,11 @@ def test_on_awkward_rows_with_more_restarts(spark, awkward_data, job):
         assert_matches_sql(job(spark, awkward_data), EXPECTED[job], awkward_data)
 
 
+@pytest.mark.usefixtures("crash_in_every_batch")
+def test_with_a_crash_in_every_batch(spark, awkward_data, job):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert_matches_sql(job(spark, awkward_data), EXPECTED[job], awkward_data)
+
+
 def test_on_empty_tables(spark, empty_data, job):
     assert_matches_sql(job(spark, empty_data), EXPECTED[job], empty_data)
