@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.text import words
 from logfold.models.training import in_stable_order, save_and_reload
-from logfold.session import cached, materialize, scratch_dir
+from logfold.session import cached, scratch_dir
 from logfold.sources.datasets import LINES
 from logfold.sources.outputs import publish
 

@@ -75,7 +75,8 @@ def crash_in_every_batch(monkeypatch):
         try:
             return start(*arguments)
         except StreamingQueryException as failure:
-            assert "power cut" in str(failure)
+            if "power cut" not in str(failure):
+                raise
             return start_until_caught_up(*arguments)
 
     monkeypatch.setattr(micro_batch.MicroBatch, "commit", commit_partly_at_first)
