@@ -41,6 +41,12 @@ def total_balances(transactions: DataFrame) -> DataFrame:
     )
 
 
+def combine_balances(stored: DataFrame, added: DataFrame, *extras: Column) -> DataFrame:
+    """The balances of two parts of a log as those of the whole, with any further aggregates."""
+    totals = (F.sum("count").alias("count"), F.sum("balance").alias("balance"), F.max("time").alias("time"))
+    return stored.unionByName(added).groupBy("account").agg(*totals, *extras)
+
+
 def ledger(transactions: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Each transaction with its account's count, balance and time after it, from `opening` balances."""
     folds = {"count": row_count(), "balance": total(F.col("amount")), "time": highest(_balance_time())}
@@ -153,19 +159,10 @@ def merge_load(table: KeyedTable, transactions: DataFrame, load: int) -> bool:
         return False
     if load != applied + 1:
         raise ValueError(f"Loads are numbered from 1 without gaps; the next is {applied + 1}, not {load}.")
-    added = total_balances(transactions).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-    merged = (
-        added.unionByName(table.lookup(transactions))
-        .groupBy("account")
-        .agg(
-            F.sum("count").alias("count"),
-            F.sum("balance").alias("balance"),
-            F.max("time").alias("time"),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-        )
-    )
-    table.upsert(merged, load)
+    totals = total_balances(transactions).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+    loads = (F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+    with cached(totals) as added:
+        table.upsert(combine_balances(table.lookup(added), added, *loads), load)
     return True
 
 

@@ -21,6 +21,9 @@ from logfold.sources.outputs import append_batch, next_version, publish, read_lo
 READER = ("app", *PARTITION)
 POSITION_SCHEMA = "app STRING, topic STRING, partition_id BIGINT, next_offset BIGINT"
 
+# The most partitions whose start offsets are broadcast.
+MAX_BROADCAST_PARTITIONS = 500_000
+
 
 def start_offsets(archive: DataFrame, positions: DataFrame) -> DataFrame:
     """Where each application resumes each partition of its topics: at its position, else at the start."""
@@ -33,6 +36,18 @@ def start_offsets(archive: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def pending_records(archive: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records at or after their partition's start, once each and with their `app`.
+
+    With the starts broadcast, records that were already processed are dropped before any shuffle.
+    """
+    is_pending, columns = F.col("log_offset") >= F.col("start_offset"), (*archive.columns, "app")
+    if starts.count() <= MAX_BROADCAST_PARTITIONS:
+        return archive.join(F.broadcast(starts), list(PARTITION)).where(is_pending).select(*columns).distinct()
+    placed = lookup_join(materialize(archive.distinct()), starts, PARTITION, spread_by=["log_offset"])
+    return placed.where(is_pending).select(*columns)
+
+
 def _positions_after(starts: DataFrame, delivered: DataFrame) -> DataFrame:
     progress = delivered.groupBy(*READER).agg(F.count("*").alias("delivered"), F.max("log_offset").alias("last_offset"))
     next_offset = F.coalesce(F.col("last_offset") + 1, "start_offset")
@@ -60,9 +75,7 @@ def resume_from_commits(spark: SparkSession, data_dir: str, output_dir: str | No
 
     archive = ARCHIVE.read(spark, data_dir).where(F.col("topic").isin(topics_of(APPS)))
     starts = materialize(start_offsets(archive, positions))
-    placed = lookup_join(archive, starts, PARTITION, spread_by=["log_offset"])
-    pending = placed.where(F.col("log_offset") >= F.col("start_offset")).select(*archive.columns, "app").distinct()
-    append_batch(pending, inputs_dir, run, fan_out_by="app")
+    append_batch(pending_records(archive, starts), inputs_dir, run, fan_out_by="app")
 
     written = {app: read_log(spark, f"{inputs_dir}/app={app}/batch={run}", ARCHIVE.schema) for app in APPS}
     return publish(_positions_after(starts, stack_named("app", written)), positions_dir)

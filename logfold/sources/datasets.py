@@ -33,11 +33,11 @@ class Dataset:
         """
         path = f"{data_dir}/{self.name}.parquet"
         rows = spark.read.schema(self.schema).parquet(path)
-        cores = spark.sparkContext.defaultParallelism
-        if self.costly_rows and len(rows.inputFiles()) <= cores / 2:
-            if Folder(spark, path).size() / _ROW_GROUP_BYTES <= cores / 2:
-                return rows.repartition(cores, rows.columns[0])
-        return rows
+        if not self.costly_rows:
+            return rows
+        files, size = Folder(spark, path).usage()
+        row_groups, cores = max(files, size / _ROW_GROUP_BYTES), spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, rows.columns[0]) if row_groups <= cores / 2 else rows
 
 
 LINES = Dataset("text_lines", LOG_SCHEMA, costly_rows=True)

@@ -33,9 +33,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def size(self) -> int:
-        """The bytes in all files at or below the path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below the path, and their total bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def children(self) -> list[str]:
         """The names of the visible entries; none if the folder does not exist."""

@@ -53,12 +53,12 @@ class KeyedTable:
         return unchanged.unionByName(self.current(recent))
 
     def lookup(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The rows whose keys, or the part of them named in `by`, occur in `wanted`.
+        """The rows whose keys, or the part of them named in `by`, occur in `wanted`, which holds each once.
 
-        Spark broadcasts those keys if they are few; the table is then scanned but not shuffled.
+        Cache `wanted` first. Spark then knows its true size and, if that allows a broadcast, scans the
+        table without shuffling it.
         """
-        by = list(by or self.keys)
-        return self.current(self.versions().join(wanted.select(*by).distinct(), by, "left_semi"))
+        return self.current(self.versions().join(wanted, list(by or self.keys), "left_semi"))
 
     def versions(self) -> DataFrame:
         """Every row that may be current, with its `batch`. Narrow it, then apply `current`."""

@@ -31,8 +31,9 @@ def _without(rows: DataFrame, marker: str) -> DataFrame:
 
 def _revise_sessions(batch: MicroBatch, table: KeyedTable, gap: timedelta) -> tuple[DataFrame, DataFrame]:
     """Merge a batch into the stored sessions, and return those of its keys before and after."""
-    before = batch.cache(_without(table.lookup(batch.rows, by=["record_key"]), "superseded"))
-    after = sessionize(batch.rows, "record_key", "sent_at", gap, earlier=before)
+    stored = table.lookup(batch.keys_of(batch.rows, "record_key"), by=["record_key"])
+    before = batch.cache(_without(stored, "superseded"))
+    after = batch.cache(sessionize(batch.rows, "record_key", "sent_at", gap, earlier=before))
     batch.upsert(table_changes(before, after, SESSION_KEYS, removed="superseded"), table)
     return before, after
 

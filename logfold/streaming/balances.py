@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfold.operators.changelog import latest_by_key
 from logfold.operators.combine import add_up
 from logfold.operators.ranking import top_overall
-from logfold.plans.balances import BALANCE_SCHEMA, balance_value, ledger, total_balances
+from logfold.plans.balances import BALANCE_SCHEMA, balance_value, combine_balances, ledger, total_balances
 from logfold.sources.datasets import TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
 from logfold.sources.outputs import read_log, read_table
@@ -87,9 +86,10 @@ def run_balance_history(
     def handle(batch: MicroBatch) -> None:
         accounts = batch.table(batch.state("accounts"), ["account"], BALANCE_SCHEMA)
         transactions = batch.cache(book(batch, batch.cache(batch.rows), quarantine))
-        entries = batch.cache(ledger(transactions, opening=accounts.lookup(transactions)))
-        batch.append(_balance_records(entries, "seq"), output)
-        batch.upsert(latest_by_key(entries, ["account"]).drop("seq", "amount"), accounts)
+        added = batch.cache(total_balances(transactions))
+        opening = batch.cache(accounts.lookup(added))
+        batch.append(_balance_records(ledger(transactions, opening), "seq"), output)
+        batch.upsert(combine_balances(opening, added), accounts)
 
     return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
 

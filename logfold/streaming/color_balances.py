@@ -65,7 +65,7 @@ def run_balance_by_color(
         moved = batch.cache(booked.groupBy("account").agg(F.sum("amount").alias("balance")))
         opened = moved.select("account").join(accounts.lookup(moved), "account", "left_anti")
         by_owner = stack([moved, opened.withColumn("accounts", F.lit(1))]).withColumn("user_key", F.lower("account"))
-        news = batch.cache(stack([by_owner.drop("account"), rows.where(is_vote).select("user_key", "seq", "color")]))
+        news = batch.cache(_fold_owners(stack([by_owner, rows.where(is_vote).select("user_key", "seq", "color")])))
 
         stored = batch.cache(owners.lookup(news))
         revised = batch.cache(_fold_owners(stack([stored, news])))

@@ -93,10 +93,11 @@ def run_color_history(
     def handle(batch: MicroBatch) -> None:
         users = batch.table(batch.state("users"), ["user_key"], votes.schema)
         counts = batch.table(batch.state("counts"), ["color"], "color STRING, count BIGINT")
-        opening = {"opening_groups": users.lookup(batch.rows), "opening_counts": counts.read()}
+        latest = batch.cache(latest_by_key(batch.rows, ["user_key"]))
+        opening = {"opening_groups": users.lookup(latest), "opening_counts": counts.read()}
         revisions = batch.cache(regroup_history(batch.rows, "user_key", "color", keep=batch.cache, **opening))
         batch.append(revisions, output)
-        batch.upsert(latest_by_key(batch.rows, ["user_key"]), users)
+        batch.upsert(latest, users)
         batch.upsert(latest_by_key(revisions, ["color"], ["seq", "sub"]).select("color", "count"), counts)
 
     return run_batches(votes, handle, checkpoint, options)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.payloads import decode_count, encode_count
 from logfold.operators.changelog import latest_by_key, newer_changes
-from logfold.operators.combine import stack
+from logfold.operators.combine import add_up
 from logfold.sources.keyed_table import KeyedTable
 from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.runner import StreamOptions, run_batches
@@ -43,10 +43,11 @@ def run_group_counts(changes: DataFrame, output: str, checkpoint: str, options:
     def handle(batch: MicroBatch) -> None:
         members = batch.table(batch.state("members"), ["member"], changes.schema)
         counts = batch.table(output, ["record_key"], COUNT_RECORD_SCHEMA)
-        latest = latest_by_key(batch.rows, ["member"])
-        moves = batch.cache(newer_changes(latest, members.lookup(batch.rows), ["member"]))
-        net = stack([steps(moves, "group", 1), steps(moves, "replaced.group", -1), steps(batch.rows, "group", 0)])
-        net = net.groupBy("record_key").agg(F.sum("step").alias("step"))
+        latest = batch.cache(latest_by_key(batch.rows, ["member"]))
+        moves = batch.cache(newer_changes(latest, members.lookup(latest), ["member"]))
+        entered, left = steps(moves, "group", 1), steps(moves, "replaced.group", -1)
+        named = steps(batch.rows, "group", 0)
+        net = batch.cache(add_up([entered, left, named], "record_key"))
         revised = (
             net.join(_decoded(counts.lookup(net), "record_key"), "record_key", "left")
             .where(F.col("count").isNull() | (F.col("step") != 0))

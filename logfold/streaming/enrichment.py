@@ -19,7 +19,7 @@ from logfold.sources.datasets import PROFILES, PURCHASES
 from logfold.sources.outputs import read_log, read_table
 from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.profiles import profile_table, run_profile_upserts
-from logfold.streaming.replay import deliveries, replay, replay_folders
+from logfold.streaming.replay import deliveries, replay, replay_folders, replay_live
 from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 
@@ -64,7 +64,7 @@ def run_enricher(
         bought, changed = (released.where(F.col("kind") == kind).drop("kind") for kind in logs)
         latest = last_changes(changed)
         table = batch.table(batch.state("profiles"), ["record_key"], latest.schema)
-        stored = batch.cache(table.lookup(released))
+        stored = batch.cache(table.lookup(batch.keys_of(released, "record_key")))
         left = batch.cache(enrich(bought, changed, opening=stored))
         batch.append(left, left_output)
         batch.append(left.where("matched"), inner_output)
@@ -92,7 +92,7 @@ def enrich_purchases_stream(spark: SparkSession, data_dir: str, work_dir: str |
 def _run_lookups(
     spark: SparkSession,
     purchases: Source,
-    profiles_for: Callable[[DataFrame], DataFrame],
+    profiles_for: Callable[[MicroBatch], DataFrame],
     output: str,
     checkpoint: str,
     options: StreamOptions,
@@ -100,7 +100,7 @@ def _run_lookups(
     """Append each purchase enriched from the profile table that `profiles_for` gives for its batch."""
 
     def handle(batch: MicroBatch) -> None:
-        profiles = profiles_for(batch.rows).select("record_key", F.col("record_value").alias("profile"))
+        profiles = profiles_for(batch).select("record_key", F.col("record_value").alias("profile"))
         batch.append(enriched_records(lookup_join(batch.rows, profiles, ["record_key"], "left")), output)
 
     bought = valid_purchases(open_log(spark, purchases, PURCHASES.schema, options))
@@ -148,20 +148,22 @@ def run_eager_enricher(
     whatever that has committed. The outcome depends on timing: a purchase can miss an earlier
     profile or get a later one. Each purchase is still written exactly once.
     """
+
+    def arrived(batch: MicroBatch) -> DataFrame:
+        return profile_table(batch.spark, table).lookup(batch.keys_of(batch.rows, "record_key"))
+
     upserts = run_profile_upserts(spark, profiles, table, f"{checkpoint}/profiles", options)
-    arrived = profile_table(spark, table).lookup
     return [upserts, _run_lookups(spark, purchases, arrived, output, f"{checkpoint}/purchases", options)]
 
 
 def enrich_unsynchronized_streams(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replay the purchase and profile logs, each at its own pace, through `run_eager_enricher`, with restarts.
+    """Feed the profile and purchase logs, each at its own pace, to the two running queries of `run_eager_enricher`.
 
     Returns its log: each purchase's `seq` and `record_key`, the published text as `record_value`, and
     whether a profile `matched`.
     """
     locations = replay_folders(spark, work_dir, "purchases", "changes", "profiles", "enriched", "checkpoint")
     purchases, profiles, _, output, _ = locations
-    logs = {purchases: PURCHASES.read(spark, data_dir), profiles: PROFILES.read(spark, data_dir)}
-    for _ in deliveries(logs, in_step=False):
-        run_eager_enricher(spark, *locations)
+    logs = {profiles: PROFILES.read(spark, data_dir), purchases: PURCHASES.read(spark, data_dir)}
+    replay_live(logs, partial(run_eager_enricher, spark, *locations))
     return read_log(spark, output, ENRICHED_SCHEMA)

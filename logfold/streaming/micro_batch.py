@@ -51,6 +51,10 @@ class MicroBatch:
         """Compute rows once for all their uses in this batch."""
         return self._cleanup.enter_context(cached(rows))
 
+    def keys_of(self, rows: DataFrame, key: str) -> DataFrame:
+        """The distinct values of a key column, cached for `KeyedTable.lookup`."""
+        return self.cache(rows.select(key).distinct())
+
     def state(self, name: str) -> str:
         """The path of a table that is private to the query, under its checkpoint."""
         return self._state_dir + name

@@ -38,7 +38,8 @@ def run_profile_upserts(
 
     def handle(batch: MicroBatch) -> None:
         table = batch.table(output, ["record_key"], PROFILE_TABLE_SCHEMA)
-        newer = newer_changes(last_changes(batch.rows), table.lookup(batch.rows), ["record_key"])
+        latest = batch.cache(last_changes(batch.rows))
+        newer = newer_changes(latest, table.lookup(latest), ["record_key"])
         batch.upsert(newer.drop("replaced").withColumn("deleted", F.col("record_value").isNull()), table)
 
     return run_batches(open_log(spark, source, PROFILES.schema, options), handle, checkpoint, options)

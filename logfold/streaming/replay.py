@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logfold.operators.combine import stack
 from logfold.session import run_together, scratch_dir
@@ -117,3 +118,19 @@ def replay(
         if crash_on and not remaining:
             crash_once(application, crash_on)
         application(options=CATCH_UP)
+
+
+def replay_live(logs: Mapping[str, DataFrame], application: Callable[..., Sequence[StreamingQuery]]) -> None:
+    """Keep an application running while the logs take turns to deliver, each cut at its own points."""
+    feeds = [deliveries({folder: log}) for folder, log in logs.items()]
+    queries = application(options=StreamOptions(interval="100 milliseconds"))
+    try:
+        while feeds:
+            feed = feeds.pop(0)
+            if next(feed) > 0:
+                feeds.append(feed)
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()

@@ -95,19 +95,20 @@ def run_hourly_totals(
     clock is `grace` past its end. The log must arrive in order.
     """
     late = micros_between(F.col("hour_start"), F.col("clock")) >= micros(HOUR + grace)
+    totals = (
+        F.count_if(~late).alias("transactions"),
+        amount_where(~late).alias("total"),
+        F.count_if(late).alias("late_transactions"),
+        amount_where(late).alias("late_total"),
+    )
 
     def handle(batch: MicroBatch) -> None:
         hours = batch.table(output, ["hour_start"], HOURLY_SCHEMA)
         clock = batch.previous(batch.state("clock"), "clock TIMESTAMP")
         clocked = running(batch.cache(batch.rows), [], ["seq"], {"clock": highest(F.col("sent_at"))}, opening=clock)
         clocked = batch.cache(clocked.withColumn("hour_start", period_start(F.col("sent_at"), HOUR)))
-        added = clocked.groupBy("hour_start").agg(
-            F.count_if(~late).alias("transactions"),
-            amount_where(~late).alias("total"),
-            F.count_if(late).alias("late_transactions"),
-            amount_where(late).alias("late_total"),
-        )
-        batch.upsert(add_up([added, hours.lookup(clocked)], "hour_start"), hours)
+        added = batch.cache(clocked.groupBy("hour_start").agg(*totals))
+        batch.upsert(add_up([added, hours.lookup(added)], "hour_start"), hours)
         batch.append(clocked.where(late), late_output)
         batch.replace(clock.union(clocked.select("clock")).agg(F.max("clock").alias("clock")), batch.state("clock"))
 

@@ -1,12 +1,13 @@
 """Worked examples for the jobs that inspect retries, read positions and partitioning."""
 
 from logfold.plans.archive import replay_archive
-from logfold.plans.consumers import commit_rewinds, consumer_lag
+from logfold.plans.consumers import commit_rewinds, consumer_lag, resume_from_commits
+from logfold.plans.consumers_sql import RESUME_FROM_COMMITS
 from logfold.plans.enrichment import lookup_races
 from logfold.plans.partitioning import copartition_topics, split_keys
 from logfold.plans.retries import retry_delays
 from logfold.sources.datasets import ARCHIVE, COMMITS, PROFILES, PURCHASES, TRANSACTIONS
-from tests.support import START, at, rows_of, write_data_dir
+from tests.support import START, assert_matches_sql, at, rows_of, write_data_dir
 
 LINES = [("lines", 0, offset, at(minutes=offset)) for offset in (3, 4, 4, 7, 9)]
 
@@ -28,6 +29,11 @@ def test_a_rewind_counts_the_distinct_records_that_it_spans(spark, tmp_path):
     assert rows_of(rewinds) == [(1, 9, 4, 2), (4, 10, None, 4), (7, 1, 0, 0)]
 
 
+def test_a_takeover_gives_the_same_without_a_broadcast(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("logfold.plans.consumers.MAX_BROADCAST_PARTITIONS", 0)
+    assert_matches_sql(resume_from_commits(spark, awkward_data), RESUME_FROM_COMMITS, awkward_data)
+
+
 def test_retries_are_timed_from_the_first_delivery(spark, tmp_path):
     deliveries = [("a", "x", 0, 7), ("a", "x", 60, 7), ("a", "y", 61, 7), (None, "x", 99, 7), ("a", "x", 5, None)]
     log = [(seq, key, value, at(seconds=second), id_) for seq, (key, value, second, id_) in enumerate(deliveries)]

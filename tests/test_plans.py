@@ -10,8 +10,9 @@ from logfold.plans.balances import total_balances
 from logfold.plans.enrichment import enrich
 from logfold.plans.records import booked_transactions, typed_transactions, valid_transactions
 from logfold.plans.words import count_words
-from logfold.session import session_settings
+from logfold.session import cached, session_settings
 from logfold.sources.datasets import LINES, PROFILES, PURCHASES, TRANSACTIONS
+from logfold.sources.keyed_table import KeyedTable
 
 
 @pytest.fixture
@@ -67,3 +68,11 @@ def test_hot_keys_are_shuffled_by_piece_without_a_broadcast(scan, plan):
 def test_top_lists_are_cut_before_the_shuffle(scan, plan):
     text = plan(top_per_key(scan(PURCHASES), ["record_key"], [F.asc("seq")], 10))
     assert re.search(r"WindowGroupLimit .* Partial", text)
+
+
+def test_a_batch_with_few_keys_does_not_shuffle_the_stored_table(spark, tmp_path, plan):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id BIGINT")
+    table.upsert(spark.range(1000), 0)
+    with cached(spark.range(10_000_000).select((F.col("id") % 10).alias("id")).distinct()) as keys:
+        text = plan(table.lookup(keys))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", text) and "SortMergeJoin" not in text

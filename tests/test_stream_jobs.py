@@ -1,4 +1,7 @@
-"""What the streaming applications publish along the way, and how they recover."""
+"""What the streaming applications publish along the way, and how they recover.
+
+All users, addresses and failures here are made up for the tests.
+"""
 
 import random
 from datetime import timedelta
