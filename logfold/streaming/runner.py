@@ -26,15 +26,18 @@ from logfold.streaming.micro_batch import AfterCommit, BeforeCommit, MicroBatch
 
 logger = logging.getLogger(__name__)
 
-# Running totals never forget a key, so their state belongs on disk. A session's own choices win.
+# Running totals never forget a key, so their state belongs on disk.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query that keeps running commits faster by saving only the changes to its state. One that catches up
+# and stops does not, since every start would have to replay them.
+LONG_RUNNING_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
 # For a checkpoint on a plain `file:` path. Hadoop checksums such files itself, and Spark's default
 # manager would start a process for each rename.
 PLAIN_FILE_DEFAULTS = {
@@ -131,11 +134,19 @@ def run_appends(stream: DataFrame, output: str, checkpoint: str, options: Stream
     return _start(stream.sparkSession, stream.writeStream.format("parquet").option("path", output), checkpoint, options)
 
 
+def _query_settings(spark: SparkSession, checkpoint: str, options: StreamOptions) -> dict[str, str]:
+    """The defaults that apply to a query, except where the session has made its own choice."""
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if options.interval:
+        defaults |= LONG_RUNNING_DEFAULTS
+    if Folder(spark, checkpoint).scheme() == "file":
+        defaults |= PLAIN_FILE_DEFAULTS
+    return {name: spark.conf.get(name, default) for name, default in defaults.items()}
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: StreamOptions) -> StreamingQuery:
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    defaults = STATE_STORE_DEFAULTS | (PLAIN_FILE_DEFAULTS if Folder(spark, checkpoint).scheme() == "file" else {})
-    settings = {name: spark.conf.get(name, default) for name, default in defaults.items()}
-    with _STARTING, session_settings(spark, settings):
+    with _STARTING, session_settings(spark, _query_settings(spark, checkpoint, options)):
         query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     if not options.interval:
         query.awaitTermination()
