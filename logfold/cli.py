@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
@@ -30,6 +31,15 @@ _OPTION_KINDS = {
     Mapping[str, str] | None: {"nargs": "+", "type": lambda text: text.split("=", 1), "metavar": "NAME=VALUE"},
     Broker: {"type": KafkaBroker, "metavar": "HOST:PORT"},
 }
+_COMMON_OPTIONS = {
+    "data_dir": "folder with the stored logs",
+    "output_dir": "where to write; by default a new folder under spark.checkpoint.dir",
+    "work_dir": "folder for the application's logs, outputs and checkpoints",
+    "source": "folder into which the input's Parquet files arrive",
+    "output": "folder to publish to",
+    "quarantine": "folder for the records that cannot be read",
+    "checkpoint": "folder for progress and state; give the same one to continue",
+}
 
 
 def commands() -> dict[str, Callable]:
@@ -50,14 +60,14 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in list(parameters.items())[1:]:
         if parameter.annotation is StreamOptions:
             parser.add_argument("--interval", help='keep running, e.g. "10 seconds"; by default catch up and stop')
-            parser.add_argument("--max-files-per-batch", type=int)
+            parser.add_argument("--max-files-per-batch", type=int, help="take at most this many, oldest first")
             continue
         required = parameter.default is parameter.empty
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             required=required,
             default=argparse.SUPPRESS,
-            help=None if required else f"default: {parameter.default}",
+            help=_COMMON_OPTIONS.get(name, None if required else f"default: {parameter.default}"),
             **_OPTION_KINDS.get(parameter.annotation, {}),
         )
     if "data_dir" in parameters and "output_dir" not in parameters:
@@ -70,7 +80,12 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in commands().items():
         description = inspect.getdoc(function)
-        command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = subcommands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(function=function)
         _add_options(command, function)
     return parser
@@ -83,6 +98,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "interval" in arguments:
         arguments["options"] = StreamOptions(arguments.pop("interval"), arguments.pop("max_files_per_batch"))
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("logfold").setLevel(logging.INFO)
     spark = spark or build_session(f"logfold {function.__name__}")
     result = function(spark, **arguments)
     if isinstance(result, DataFrame):

@@ -9,6 +9,7 @@ fails leaves nothing visible.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from logfold.session import run_together, scratch_dir
 from logfold.sources.folders import Folder, StagedWrite, read_folders
 
+logger = logging.getLogger(__name__)
+
 VERSION = "version-"
 BATCH = "batch="
 
@@ -32,6 +35,7 @@ def commit_version(staged: StagedWrite, path: str) -> str:
     if not staged.commit(version):
         staged.discard()
         raise FileExistsError(f"Another run published {version} in the meantime.")
+    logger.info("Published %s", version)
     return version
 
 
@@ -59,6 +63,8 @@ def read_table(
 ) -> DataFrame:
     """A table's newest version, or its newest below a number. Given a schema, it is empty before the first."""
     newest = Folder(spark, path).numbers(VERSION, below)[-1:]
+    if not newest and schema is None:
+        raise FileNotFoundError(f"No table has been published at {path}.")
     return read_folders(spark, [f"{path}/{VERSION}{number}" for number in newest], schema)
 
 

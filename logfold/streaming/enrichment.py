@@ -16,10 +16,11 @@ from logfold.plans.enrichment import ENRICHED_SCHEMA, enrich, enriched_records
 from logfold.plans.profiles import current_profiles, last_changes
 from logfold.plans.records import valid_purchases
 from logfold.sources.datasets import PROFILES, PURCHASES
+from logfold.sources.folders import Folder
 from logfold.sources.outputs import read_log, read_table
 from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.profiles import profile_table, run_profile_upserts
-from logfold.streaming.replay import deliveries, replay, replay_folders, replay_live
+from logfold.streaming.replay import replay, replay_folders, replay_live
 from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 
@@ -28,13 +29,16 @@ def _in_step(batch: MicroBatch, wait: bool) -> DataFrame:
 
     A log that has no waiting or new row is behind the other, so nothing is released until it moves.
     """
-    rows = batch.rows.unionByName(batch.previous(batch.state("waiting"), batch.rows.schema))
+    waiting = batch.state("waiting")
+    if not wait and not Folder(batch.spark, waiting).exists():
+        return batch.rows
+    rows = batch.rows.unionByName(batch.previous(waiting, batch.rows.schema))
     reached = F.lit(True)
     if wait:
         ends = rows.groupBy("kind").agg(F.max("seq").alias("end"))
         frontier = batch.cache(ends.agg(F.when(F.count("*") == 2, F.min("end")))).scalar()
         reached = F.coalesce(F.col("seq") <= frontier, F.lit(False))
-    batch.replace(rows.where(~reached), batch.state("waiting"))
+    batch.replace(rows.where(~reached), waiting)
     return rows.where(reached)
 
 
@@ -75,7 +79,7 @@ def run_enricher(
 
 
 def enrich_purchases_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replay the purchase and profile logs, each at its own pace, through `run_enricher`, with restarts.
+    """Replay the purchase and profile logs in their shared order through `run_enricher`, with restarts.
 
     Returns both outputs as written: the `join_type` (`inner` or `left`), the purchase's `seq` and
     `record_key`, and the published text as `record_value`.
@@ -83,8 +87,7 @@ def enrich_purchases_stream(spark: SparkSession, data_dir: str, work_dir: str |
     locations = replay_folders(spark, work_dir, "purchases", "profiles", "inner", "left", "checkpoint")
     purchases, profiles, inner, left, _ = locations
     logs = {purchases: PURCHASES.read(spark, data_dir), profiles: PROFILES.read(spark, data_dir)}
-    for remaining in deliveries(logs, in_step=False):
-        run_enricher(spark, *locations, wait=remaining > 0)
+    replay(logs, partial(run_enricher, spark, *locations))
     outputs = {"inner": read_log(spark, inner, ENRICHED_SCHEMA), "left": read_log(spark, left, ENRICHED_SCHEMA)}
     return stack_named("join_type", outputs).drop("matched")
 
@@ -116,7 +119,7 @@ def run_snapshot_enricher(
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Enrich purchases from the table that `current_profiles` wrote, as it is when the query starts."""
-    profiles = read_table(spark, snapshot, "record_key STRING, record_value STRING")
+    profiles = read_table(spark, snapshot)
     return _run_lookups(spark, purchases, lambda _: profiles, output, checkpoint, options)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,50 +43,37 @@ def replay_folders(spark: SparkSession, work_dir: str | None, *names: str) -> li
     return [f"{work_dir}/{name}" for name in names]
 
 
-def _delivery_count(rows: DataFrame) -> int:
-    """At least two deliveries, and enough to keep each near `spark.logfold.deliveryRows` or below."""
+def _delivery_starts(rows: DataFrame) -> list[float]:
+    """Where the deliveries after the first begin: enough even cuts for `spark.logfold.deliveryRows`, one at least."""
     limit = int(rows.sparkSession.conf.get(DELIVERY_ROWS_SETTING, str(DEFAULT_DELIVERY_ROWS)))
-    return max(2, math.ceil(rows.count() / limit))
+    count = max(2, math.ceil(rows.count() / limit))
+    quantiles = rows.approxQuantile("position", [number / count for number in range(1, count)], 0.1 / count)
+    return sorted(set(quantiles)) or [0.0]
 
 
-def _delivery_number(rows: DataFrame, position: Column, count: int) -> Column:
-    """Which of `count` even deliveries a row belongs to. The last holds the highest position."""
-    position = position.cast("double")
-    shares = [number / count for number in range(1, count)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.1 / count)
-
-    def among(first: int, last: int) -> Column:
-        if first == last:
-            return F.lit(first)
-        middle = (first + last) // 2
-        return F.when(position < cuts[middle], among(first, middle)).otherwise(among(middle + 1, last))
-
-    return among(0, len(cuts))
-
-
-def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None, in_step: bool = True) -> Iterator[int]:
+def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None) -> Iterator[int]:
     """Append each log to its folder one delivery at a time, yielding how many are still to come.
 
-    Logs are cut by `seq` unless another `position` is given: all at the same points, or with
-    `in_step=False` each at its own. They are written once; a delivery only renames its part.
+    All logs are cut at the same points, by `seq` unless another `position` is given. They are written
+    once; a delivery only renames its part.
     """
     position = F.col("seq") if position is None else position
-    everything = stack(logs.values())
-    spark, count = everything.sparkSession, _delivery_count(everything)
-    shared = _delivery_number(everything, position, count) if in_step else None
+    placed = {folder: log.withColumn("position", position.cast("double")) for folder, log in logs.items()}
+    everything = stack(placed.values())
+    starts = _delivery_starts(everything)
+    cutter = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="position", outputCol="delivery")
 
     def stage_log(folder: str) -> StagedWrite:
-        delivery = shared if in_step else _delivery_number(logs[folder], position, count)
-        return stage(logs[folder].withColumn("delivery", delivery), folder, "delivery", **_DELIVERY_FORMAT)
-
-    staged = dict(zip(logs, run_together(spark, (partial(stage_log, folder) for folder in logs)), strict=True))
-    parts = {folder: set(files.partitions()) for folder, files in staged.items()}
-    for number in range(count):
-        part = f"delivery={number}"
-        for folder, files in staged.items():
-            if part in parts[folder]:
-                files.commit(f"{folder}/{part}", part)
-        yield count - number - 1
+        return stage(cutter.transform(placed[folder]).drop("position"), folder, "delivery", **_DELIVERY_FORMAT)
+
+    staged = run_together(everything.sparkSession, (partial(stage_log, folder) for folder in logs))
+    written = [set(files.partitions()) for files in staged]
+    for number in range(len(starts) + 1):
+        part = f"delivery={float(number)}"
+        for folder, files, parts in zip(logs, staged, written, strict=True):
+            if part in parts:
+                files.commit(f"{folder}/delivery-{number}", part)
+        yield len(starts) - number
 
 
 def crash_once(application: Callable[..., object], output: str) -> bool:

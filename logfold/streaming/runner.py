@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from logfold.session import session_settings
+from logfold.session import is_local, session_settings
 from logfold.sources.folders import Folder, StagedWrite
 from logfold.sources.keyed_table import FOLDERS_PER_MERGE
 from logfold.streaming.micro_batch import AfterCommit, BeforeCommit, MicroBatch
@@ -141,6 +141,9 @@ def _query_settings(spark: SparkSession, checkpoint: str, options: StreamOptions
         defaults |= LONG_RUNNING_DEFAULTS
     if Folder(spark, checkpoint).scheme() == "file":
         defaults |= PLAIN_FILE_DEFAULTS
+    if is_local(spark):
+        # Each partition has a state store of its own, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {name: spark.conf.get(name, default) for name, default in defaults.items()}
 
 

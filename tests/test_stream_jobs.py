@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logfold.operators import deliveries
 from logfold.plans.enrichment import ENRICHED_SCHEMA
+from logfold.plans.enrichment_sql import ENRICH_PURCHASES
 from logfold.sources import keyed_table
 from logfold.sources.datasets import ARCHIVE, LINES, LOG_SCHEMA, PROFILES, PURCHASES, TRANSACTIONS
 from logfold.sources.folders import StagedWrite
@@ -215,6 +216,22 @@ def test_a_waiting_enricher_does_not_depend_on_which_log_is_ahead(site, ahead):
     assert rows_of(site.log("inner")) == [row for row in examples.ENRICHED if row[-1]]
 
 
+def test_a_waiting_enricher_matches_the_backfill_however_the_logs_are_cut(site, awkward_data):
+    cuts = {PURCHASES: [0, 100, 110, None], PROFILES: [0, 20, 150, None]}
+    application = site.application(enrichment.run_enricher, PURCHASES.name, PROFILES.name, "inner", "left")
+    for part in range(3):
+        for log, bounds in cuts.items():
+            rows = sql_rows(f"SELECT * FROM {log.name}", awkward_data)
+            site.deliver(rows[bounds[part] : bounds[part + 1]], to=log.name)
+        application(wait=part < 2)
+    assert_matches_sql(site.log("left"), ENRICH_PURCHASES, awkward_data)
+
+
+def test_enriching_from_a_missing_snapshot_fails(site):
+    with pytest.raises(FileNotFoundError, match="No table"):
+        site.application(enrichment.run_snapshot_enricher, "in", "mistyped", "out")()
+
+
 def test_an_eager_enricher_uses_what_has_arrived(site):
     application = site.application(enrichment.run_eager_enricher, "purchases", "profiles", "table", "out")
     site.deliver([(2, "ada", "Tea")], to="purchases")
