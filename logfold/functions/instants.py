@@ -13,6 +13,9 @@ _EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # An ISO 8601 instant in UTC with up to nine fraction digits.
 INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?Z\z"
 
+# Options for writing and reading JSON without losing time: Spark's default format stops at milliseconds.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def instant(text: str) -> Column:
     """A timestamp literal from ISO 8601 text that names its zone."""

@@ -57,33 +57,39 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def weighted_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """PageRank as (node, score) over undirected (node, neighbour) links; a repeat adds weight.
-
-    Scores start at 1 and keep a mean of 1. Links from a node to itself are ignored. The links are
-    partitioned once, with those of hubs spread over tasks, so an iteration shuffles only scores.
-    """
+def _weighted_edges(links: DataFrame) -> DataFrame:
+    """Each link in both directions, with the number of times it occurs in either as its `weight`."""
     ends = ("node", "neighbour")
     weights = materialize(
         links.where(F.col("node") != F.col("neighbour"))
         .groupBy(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
         .agg(F.count("*").alias("weight"))
     )
-    edges = weights.union(weights.select("neighbour", "node", "weight"))
-    hubs = find_hot_keys(edges, ["node"], ["neighbour"])
-    salt, all_salts = (hubs.salt(["neighbour"]), F.explode(hubs.all_salts())) if hubs else (F.lit(0), F.lit(0))
-    keys = ["node", "salt"] if hubs else ["node"]
+    return weights.union(weights.select("neighbour", "node", "weight"))
+
 
+def weighted_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+    """PageRank as (node, score) over undirected (node, neighbour) links; a repeat adds weight.
+
+    Scores start at 1 and keep a mean of 1. Links from a node to itself are ignored. The links are
+    partitioned once, with those of hubs spread over tasks, so an iteration shuffles only scores.
+    """
+    edges, keys = _weighted_edges(links), ["node"]
     strength = F.sum("weight").alias("strength")
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     nodes = edges.groupBy("node").agg(strength, F.lit(1.0).alias("score"))
-    with cached(edges.withColumn("salt", salt).repartition(*keys).sortWithinPartitions(*keys)) as placed:
-        for left in reversed(range(iterations)):
+
+    hubs = find_hot_keys(edges, ["node"], ["neighbour"])
+    if hubs:
+        edges, keys = edges.withColumn("salt", hubs.salt(["neighbour"])), ["node", "salt"]
+    with cached(edges.repartition(*keys).sortWithinPartitions(*keys)) as placed:
+        for remaining in reversed(range(iterations)):
+            senders = nodes.withColumn("salt", F.explode(hubs.all_salts())) if hubs else nodes
             nodes = (
-                placed.join(nodes.withColumn("salt", all_salts), keys)
+                placed.join(senders, keys)
                 .groupBy(F.col("neighbour").alias("node"))
                 .agg((1 - damping + damping * inflow).alias("score"), strength)
             )
-            if left % _ITERATIONS_PER_CHECKPOINT == 0:
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 nodes = materialize(nodes)
     return nodes.select("node", "score")

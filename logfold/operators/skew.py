@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from logfold.functions.instants import EXACT_JSON_TIMES
 from logfold.session import cached, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.logfold.hotKeyRows"
@@ -70,7 +71,10 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class HotRanges(HotKeys):
-    """Hot keys with the ascending (key hash, order) points that cut them, each as JSON."""
+    """Hot keys with the ascending (key hash, order) points that cut them.
+
+    The points are kept as JSON, which turns any number of them, of any type, into one literal of a plan.
+    """
 
     order: Sequence[str]
     cuts: Sequence[str]
@@ -87,7 +91,8 @@ class HotRanges(HotKeys):
         point_list = ArrayType(found.schema["_point"].dataType)
         for level in reversed(range(len(self.cuts).bit_length())):
             half_range = 2**level
-            middles = F.from_json(F.lit(f"[{','.join(self.cuts[half_range - 1 :: 2 * half_range])}]"), point_list)
+            middle_cuts = ",".join(self.cuts[half_range - 1 :: 2 * half_range])
+            middles = F.from_json(F.lit(f"[{middle_cuts}]"), point_list, EXACT_JSON_TIMES)
             found = found.withColumn(name, 2 * piece + F.when(point >= F.get(middles, piece), 1).otherwise(0))
         return found.withColumn(name, F.when(point.isNotNull(), piece + 1).otherwise(0)).drop("_point")
 
@@ -105,7 +110,10 @@ class _Sample:
         self.points = rows.where(F.xxhash64(*keys, *order) % stride == 0).select(_point(keys, order).alias("point"))
 
     def hot_pieces(self) -> tuple[dict[int, int], int]:
-        """The whole pieces that each hot key fills, and the number of points in a piece."""
+        """The whole pieces that each hot key fills, and the number of points in a piece.
+
+        The rollup adds the sample's total under a null hash, so one job yields it with the largest keys.
+        """
         with_total = self.points.select("point._key_hash").rollup("_key_hash").count()
         large = with_total.where(F.col("count") >= self.fewest_per_piece)
         counts = dict(large.orderBy(F.desc("count"), "_key_hash").limit(self.most_pieces + 1).collect())
@@ -126,8 +134,14 @@ def cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         pieces, per_piece = sample.hot_pieces()
         if not pieces:
             return None
+        # Thinned to a fixed number of points per piece, even the hottest key's sample fits one task.
         spacing = min(per_piece, SAMPLES_PER_PIECE)
-        thinned = points.where(F.col("point._key_hash").isin(list(pieces))).sample(spacing / per_piece, seed=0)
-        ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("point._key_hash").orderBy("point")))
-        cuts = ranked.where(F.col("rank") % spacing == 0).select("point._key_hash", "rank", F.to_json("point"))
-        return HotRanges(keys, pieces, order, [point for _, _, point in sorted(cuts.collect())])
+        cuts = (
+            points.where(F.col("point._key_hash").isin(list(pieces)))
+            .sample(spacing / per_piece, seed=0)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("point._key_hash").orderBy("point")))
+            .where(F.col("rank") % spacing == 0)
+            .select("point._key_hash", "rank", F.to_json("point", EXACT_JSON_TIMES))
+            .collect()
+        )
+    return HotRanges(keys, pieces, order, [point for _, _, point in sorted(cuts)])

@@ -7,6 +7,7 @@ Records of different partitions are ordered by the time they were logged, then b
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from logfold.plans.colors import count_colors
 from logfold.plans.enrichment import enrich
 from logfold.plans.records import rejected, typed_transactions, valid
 from logfold.plans.words import count_words
-from logfold.session import materialize
+from logfold.session import materialize, run_together
 from logfold.sources.datasets import ARCHIVE
 from logfold.sources.outputs import publish, publish_all
 
@@ -109,6 +110,27 @@ def sequence_archive(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish(numbered, output_dir, partition_by="log").select(*RECORD_IDENTITY, "seq")
 
 
+def _rebuild(records: DataFrame, app: str) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """One application's outputs by name, as keyed text records, and any records that it cannot read."""
+
+    def log(topic: str) -> DataFrame:
+        return as_log(records.where(F.col("topic") == topic))
+
+    def keyed(rows: DataFrame, key: str, value: Column) -> DataFrame:
+        return rows.select(F.col(key).alias("record_key"), value.cast("string").alias("record_value"))
+
+    if app == "words":
+        return {app: keyed(count_words(log("lines")), "word", F.col("count"))}, []
+    if app == "colors":
+        return {app: keyed(count_colors(log("votes")), "color", F.col("count"))}, []
+    if app == "balances":
+        typed = materialize(typed_transactions(log("transactions")))
+        unreadable = rejected(typed).select("seq.*", "record_key", "record_value", "reject_reason")
+        return {app: keyed(total_balances(valid(typed)), "account", balance_value())}, [unreadable]
+    enriched = materialize(enrich(log("purchases"), log("profiles")).drop("seq"))
+    return {"left": enriched.drop("matched"), "inner": enriched.where("matched").drop("matched")}, []
+
+
 def replay_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, apps: Sequence[str] = APPS
 ) -> DataFrame:
@@ -121,26 +143,9 @@ def replay_archive(
     archive = ARCHIVE.read(spark, data_dir).where(F.col("topic").isin(topics_of(apps)))
     records = materialize(archive.distinct(), partition_by="topic")
 
-    def log(topic: str) -> DataFrame:
-        return as_log(records.where(F.col("topic") == topic))
-
-    def keyed(rows: DataFrame, key: str, value: Column) -> DataFrame:
-        return rows.select(F.col(key).alias("record_key"), value.cast("string").alias("record_value"))
-
-    outputs = {}
-    set_aside = [records.where(~is_decodable()).withColumn("reject_reason", F.lit("not_utf8"))]
-    if "words" in apps:
-        outputs["words"] = keyed(count_words(log("lines")), "word", F.col("count"))
-    if "colors" in apps:
-        outputs["colors"] = keyed(count_colors(log("votes")), "color", F.col("count"))
-    if "balances" in apps:
-        typed = materialize(typed_transactions(log("transactions")))
-        outputs["balances"] = keyed(total_balances(valid(typed)), "account", balance_value())
-        set_aside.append(rejected(typed).select("seq.*", "record_key", "record_value", "reject_reason"))
-    if "enricher" in apps:
-        enriched = materialize(enrich(log("purchases"), log("profiles")).drop("seq"))
-        outputs["left"] = enriched.drop("matched")
-        outputs["inner"] = enriched.where("matched").drop("matched")
-
+    outputs, set_aside = {}, [records.where(~is_decodable()).withColumn("reject_reason", F.lit("not_utf8"))]
+    for tables, unreadable in run_together(spark, (partial(_rebuild, records, app) for app in apps)):
+        outputs |= tables
+        set_aside += unreadable
     written = publish_all(outputs | {"quarantine": stack(set_aside)}, output_dir)
     return stack_named("output_name", {name: written[name] for name in outputs})

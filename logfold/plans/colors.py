@@ -107,6 +107,27 @@ def color_transitions(spark: SparkSession, data_dir: str, colors: Sequence[str]
     )
 
 
+def _switching_chain(moves: DataFrame, colors: Sequence[str]) -> DataFrame:
+    """One row, or none without votes: today's `shares`, and per color the chances of `inflows` from each."""
+    origin, target = F.col("from_color"), F.col("to_color")
+
+    def votes_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    def share(color: str) -> Column:
+        holders = votes_where(target == color) - votes_where(origin == color)
+        return F.try_divide(holders, votes_where(origin.isNull()))
+
+    def chance(old: str, new: str) -> Column:
+        observed = F.try_divide(votes_where((origin == old) & (target == new)), votes_where(origin == old))
+        return F.coalesce(observed, F.lit(float(old == new)))
+
+    shares = F.array(*map(share, colors))
+    inflows = F.array(*(F.array(*(chance(old, new) for old in colors)) for new in colors))
+    chain = moves.groupBy(origin, target).count().agg(shares.alias("shares"), inflows.alias("inflows"))
+    return chain.where(F.col("shares")[0].isNotNull())
+
+
 def color_share_forecast(
     spark: SparkSession, data_dir: str, steps: int = 20, colors: Sequence[str] = COLORS
 ) -> DataFrame:
@@ -116,34 +137,15 @@ def color_share_forecast(
     (today) to `steps`. A color that nobody has moved from keeps its users. One pass reduces the log to
     a count per pair of colors, and the chain is an expression over those few numbers.
     """
-    origin, target, votes = F.col("from_color"), F.col("to_color"), F.col("count")
-
-    def votes_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, votes).otherwise(0))
-
-    def chance(old: str, new: str) -> Column:
-        observed = F.try_divide(votes_where((origin == old) & (target == new)), votes_where(origin == old))
-        return F.coalesce(observed, F.lit(float(old == new)))
 
     def dot(left: Column, right: Column) -> Column:
         return sum(left[index] * right[index] for index in range(len(colors)))
 
-    def advance(history: Column, _: Column) -> Column:
-        return F.array_append(history, F.transform("inflows", lambda inflow: dot(inflow, F.element_at(history, -1))))
+    def add_step(history: Column, _: Column) -> Column:
+        latest = F.element_at(history, -1)
+        return F.array_append(history, F.transform("inflows", lambda inflow: dot(inflow, latest)))
 
-    users = votes_where(origin.isNull())
-    holders = [votes_where(target == color) - votes_where(origin == color) for color in colors]
-    chain = (
-        color_moves(VOTES.read(spark, data_dir), colors)
-        .groupBy(origin, target)
-        .count()
-        .agg(
-            users.alias("users"),
-            F.array(*(F.try_divide(count, users) for count in holders)).alias("start"),
-            F.array(*(F.array(*(chance(old, new) for old in colors)) for new in colors)).alias("inflows"),
-        )
-        .where(F.col("users") > 0)
-    )
-    history = F.aggregate(F.array_repeat(F.lit(0), steps), F.array("start").cast("array<array<double>>"), advance)
+    chain = _switching_chain(color_moves(VOTES.read(spark, data_dir), colors), colors)
+    history = F.aggregate(F.array_repeat(F.lit(0), steps), F.array("shares").cast("array<array<double>>"), add_step)
     by_color = F.explode(F.map_from_arrays(F.lit(list(colors)), "shares")).alias("color", "share")
     return chain.select(F.posexplode(history).alias("round_no", "shares")).select("round_no", by_color)

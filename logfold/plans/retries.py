@@ -54,7 +54,7 @@ def retry_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after a record its retries are sent, to judge how long consumers must remember ids.
+    """Measure how long after a record its retries are sent, to decide how long consumers must remember ids.
 
     Each retry belongs to the shortest of `HORIZONS` that covers its delay, or else to `longer`. Returns
     one row per `horizon` that has any: its `retries`, how many of them are `conflicting` because their

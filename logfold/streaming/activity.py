@@ -74,6 +74,12 @@ def purchase_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str |
     return read_sessions(spark, output)
 
 
+def _overdue_by_end_of(sessions: DataFrame, limit: timedelta) -> Column:
+    """Whether a session ended more than `limit` before the last of these did."""
+    (clock,) = sessions.agg(F.unix_micros(F.max("last_at"))).first()
+    return F.lit(False) if clock is None else F.col("last_at") < F.timestamp_micros(F.lit(clock - micros(limit)))
+
+
 def _silences(sessions: DataFrame, overdue: Column) -> DataFrame:
     """The pause after each session, provided that another follows or the last one is overdue."""
     resumed_at = F.lead("first_at").over(Window.partitionBy("record_key").orderBy("first_at"))
@@ -96,18 +102,11 @@ def run_idle_alerts(
     returns, and withdrawn if late activity falls inside it.
     """
 
-    def newest(rows: DataFrame, moment: str) -> Column:
-        return F.lit(rows.agg(F.unix_micros(F.max(moment))).first()[0]).cast("bigint")
-
-    def overdue_at(clock: Column) -> Column:
-        return F.col("last_at") < F.timestamp_micros(clock - micros(limit))
-
     def handle(batch: MicroBatch) -> None:
         sessions = batch.table(batch.state("sessions"), SESSION_KEYS, SESSION_SCHEMA)
         before, after = _revise_sessions(batch, sessions, limit)
-        old_clock = newest(sessions.versions(), "last_at")
-        new_clock = F.greatest(old_clock, newest(batch.rows, "sent_at"))
-        was_overdue, is_overdue = overdue_at(old_clock), overdue_at(new_clock)
+        was_overdue = _overdue_by_end_of(sessions.versions(), limit)
+        is_overdue = was_overdue | _overdue_by_end_of(after, limit)
 
         # A session that was not yet overdue is its account's last, as another would lie beyond the clock.
         fallen_due = _without(sessions.read(), "superseded").where(is_overdue & ~was_overdue)

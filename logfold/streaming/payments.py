@@ -71,6 +71,8 @@ def run_payment_matching(
         rows = batch.cache(batch.rows)
         in_reach = F.col("slot").between(*rows.agg(F.min("slot") - 1, F.max("slot") + 1).first())
 
+        # New payments reopen the stored purchases just before them. Those and the new purchases are then
+        # matched against all payments just after them, stored or new.
         new_payments = rows.where(F.col("amount").isNotNull())
         new_purchases = rows.where(F.col("amount").isNull()).withColumn("is_new", F.lit(True))
         reopened = _stored_near(matches, new_payments, -1, in_reach).withColumnRenamed("payment_seq", "stored_seq")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logfold.functions.instants import EXACT_JSON_TIMES
 from logfold.operators.combine import stack_named
 from logfold.operators.deliveries import new_deliveries, with_delivery_tallies
 from logfold.plans.archive import RECORD_IDENTITY, decoded_columns, is_decodable, topic_folder
@@ -25,9 +26,6 @@ ROUTED_SCHEMA = (
 )
 DAILY_LOG_SCHEMA = f"{LOG_SCHEMA}, sent_day DATE"
 
-# Spark's default JSON time format stops at milliseconds.
-_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 def run_router(
     spark: SparkSession,
@@ -71,7 +69,7 @@ def route_archive_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def export_json_lines(log: DataFrame, folder: str) -> None:
     """Add a log's records to a folder as JSON lines, in one subfolder per UTC day."""
-    log.select("*", sent_day()).write.mode("append").partitionBy("sent_day").options(**_JSON_TIMES).json(folder)
+    log.select("*", sent_day()).write.mode("append").partitionBy("sent_day").options(**EXACT_JSON_TIMES).json(folder)
 
 
 def run_json_ingest(
@@ -81,7 +79,7 @@ def run_json_ingest(
 
     A malformed line stops the query, since skipping it would lose a record unnoticed.
     """
-    reader = file_reader(spark, DAILY_LOG_SCHEMA, options).options(mode="FAILFAST", **_JSON_TIMES)
+    reader = file_reader(spark, DAILY_LOG_SCHEMA, options).options(mode="FAILFAST", **EXACT_JSON_TIMES)
     return run_appends(reader.json(folder), output, checkpoint, options)
 
 

@@ -45,6 +45,12 @@ def test_a_dominant_key_is_cut_into_even_consecutive_pieces(million_rows):
     assert placed.where("key <> 'hot' AND piece <> 0").isEmpty()
 
 
+def test_rows_that_share_one_instant_are_cut_by_the_next_column(million_rows):
+    tied = million_rows.withColumn("moment", F.timestamp_micros(F.lit(1_700_000_000_000_123)))
+    placed = cut_hot_keys(tied, [], ["moment", "seq"]).with_piece(tied, "piece")
+    assert placed.groupBy("piece").count().agg(F.max("count")).first()[0] < 1_000_000 / 16
+
+
 def test_a_dominant_key_is_salted_evenly(million_rows):
     hot = find_hot_keys(million_rows, ["key"], ["seq"])
     assert len(hot.pieces) == 1
