@@ -15,6 +15,7 @@ from logfold.operators.sessions import sessionize
 from logfold.plans.records import valid_purchases
 from logfold.sources.datasets import PURCHASES, TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
+from logfold.sources.outputs import publish
 from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.replay import replay, replay_folders
 from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
@@ -64,14 +65,17 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     return _without(sessions, "superseded").withColumnRenamed("events", "purchases")
 
 
-def purchase_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def purchase_sessions_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Replay the purchase log through `run_purchase_sessions`, with restarts.
 
-    Returns every session, open ones too: the buyer's `record_key`, `first_at`, `last_at` and its `purchases`.
+    Writes and returns a plain table of the sessions that stand at the end, open ones too: the buyer's
+    `record_key`, `first_at`, `last_at` and the number of `purchases`.
     """
     source, output, checkpoint = replay_folders(spark, work_dir, "purchases", "sessions", "checkpoint")
     replay({source: PURCHASES.read(spark, data_dir)}, partial(run_purchase_sessions, spark, source, output, checkpoint))
-    return read_sessions(spark, output)
+    return publish(read_sessions(spark, output), output_dir)
 
 
 def _overdue_by_end_of(sessions: DataFrame, limit: timedelta) -> Column:

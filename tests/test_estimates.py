@@ -70,6 +70,14 @@ def test_amount_quantiles(spark, data):
             assert sum(amount < quantile for amount in amounts[day]) <= (share + 0.002) * count + 1
 
 
+def test_quantiles_of_far_more_amounts_than_a_sketch_holds(spark, tmp_path):
+    count = 25 * estimates.QUANTILE_WIDTH
+    data = write_data_dir(tmp_path, {datasets.TRANSACTIONS: [(seq, "a", payment(seq)) for seq in range(count)]})
+    ((_, transactions, *quantiles),) = rows_of(estimates.approx_amount_quantiles(spark, data))
+    assert transactions == count
+    assert quantiles == pytest.approx([share * count for share in estimates.QUANTILES.values()], abs=0.002 * count)
+
+
 def test_a_quantile_keeps_all_64_bits(spark, tmp_path):
     data = write_data_dir(tmp_path, {datasets.TRANSACTIONS: [(1, "a", payment(2**60 + 1))]})
     assert rows_of(estimates.approx_amount_quantiles(spark, data).select("p99")) == [(2**60 + 1,)]

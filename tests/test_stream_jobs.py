@@ -115,6 +115,17 @@ def test_a_running_color_application_lowers_a_count_to_zero(site):
     assert site.published_counts() == [(0, "blue", 1), (0, "green", 1), (1, "blue", 0), (1, "red", 2)]
 
 
+def test_a_file_that_a_failed_task_left_in_the_stage_is_never_read(spark, site):
+    application = site.application(colors.run_favorite_color, "in", "stage", "out")
+    site.deliver(examples.VOTES[:1])
+    application()
+    site.deliver([(99, "orphan", "red")], to="stage")
+    site.deliver(examples.VOTES[1:2])
+    application()
+    assert rows_of(site.log("stage", LOG_SCHEMA).select("seq")) == [(1,), (2,)]
+    assert rows_of(read_counts(spark, site["out"], "color")) == [("blue", 1), ("green", 1)]
+
+
 @pytest.mark.parametrize("failing", ["out", "quarantine"])
 def test_a_crash_before_the_commit_shows_nothing_and_loses_nothing(spark, site, failing):
     application = site.application(balances.run_balances, "in", "out", "quarantine")
