@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logfold.functions.nulls import present
 from logfold.operators.ordered import running, total, with_previous
 from logfold.session import materialize
 
@@ -47,7 +48,7 @@ def regroup_count(changes: DataFrame, key: str, group: str, groups: Sequence[str
     by_group = F.map_from_arrays(F.array_distinct(F.lit(list(groups))), "last_seqs")
     return (
         members.select(F.array_max("last_seqs").alias("latest"), F.explode(by_group).alias(group, "seq"))
-        .dropna(subset="seq")
+        .where(present("seq"))
         .groupBy(group)
         .agg(F.count_if(F.col("seq") == F.col("latest")).alias("count"))
     )
@@ -70,7 +71,7 @@ def regroup_history(
     """
     moves = with_previous(changes.select(key, group, "seq"), [key], ["seq"], [group], opening=opening_groups)
     steps = moves.select("seq", F.posexplode(F.array(f"previous.{group}", group)).alias("sub", group))
-    steps = keep(steps.dropna(subset=group))
+    steps = keep(steps.where(present(group)))
     signed = F.when(F.col("sub") == 0, -1).otherwise(1)
     return running(steps, [group], ["seq", "sub"], {"count": total(signed)}, opening=opening_counts)
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logfold.functions.nulls import present
+
 # The most repeated identities that a micro-batch broadcasts, as hashes of 8 bytes each.
 MAX_BROADCAST_REPEATS = 2_000_000
 
@@ -22,7 +22,7 @@ def first_deliveries(rows: DataFrame, identity: Sequence[str], order: str = "seq
     reduced before the shuffle, so a storm of retries does not meet in one task. Each column is
     aggregated on its own, which lets Catalyst prune those that the caller does not use.
     """
-    anonymous = F.when(reduce(or_, (F.col(column).isNull() for column in identity)), F.col(order))
+    anonymous = F.when(~present(*identity), F.col(order))
     payload = [column for column in rows.columns if column not in (*identity, order)]
     firsts = rows.groupBy(*identity, anonymous.alias("_anonymous")).agg(
         F.min(order).alias(order),
@@ -41,7 +41,7 @@ def with_delivery_tallies(stream: DataFrame, identity: Sequence[str], counted: D
     `dropDuplicates`, this combines copies before the shuffle and lets the earliest copy win.
     `counted` is a cheaper stream of the same records to tally, such as the one before parsing.
     """
-    identified = (stream if counted is None else counted).dropna(subset=list(identity))
+    identified = (stream if counted is None else counted).where(present(*identity))
     tallies = identified.groupBy(*identity).agg(F.count("*").alias(_EVER))
     return stream.unionByName(tallies.where(F.col(_EVER) > 1), allowMissingColumns=True)
 
@@ -63,7 +63,7 @@ def new_deliveries(batch: DataFrame, identity: Sequence[str], order: str = "seq"
         is_new = F.col("_tally").isNull() | (F.col("_tally") == F.col("deliveries"))
         return firsts.where(is_new).drop(_EVER, "deliveries", "_tally")
 
-    repeated = batch.where(F.col(_EVER).isNotNull()).select(F.xxhash64(*identity).alias("_repeated"))
+    repeated = batch.where(present(_EVER)).select(F.xxhash64(*identity).alias("_repeated"))
     if repeated.count() > MAX_BROADCAST_REPEATS:
         return settled(batch)
     is_repeated = F.xxhash64(*identity) == F.col("_repeated")

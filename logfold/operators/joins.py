@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logfold.functions.nulls import present
 from logfold.operators.ordered import most_recent, running
 from logfold.operators.skew import find_hot_keys
 
@@ -60,7 +61,7 @@ def asof_join(
     """
     version = F.struct(*(column for column in changes.columns if column not in keys)).alias(name)
     event_turn = 1 if inclusive else -1
-    versions = changes.dropna(subset=list(keys)).select(*keys, *order, *ties, version, F.lit(0).alias(_TURN))
+    versions = changes.where(present(*keys)).select(*keys, *order, *ties, version, F.lit(0).alias(_TURN))
     log = events.withColumn(_TURN, F.lit(event_turn)).unionByName(versions, allowMissingColumns=True)
     if opening is not None:
         opening = opening.select(*keys, version)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logfold.functions.nulls import present
 from logfold.operators.changelog import latest_by_key, regroup_count, regroup_history
 from logfold.operators.ordered import with_previous
 from logfold.plans.records import COLORS, sent_day, valid_votes
@@ -100,7 +101,7 @@ def color_transitions(spark: SparkSession, data_dir: str, colors: Sequence[str]
     """
     return (
         color_moves(VOTES.read(spark, data_dir), colors)
-        .dropna(subset="from_color")
+        .where(present("from_color"))
         .groupBy("from_color", "to_color")
         .agg(F.count("*").alias("moves"), F.count_distinct("user_key").alias("users"))
         .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_color")))

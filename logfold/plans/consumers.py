@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import utc_date
+from logfold.functions.nulls import present
 from logfold.operators.combine import stack, stack_named
 from logfold.operators.joins import lookup_join
 from logfold.operators.ordered import highest, running, total, with_previous
@@ -92,12 +93,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     instants = ARCHIVE.read(spark, data_dir).groupBy(*PARTITION, F.col("logged_at").alias("moment"))
     ends = materialize(instants.agg((F.max("log_offset") + 1).alias("end")))
-    commits = COMMITS.read(spark, data_dir).dropna(subset="next_offset").withColumnRenamed("committed_at", "moment")
+    commits = COMMITS.read(spark, data_dir).where(present("next_offset")).withColumnRenamed("committed_at", "moment")
     # Records have no commit_id, so they sort before the commits of the same instant.
     timeline = running(stack([ends, commits]), PARTITION, ["moment", "commit_id"], {"end": highest(F.col("end"))})
     lag = F.greatest(F.col("end") - F.col("next_offset"), F.lit(0))
     return (
-        timeline.dropna(subset="commit_id")
+        timeline.where(present("commit_id"))
         .groupBy("app", "topic", utc_date(F.col("moment")).alias("commit_day"))
         .agg(
             F.count("*").alias("commits"),
@@ -124,7 +125,7 @@ def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     rewinds = materialize(went_back.select("commit_id", *READER, before.alias("from_offset"), after.alias("to_offset")))
 
     def ends_at(column: str, sign: int) -> DataFrame:
-        return rewinds.dropna(subset=column).withColumns({"log_offset": F.col(column), "sign": F.lit(sign)})
+        return rewinds.where(present(column)).withColumns({"log_offset": F.col(column), "sign": F.lit(sign)})
 
     records = materialize(ARCHIVE.read(spark, data_dir).select(*RECORD_IDENTITY).distinct())
     entries = stack([records, ends_at("from_offset", 1), ends_at("to_offset", -1)])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import micros, micros_between
+from logfold.functions.nulls import present
 from logfold.functions.payloads import enriched_text
 from logfold.operators.combine import stack
 from logfold.operators.joins import asof_join, lookup_join, next_join
@@ -75,7 +76,7 @@ def enrich_votes_with_profile(spark: SparkSession, data_dir: str, colors: Sequen
     """
     votes = valid_votes(VOTES.read(spark, data_dir), colors)
     rekeyed = votes.select("seq", F.col("user_key").alias("record_key"), "color")
-    matched = with_profile(rekeyed, PROFILES.read(spark, data_dir)).dropna(subset="profile")
+    matched = with_profile(rekeyed, PROFILES.read(spark, data_dir)).where(present("profile"))
     return matched.withColumnRenamed("record_key", "user_key")
 
 

@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from logfold.functions.nulls import present
 from logfold.operators.combine import stack, stack_named
 from logfold.plans.records import daily_tokens, sent_day, valid_transactions, valid_votes
 from logfold.sources.datasets import KEYED_LOGS, LINES, PURCHASES, TRANSACTIONS, VOTES
@@ -56,7 +57,7 @@ def approx_active_users(spark: SparkSession, data_dir: str, output_dir: str | No
     A user, lower-cased, is active on a day with a valid vote or any keyed record of theirs. Stores one
     HyperLogLog sketch per day, and returns each `active_day` with its `daily_users` and `weekly_users`.
     """
-    keyed = stack(log.read(spark, data_dir) for log in (TRANSACTIONS, PURCHASES)).dropna(subset="record_key")
+    keyed = stack(log.read(spark, data_dir) for log in (TRANSACTIONS, PURCHASES)).where(present("record_key"))
     activity = stack([valid_votes(VOTES.read(spark, data_dir)), keyed.withColumn("user_key", F.lower("record_key"))])
     sketch = F.hll_sketch_agg(_sketch_item("user_key"), SKETCH_BITS)
     shards = _sharded_by(activity, sent_day()).agg(sketch.alias("sketch"))
@@ -70,7 +71,7 @@ def approx_active_users(spark: SparkSession, data_dir: str, output_dir: str | No
             F.max(own_day).alias("daily_users"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("weekly_users"),
         )
-        .dropna(subset="daily_users")
+        .where(present("daily_users"))
     )
 
 
@@ -80,7 +81,7 @@ def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per `left_log` and `right_log`: the estimated `left_keys`, `right_keys` and `shared_keys`.
     Each log is reduced to one theta sketch, and sketches are intersected in place of a join.
     """
-    logs = {log.name: log.read(spark, data_dir).select("record_key").dropna() for log in KEYED_LOGS}
+    logs = {log.name: log.read(spark, data_dir).select("record_key").where(present("record_key")) for log in KEYED_LOGS}
     sketch = F.theta_sketch_agg(_sketch_item("record_key"), SKETCH_BITS)
     shards = _sharded_by(stack_named("log_name", logs), "log_name").agg(sketch.alias("sketch"))
 

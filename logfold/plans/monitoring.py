@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import micros_between, utc_date
+from logfold.functions.nulls import present
 from logfold.functions.text import has_tokens
 from logfold.operators.combine import stack_named
 from logfold.operators.deliveries import first_deliveries
@@ -105,7 +106,7 @@ def hot_keys(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     keys = {
         LINES.name: line_tokens(LINES.read(spark, data_dir)).select(F.col("word").alias("record_key")),
         VOTES.name: valid_votes(VOTES.read(spark, data_dir)).select(F.col("user_key").alias("record_key")),
-    } | {log.name: log.read(spark, data_dir).select("record_key").dropna() for log in KEYED_LOGS}
+    } | {log.name: log.read(spark, data_dir).select("record_key").where(present("record_key")) for log in KEYED_LOGS}
     counts = stack_named("log_name", keys).groupBy("log_name", "record_key").agg(F.count("*").alias("records"))
     totals = counts.groupBy("log_name").agg(F.sum("records").alias("total"))
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import micros, micros_between
+from logfold.functions.nulls import present
 from logfold.functions.profiles import fields
 from logfold.operators.changelog import latest_by_key
 from logfold.operators.ordered import running, total, with_previous
@@ -38,7 +39,7 @@ def current_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Returns each `record_key` whose latest change is not a delete, with that change's `record_value` and `seq`.
     """
-    return publish(last_changes(PROFILES.read(spark, data_dir)).dropna(subset="record_value"), output_dir)
+    return publish(last_changes(PROFILES.read(spark, data_dir)).where(present("record_value")), output_dir)
 
 
 def compact_profile_log(
@@ -74,7 +75,7 @@ def profile_versions(spark: SparkSession, data_dir: str, output_dir: str | None
     bounds = numbered.select("*", F.posexplode(F.array(started_version, ended_version)).alias("is_end", "version_no"))
     is_end = F.col("is_end") == 1
     versions = (
-        bounds.dropna(subset="version_no")
+        bounds.where(present("version_no"))
         .groupBy("record_key", "version_no")
         .agg(
             F.min("seq").alias("from_seq"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.instants import parse_instant, utc_date
 from logfold.functions.json_values import JsonObject, read_object
+from logfold.functions.nulls import present
 from logfold.functions.text import tokens, words
 from logfold.operators.deliveries import first_deliveries
 
@@ -48,7 +49,7 @@ def adjacent_words(lines: DataFrame) -> DataFrame:
     """One row per two consecutive words of a line: `word` and `next_word`."""
     listed = lines.select(words(F.col("record_value")).alias("words"))
     placed = listed.select("words", F.posexplode_outer("words").alias("pos", "word"))
-    return placed.select("word", F.get("words", F.col("pos") + 1).alias("next_word")).dropna()
+    return placed.select("word", F.get("words", F.col("pos") + 1).alias("next_word")).where(present("next_word"))
 
 
 def vote_user() -> Column:
@@ -131,7 +132,7 @@ def typed_transactions(log: DataFrame) -> DataFrame:
 
 def rejected(typed: DataFrame) -> DataFrame:
     """The unreadable rows of a parsed log, with their raw value and `reject_reason`."""
-    return typed.where(F.col("reject_reason").isNotNull()).drop("name", "amount", "time")
+    return typed.where(present("reject_reason")).drop("name", "amount", "time")
 
 
 def valid(typed: DataFrame) -> DataFrame:
@@ -157,9 +158,9 @@ def booked_transactions(log: DataFrame) -> DataFrame:
 
 def profile_changes(profiles: DataFrame) -> DataFrame:
     """The profile records that have a key. A null value deletes the user."""
-    return profiles.where(F.col("record_key").isNotNull())
+    return profiles.where(present("record_key"))
 
 
 def valid_purchases(purchases: DataFrame) -> DataFrame:
     """The purchases that have both a buyer and a product."""
-    return purchases.where(F.col("record_key").isNotNull() & F.col("record_value").isNotNull())
+    return purchases.where(present("record_key", "record_value"))

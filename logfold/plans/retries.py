@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import micros, micros_between
+from logfold.functions.nulls import present
 from logfold.operators.deliveries import first_deliveries
 from logfold.operators.joins import lookup_join
 from logfold.plans.balances import total_balances
@@ -62,7 +63,7 @@ def retry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key, value = F.col("record_key"), F.col("record_value")
     content = F.xxhash64(key.isNull(), key, value.isNull(), value).alias("content")
-    log = TRANSACTIONS.read(spark, data_dir).dropna(subset="record_id").select("record_id", "seq", "sent_at", content)
+    log = TRANSACTIONS.read(spark, data_dir).where(present("record_id")).select("record_id", "seq", "sent_at", content)
     repeated = first_deliveries(log, ["record_id"]).where(F.col("deliveries") > 1)
     firsts = repeated.select("record_id", F.struct("seq", "sent_at", "content").alias("first"))
     retries = lookup_join(log, materialize(firsts), ["record_id"]).where(F.col("seq") > F.col("first.seq"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfold.functions.nulls import present
 from logfold.functions.profiles import mail_address
 from logfold.operators.combine import stack, stack_named
 from logfold.operators.graph import connected_components
@@ -56,7 +57,7 @@ def linked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     address = mail_address(F.col("record_value")).alias("address")
     holdings = materialize(changes.select(F.col("record_key").alias("node"), address).distinct())
 
-    holders = holdings.dropna(subset="address")
+    holders = holdings.where(present("address"))
     least_holders = holders.groupBy("address").agg(F.min("node").alias("neighbour"))
     members = connected_components(lookup_join(holders, least_holders, ["address"], spread_by=["node"]))
 

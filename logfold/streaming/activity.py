@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.instants import micros
+from logfold.functions.nulls import present
 from logfold.operators.changelog import table_changes
 from logfold.operators.sessions import sessionize
 from logfold.plans.records import valid_purchases
@@ -119,8 +120,8 @@ def run_idle_alerts(
         revisions = table_changes(old_alerts, new_alerts, SILENCE_KEYS, removed="withdrawn")
         batch.upsert(revisions, batch.table(output, SILENCE_KEYS, SILENCE_SCHEMA))
 
-    activity = open_log(spark, source, TRANSACTIONS.schema, options).select("record_key", "sent_at").dropna()
-    return run_batches(activity, handle, checkpoint, options)
+    activity = open_log(spark, source, TRANSACTIONS.schema, options).where(present("record_key"))
+    return run_batches(activity.select("record_key", "sent_at"), handle, checkpoint, options)
 
 
 def read_idle_alerts(spark: SparkSession, output: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logfold.functions.nulls import present
 from logfold.functions.payloads import decode_count, encode_count
 from logfold.operators.changelog import latest_by_key, newer_changes
 from logfold.operators.combine import add_up
@@ -38,7 +39,7 @@ def run_group_counts(changes: DataFrame, output: str, checkpoint: str, options:
     """
 
     def steps(rows: DataFrame, group: str, step: int) -> DataFrame:
-        return rows.select(F.col(group).alias("record_key"), F.lit(step).alias("step")).dropna()
+        return rows.where(present(group)).select(F.col(group).alias("record_key"), F.lit(step).alias("step"))
 
     def handle(batch: MicroBatch) -> None:
         members = batch.table(batch.state("members"), ["member"], changes.schema)

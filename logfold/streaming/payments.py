@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.instants import micros, period_number
+from logfold.functions.nulls import present
 from logfold.operators.combine import stack
 from logfold.operators.joins import lookup_join, next_join
 from logfold.plans.records import valid_purchases, valid_transactions
@@ -73,7 +74,7 @@ def run_payment_matching(
 
         # New payments reopen the stored purchases just before them. Those and the new purchases are then
         # matched against all payments just after them, stored or new.
-        new_payments = rows.where(F.col("amount").isNotNull())
+        new_payments = rows.where(present("amount"))
         new_purchases = rows.where(F.col("amount").isNull()).withColumn("is_new", F.lit(True))
         reopened = _stored_near(matches, new_payments, -1, in_reach).withColumnRenamed("payment_seq", "stored_seq")
         unsettled = batch.cache(stack([new_purchases, reopened]).drop("amount"))

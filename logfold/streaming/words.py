@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logfold.functions.nulls import present
 from logfold.operators.frequent import SUMMARY_SCHEMA, frequent_items, merge_summary
 from logfold.operators.ranking import top_per_key
 from logfold.plans.records import daily_words
@@ -80,7 +81,7 @@ def run_word_history(
 
     def handle(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)
-        new_lines, totals = rows.where(F.col("word").isNull()), rows.dropna(subset="word").select("word", "count")
+        new_lines, totals = rows.where(F.col("word").isNull()), rows.where(present("word")).select("word", "count")
         added = count_words(new_lines).withColumnRenamed("count", "added")
         opening = totals.join(added, "word").select("word", (F.col("count") - F.col("added")).alias("count"))
         batch.append(word_revisions(new_lines, opening), output)
