@@ -13,6 +13,10 @@ _EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # An ISO 8601 instant in UTC with up to nine fraction digits.
 INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?Z\z"
 
+# Other ways in which senders write a time: with a space, an offset or no zone, and as epoch milliseconds.
+_LOOSE_INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)?\z"
+_EPOCH_MILLIS_PATTERN = r"\A\d{13}\z"
+
 # Options for writing and reading JSON without losing time: Spark's default format stops at milliseconds.
 EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -54,6 +58,13 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(INSTANT_PATTERN), to_the_millisecond)
 
 
+def parse_loose_instant(text: Column) -> Column:
+    """Like `parse_instant`, for the other forms that senders are known to use. No zone means UTC."""
+    zoned = F.when(text.rlike(r"(?:Z|[+-]\d\d:\d\d)\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    from_clock = F.when(text.rlike(_LOOSE_INSTANT_PATTERN), F.unix_millis(zoned.try_cast("timestamp")))
+    return F.timestamp_millis(from_clock.when(text.rlike(_EPOCH_MILLIS_PATTERN), text.cast("bigint")))
+
+
 def format_instant(moment: Column) -> Column:
     """ISO 8601 text in UTC with three fraction digits, or none on a whole second."""
     seconds = period_number(moment, timedelta(seconds=1))

@@ -1,4 +1,4 @@
-"""The read positions that applications saved: taking over from them, and how they kept up.
+"""The read positions that applications saved: taking over from them, trimming behind them, and how they kept up.
 
 A commit names the first offset of a partition that its application has not processed. The one with
 the highest id stands, even if it moved back, and a null offset clears the position.
@@ -6,15 +6,19 @@ the highest id stands, even if it moved back, and a null offset clears the posit
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.instants import utc_date
+from logfold.functions.instants import micros, micros_between, utc_date
 from logfold.functions.nulls import present
+from logfold.operators.changelog import latest_by_key
 from logfold.operators.combine import stack, stack_named
 from logfold.operators.joins import lookup_join
 from logfold.operators.ordered import highest, running, total, with_previous
-from logfold.plans.archive import APP_TOPICS, APPS, PARTITION, RECORD_IDENTITY, topics_of
+from logfold.plans.archive import APP_TOPICS, APPS, PARTITION, RECORD_IDENTITY, topic_folder, topics_of
 from logfold.session import materialize, scratch_dir
 from logfold.sources.datasets import ARCHIVE, COMMITS
 from logfold.sources.outputs import append_batch, next_version, publish, read_log, read_table
@@ -82,6 +86,35 @@ def resume_from_commits(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish(_positions_after(starts, stack_named("app", written)), positions_dir)
 
 
+def trim_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retention: timedelta = timedelta(days=14),
+    keep_topics: Sequence[str] = ("profiles",),
+) -> DataFrame:
+    """Write a copy of the archive without the records that are both old and no longer awaited.
+
+    A record stays, once, if it was logged within `retention` of the newest, if its application has yet to
+    process it, or if its topic is one of `keep_topics`, whose whole history lookups need. Returns per
+    `topic` and `partition_id` the rows `removed`, and those `kept` as counted from the written copy.
+    """
+    archive = ARCHIVE.read(spark, data_dir)
+    positions = latest_by_key(COMMITS.read(spark, data_dir), READER, ["commit_id"])
+    starts = materialize(start_offsets(archive.where(F.col("topic").isin(topics_of(APPS))), positions))
+
+    age = micros_between(F.col("logged_at"), archive.select(F.max("logged_at")).scalar())
+    is_retained = (age <= micros(retention)) | F.col("topic").isin(list(keep_topics))
+    awaited = pending_records(archive.where(~is_retained), starts).drop("app")
+    kept = archive.where(is_retained).distinct().unionByName(awaited)
+    copy = publish(kept.withColumn("log", topic_folder()), output_dir, partition_by="log")
+
+    before = archive.groupBy(*PARTITION).agg(F.count("*").alias("rows"))
+    after = copy.groupBy(*PARTITION).agg(F.count("*").alias("kept"))
+    counts = before.join(after, list(PARTITION), "left").fillna(0, "kept")
+    return counts.select(*PARTITION, (F.col("rows") - F.col("kept")).alias("removed"), "kept")
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each application was behind its topics, day by day.
 

@@ -17,6 +17,18 @@ FROM topic_archive JOIN readers USING (topic) LEFT JOIN positions USING (app, to
 GROUP BY app, topic, partition_id, saved
 """
 
+TRIM_ARCHIVE = f"""
+WITH starts AS ({RESUME_FROM_COMMITS}),
+counts AS (
+    SELECT topic, partition_id, count(*) AS all_rows, count(DISTINCT log_offset) FILTER (
+        topic = 'profiles' OR log_offset >= start_offset
+        OR {utc("logged_at")} >= (SELECT max({utc("logged_at")}) FROM topic_archive) - INTERVAL 14 DAY
+    ) AS kept
+    FROM topic_archive LEFT JOIN starts USING (topic, partition_id) GROUP BY topic, partition_id
+)
+SELECT topic, partition_id, all_rows - kept AS removed, kept FROM counts
+"""
+
 CONSUMER_LAG = f"""
 WITH lags AS (
     SELECT c.commit_id, c.app, c.topic, CAST({utc("c.committed_at")} AS DATE) AS commit_day,

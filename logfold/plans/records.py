@@ -72,7 +72,7 @@ def valid_votes(votes: DataFrame, colors: Sequence[str] = COLORS) -> DataFrame:
 
 
 @cache
-def _payload(with_name: bool) -> Column:
+def transaction_payload(with_name: bool) -> Column:
     """A struct of the value's name, amount and unparsed time; null if the value is no JSON object.
 
     A value in the senders' usual layout is cut at its quotes, which is cheaper than the JSON parser
@@ -116,7 +116,8 @@ def parse_transactions(log: DataFrame, with_name: bool = True) -> DataFrame:
     `no_amount` and `bad_time` (no real UTC instant). An amount of any kind is accepted and coerced
     to a whole number. Without `with_name`, the name is not read and stays null.
     """
-    parsed = log.withColumn("_payload", _payload(with_name)).withColumn("_time", parse_instant(F.col("_payload.time")))
+    with_payload = log.withColumn("_payload", transaction_payload(with_name))
+    parsed = with_payload.withColumn("_time", parse_instant(F.col("_payload.time")))
     # Catalyst would copy the parsing into every filter on its outcome, but it stops at a generator.
     return parsed.select(*log.columns, F.inline(F.array(_verdict())))
 

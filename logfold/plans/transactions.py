@@ -1,17 +1,27 @@
-"""Typing the transaction log, and flagging its outliers."""
+"""Typing the transaction log, salvaging its rejects, and flagging records that look wrong."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfold.functions.instants import parse_loose_instant
+from logfold.functions.nulls import present
+from logfold.functions.payloads import transaction_json
 from logfold.operators.combine import stack
+from logfold.operators.deliveries import first_deliveries
 from logfold.operators.joins import lookup_join
 from logfold.operators.ranking import lower_medians
-from logfold.plans.records import parse_transactions, rejected, valid_transactions
+from logfold.plans.records import (
+    parse_transactions,
+    rejected,
+    transaction_payload,
+    typed_transactions,
+    valid_transactions,
+)
 from logfold.session import cached, materialize
 from logfold.sources.datasets import TRANSACTIONS
-from logfold.sources.outputs import publish_all
+from logfold.sources.outputs import publish, publish_all
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,6 +39,39 @@ def ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     return stack(tables.values()).select("seq", "account", "name", "amount", "time", "reject_reason")
 
 
+def salvage_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair the transactions that were rejected only for writing their time in another form.
+
+    Writes and returns them as clean records, ready to be sent again: the original `seq`, `record_key` and
+    the repaired `record_value`. Retries and null keys are left out. Send them under new record ids, as
+    their own were used up.
+    """
+    firsts = first_deliveries(typed_transactions(TRANSACTIONS.read(spark, data_dir)), ["record_id"])
+    repaired = transaction_json(F.col("record_key"), F.col("payload.amount"), F.col("time"))
+    records = (
+        firsts.where(present("record_key") & (F.col("reject_reason") == "bad_time"))
+        .withColumn("payload", transaction_payload(with_name=False))
+        .withColumn("time", parse_loose_instant(F.col("payload.time")))
+        .where(present("time"))
+        .select("seq", "record_key", repaired.alias("record_value"))
+    )
+    return publish(records, output_dir)
+
+
+def misrouted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the money that was booked to one account while its payload names another.
+
+    Balances go by a record's key, so a sender that sets the wrong key is never noticed there. Returns one
+    row per `account` and differing `name`: the booked `transactions`, their `total` and the `last_seq`.
+    """
+    firsts = first_deliveries(parse_transactions(TRANSACTIONS.read(spark, data_dir)), ["record_id"])
+    return (
+        firsts.where(F.col("name") != F.col("record_key"))
+        .groupBy(F.col("record_key").alias("account"), "name")
+        .agg(F.count("*").alias("transactions"), F.sum("amount").alias("total"), F.max("seq").alias("last_seq"))
+    )
+
+
 def _distance_from_typical() -> Column:
     """Two 64-bit amounts can lie further apart than 64 bits hold."""
     return F.abs(F.col("amount").cast("decimal(20,0)") - F.col("typical"))

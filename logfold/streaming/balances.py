@@ -20,6 +20,7 @@ from logfold.streaming.replay import replay, replay_folders
 from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 BALANCE_RECORD_SCHEMA = "record_key STRING, record_value STRING"
+OVERDRAFT_ALERT_SCHEMA = "seq BIGINT, account STRING, alert STRING, balance BIGINT"
 LEADERBOARD_SCHEMA = "place INT, account STRING, balance BIGINT"
 
 
@@ -70,6 +71,16 @@ def exactly_once_balance(spark: SparkSession, data_dir: str, work_dir: str | Non
     return read_balances(spark, output)
 
 
+def _continue_ledgers(batch: MicroBatch, quarantine: str) -> DataFrame:
+    """Book a batch, bring the stored balances up to date, and return its ledger entries."""
+    accounts = batch.table(batch.state("accounts"), ["account"], BALANCE_SCHEMA)
+    transactions = batch.cache(book(batch, batch.cache(batch.rows), quarantine))
+    added = batch.cache(total_balances(transactions))
+    opening = batch.cache(accounts.lookup(added))
+    batch.upsert(combine_balances(opening, added), accounts)
+    return ledger(transactions, opening)
+
+
 def run_balance_history(
     spark: SparkSession,
     source: Source,
@@ -84,12 +95,7 @@ def run_balance_history(
     """
 
     def handle(batch: MicroBatch) -> None:
-        accounts = batch.table(batch.state("accounts"), ["account"], BALANCE_SCHEMA)
-        transactions = batch.cache(book(batch, batch.cache(batch.rows), quarantine))
-        added = batch.cache(total_balances(transactions))
-        opening = batch.cache(accounts.lookup(added))
-        batch.append(_balance_records(ledger(transactions, opening), "seq"), output)
-        batch.upsert(combine_balances(opening, added), accounts)
+        batch.append(_balance_records(_continue_ledgers(batch, quarantine), "seq"), output)
 
     return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
 
@@ -106,6 +112,40 @@ def balance_history_stream(spark: SparkSession, data_dir: str, work_dir: str | N
     return read_log(spark, output, f"seq BIGINT, {BALANCE_RECORD_SCHEMA}")
 
 
+def run_overdraft_alerts(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    quarantine: str,
+    checkpoint: str,
+    options: StreamOptions = CATCH_UP,
+) -> StreamingQuery:
+    """Append an alert whenever a transaction takes an account below zero, or back out of it.
+
+    Every ledger entry is looked at, so a dip that is made good within one batch is reported too.
+    """
+    overdrawn, was_overdrawn = F.col("balance") < 0, F.col("balance") < F.col("amount")
+    alert = F.when(overdrawn, "overdrawn").otherwise("recovered").alias("alert")
+
+    def handle(batch: MicroBatch) -> None:
+        crossings = _continue_ledgers(batch, quarantine).where(overdrawn != was_overdrawn)
+        batch.append(crossings.select("seq", "account", alert, "balance"), output)
+
+    return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
+
+
+def overdraft_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Replay the transaction log through `run_overdraft_alerts`, with restarts.
+
+    Returns every `alert`, `overdrawn` or `recovered`, with the transaction's `seq`, its `account` and the
+    `balance` after it.
+    """
+    locations = replay_folders(spark, work_dir, "transactions", "alerts", "quarantine", "checkpoint")
+    source, output, *_ = locations
+    replay({source: TRANSACTIONS.read(spark, data_dir)}, partial(run_overdraft_alerts, spark, *locations))
+    return read_log(spark, output, OVERDRAFT_ALERT_SCHEMA)
+
+
 def run_top_balances(
     spark: SparkSession,
     source: Source,

@@ -46,6 +46,12 @@ WITH {TRANSACTIONS}
 SELECT seq, account AS record_key, {BALANCE_TEXT} AS record_value FROM ledger
 """
 
+OVERDRAFT_ALERTS_STREAM = f"""
+WITH {TRANSACTIONS}
+SELECT seq, account, if(balance < 0, 'overdrawn', 'recovered') AS alert, balance
+FROM ledger QUALIFY (balance < 0) <> (lag(balance, 1, 0) OVER (PARTITION BY account ORDER BY seq) < 0)
+"""
+
 TOP_BALANCES_STREAM = f"""
 WITH {TRANSACTIONS}
 SELECT CAST(row_number() OVER (ORDER BY balance DESC, account) AS INT) AS place, account, balance

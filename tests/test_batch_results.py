@@ -51,6 +51,7 @@ EXPECTED = {
     consumers.commit_rewinds: consumers_sql.COMMIT_REWINDS,
     consumers.consumer_lag: consumers_sql.CONSUMER_LAG,
     consumers.resume_from_commits: consumers_sql.RESUME_FROM_COMMITS,
+    consumers.trim_archive: consumers_sql.TRIM_ARCHIVE,
     enrichment.enrich_purchases: enrichment_sql.ENRICH_PURCHASES,
     enrichment.enrich_votes_with_profile: enrichment_sql.ENRICH_VOTES_WITH_PROFILE,
     enrichment.enrichment_audit: enrichment_sql.ENRICHMENT_AUDIT,
@@ -75,6 +76,8 @@ EXPECTED = {
     retries.retry_delays: retries_sql.RETRY_DELAYS,
     retries.retry_overcount: retries_sql.RETRY_OVERCOUNT,
     transactions.ingest_transactions: transactions_sql.INGEST_TRANSACTIONS,
+    transactions.misrouted_transactions: transactions_sql.MISROUTED_TRANSACTIONS,
+    transactions.salvage_transactions: transactions_sql.SALVAGE_TRANSACTIONS,
     transactions.unusual_amounts: transactions_sql.UNUSUAL_AMOUNTS,
     users.erase_deleted_users: users_sql.ERASE_DELETED_USERS,
     users.linked_users: users_sql.LINKED_USERS,

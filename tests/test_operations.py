@@ -1,13 +1,19 @@
-"""Worked examples for the jobs that inspect retries, read positions and partitioning."""
+"""Worked examples for the jobs that look after rejects, retries, read positions and partitioning.
+
+The damaged records are made up for the tests.
+"""
 
 from logfold.plans.archive import replay_archive
-from logfold.plans.consumers import commit_rewinds, consumer_lag, resume_from_commits
+from logfold.plans.consumers import commit_rewinds, consumer_lag, resume_from_commits, trim_archive
 from logfold.plans.consumers_sql import RESUME_FROM_COMMITS
 from logfold.plans.enrichment import lookup_races
 from logfold.plans.partitioning import copartition_topics, split_keys
 from logfold.plans.retries import retry_delays
+from logfold.plans.transactions import salvage_transactions
+from logfold.plans.transactions_sql import SALVAGE_TRANSACTIONS
 from logfold.sources.datasets import ARCHIVE, COMMITS, PROFILES, PURCHASES, TRANSACTIONS
-from tests.support import START, assert_matches_sql, at, rows_of, write_data_dir
+from logfold.sources.outputs import read_table
+from tests.support import START, assert_matches_sql, at, payment, rows_of, write_data_dir
 
 LINES = [("lines", 0, offset, at(minutes=offset)) for offset in (3, 4, 4, 7, 9)]
 
@@ -34,6 +40,25 @@ def test_a_takeover_gives_the_same_without_a_broadcast(spark, awkward_data, monk
     assert_matches_sql(resume_from_commits(spark, awkward_data), RESUME_FROM_COMMITS, awkward_data)
 
 
+def test_trimming_keeps_old_records_that_are_still_awaited(spark, tmp_path):
+    others = [("profiles", 0, 1), ("unread", 0, 1), ("unread", 0, 2, at(days=15))]
+    data = write_data_dir(tmp_path / "data", {ARCHIVE: LINES + others, COMMITS: [commit(1, 7)]})
+    counts = trim_archive(spark, data, str(tmp_path / "trimmed"))
+    assert rows_of(counts) == [("lines", 0, 3, 2), ("profiles", 0, 0, 1), ("unread", 0, 1, 1)]
+    copy = read_table(spark, str(tmp_path / "trimmed")).select("topic", "log_offset")
+    assert rows_of(copy) == [("lines", 7), ("lines", 9), ("profiles", 1), ("unread", 2)]
+
+
+def test_times_in_other_forms_are_salvaged_once(spark, tmp_path):
+    times = ["2024-03-10 02:30:00", "2024-03-10T04:00:00+01:30", 1710037800000, "pending", "2023-02-29 00:00:00"]
+    log = [(seq, "a", payment("7", time), START, seq) for seq, time in enumerate(times)]
+    data = write_data_dir(tmp_path, {TRANSACTIONS: [*log, (9, *log[0][1:])]})
+    salvaged = salvage_transactions(spark, data)
+    clean = '{"name":"a","amount":7,"time":"2024-03-10T02:30:00Z"}'
+    assert rows_of(salvaged) == [(seq, "a", clean) for seq in range(3)]
+    assert_matches_sql(salvaged, SALVAGE_TRANSACTIONS, data)
+
+
 def test_retries_are_timed_from_the_first_delivery(spark, tmp_path):
     deliveries = [("a", "x", 0, 7), ("a", "x", 60, 7), ("a", "y", 61, 7), (None, "x", 99, 7), ("a", "x", 5, None)]
     log = [(seq, key, value, at(seconds=second), id_) for seq, (key, value, second, id_) in enumerate(deliveries)]

@@ -32,6 +32,7 @@ EXPECTED = {
     backfill.backfill_then_stream_counts: results_sql.BACKFILL_THEN_STREAM_COUNTS,
     balances.balance_history_stream: results_sql.BALANCE_HISTORY_STREAM,
     balances.exactly_once_balance: results_sql.EXACTLY_ONCE_BALANCE,
+    balances.overdraft_alerts_stream: results_sql.OVERDRAFT_ALERTS_STREAM,
     balances.top_balances_stream: results_sql.TOP_BALANCES_STREAM,
     booking.book_transactions_stream: results_sql.BOOK_TRANSACTIONS_STREAM,
     color_balances.balance_by_color_stream: results_sql.BALANCE_BY_COLOR_STREAM,
