@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.payloads import is_text
+from logfold.functions.nulls import present
 from logfold.operators.ordered import row_count, running
-from logfold.plans.archive import RECORD_IDENTITY, topic_folder
+from logfold.plans.archive import topic_folder
 from logfold.session import materialize
 from logfold.sources.datasets import ARCHIVE
 from logfold.sources.outputs import publish
@@ -27,26 +27,29 @@ def partition_of(key: Column, partitions: int) -> Column:
     return F.conv(F.md5(key).substr(1, 8), 16, 10).cast("bigint") % partitions
 
 
-def split_keys(spark: SparkSession, data_dir: str, topics: Sequence[str] = KEYED_TOPICS) -> DataFrame:
-    """Find the keys whose records lie in several partitions of a topic, so that their order was not assured.
+def key_placements(records: DataFrame) -> DataFrame:
+    """Per topic and non-null key: its distinct `records`, and the `strays` outside its fullest partition."""
+    return (
+        records.where(present("key_bytes"))
+        .groupBy("topic", "key_bytes", "partition_id")
+        .agg(F.count_distinct("log_offset").alias("held"))
+        .groupBy("topic", "key_bytes")
+        .agg(F.sum("held").alias("records"), (F.sum("held") - F.max("held")).alias("strays"))
+    )
+
 
-    Returns one row per `topic` and such `record_key`: its number of `partitions`, its `records`, and the
-    `strays` outside its fullest partition. Null and undecodable keys are left out.
+def key_placement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each key of a topic stayed in one partition, without which its order was not assured.
+
+    Returns one row per `topic` with any keys: its `keys` and their `records`, the `split_keys` that lie in
+    several partitions, and the `strays` outside their key's fullest. The last two are 0 in a sound topic.
     """
-    key = F.col("key_bytes")
-    keyed = ARCHIVE.read(spark, data_dir).where(F.col("topic").isin(list(topics)) & key.isNotNull() & is_text(key))
-    return (
-        keyed.select(*RECORD_IDENTITY, key.cast("string").alias("record_key"))
-        .distinct()
-        .groupBy("topic", "record_key", "partition_id")
-        .count()
-        .groupBy("topic", "record_key")
-        .agg(
-            F.count("*").alias("partitions"),
-            F.sum("count").alias("records"),
-            (F.sum("count") - F.max("count")).alias("strays"),
-        )
-        .where(F.col("partitions") > 1)
+    topics = key_placements(ARCHIVE.read(spark, data_dir)).groupBy("topic")
+    return topics.agg(
+        F.count("*").alias("keys"),
+        F.sum("records").alias("records"),
+        F.count_if(F.col("strays") > 0).alias("split_keys"),
+        F.sum("strays").alias("strays"),
     )
 
 

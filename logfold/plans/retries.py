@@ -15,6 +15,7 @@ from logfold.functions.instants import micros, micros_between
 from logfold.functions.nulls import present
 from logfold.operators.deliveries import first_deliveries
 from logfold.operators.joins import lookup_join
+from logfold.operators.ordered import highest, running
 from logfold.plans.balances import total_balances
 from logfold.plans.records import booked, typed_transactions, valid
 from logfold.session import materialize
@@ -54,26 +55,44 @@ def retry_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return wrong.select("account", retries.alias("retries"), "naive_balance", "balance", excess.alias("excess"))
 
 
+def timed_retries(log: DataFrame) -> DataFrame:
+    """Each retry's `delay` in microseconds, and whether it `conflicts` with the first delivery's key or value.
+
+    A retry repeats its record's `sent_at`, so arrivals are timed by the log's own clock: the greatest
+    `sent_at` so far, which is also what a watermark would go by.
+    """
+    key, value = F.col("record_key"), F.col("record_value")
+    content = F.xxhash64(key.isNull(), key, value.isNull(), value).alias("content")
+    narrow = log.select("record_id", "seq", "sent_at", content)
+    clocked = running(narrow, [], ["seq"], {"clock": highest(F.col("sent_at"))})
+    arrivals = materialize(clocked.where(present("record_id")).drop("sent_at"))
+
+    repeated = first_deliveries(arrivals, ["record_id"]).where(F.col("deliveries") > 1)
+    firsts = repeated.select("record_id", F.struct("seq", "clock", "content").alias("first"))
+    retries = lookup_join(arrivals, firsts, ["record_id"]).where(F.col("seq") > F.col("first.seq"))
+    return retries.select(
+        micros_between(F.col("first.clock"), F.col("clock")).alias("delay"),
+        (F.col("content") != F.col("first.content")).alias("conflicts"),
+    )
+
+
 def retry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after a record its retries are sent, to decide how long consumers must remember ids.
+    """Measure how long after a record its retries arrive, to decide how long consumers must remember ids.
 
     Each retry belongs to the shortest of `HORIZONS` that covers its delay, or else to `longer`. Returns
     one row per `horizon` that has any: its `retries`, how many of them are `conflicting` because their
     key or value differs from the first delivery's, and the `caught_share` of all retries up to it.
     """
-    key, value = F.col("record_key"), F.col("record_value")
-    content = F.xxhash64(key.isNull(), key, value.isNull(), value).alias("content")
-    log = TRANSACTIONS.read(spark, data_dir).where(present("record_id")).select("record_id", "seq", "sent_at", content)
-    repeated = first_deliveries(log, ["record_id"]).where(F.col("deliveries") > 1)
-    firsts = repeated.select("record_id", F.struct("seq", "sent_at", "content").alias("first"))
-    retries = lookup_join(log, materialize(firsts), ["record_id"]).where(F.col("seq") > F.col("first.seq"))
-
-    delay = micros_between(F.col("first.sent_at"), F.col("sent_at"))
-    horizon = F.coalesce(*(F.when(delay <= micros(limit), name) for name, limit in HORIZONS.items()), F.lit("longer"))
-    horizons = retries.groupBy(horizon.alias("horizon")).agg(
-        F.count("*").alias("retries"),
-        F.count_if(F.col("content") != F.col("first.content")).alias("conflicting"),
-        F.max(delay).alias("longest"),
-    )
+    covering = (F.when(F.col("delay") <= micros(limit), name) for name, limit in HORIZONS.items())
     caught = F.sum("retries").over(Window.orderBy("longest")) / F.sum("retries").over(Window.partitionBy())
-    return horizons.withColumn("caught_share", caught).drop("longest")
+    return (
+        timed_retries(TRANSACTIONS.read(spark, data_dir))
+        .groupBy(F.coalesce(*covering, F.lit("longer")).alias("horizon"))
+        .agg(
+            F.count("*").alias("retries"),
+            F.count_if("conflicts").alias("conflicting"),
+            F.max("delay").alias("longest"),
+        )
+        .withColumn("caught_share", caught)
+        .drop("longest")
+    )

@@ -18,11 +18,12 @@ FROM valid GROUP BY account HAVING retries > 0
 """
 
 RETRY_DELAYS = """
-WITH delays AS (
-    SELECT (epoch_us(sent_at) - first_value(epoch_us(sent_at)) OVER copies) / 1e6 AS seconds,
+WITH arrivals AS (SELECT *, max(epoch_us(sent_at)) OVER (ORDER BY seq) AS clock FROM bank_transactions),
+delays AS (
+    SELECT (clock - first_value(clock) OVER copies) / 1e6 AS seconds,
            record_key IS DISTINCT FROM first_value(record_key) OVER copies
                OR record_value IS DISTINCT FROM first_value(record_value) OVER copies AS differs
-    FROM bank_transactions WHERE record_id IS NOT NULL
+    FROM arrivals WHERE record_id IS NOT NULL
     WINDOW copies AS (PARTITION BY record_id ORDER BY seq)
     QUALIFY row_number() OVER copies > 1
 )

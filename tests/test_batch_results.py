@@ -67,7 +67,7 @@ EXPECTED = {
     monitoring.late_record_report: monitoring_sql.LATE_RECORD_REPORT,
     monitoring.new_keys_daily: monitoring_sql.NEW_KEYS_DAILY,
     partitioning.copartition_topics: partitioning_sql.COPARTITION_TOPICS,
-    partitioning.split_keys: partitioning_sql.SPLIT_KEYS,
+    partitioning.key_placement_report: partitioning_sql.KEY_PLACEMENT_REPORT,
     profiles.compact_profile_log: profiles_sql.COMPACT_PROFILE_LOG,
     profiles.current_profiles: profiles_sql.CURRENT_PROFILES,
     profiles.profile_field_changes: profiles_sql.PROFILE_FIELD_CHANGES,

@@ -7,7 +7,7 @@ from logfold.plans.archive import replay_archive
 from logfold.plans.consumers import commit_rewinds, consumer_lag, resume_from_commits, trim_archive
 from logfold.plans.consumers_sql import RESUME_FROM_COMMITS
 from logfold.plans.enrichment import lookup_races
-from logfold.plans.partitioning import copartition_topics, split_keys
+from logfold.plans.partitioning import copartition_topics, key_placement_report
 from logfold.plans.retries import retry_delays
 from logfold.plans.transactions import salvage_transactions
 from logfold.plans.transactions_sql import SALVAGE_TRANSACTIONS
@@ -59,10 +59,13 @@ def test_times_in_other_forms_are_salvaged_once(spark, tmp_path):
     assert_matches_sql(salvaged, SALVAGE_TRANSACTIONS, data)
 
 
-def test_retries_are_timed_from_the_first_delivery(spark, tmp_path):
-    deliveries = [("a", "x", 0, 7), ("a", "x", 60, 7), ("a", "y", 61, 7), (None, "x", 99, 7), ("a", "x", 5, None)]
-    log = [(seq, key, value, at(seconds=second), id_) for seq, (key, value, second, id_) in enumerate(deliveries)]
-    data = write_data_dir(tmp_path, {TRANSACTIONS: log})
+def test_a_retry_is_timed_by_the_records_that_overtook_it(spark, tmp_path):
+    def other(seconds):
+        return ("b", "x", at(seconds=seconds), None)
+
+    rows = [("a", "x", START, 7), other(60), ("a", "x", START, 7), other(61), ("a", "y", START, 7)]
+    rows.append((None, "x", START, 7))
+    data = write_data_dir(tmp_path, {TRANSACTIONS: [(seq, *row) for seq, row in enumerate(rows)]})
     assert rows_of(retry_delays(spark, data)) == [("hour", 2, 2, 1.0), ("minute", 1, 0, 1 / 3)]
 
 
@@ -75,7 +78,7 @@ def test_a_delayed_profile_loses_the_race_with_a_purchase(spark, tmp_path):
 
 def test_copartitioning_reunites_keys_and_changes_no_result(spark, awkward_data, tmp_path):
     rewritten = write_data_dir(tmp_path, {ARCHIVE: rows_of(copartition_topics(spark, awkward_data, partitions=3))})
-    assert not split_keys(spark, awkward_data).isEmpty()
-    assert split_keys(spark, rewritten).isEmpty()
+    assert not key_placement_report(spark, awkward_data).where("strays > 0").isEmpty()
+    assert rows_of(key_placement_report(spark, rewritten).select("strays")) == [(0,)] * 3
     before, after = (replay_archive(spark, data, apps=["balances", "enricher"]) for data in (awkward_data, rewritten))
     assert rows_of(after) == rows_of(before)
