@@ -7,6 +7,7 @@ identifiers. Training is one aggregation; scanning and redacting are column expr
 
 from __future__ import annotations
 
+import codecs
 import math
 import string
 from collections import Counter
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logfold.functions.arrays import running_sums
 from logfold.functions.binding import evaluated_once
 from logfold.llm.spread import draw
 from logfold.llm.text import array_literal, or_empty
@@ -113,7 +115,7 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     """Labelled strings (sample, is_random) for a corpus that comes without any.
 
     Phrases from about `max_documents` documents, drawn by `doc_id`, are spelled in the usual styles of
-    identifiers, paths and numbers. Their digests, in the usual encodings of keys, are the random strings.
+    identifiers, paths, numbers and filler. Their digests, in the usual encodings of keys, are the random strings.
     """
     chosen = docs.where(draw("doc_id") < max_documents / max(docs.count(), 1))
     phrases = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z])[a-z]{1,32}(?: [a-z]{1,32}){0,3}"), 0)
@@ -126,6 +128,7 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
         F.translate(F.upper(phrase), " ", "_"),
         F.concat_ws("-", F.substring_index(phrase, " ", 1), F.right(number, F.lit(4)), F.left(number, F.lit(2))),
         number,
+        F.concat(F.repeat(F.left(base64, F.lit(1)), 8), F.repeat(F.translate(F.left(digest, F.lit(1)), "01", "-_"), 8)),
     )
     alphanumeric = F.translate(base64, "+/=", "")
     random = F.array(
@@ -145,19 +148,6 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     )
 
 
-def _running_sums(values: Column) -> Column:
-    """The inclusive prefix sums of a non-empty array, by doubling, which avoids copying it once per element."""
-
-    def add_earlier(sums: Column, level: Column) -> Column:
-        reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - reach), F.lit(0)))
-
-    def summed(terms: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(terms)).cast("int")), terms, add_earlier)
-
-    return evaluated_once(values, summed)
-
-
 def _matches(text: Column, pattern: _Pattern, kind: str) -> Column:
     """A pattern's long enough secrets as (start, precedence, end, kind, secret).
 
@@ -176,7 +166,7 @@ def _matches(text: Column, pattern: _Pattern, kind: str) -> Column:
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(found))
-        ends = _running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
+        ends = running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
         secrets = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group) if pattern.group else found
         spans = F.filter(F.zip_with(ends, secrets, span), lambda one: one["end"] - one["start"] >= pattern.min_length)
         return F.when(F.size(found) > 0, spans).otherwise(F.array())
@@ -223,7 +213,7 @@ def redact(text: Column, spans: Column, marker: str = REDACTED) -> Column:
         def uncovered(fixed_width: Column) -> Column:
             def between(end: Column, start: Column) -> Column:
                 piece = F.substring(fixed_width, 4 * end + 1, 4 * (start - end))
-                return F.when(end <= start, F.decode(piece, "UTF-32"))
+                return F.when(end <= start, F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32"))
 
             return F.array_join(F.zip_with(ends, starts, between), marker)
 
