@@ -29,17 +29,20 @@ _TRACKING_PARAMETER = "(?i)^(utm_[a-z]+|gclid|fbclid)(=|$)|^$"
 
 
 def address_of(url: Column | str) -> Column:
-    """A URL without its scheme, default port, fragment and tracking parameters; null if it has no host."""
+    """A URL without its scheme, fragment and tracking parameters; null if it has no host."""
     parameters = F.split(F.regexp_extract(url, r"://[^?#]*\??([^#]*)", 1), "&")
     query = F.array_join(F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING_PARAMETER)), "&")
-    host = F.nullif(F.regexp_replace(host_of(url), ":(80|443)$", ""), F.lit(""))
-    path = F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/"))
-    return F.concat(host, F.concat_ws("?", path, F.nullif(query, F.lit(""))))
+    return F.concat(F.nullif(host_of(url), F.lit("")), F.concat_ws("?", path_of(url), F.nullif(query, F.lit(""))))
+
+
+def normal_form(address: Column) -> Column:
+    """The same address without a default port, and with `/` for an empty path."""
+    return F.regexp_replace(address, r"^([^/?]*?)(?::80|:443)?(?:/|(?=\?)|\z)", "$1/")
 
 
 def conventional_target(address: Column) -> Column:
     """Where sites usually redirect an address: no `www.` or `m.`, and no index page or slash at the path's end."""
-    bare = F.regexp_replace(address, r"^(www|m)\.(?=[^/]*\.)", "")
+    bare = F.regexp_replace(normal_form(address), r"^(www|m)\.(?=[^/]*\.)", "")
     return F.regexp_replace(bare, r"^([^/]*/[^?]*?)/?(?:(?<=/)index\.html?)?(?=\?|\z)", "$1")
 
 
@@ -72,10 +75,10 @@ def _alias_links(pages: DataFrame, redirects: DataFrame | None, conventional: bo
     if redirects is not None:
         stated = stated.union(redirects.select("url", "location"))
     resolved = stated.select("url", resolve("url", "location").alias("location"))
-    links = resolved.select(address_of("url").alias("node"), address_of("location").alias("neighbour"))
-    if conventional:
-        links = links.union(pages.select("node", conventional_target(F.col("node"))))
-    return links.dropna()
+    links = materialize(resolved.select(address_of("url").alias("node"), address_of("location").alias("neighbour")))
+    addresses = pages.select("node").union(links.select(F.explode(F.array("node", "neighbour"))))
+    implied = conventional_target if conventional else normal_form
+    return links.dropna().union(addresses.dropna().select("node", implied(F.col("node"))))
 
 
 def _blocked_aliases(components: DataFrame, rules: DataFrame) -> DataFrame:
