@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logfold.functions.binding import evaluated_once
+from logfold.functions.json_outline import SAFE_CHARS, STRING_PATTERN, outline
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -19,6 +20,9 @@ _SMALL_INTEGER_PATTERN = r"\A-?\d{1,18}\z"
 _NON_STRING_PATTERN = r'\A(?:[-\d\[{"]|true\z|false\z)'
 # In valid JSON, everything up to the next number outside a string, and that number.
 _UP_TO_NUMBER_PATTERN = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-])*+)([\d.eE+-]++)'
+# In a valid, flat object: a member's name, and then a whole string or any other value's first character.
+_MEMBER_PATTERN = rf"({STRING_PATTERN})\s*+:\s*+({STRING_PATTERN}|\S)"
+_KINDS = {'"': "string", "[": "array", "{": "object", "n": "null", "t": "boolean", "f": "boolean"}
 _BIGINT_DIGITS = 19
 
 
@@ -72,8 +76,8 @@ class JsonObject:
         return F.schema_of_variant(F.from_json(self.source, f"`{name}` VARIANT")[name]) == "STRING"
 
 
-def read_object(text: Column, names: Sequence[str], convert: Callable[[JsonObject], Column]) -> Column:
-    """Apply `convert` to the object with the named members; null unless `text` is exactly one JSON object.
+def _parse_object(text: Column, names: Sequence[str], convert: Callable[[JsonObject], Column]) -> Column:
+    """`read_object` for text within the parser's size limits.
 
     Spark's parser is lenient in two ways. It reads on past a damaged member, which only its corrupt-record
     column reveals, and it ignores whatever follows a value. The text is therefore parsed inside an array,
@@ -90,3 +94,49 @@ def read_object(text: Column, names: Sequence[str], convert: Callable[[JsonObjec
         return F.when(is_whole, convert(JsonObject(text, members)))
 
     return evaluated_once(F.from_json(wrapped, schema, _STRICT_JSON), only_object)
+
+
+def _top_level(text: Column) -> Column:
+    """The text with nested values emptied and oversized numbers truncated; null if a nested value is damaged."""
+
+    def shorten(number: Column) -> Column:
+        return F.zeroifnull(truncate_decimal(number)).cast("string")
+
+    def top_if_sound(parts: Column) -> Column:
+        return _parse_object(parts["nested"], [], lambda _: parts["top"])
+
+    return evaluated_once(outline(text, shorten), top_if_sound)
+
+
+def read_object(text: Column, names: Sequence[str], convert: Callable[[JsonObject], Column]) -> Column:
+    """Apply `convert` to the object with the named members; null unless `text` is exactly one JSON object.
+
+    The object may have any size and depth. Of a long one, `convert` sees nested members as empty.
+    """
+    within_limits = F.when(F.octet_length(text) > SAFE_CHARS, _top_level(text)).otherwise(text)
+    return evaluated_once(within_limits, lambda source: _parse_object(source, names, convert))
+
+
+def member_kinds(text: Column) -> Column:
+    """An object's top-level members as (member_name, kind); null unless `text` is exactly one JSON object.
+
+    A kind is `null`, `boolean`, `number`, `string`, `array` or `object`. Of repeated names the last counts.
+    """
+    kinds = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
+
+    def described(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("member_name"), F.coalesce(kinds[value.substr(1, 1)], F.lit("number")).alias("kind"))
+
+    def last_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: ~F.get(ordered, at + 1)["name"].eqNullSafe(one["name"]))["member"]
+
+    def members(found: JsonObject) -> Column:
+        names, values = (F.regexp_extract_all(found.source, F.lit(_MEMBER_PATTERN), group) for group in (1, 2))
+        decoded = F.from_json(F.concat(F.lit("["), F.array_join(names, ","), F.lit("]")), "ARRAY<STRING>")
+        placed = F.transform(
+            F.zip_with(decoded, values, described),
+            lambda member, at: F.struct(member["member_name"].alias("name"), at.alias("at"), member.alias("member")),
+        )
+        return evaluated_once(F.sort_array(placed), last_of_each)
+
+    return evaluated_once(_top_level(text), lambda flat: _parse_object(flat, [], members))

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.functions.nulls import present
+from logfold.operators.joins import lookup_join
+from logfold.session import materialize
 
-# The most repeated identities that a micro-batch broadcasts, as hashes of 8 bytes each.
+# The most repeated identities that are broadcast, each as one or two numbers.
 MAX_BROADCAST_REPEATS = 2_000_000
 
 _EVER = "_deliveries_ever"
@@ -33,6 +35,23 @@ def first_deliveries(rows: DataFrame, identity: Sequence[str], order: str = "seq
     return firsts.select(*rows.columns, "deliveries", *extras)
 
 
+def without_retries(rows: DataFrame, identity: str = "record_id", order: str = "seq") -> DataFrame:
+    """The rows whose numeric identity is null or stands on no row of lower `order`. They are read twice.
+
+    The repeated identities are found by a hash aggregation of just those two columns. While they are few enough
+    to broadcast, the rows themselves are neither sorted nor shuffled; beyond that, only those with an identity are.
+    """
+    identified = rows.where(present(identity))
+    firsts = identified.groupBy(identity).agg(F.min(order).alias("_first"), F.count("*").alias(_EVER))
+    repeated = materialize(firsts.where(F.col(_EVER) > 1).drop(_EVER))
+    if repeated.count() <= MAX_BROADCAST_REPEATS:
+        marked = rows.join(F.broadcast(repeated), identity, "left")
+    else:
+        marked = lookup_join(identified, repeated, [identity], "left", spread_by=[order])
+        marked = marked.unionByName(rows.where(~present(identity)), allowMissingColumns=True)
+    return marked.where(F.col("_first").isNull() | (F.col("_first") == F.col(order))).select(*rows.columns)
+
+
 def with_delivery_tallies(stream: DataFrame, identity: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
     """Add to each micro-batch a tally row for every identity in it that has ever been repeated.
 

@@ -15,13 +15,13 @@ from logfold.functions.instants import parse_instant, utc_date
 from logfold.functions.json_values import JsonObject, read_object
 from logfold.functions.nulls import present
 from logfold.functions.text import tokens, words
-from logfold.operators.deliveries import first_deliveries
+from logfold.operators.deliveries import without_retries
 
 # The colors that a vote may name, unless a job is given others.
 COLORS = ("red", "blue", "green")
 
 # A transaction exactly as senders write it, with a plain whole amount and nothing escaped.
-_USUAL_TRANSACTION = r'\A\{"name":"[^"\\\x00-\x1f]*+","amount":-?(?:0|[1-9]\d{0,17}),"time":"[#-Z]*+"\}\z'
+USUAL_TRANSACTION = r'\A\{"name":"[^"\\\x00-\x1f]*+","amount":-?(?:0|[1-9]\d{0,17}),"time":"[#-Z]*+"\}\z'
 
 
 def sent_day() -> Column:
@@ -91,7 +91,7 @@ def transaction_payload(with_name: bool) -> Column:
 
     usual = payload(piece(8), F.btrim(piece(5), F.lit(":,")).cast("bigint"), piece(2))
     parsed = read_object(value, ["name", "amount", "time"], from_object)
-    return F.when(value.rlike(_USUAL_TRANSACTION), usual).otherwise(parsed)
+    return F.when(value.rlike(USUAL_TRANSACTION), usual).otherwise(parsed)
 
 
 @cache
@@ -143,8 +143,8 @@ def valid(typed: DataFrame) -> DataFrame:
 
 
 def booked(typed: DataFrame) -> DataFrame:
-    """The valid rows that are not retries. An id is used up by its first row, valid or not."""
-    return valid(first_deliveries(typed, ["record_id"]))
+    """The valid rows that are not retries. An id is used up by its first row, valid or not. Cache the input."""
+    return valid(without_retries(typed))
 
 
 def valid_transactions(log: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def valid_transactions(log: DataFrame) -> DataFrame:
 
 def booked_transactions(log: DataFrame) -> DataFrame:
     """The transactions of a raw log that affect balances."""
-    return booked(typed_transactions(log))
+    return valid_transactions(without_retries(log))
 
 
 def profile_changes(profiles: DataFrame) -> DataFrame:

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfold.functions.binding import evaluated_once
 from logfold.functions.instants import parse_loose_instant
+from logfold.functions.json_values import member_kinds
 from logfold.functions.nulls import present
 from logfold.functions.payloads import transaction_json
 from logfold.operators.combine import stack
-from logfold.operators.deliveries import first_deliveries
+from logfold.operators.deliveries import without_retries
 from logfold.operators.joins import lookup_join
 from logfold.operators.ranking import lower_medians
 from logfold.plans.records import (
+    USUAL_TRANSACTION,
     parse_transactions,
     rejected,
+    sent_day,
     transaction_payload,
     typed_transactions,
     valid_transactions,
@@ -23,6 +27,9 @@ from logfold.session import cached, materialize
 from logfold.sources.datasets import TRANSACTIONS
 from logfold.sources.outputs import publish, publish_all
 
+# The members that senders are meant to write, with their kinds.
+EXPECTED_MEMBERS = {"name": "string", "amount": "number", "time": "string"}
+
 
 def ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the raw JSON log into a typed table and a table of rejects.
@@ -39,6 +46,34 @@ def ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     return stack(tables.values()).select("seq", "account", "name", "amount", "time", "reject_reason")
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover which members and kinds the transaction JSON really holds each day.
+
+    Ingestion ignores new members and coerces any amount, so a sender's change shows only here. Every value that is
+    a JSON object counts, readable or not, and an expected member that it lacks has the kind `missing`. Returns one
+    row per `sent_day`, `member_name` and `kind`: the `records`, their `first_seq`, and whether that is `expected`.
+    """
+
+    def member(name: str, kind: str) -> Column:
+        return F.struct(F.lit(name).alias("member_name"), F.lit(kind).alias("kind"))
+
+    def with_missing(found: Column) -> Column:
+        missing = F.array(*(member(name, "missing") for name in EXPECTED_MEMBERS))
+        names = found["member_name"]
+        return F.concat(found, F.filter(missing, lambda one: ~F.array_contains(names, one["member_name"])))
+
+    value, expected = F.col("record_value"), F.array(*(member(*entry) for entry in EXPECTED_MEMBERS.items()))
+    parsed = evaluated_once(member_kinds(value), with_missing)
+    members = F.when(value.rlike(USUAL_TRANSACTION), expected).otherwise(parsed)
+    return (
+        TRANSACTIONS.read(spark, data_dir)
+        .select(sent_day(), "seq", F.inline(members))
+        .groupBy("sent_day", "member_name", "kind")
+        .agg(F.count("*").alias("records"), F.min("seq").alias("first_seq"))
+        .withColumn("expected", F.array_contains(expected, F.struct("member_name", "kind")))
+    )
+
+
 def salvage_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair the transactions that were rejected only for writing their time in another form.
 
@@ -46,7 +81,7 @@ def salvage_transactions(spark: SparkSession, data_dir: str, output_dir: str | N
     the repaired `record_value`. Retries and null keys are left out. Send them under new record ids, as
     their own were used up.
     """
-    firsts = first_deliveries(typed_transactions(TRANSACTIONS.read(spark, data_dir)), ["record_id"])
+    firsts = typed_transactions(without_retries(TRANSACTIONS.read(spark, data_dir)))
     repaired = transaction_json(F.col("record_key"), F.col("payload.amount"), F.col("time"))
     records = (
         firsts.where(present("record_key") & (F.col("reject_reason") == "bad_time"))
@@ -64,7 +99,7 @@ def misrouted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     Balances go by a record's key, so a sender that sets the wrong key is never noticed there. Returns one
     row per `account` and differing `name`: the booked `transactions`, their `total` and the `last_seq`.
     """
-    firsts = first_deliveries(parse_transactions(TRANSACTIONS.read(spark, data_dir)), ["record_id"])
+    firsts = parse_transactions(without_retries(TRANSACTIONS.read(spark, data_dir)))
     return (
         firsts.where(F.col("name") != F.col("record_key"))
         .groupBy(F.col("record_key").alias("account"), "name")

@@ -6,11 +6,14 @@ All of these values are made up for the test.
 import json
 import random
 import re
+from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
 
 from logfold.plans.records import parse_transactions
-from tests.support import frame, rows_of
+from logfold.plans.transactions import payload_schema_drift
+from logfold.sources.datasets import TRANSACTIONS
+from tests.support import at, frame, rows_of, write_data_dir
 
 NAMES = ['"ada"', '""', '"7"', '"true"', '"[x"', '"a,b:c"', r'"q\"\\\n\u00e9"', '"🙂"', "7", "null", "true", '{"a":1}']
 NUMBERS = ["0", "42", "-7", "-0.9", "3.999", "12e1", "1.5E-1", "-25e-1", "2147483648", "9223372036854775807", "1e19"]
@@ -57,12 +60,17 @@ def payload_time(member):
     return time.replace(microsecond=time.microsecond // 1000 * 1000)
 
 
-def read_in_python(text):
+def members_in_python(text):
     try:
-        members = json.loads(text, parse_int=Decimal, parse_float=Decimal)
+        members = json.loads(text or "", parse_int=Decimal, parse_float=Decimal)
     except ValueError:
-        members = None
-    if not isinstance(members, dict):
+        return None
+    return members if isinstance(members, dict) else None
+
+
+def read_in_python(text):
+    members = members_in_python(text)
+    if members is None:
         return None, None, None, "bad_json"
     if "amount" not in members:
         return None, None, None, "no_amount"
@@ -78,3 +86,40 @@ def test_every_value_is_read_as_python_reads_it(spark):
     parsed = parse_transactions(frame(spark, [(seq, "key", value) for seq, value in enumerate(values)]))
     for seq, *found in rows_of(parsed.select("seq", "name", "amount", "time", "reject_reason")):
         assert tuple(found) == read_in_python(values[seq]), values[seq]
+
+
+def oversized_values():
+    """Values beyond the limits of Spark's parser, sound and damaged, and small ones made long by a first member."""
+    rng, time, digits = random.Random(1), f'"time":{TIMES[0]}', "7" * 1001
+    amounts = [digits, f"-3.{digits}", f"{digits}e-999", f"0{digits}", f'"{digits}"', "[" * 1001 + "]" * 1001]
+    extras = [*amounts, '{"a":[' * 900 + '"]}"' + "]}" * 900]
+    extras += ["[" * 1001 + "]" * 1000 + "}", "[" * 1200 + "1," + "]" * 1200]
+    return [
+        *(f'{{"amount":{amount},{time}}}' for amount in amounts),
+        *(f'{{"extra":{extra},"amount":5,{time}}}' for extra in extras),
+        *(f'{{"{"n" * 50_001}{ending}" :1,"amount":5,{time}}}' for ending in ("", "\\x")),
+        *(generated_value(rng).replace("{", f'{{"extra":[{digits}],', 1) for _ in range(3000)),
+    ]
+
+
+def test_size_and_depth_do_not_change_how_a_value_is_read(spark):
+    values = oversized_values()
+    parsed = parse_transactions(frame(spark, [(seq, "key", value) for seq, value in enumerate(values)]))
+    for seq, *found in rows_of(parsed.select("seq", "name", "amount", "time", "reject_reason")):
+        assert tuple(found) == read_in_python(values[seq]), values[seq][-200:]
+
+
+def test_the_drift_report_has_the_members_and_kinds_that_python_finds(spark, tmp_path):
+    rng = random.Random(2)
+    values = [generated_value(rng) for _ in range(5000)] + oversized_values()[:15]
+    values += [None, "{}", "[]", r'{"\u0074ime":{"name":1},"":"\":","time":[],"x":false}']
+    kinds = {type(None): "null", bool: "boolean", Decimal: "number", str: "string", list: "array", dict: "object"}
+    usual, found = {"name": "string", "amount": "number", "time": "string"}, defaultdict(list)
+    for seq, value in enumerate(values):
+        if (members := members_in_python(value)) is not None:
+            present = {name: kinds[type(member)] for name, member in members.items()}
+            for member in (dict.fromkeys(usual, "missing") | present).items():
+                found[at(hours=seq // 100).date(), *member].append(seq)
+    expected = sorted((*key, len(seqs), seqs[0], key[1:] in usual.items()) for key, seqs in found.items())
+    log = [(seq, None, value, at(hours=seq // 100)) for seq, value in enumerate(values)]
+    assert rows_of(payload_schema_drift(spark, write_data_dir(tmp_path, {TRANSACTIONS: log}))) == expected
