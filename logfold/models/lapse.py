@@ -17,24 +17,26 @@ from logfold.sources.outputs import publish
 
 FEATURES = ("volume", "recent_volume", "active_days", "days_silent")
 
-# One bit of a 64-bit number marks each of the last days on which a buyer was active.
-_TRACKED_DAYS = 64
-
 
 def buyer_features(purchases: DataFrame, cutoff: Column, horizon: timedelta) -> DataFrame:
     """Per buyer before `cutoff`: log-scaled features from then, and whether they `lapsed` after it."""
     age = micros_between(F.col("sent_at"), cutoff)
     days_ago = age / micros(timedelta(days=1))
     is_past = age > 0
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), days_ago.cast("int"))
-    active_days = F.coalesce(F.bit_count(F.bit_or(F.when(is_past & (days_ago < _TRACKED_DAYS), day_bit))), F.lit(0))
-    buyers = purchases.groupBy("record_key").agg(
-        F.count_if(is_past).alias("purchases"),
-        (F.count_if(~is_past & (-age < micros(horizon))) == 0).alias("lapsed"),
-        F.log1p(F.count_if(is_past)).alias("volume"),
-        F.log1p(F.count_if(is_past & (age <= micros(horizon) // 2))).alias("recent_volume"),
-        F.log1p(active_days).alias("active_days"),
-        F.log1p(F.min(F.when(is_past, days_ago))).alias("days_silent"),
+    day = F.when(is_past, F.floor(days_ago)).alias("day")
+    days = purchases.groupBy("record_key", day).agg(
+        F.count_if(is_past).alias("past"),
+        F.count_if(is_past & (age <= micros(horizon) // 2)).alias("recent"),
+        F.count_if(~is_past & (-age < micros(horizon))).alias("following"),
+        F.min(F.when(is_past, days_ago)).alias("days_ago"),
+    )
+    buyers = days.groupBy("record_key").agg(
+        F.sum("past").alias("purchases"),
+        (F.sum("following") == 0).alias("lapsed"),
+        F.log1p(F.sum("past")).alias("volume"),
+        F.log1p(F.sum("recent")).alias("recent_volume"),
+        F.log1p(F.count("day")).alias("active_days"),
+        F.log1p(F.min("days_ago")).alias("days_silent"),
     )
     return buyers.where(F.col("purchases") > 0).withColumn("label", F.col("lapsed").cast("double"))
 

@@ -15,17 +15,13 @@ from logfold.session import materialize, scratch_dir
 from logfold.sources.datasets import VOTES
 from logfold.sources.outputs import publish
 
-# Beyond this many votes, each doubling of a user's history halves the weight of their next vote, so
-# that one tireless voter cannot set the model for everyone.
-_FULL_WEIGHT_VOTES = 32
-
 
 def feature_names(colors: Sequence[str]) -> list[str]:
     """Per color: whether it was the user's last choice, and its share of their earlier votes."""
     return [f"{kind}_{index}" for index in range(len(colors)) for kind in ("was_last", "share")]
 
 
-def voting_examples(votes: DataFrame, colors: Sequence[str]) -> DataFrame:
+def voting_examples(votes: DataFrame, colors: Sequence[str], full_weight_votes: int | None = None) -> DataFrame:
     """Each valid vote with its color's index as `label`, and features from the user's earlier votes.
 
     Shares are smoothed and rounded to a hundredth, so the distinct examples stay few at any scale.
@@ -35,12 +31,13 @@ def voting_examples(votes: DataFrame, colors: Sequence[str]) -> DataFrame:
     folds = {f"votes_{index}": total((F.col("label") == index).cast("int")) for index in indexes}
     history = running(labelled, ["user_key"], ["seq"], folds | {"last": most_recent(F.col("label"))}, inclusive=False)
     smoothed = [F.coalesce(name, F.lit(0)) + 1 for name in folds]
+    doublings = F.ceil(F.log2(sum(smoothed) / full_weight_votes)) if full_weight_votes else F.lit(0)
     return history.select(
         "user_key",
         "seq",
         "label",
         F.col("last").isNotNull().alias("has_history"),
-        F.greatest(F.ceil(F.log2(sum(smoothed) / _FULL_WEIGHT_VOTES)), F.lit(0)).alias("halvings"),
+        F.greatest(doublings, F.lit(0)).alias("halvings"),
         *(F.col("last").eqNullSafe(index).cast("double").alias(f"was_last_{index}") for index in indexes),
         *(F.round(smoothed[index] / sum(smoothed), 2).alias(f"share_{index}") for index in indexes),
     )
@@ -58,7 +55,11 @@ def _log_losses(scored: DataFrame, training: DataFrame, classes: int) -> DataFra
 
 
 def next_color_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, colors: Sequence[str] = COLORS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    colors: Sequence[str] = COLORS,
+    full_weight_votes: int | None = None,
 ) -> DataFrame:
     """Learn from voting histories which color a user will choose next.
 
@@ -66,10 +67,14 @@ def next_color_model(
     the chance of every color, as `p_red` and so on. A multinomial regression learns from all other votes
     and is saved as `model`. The table `report` holds its held-out log loss beside that of always guessing
     the training shares.
+
+    All votes weigh the same. To keep one tireless voter from setting the model for everyone, give
+    `full_weight_votes`: beyond that many, each doubling of a user's history halves the weight of their next vote.
     """
     output_dir = output_dir or scratch_dir(spark, "next_color")
     features = feature_names(colors)
-    examples = materialize(voting_examples(valid_votes(VOTES.read(spark, data_dir), colors), colors))
+    votes = valid_votes(VOTES.read(spark, data_dir), colors)
+    examples = materialize(voting_examples(votes, colors, full_weight_votes))
     held_out = materialize(latest_by_key(examples, ["user_key"]).where("has_history"))
 
     # A held-out vote cancels its own copy among the examples, which spares an anti join.

@@ -6,14 +6,12 @@ scored against every product, and no two products of a basket are paired.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import instant
-from logfold.models.training import in_stable_order, save_and_reload
+from logfold.models.training import in_stable_order, indicator_vector, save_and_reload
 from logfold.operators.combine import stack
 from logfold.operators.joins import lookup_join
 from logfold.operators.ordered import row_count, running
@@ -25,26 +23,28 @@ from logfold.sources.outputs import publish, publish_all
 # Every buyer also belongs to this taste, whose ranking is plain popularity: the baseline.
 EVERYONE = -1
 
-# Products are hashed to this many slots for clustering, which bounds a basket and a centre.
-_BASKET_SLOTS = 1 << 15
 # A taste's ranking leans on overall popularity as if it had this many more, average, buyers.
 _PRIOR_BUYERS = 50
 
 
-def learn_tastes(owned: DataFrame, tastes: int, seed: int, model_dir: str) -> DataFrame:
+def index_catalogue(owned: DataFrame) -> DataFrame:
+    """Every `product` with a `dimension` of its own, numbered from 0."""
+    numbered = running(materialize(owned.select("product").distinct()), [], ["product"], {"number": row_count()})
+    return numbered.select("product", (F.col("number") - 1).cast("int").alias("dimension"))
+
+
+def learn_tastes(owned: DataFrame, catalogue: DataFrame, tastes: int, seed: int, model_dir: str) -> DataFrame:
     """Cluster buyers by the cosine similarity of their baskets, as (record_key, taste)."""
-    slot = F.pmod(F.xxhash64("product"), F.lit(_BASKET_SLOTS))
-    per_buyer = owned.groupBy("record_key").agg(F.collect_set(slot).alias("basket"))
-    with cached(in_stable_order(per_buyer, "record_key")) as baskets:
+    indexed = lookup_join(owned, catalogue, ["product"], spread_by=["record_key"])
+    basket = indicator_vector(F.sort_array(F.collect_list("dimension")), catalogue.count()).alias("features")
+    with cached(in_stable_order(indexed.groupBy("record_key").agg(basket), "record_key")) as baskets:
         if baskets.isEmpty():
             return baskets.select("record_key", F.lit(0).alias("taste"))
-        hashing = HashingTF(inputCol="basket", outputCol="features", numFeatures=_BASKET_SLOTS, binary=True)
         clustering = KMeans(
             k=tastes, seed=seed, maxIter=15, initMode="random", distanceMeasure="cosine", predictionCol="taste"
         )
-        model = PipelineModel([hashing, clustering.fit(hashing.transform(baskets))])
-        reloaded = save_and_reload(owned.sparkSession, model, model_dir)
-        return materialize(reloaded.transform(baskets).select("record_key", "taste"))
+        model = save_and_reload(owned.sparkSession, clustering.fit(baskets), model_dir)
+        return materialize(model.transform(baskets).select("record_key", "taste"))
 
 
 def rank_products(holdings: DataFrame, tastes: int, buyers: int) -> DataFrame:
@@ -100,15 +100,16 @@ def product_recommendations(
     """Recommend `size` new products to each buyer, from the purchases sent before `cutoff`.
 
     Writes and returns `recommendations`: the buyer's `record_key`, the `place` from 1 and the `product`. The
-    model is saved as `tastes` and `ranking`. The table `report` holds the hit rate on later purchases beside
-    that of recommending best sellers.
+    model is saved as `catalogue`, `tastes` and `ranking`. The table `report` holds the hit rate on later purchases
+    beside that of recommending best sellers.
     """
     output_dir = output_dir or scratch_dir(spark, "recommendations")
     purchases = valid_purchases(PURCHASES.read(spark, data_dir)).withColumnRenamed("record_value", "product")
     is_training = F.col("sent_at") < instant(cutoff)
     owned = materialize(purchases.where(is_training).select("record_key", "product").distinct())
 
-    buyers = learn_tastes(owned, tastes, seed, f"{output_dir}/tastes")
+    catalogue = publish(index_catalogue(owned), f"{output_dir}/catalogue")
+    buyers = learn_tastes(owned, catalogue, tastes, seed, f"{output_dir}/tastes")
     both_tastes = F.explode(F.array("taste", F.lit(EVERYONE)))
     members = buyers.withColumn("taste", both_tastes)
     holdings = lookup_join(owned, buyers, ["record_key"], spread_by=["product"]).withColumn("taste", both_tastes)

@@ -2,43 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.functions.text import words
 from logfold.models.training import in_stable_order, save_and_reload
-from logfold.session import cached, scratch_dir
+from logfold.operators.combine import stack
+from logfold.operators.ranking import top_per_key
+from logfold.session import cached, materialize, scratch_dir
 from logfold.sources.datasets import LINES
 from logfold.sources.outputs import publish
 
-# A word says something about a theme if it is in at least this many lines, and at most this share.
-MIN_LINES = 3
-MAX_SHARE = 0.05
-
 KEYWORDS_PER_THEME = 5
 
+# Added to every word's weight, so that a line made of words found in all lines still has a direction.
+_LEAST_WEIGHT = 0.01
 
-def telling_words(lines: DataFrame, size: int, max_share: float) -> list[str]:
-    """The `size` most widespread words that are neither rare nor in all kinds of lines."""
-    spread = lines.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = spread.where(F.col("count").between(MIN_LINES, max_share * lines.select(F.count("*")).scalar()))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(size).collect()]
 
+def learn_themes(lines: DataFrame, themes: int, dimensions: int, seed: int) -> PipelineModel:
+    """Spherical k-means on the hashed TF-IDF of all the `words` of lines that have any."""
+    counting = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions)
+    rarity = IDF(inputCol="counts", outputCol="features").fit(counting.transform(lines)).idf
+    weighing = ElementwiseProduct(inputCol="counts", outputCol="features", scalingVec=rarity + _LEAST_WEIGHT)
+    learner = KMeans(k=themes, seed=seed, initMode="random", distanceMeasure="cosine", predictionCol="topic")
+    return PipelineModel([counting, weighing, learner.fit(weighing.transform(counting.transform(lines)))])
 
-def theme_keywords(clusters: KMeansModel, vocabulary: Sequence[str]) -> list[str]:
-    """Each theme's leading words, joined by spaces."""
 
-    def leading(centre: np.ndarray) -> list[str]:
-        heaviest = np.argsort(-centre, kind="stable")[:KEYWORDS_PER_THEME]
-        return [vocabulary[index] for index in heaviest if centre[index] > 0]
-
-    return [" ".join(leading(centre)) for centre in clusters.clusterCenters()]
+def theme_keywords(themed: DataFrame) -> DataFrame:
+    """Each `topic` with its `keywords`: the words that it uses most beyond their overall rate, joined by spaces."""
+    counts = materialize(themed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count())
+    sizes = counts.groupBy("topic").agg(F.sum("count").alias("size"))
+    overall_rate = F.sum("count").over(Window.partitionBy("word")) / counts.select(F.sum("count")).scalar()
+    excess = F.col("count") * F.log(F.col("count") / F.col("size") / F.col("overall_rate"))
+    scored = counts.withColumn("overall_rate", overall_rate).join(F.broadcast(sizes), "topic")
+    leading = top_per_key(scored, ["topic"], [excess.desc(), F.asc("word")], KEYWORDS_PER_THEME)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("keywords"))
 
 
 def line_topics(
@@ -46,29 +48,21 @@ def line_topics(
     data_dir: str,
     output_dir: str | None = None,
     themes: int = 8,
-    vocabulary_size: int = 4096,
-    max_share: float = MAX_SHARE,
+    dimensions: int = 2**17,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn the themes of the line log by spherical k-means on its words, and label every line.
+    """Learn the themes of the line log from the counts of all its words, and label every line.
 
-    Writes and returns `labels`: each line's `seq`, its theme's number as `topic`, and that theme's
-    `keywords`. Both are null for a line without a telling word. The `model` is saved beside it.
+    Writes and returns `labels`: each line's `seq`, its theme's number as `topic`, and that theme's `keywords`.
+    Both are null only for a line without a word. The `model`, which hashes words to `dimensions`, is saved beside it.
     """
     output_dir = output_dir or scratch_dir(spark, "themes")
-    distinct_words = F.array_distinct(words(F.coalesce("record_value", F.lit(""))))
-    lines = LINES.read(spark, data_dir).select("seq", distinct_words.alias("words"))
-    no_theme = ("seq", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("string").alias("keywords"))
-    vocabulary = telling_words(lines, vocabulary_size, max_share)
-    if not vocabulary:
-        return publish(lines.select(*no_theme), f"{output_dir}/labels")
-
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    is_telling = F.array_size(F.unwrap_udt("features")["values"]) > 0
-    with cached(in_stable_order(counting.transform(lines).drop("words"), "seq")) as vectors:
-        learner = KMeans(k=themes, seed=seed, distanceMeasure="cosine", predictionCol="topic")
-        model = PipelineModel([counting, learner.fit(vectors.where(is_telling))])
-        clusters = save_and_reload(spark, model, f"{output_dir}/model").stages[-1]
-        keywords = F.lit(theme_keywords(clusters, vocabulary))[F.col("topic")]
-        themed = clusters.transform(vectors.where(is_telling)).select("seq", "topic", keywords.alias("keywords"))
-        return publish(themed.union(vectors.where(~is_telling).select(*no_theme)), f"{output_dir}/labels")
+    lines = LINES.read(spark, data_dir).select("seq", words(F.coalesce("record_value", F.lit(""))).alias("words"))
+    with cached(in_stable_order(lines, "seq")) as ordered:
+        worded, wordless = ordered.where(F.size("words") > 0), ordered.where(F.size("words") == 0)
+        labels = [wordless.selectExpr("seq", "CAST(NULL AS INT) AS topic", "CAST(NULL AS STRING) AS keywords")]
+        if not worded.isEmpty():
+            model = save_and_reload(spark, learn_themes(worded, themes, dimensions, seed), f"{output_dir}/model")
+            themed = model.transform(worded)
+            labels.append(themed.select("seq", "topic").join(F.broadcast(theme_keywords(themed)), "topic"))
+        return publish(stack(labels), f"{output_dir}/labels")

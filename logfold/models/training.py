@@ -9,8 +9,10 @@ from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logfold.session import shuffle_partitions
 from logfold.sources.folders import StagedWrite
@@ -29,6 +31,14 @@ def in_stable_order(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(key)).sortWithinPartitions(key)
 
 
+def indicator_vector(indices: Column, size: int) -> Column:
+    """A sparse vector with ones at the ascending indices. Reading JSON is the only way to build one without a UDF."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices}
+    parts["values"] = F.array_repeat(F.lit(1.0), F.size(indices))
+    stored = F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector"))
+    return F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 

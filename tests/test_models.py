@@ -2,14 +2,15 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
 
-from logfold.models.lapse import buyer_lapse_model
+from logfold.functions.instants import instant
+from logfold.models.lapse import buyer_features, buyer_lapse_model
 from logfold.models.next_color import next_color_model
-from logfold.models.recommendations import product_recommendations
+from logfold.models.recommendations import index_catalogue, product_recommendations
 from logfold.models.segments import account_segments
 from logfold.models.themes import line_topics
 from logfold.plans import records_sql
@@ -17,7 +18,7 @@ from logfold.plans.records import COLORS
 from logfold.sources.datasets import LINES, PURCHASES, TRANSACTIONS, VOTES
 from logfold.sources.outputs import read_table
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, payment, rows_of, sql_rows, write_data_dir
+from tests.support import START, assert_matches_sql, at, frame, payment, rows_of, sql_rows, write_data_dir
 
 CUTOFF = datetime(2024, 3, 18, tzinfo=UTC)
 
@@ -70,12 +71,16 @@ def test_next_color_beats_the_overall_shares(spark, large_data, tmp_path):
     assert tuple(report(spark, tmp_path)) == pytest.approx((len(result), loss, baseline))
 
 
-def test_one_tireless_voter_does_not_set_the_model_for_everyone(spark, tmp_path):
+def test_only_on_request_is_a_tireless_voter_kept_from_setting_the_model(spark, tmp_path):
     loyal = [f"user{number},{COLORS[number % 3]}" for number in range(150)] * 4
     restless = [f"robot,{color}" for color in COLORS] * 3000
     data = write_data_dir(tmp_path, {VOTES: [(seq, None, vote) for seq, vote in enumerate(loyal + restless)]})
-    predictions = rows_of(next_color_model(spark, data).where("user_key <> 'robot'"))
-    assert min(chances[COLORS.index(actual)] for _, actual, *chances in predictions) > 0.9
+
+    def chance_of_loyalty(**settings):
+        predictions = rows_of(next_color_model(spark, data, **settings).where("user_key <> 'robot'"))
+        return min(chances[COLORS.index(actual)] for _, actual, *chances in predictions)
+
+    assert chance_of_loyalty(full_weight_votes=32) > 0.9 > chance_of_loyalty()
 
 
 def test_held_out_colors_influence_no_prediction(spark, tmp_path):
@@ -102,6 +107,17 @@ def test_lapse_risk_ranks_lapsed_buyers_higher(spark, large_data, tmp_path):
     assert area >= 0.68 and report(spark, tmp_path).area_under_roc == pytest.approx(area, abs=0.005)
 
 
+def test_active_days_reach_back_to_a_buyers_first_purchase(spark):
+    purchases = frame(spark, [(seq, "a", "tea", at(days=-days)) for seq, days in enumerate([400, 100, 100, 1, -1])])
+    (buyer,) = buyer_features(purchases, instant(START.isoformat()), timedelta(days=14)).collect()
+    assert (buyer.purchases, buyer.active_days, buyer.lapsed) == (4, pytest.approx(math.log1p(3)), False)
+
+
+def test_every_product_of_a_large_catalogue_has_its_own_dimension(spark):
+    catalogue = index_catalogue(spark.range(140_000).selectExpr("'p' || id % 70000 AS product"))
+    assert tuple(catalogue.selectExpr("count(DISTINCT dimension)", "max(dimension)").first()) == (70_000, 69_999)
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_data, tmp_path):
     recommended = defaultdict(set)
     for buyer, _, product in rows_of(product_recommendations(spark, large_data, str(tmp_path))):
@@ -140,10 +156,17 @@ def test_lines_with_the_same_vocabulary_share_a_theme(spark, tmp_path):
     rng = np.random.default_rng(0)
     vocabularies = [["oak", "elm", "ash", "fir", "yew"], ["cod", "eel", "ray", "gar", "koi"]]
     lines = [(seq, None, " ".join(["the", *rng.choice(vocabularies[seq % 2], 4)])) for seq in range(200)]
-    data = write_data_dir(tmp_path, {LINES: [*lines, (200, None, None), (201, None, "the unheard-of")]})
-    *labelled, no_text, no_known_word = rows_of(line_topics(spark, data, themes=2, max_share=0.9))
+    lines += [(200, None, None), (201, None, "the"), (202, None, "the unheard-of")]
+    data = write_data_dir(tmp_path, {LINES: lines})
+    *labelled, no_text, only_common, only_rare = rows_of(line_topics(spark, data, themes=2))
     assert all(set(keywords.split()) == set(vocabularies[seq % 2]) for seq, _, keywords in labelled)
-    assert (no_text, no_known_word) == ((200, None, None), (201, None, None))
+    assert no_text == (200, None, None) and None not in only_common + only_rare
+
+
+def test_every_stored_line_with_a_word_gets_a_theme(spark, stored_data):
+    labels = line_topics(spark, stored_data).selectExpr("seq", "topic IS NOT NULL AND keywords <> '' AS labelled")
+    worded = "SELECT seq, coalesce(trim(record_value, ' ') <> '', false) AS labelled FROM text_lines"
+    assert_matches_sql(labels, worded, stored_data)
 
 
 @pytest.mark.parametrize(
