@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from logfold import models, plans, streaming
 from logfold.plans.synthetic import write_synthetic_transactions
 from logfold.session import build_session
-from logfold.sources.broker import Broker, KafkaBroker
+from logfold.sources.broker import Broker, broker_at
 from logfold.sources.outputs import publish
+from logfold.streaming.cut_over import hand_over_applications
 from logfold.streaming.runner import StreamOptions
+from logfold.streaming.words import restore_word_changelog
 
 _SECONDS = {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"}
 _OPTION_KINDS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     timedelta: _SECONDS,
@@ -29,7 +32,7 @@ _OPTION_KINDS = {
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "*", "type": int},
     Mapping[str, str] | None: {"nargs": "+", "type": lambda text: text.split("=", 1), "metavar": "NAME=VALUE"},
-    Broker: {"type": KafkaBroker, "metavar": "HOST:PORT"},
+    Broker: {"type": broker_at, "metavar": "HOST:PORT|FOLDER"},
 }
 _COMMON_OPTIONS = {
     "data_dir": "folder with the stored logs",
@@ -44,7 +47,7 @@ _COMMON_OPTIONS = {
 
 def commands() -> dict[str, Callable]:
     """Every job of (spark, data_dir) and every `run_*` application, by command name."""
-    found = [write_synthetic_transactions]
+    found = [write_synthetic_transactions, restore_word_changelog, hand_over_applications]
     for package in (plans, streaming, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
@@ -61,6 +64,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         if parameter.annotation is StreamOptions:
             parser.add_argument("--interval", help='keep running, e.g. "10 seconds"; by default catch up and stop')
             parser.add_argument("--max-files-per-batch", type=int, help="take at most this many, oldest first")
+            if "broker" in parameters:
+                parser.add_argument("--max-records-per-batch", type=int, help="fetch at most this many per topic")
             continue
         required = parameter.default is parameter.empty
         parser.add_argument(
@@ -96,7 +101,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(build_parser().parse_args(argv))
     function, result_dir = arguments.pop("function"), arguments.pop("result_dir", None)
     if "interval" in arguments:
-        arguments["options"] = StreamOptions(arguments.pop("interval"), arguments.pop("max_files_per_batch"))
+        limits = ("interval", "max_files_per_batch", "max_records_per_batch")
+        arguments["options"] = StreamOptions(**{name: arguments.pop(name, None) for name in limits})
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("logfold").setLevel(logging.INFO)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.functions.nulls import present
-from logfold.operators.ordered import running, total, with_previous
+from logfold.operators.ordered import row_count, running, total, with_previous
 from logfold.session import materialize
 
 
@@ -63,17 +63,17 @@ def regroup_history(
     opening_counts: DataFrame | None = None,
     keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """Every revision of `regroup_count`, as (seq, sub, group, count).
+    """Every revision of `regroup_count`, as (seq, sub, group, count) and the group's `revision` number from 1.
 
     A change first lowers its key's previous group (`sub` 0), then raises the new one (`sub` 1),
     even if both are the same. To continue earlier work, pass each key's group and each group's
-    count as they stood. `keep` stores the steps, which are read more than once.
+    count and revision as they stood. `keep` stores the steps, which are read more than once.
     """
     moves = with_previous(changes.select(key, group, "seq"), [key], ["seq"], [group], opening=opening_groups)
     steps = moves.select("seq", F.posexplode(F.array(f"previous.{group}", group)).alias("sub", group))
     steps = keep(steps.where(present(group)))
-    signed = F.when(F.col("sub") == 0, -1).otherwise(1)
-    return running(steps, [group], ["seq", "sub"], {"count": total(signed)}, opening=opening_counts)
+    folds = {"count": total(F.when(F.col("sub") == 0, -1).otherwise(1)), "revision": row_count()}
+    return running(steps, [group], ["seq", "sub"], folds, opening=opening_counts)
 
 
 def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], removed: str) -> DataFrame:

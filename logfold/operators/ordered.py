@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logfold.operators.skew import cut_hot_keys
+from logfold.operators.skew import Thinning, cut_hot_keys
 
 _PIECE = "_piece"
 _IS_ROW = "_is_row"
@@ -63,12 +63,13 @@ def running(
     *,
     opening: DataFrame | None = None,
     inclusive: bool = True,
+    thin: Thinning | None = None,
 ) -> DataFrame:
     """Add one column per fold: its aggregate over the key's rows up to each row.
 
     `order` must tell a key's rows apart. `opening` holds at most one row per key with a starting
     value for each fold; a stream passes its state there. With `inclusive=False` a row sees only
-    the rows before it.
+    the rows before it. `thin` is a cheaper way to sample the rows than computing them all.
 
     An ordinary key is one window partition. A hot key is cut into consecutive pieces that run in
     parallel, each starting from an extra row that carries the aggregate of the pieces before it.
@@ -78,7 +79,7 @@ def running(
     def accumulate(frame: DataFrame, window: WindowSpec) -> DataFrame:
         return frame.withColumns({name: fold.in_order(F.col(name)).over(window) for name, fold in folds.items()})
 
-    hot = cut_hot_keys(rows, keys, order)
+    hot = cut_hot_keys(rows, keys, order, thin)
     placed = hot.with_piece(rows, _PIECE) if hot else rows.withColumn(_PIECE, F.lit(0))
     values = placed.withColumns({name: fold.value for name, fold in folds.items()} | {_IS_ROW: F.lit(True)})
     seeds = (values.limit(0) if opening is None else opening).select(*keys, *folds, F.lit(0).alias(_PIECE))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +29,9 @@ SAMPLES_PER_PIECE = 32
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 65_536
 
+# Given n, about one in n of some rows.
+Thinning = Callable[[int], DataFrame]
+
 
 def _key_hash(keys: Sequence[str]) -> Column:
     """Keys are hashed as text, so that both sides of a join agree whatever their integer width."""
@@ -100,14 +103,17 @@ class HotRanges(HotKeys):
 class _Sample:
     """About `SAMPLES_PER_PIECE` points for every smallest piece of the input."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], thin: Thinning | None = None
+    ) -> None:
         spark = rows.sparkSession
         piece_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         stride = max(1, piece_rows // SAMPLES_PER_PIECE)
         # Rows without key columns are one hot key at any size.
         self.fewest_per_piece = piece_rows // stride if keys else 1
         self.most_pieces = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark))
-        self.points = rows.where(F.xxhash64(*keys, *order) % stride == 0).select(_point(keys, order).alias("point"))
+        sampled = thin(stride) if thin else rows.where(F.xxhash64(*keys, *order) % stride == 0)
+        self.points = sampled.select(_point(keys, order).alias("point"))
 
     def hot_pieces(self) -> tuple[dict[int, int], int]:
         """The whole pieces that each hot key fills, and the number of points in a piece.
@@ -127,9 +133,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
     return HotKeys(keys, pieces) if pieces else None
 
 
-def cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotRanges | None:
+def cut_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], thin: Thinning | None = None
+) -> HotRanges | None:
     """The hot keys and where to cut them along `order`, or None if there are none."""
-    sample = _Sample(rows, keys, order)
+    sample = _Sample(rows, keys, order, thin)
     with cached(sample.points, eager=False) as points:
         pieces, per_piece = sample.hot_pieces()
         if not pieces:

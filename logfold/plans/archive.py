@@ -22,7 +22,7 @@ from logfold.plans.records import rejected, typed_transactions, valid
 from logfold.plans.words import count_words
 from logfold.session import materialize, run_together
 from logfold.sources.datasets import ARCHIVE
-from logfold.sources.outputs import publish, publish_all
+from logfold.sources.outputs import publish_all
 
 PARTITION = ("topic", "partition_id")
 RECORD_IDENTITY = (*PARTITION, "log_offset")
@@ -38,10 +38,15 @@ APP_TOPICS = {
 APPS = tuple(APP_TOPICS)
 
 
-def topics_of(apps: Sequence[str]) -> list[str]:
-    """The input topics of the named applications."""
+def check_apps(apps: Sequence[str]) -> None:
+    """Refuse an empty choice of applications, or an unknown one."""
     if not apps or not set(apps) <= set(APPS):
         raise ValueError(f"Name one or more of the applications {APPS}, not {tuple(apps)}.")
+
+
+def topics_of(apps: Sequence[str]) -> list[str]:
+    """The input topics of the named applications."""
+    check_apps(apps)
     return [topic for app in apps for topic in APP_TOPICS[app]]
 
 
@@ -107,7 +112,7 @@ def sequence_archive(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     records = materialize(ARCHIVE.read(spark, data_dir).distinct())
     numbered = running(records, [], LOG_ORDER, {"seq": row_count()}).withColumn("log", topic_folder())
-    return publish(numbered, output_dir, partition_by="log").select(*RECORD_IDENTITY, "seq")
+    return ARCHIVE.publish(numbered, output_dir, partition_by="log").select(*RECORD_IDENTITY, "seq")
 
 
 def _rebuild(records: DataFrame, app: str) -> tuple[dict[str, DataFrame], list[DataFrame]]:

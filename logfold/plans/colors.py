@@ -56,7 +56,7 @@ def color_count_history(spark: SparkSession, data_dir: str, colors: Sequence[str
     A vote first lowers its user's previous color, if any (`sub` 0), then raises the new one (`sub` 1),
     even if both are the same. Returns each step's `seq`, `sub`, `color` and the `count` after it.
     """
-    return regroup_history(valid_votes(VOTES.read(spark, data_dir), colors), "user_key", "color")
+    return regroup_history(valid_votes(VOTES.read(spark, data_dir), colors), "user_key", "color").drop("revision")
 
 
 def color_counts_daily(spark: SparkSession, data_dir: str, colors: Sequence[str] = COLORS) -> DataFrame:

@@ -41,16 +41,17 @@ def start_offsets(archive: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def pending_records(archive: DataFrame, starts: DataFrame) -> DataFrame:
-    """The records at or after their partition's start, once each and with their `app`.
-
-    With the starts broadcast, records that were already processed are dropped before any shuffle.
-    """
-    is_pending, columns = F.col("log_offset") >= F.col("start_offset"), (*archive.columns, "app")
+def with_start_offset(archive: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add each record's `app` and its partition's `start_offset`, without a shuffle if the starts can be broadcast."""
     if starts.count() <= MAX_BROADCAST_PARTITIONS:
-        return archive.join(F.broadcast(starts), list(PARTITION)).where(is_pending).select(*columns).distinct()
-    placed = lookup_join(materialize(archive.distinct()), starts, PARTITION, spread_by=["log_offset"])
-    return placed.where(is_pending).select(*columns)
+        return archive.join(F.broadcast(starts), list(PARTITION))
+    return lookup_join(materialize(archive.distinct()), starts, PARTITION, spread_by=["log_offset"])
+
+
+def pending_records(archive: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records at or after their partition's start, once each and with their `app`."""
+    pending = with_start_offset(archive, starts).where(F.col("log_offset") >= F.col("start_offset"))
+    return pending.select(*archive.columns, "app").distinct()
 
 
 def _positions_after(starts: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def trim_archive(
     is_retained = (age <= micros(retention)) | F.col("topic").isin(list(keep_topics))
     awaited = pending_records(archive.where(~is_retained), starts).drop("app")
     kept = archive.where(is_retained).distinct().unionByName(awaited)
-    copy = publish(kept.withColumn("log", topic_folder()), output_dir, partition_by="log")
+    copy = ARCHIVE.publish(kept.withColumn("log", topic_folder()), output_dir, partition_by="log")
 
     before = archive.groupBy(*PARTITION).agg(F.count("*").alias("rows"))
     after = copy.groupBy(*PARTITION).agg(F.count("*").alias("kept"))

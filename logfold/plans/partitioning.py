@@ -16,7 +16,6 @@ from logfold.operators.ordered import row_count, running
 from logfold.plans.archive import topic_folder
 from logfold.session import materialize
 from logfold.sources.datasets import ARCHIVE
-from logfold.sources.outputs import publish
 
 # The topics whose keys name a user. In the others the key means nothing.
 KEYED_TOPICS = ("transactions", "profiles", "purchases")
@@ -73,4 +72,4 @@ def copartition_topics(
     placed = materialize(archive.distinct().withColumn("target", target))
     numbered = running(placed, ["topic", "target"], ["logged_at", "partition_id", "log_offset"], {"place": row_count()})
     moved = numbered.withColumns({"partition_id": F.col("target"), "log_offset": F.col("place") - 1})
-    return publish(moved.select(*archive.columns, topic_folder().alias("log")), output_dir, "log").drop("log")
+    return ARCHIVE.publish(moved.select(*archive.columns, topic_folder().alias("log")), output_dir, "log").drop("log")

@@ -20,7 +20,6 @@ from logfold.plans.balances import total_balances
 from logfold.plans.records import booked, typed_transactions, valid
 from logfold.session import materialize
 from logfold.sources.datasets import TRANSACTIONS
-from logfold.sources.outputs import publish
 
 # How long a consumer might remember record ids, in ascending order.
 HORIZONS = {
@@ -38,7 +37,7 @@ def dedupe_retries(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns the kept rows unchanged, each with the number of `deliveries` of its record id. Payloads
     are neither compared nor validated.
     """
-    return publish(first_deliveries(TRANSACTIONS.read(spark, data_dir), ["record_id"]), output_dir)
+    return TRANSACTIONS.publish(first_deliveries(TRANSACTIONS.read(spark, data_dir), ["record_id"]), output_dir)
 
 
 def retry_overcount(spark: SparkSession, data_dir: str) -> DataFrame:

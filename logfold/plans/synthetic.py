@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from logfold.functions.instants import instant
 from logfold.functions.payloads import transaction_json
 from logfold.sources.datasets import TRANSACTIONS
-from logfold.sources.outputs import publish
 
 LOAD_TEST_ACCOUNTS = ("acct_a", "acct_b", "acct_c")
 
@@ -48,7 +47,7 @@ def write_synthetic_transactions(
     Returns it as `seq`, `record_key`, `record_value` and `sent_at`. The same seed gives the same rows
     on any cluster.
     """
-    return publish(synthetic_transactions(spark, size, seed), output_dir)
+    return TRANSACTIONS.publish(synthetic_transactions(spark, size, seed), output_dir)
 
 
 def generate_transactions(

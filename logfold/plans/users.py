@@ -14,6 +14,7 @@ from logfold.plans.profiles import last_changes
 from logfold.plans.records import booked_transactions, profile_changes, valid_purchases, valid_votes, vote_user
 from logfold.session import materialize
 from logfold.sources.datasets import KEYED_LOGS, PROFILES, PURCHASES, TRANSACTIONS, VOTES
+from logfold.sources.folders import Folder
 from logfold.sources.outputs import publish, publish_all
 
 _SAMPLING_SLOTS = 1 << 32
@@ -98,9 +99,12 @@ def erase_deleted_users(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Each user's last delete stays, so that readers of the changelog still learn of it. A vote is removed
     if it names such a user in upper or lower case, whether or not it is valid. Returns each `log_name`
-    with the rows `removed` and, counted from the written copy, `kept`.
+    with the rows `removed` and, counted from the written copy, `kept`. An `output_dir` that holds earlier
+    copies is refused, since the users erased now would stay readable in those.
     """
     logs = {log.name: log.read(spark, data_dir) for log in (PROFILES, PURCHASES, VOTES)}
+    if output_dir and any(name.removesuffix(".parquet") in logs for name in Folder(spark, output_dir).children()):
+        raise FileExistsError(f"{output_dir} holds earlier copies of the logs. Erase into a new folder.")
     deletes = last_changes(logs[PROFILES.name]).where(F.col("record_value").isNull())
     deleted = materialize(deletes.select("record_key", F.col("seq").alias("delete_seq")))
     deleted_voters = deleted.select(F.lower("record_key").alias("voter")).distinct()

@@ -14,6 +14,7 @@ from logfold.functions.text import tokens
 from logfold.operators.graph import weighted_rank
 from logfold.operators.joins import lookup_join
 from logfold.operators.ordered import row_count, running
+from logfold.operators.skew import Thinning
 from logfold.plans.records import adjacent_words, daily_tokens, daily_words, line_tokens
 from logfold.session import materialize
 from logfold.sources.datasets import DOCUMENTS, LINES
@@ -25,10 +26,19 @@ def count_words(lines: DataFrame) -> DataFrame:
     return line_tokens(lines).groupBy("word").count()
 
 
-def word_revisions(lines: DataFrame, opening: DataFrame | None = None) -> DataFrame:
-    """Each token with its word's count up to and including it, starting from `opening` counts."""
-    occurrences = line_tokens(lines).select("seq", "pos", "word")
-    return running(occurrences, ["word"], ["seq", "pos"], {"count": row_count()}, opening=opening)
+def number_occurrences(rows: DataFrame, opening: DataFrame | None = None, thin: Thinning | None = None) -> DataFrame:
+    """Each (seq, pos, word) token with its word's `count` up to and including it, starting from `opening` counts."""
+    occurrences = rows.select("seq", "pos", "word")
+    return running(occurrences, ["word"], ["seq", "pos"], {"count": row_count()}, opening=opening, thin=thin)
+
+
+def word_revisions(lines: DataFrame) -> DataFrame:
+    """The numbered occurrences of all words in some lines. Hot words are found by tokenizing a sample of the lines."""
+
+    def tokens_of_one_line_in(stride: int) -> DataFrame:
+        return line_tokens(lines.where(F.xxhash64("seq") % stride == 0))
+
+    return number_occurrences(line_tokens(lines), thin=tokens_of_one_line_in)
 
 
 def word_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

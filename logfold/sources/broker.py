@@ -1,32 +1,28 @@
-"""Message-broker topics, and topics kept in folders for sites without a broker."""
+"""Message-broker topics, and folders in their place for sites without a broker."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.sources.datasets import ARCHIVE
+from logfold.sources.datasets import FETCHED
 from logfold.sources.outputs import append_batch
+from logfold.streaming.runner import CATCH_UP, StreamOptions, open_log
 
 WIRE_SCHEMA = "key BINARY, value BINARY"
+# What orders a key's records, where a batch has several: their number, and the input record that caused each.
+SENT_SCHEMA = f"{WIRE_SCHEMA}, revision BIGINT, log_time TIMESTAMP, partition_id BIGINT, log_offset BIGINT"
 
-
-class Broker(Protocol):
-    """Where applications read and publish keyed byte records."""
-
-    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        """A topic as a stream with the archive's columns, from its earliest record on a first run."""
-
-    def send(self, records: DataFrame, topic: str, batch: int) -> None:
-        """Publish one batch of binary (key, value) records."""
+# The header in which senders put a record's id, as decimal text.
+RECORD_ID_HEADER = "record_id"
 
 
 def from_connector(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source with the archive's columns."""
+    """Rows of Spark's Kafka source with the columns of fetched records. Of repeated headers the last counts."""
+    ids = F.filter("headers", lambda header: header["key"] == RECORD_ID_HEADER)
     return records.select(
         "topic",
         F.col("partition").cast("bigint").alias("partition_id"),
@@ -34,45 +30,67 @@ def from_connector(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("logged_at"),
         F.col("key").alias("key_bytes"),
         F.col("value").alias("value_bytes"),
+        F.try_element_at(ids, F.lit(-1))["value"].cast("string").try_cast("bigint").alias("record_id"),
     )
 
 
+def to_connector(records: DataFrame) -> DataFrame:
+    """Records for Spark's Kafka sink. A broker keeps a key's order only if one task sends them, one after another."""
+    order = [column for column in records.columns if column not in ("key", "value")]
+    return (records.repartition("key").sortWithinPartitions(*order) if order else records).select("key", "value")
+
+
 @dataclass(frozen=True)
 class KafkaBroker:
     """Topics behind Spark's Kafka connector, whose package must be on the classpath.
 
     Its sink is at-least-once: a batch replayed after a failure is sent again, with the same records.
-    `options` are passed to both source and sink, for security settings or rate limits.
+    `settings` are passed to both source and sink, such as `kafka.security.protocol`.
     """
 
     servers: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def source_options(self, topic: str) -> dict[str, str]:
-        defaults = {"startingOffsets": "earliest", "kafka.isolation.level": "read_committed"}
-        return {**defaults, **self.options, "kafka.bootstrap.servers": self.servers, "subscribe": topic}
+    def source_options(self, topic: str, options: StreamOptions = CATCH_UP) -> dict[str, str]:
+        defaults = {"startingOffsets": "earliest", "kafka.isolation.level": "read_committed", "includeHeaders": "true"}
+        if options.max_records_per_batch:
+            defaults["maxOffsetsPerTrigger"] = str(options.max_records_per_batch)
+        return {**defaults, **self.settings, "kafka.bootstrap.servers": self.servers, "subscribe": topic}
 
     def sink_options(self, topic: str) -> dict[str, str]:
         defaults = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
-        return {**defaults, **self.options, "kafka.bootstrap.servers": self.servers, "topic": topic}
+        return {**defaults, **self.settings, "kafka.bootstrap.servers": self.servers, "topic": topic}
 
-    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        return from_connector(spark.readStream.format("kafka").options(**self.source_options(topic)).load())
+    def subscribe(self, spark: SparkSession, topic: str, options: StreamOptions) -> DataFrame:
+        """A topic as a stream of fetched records, from its earliest on a first run."""
+        return from_connector(spark.readStream.format("kafka").options(**self.source_options(topic, options)).load())
 
     def send(self, records: DataFrame, topic: str, batch: int) -> None:
-        records.write.format("kafka").options(**self.sink_options(topic)).save()
+        """Publish one batch of records with some or all of the columns of `SENT_SCHEMA`."""
+        to_connector(records).write.format("kafka").options(**self.sink_options(topic)).save()
 
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Input topics from archive files that arrive in `inbox`; output topics as logs under `outbox`."""
+    """Input topics from files of fetched records that arrive in `inbox`; output topics as logs under `outbox`.
+
+    `settings` are passed to the Parquet reader and writer.
+    """
 
     inbox: str
     outbox: str
+    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        records = spark.readStream.schema(ARCHIVE.schema).option("recursiveFileLookup", "true").parquet(self.inbox)
-        return records.where(F.col("topic") == topic)
+    def subscribe(self, spark: SparkSession, topic: str, options: StreamOptions) -> DataFrame:
+        return open_log(spark, self.inbox, FETCHED.schema, options, self.settings).where(F.col("topic") == topic)
 
     def send(self, records: DataFrame, topic: str, batch: int) -> None:
-        append_batch(records, f"{self.outbox}/{topic}", batch)
+        append_batch(records, f"{self.outbox}/{topic}", batch, **self.settings)
+
+
+Broker = KafkaBroker | FolderBroker
+
+
+def broker_at(address: str) -> Broker:
+    """The broker at `HOST:PORT`, or for an address with a slash the folders `in` and `out` below it."""
+    return FolderBroker(f"{address}/in", f"{address}/out") if "/" in address else KafkaBroker(address)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.sources.folders import Folder
+from logfold.sources.outputs import current_folder, publish
 
 LOG_SCHEMA = "seq BIGINT, record_key STRING, record_value STRING, sent_at TIMESTAMP"
 
@@ -16,7 +17,7 @@ _ROW_GROUP_BYTES = 128 * 1024**2
 
 @dataclass(frozen=True)
 class Dataset:
-    """A Parquet file or folder called `<name>.parquet` inside a data folder.
+    """A Parquet file or folder called `<name>.parquet` inside a data folder, or a table that a job wrote.
 
     `costly_rows` marks those whose values take far longer to parse than to move.
     """
@@ -31,14 +32,32 @@ class Dataset:
         Costly rows are shuffled once if they lie in so few row groups that most cores would idle.
         A dataset that is large for the cluster is never shuffled here.
         """
-        path = f"{data_dir}/{self.name}.parquet"
-        rows = spark.read.schema(self.schema).parquet(path)
+        path = current_folder(spark, self._locate(spark, data_dir))
+        declared = [column.split()[0] for column in self.schema.split(",")]
+        rows = spark.read.schema(self.schema).parquet(path).select(*declared)
         if not self.costly_rows:
             return rows
         files, size = Folder(spark, path).usage()
         row_groups, cores = max(files, size / _ROW_GROUP_BYTES), spark.sparkContext.defaultParallelism
         return rows.repartition(cores, rows.columns[0]) if row_groups <= cores / 2 else rows
 
+    def publish(self, rows: DataFrame, output_dir: str | None, partition_by: str | None = None) -> DataFrame:
+        """Publish rows as a table that other jobs accept as a data folder with just this dataset."""
+        written = publish(rows, output_dir, partition_by)
+        if output_dir:
+            self._label(rows.sparkSession, output_dir).create()
+        return written
+
+    def _label(self, spark: SparkSession, table: str) -> Folder:
+        return Folder(spark, f"{table}/_dataset/{self.name}")
+
+    def _locate(self, spark: SparkSession, data_dir: str) -> str:
+        stored, table = f"{data_dir}/{self.name}.parquet", f"{data_dir}/{self.name}"
+        for path in (stored, table):
+            if Folder(spark, path).exists():
+                return path
+        return data_dir if self._label(spark, data_dir).exists() else stored
+
 
 LINES = Dataset("text_lines", LOG_SCHEMA, costly_rows=True)
 VOTES = Dataset("color_votes", LOG_SCHEMA)
@@ -53,6 +72,7 @@ ARCHIVE = Dataset(
     "topic_archive",
     "topic STRING, partition_id BIGINT, log_offset BIGINT, logged_at TIMESTAMP, key_bytes BINARY, value_bytes BINARY",
 )
+FETCHED = Dataset("broker_records", f"{ARCHIVE.schema}, record_id BIGINT")
 COMMITS = Dataset(
     "app_commits",
     "commit_id BIGINT, app STRING, topic STRING, partition_id BIGINT, next_offset BIGINT, committed_at TIMESTAMP",

@@ -47,7 +47,9 @@ class Folder:
 
     def numbers(self, prefix: str, below: int | None = None) -> list[int]:
         """The numbers of the entries called `<prefix><number>`, ascending."""
-        found = sorted(int(name.removeprefix(prefix)) for name in self.children() if name.startswith(prefix))
+        matches = self._files.globStatus(self._path.suffix(f"/{prefix}*")) or []
+        endings = (status.getPath().getName().removeprefix(prefix) for status in matches)
+        found = sorted(int(ending) for ending in endings if ending.removeprefix("-").isdecimal())
         return [number for number in found if below is None or number < below]
 
 

@@ -5,17 +5,19 @@
     table/_merged/span-256/batch=255, ...  the same for 16 such folders, and so on
 
 Merging keeps the number of folders that a read opens, and the number of times that a row is
-rewritten, logarithmic in the table's age.
+rewritten, logarithmic in the table's age. Folders are sorted by key and written in small pages, so
+Parquet's own page index lets a lookup skip all but a page per key and folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count, takewhile
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,22 @@ from logfold.sources.outputs import BATCH, append_batch
 
 FOLDERS_PER_MERGE = 16
 
+# The most values of a key column that a lookup hands to the scan. It reads the whole table for more.
+MAX_PUSHED_KEYS = 2000
+# Parquet checks a list of values against its pages one by one only up to this length.
+_KEYS_PER_LIST = 100
+LOOKUP_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_KEYS_PER_LIST)}
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
+
+
+def _among(wanted: DataFrame, column: str) -> Column:
+    """A condition that the scan can use and that all wanted values of a column meet."""
+    values = [row[0] for row in wanted.select(column).distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(values) > MAX_PUSHED_KEYS:
+        return F.lit(True)
+    lists = (values[start : start + _KEYS_PER_LIST] for start in range(0, len(values), _KEYS_PER_LIST))
+    return reduce(or_, map(F.col(column).isin, lists), F.lit(False))
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -55,10 +73,17 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """The rows whose keys, or the part of them named in `by`, occur in `wanted`, which holds each once.
 
-        Cache `wanted` first. Spark then knows its true size and, if that allows a broadcast, scans the
+        Cache `wanted` first. Spark then knows its true size and, if that allows a broadcast, reads the
         table without shuffling it.
         """
-        return self.current(self.versions().join(wanted, list(by or self.keys), "left_semi"))
+        by = list(by or self.keys)
+        return self.current(self.versions_near(wanted, by).join(wanted, by, "left_semi"))
+
+    def versions_near(self, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+        """`versions`, less the pages that cannot match a wanted row in its text and integer columns `by`."""
+        layout, kinds = self._layout(), dict(wanted.dtypes)
+        pushed = (_among(wanted, column) for column in by if layout and kinds[column] in ("string", "bigint"))
+        return reduce(lambda rows, condition: rows.where(condition), pushed, self._read(layout))
 
     def versions(self) -> DataFrame:
         """Every row that may be current, with its `batch`. Narrow it, then apply `current`."""
@@ -74,14 +99,15 @@ class KeyedTable:
         if last is not None and number != last + 1:
             raise ValueError(f"{self.path} is at batch {last}, so {number} cannot come next.")
         self.merge_folders()
-        append_batch(changed, self.path, number)
+        append_batch(changed.orderBy(*self.keys), self.path, number, **SMALL_PAGES)
 
     def merge_folders(self) -> list[tuple[int, StagedWrite]]:
         """Merge wherever enough folders of one span have piled up, and return each new folder with its span."""
         for span, numbers in self._layout().items():
             if len(numbers) >= FOLDERS_PER_MERGE:
                 due, wider = numbers[:FOLDERS_PER_MERGE], span * FOLDERS_PER_MERGE
-                merged = append_batch(self.current(self._read({span: due})), self._root(wider), due[-1])
+                rows = self.current(self._read({span: due})).orderBy(*self.keys)
+                merged = append_batch(rows, self._root(wider), due[-1], **SMALL_PAGES)
                 return [(wider, merged), *self.merge_folders()]
         return []
 

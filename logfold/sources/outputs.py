@@ -29,6 +29,12 @@ def next_version(spark: SparkSession, path: str) -> int:
     return max(Folder(spark, path).numbers(VERSION), default=-1) + 1
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The newest version of the table at `path`, or the path itself if it holds no table."""
+    following = next_version(spark, path)
+    return f"{path}/{VERSION}{following - 1}" if following else path
+
+
 def commit_version(staged: StagedWrite, path: str) -> str:
     """Make staged files the next version of a table, and return that version's folder."""
     version = f"{path}/{VERSION}{next_version(staged.spark, path)}"
@@ -84,13 +90,16 @@ def commit_as(staged: StagedWrite, path: str, folder: str, fan_out: bool = False
     staged.discard()
 
 
-def append_batch(rows: DataFrame, path: str, number: int, fan_out_by: str | None = None) -> StagedWrite:
+def append_batch(
+    rows: DataFrame, path: str, number: int, fan_out_by: str | None = None, **options: str
+) -> StagedWrite:
     """Append a numbered batch to a log, or to one log per value of a column, at most once."""
-    staged = stage(rows, path, fan_out_by)
+    staged = stage(rows, path, fan_out_by, **options)
     commit_as(staged, path, f"{BATCH}{number}", fan_out=fan_out_by is not None)
     return staged
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """All committed records of a log, or of all logs below a folder."""
-    return read_folders(spark, [path] if Folder(spark, path).exists() else [], schema, recursiveFileLookup="true")
+    """All committed records of a log, or of all logs below a folder. Of a table, its newest version."""
+    paths = [current_folder(spark, path)] if Folder(spark, path).exists() else []
+    return read_folders(spark, paths, schema, recursiveFileLookup="true")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logfold.functions.instants import micros
 from logfold.functions.nulls import present
 from logfold.operators.changelog import table_changes
+from logfold.operators.combine import stack
 from logfold.operators.sessions import sessionize
 from logfold.plans.records import valid_purchases
 from logfold.sources.datasets import PURCHASES, TRANSACTIONS
@@ -31,9 +32,11 @@ def _without(rows: DataFrame, marker: str) -> DataFrame:
     return rows.where(~F.col(marker)).drop(marker)
 
 
-def _revise_sessions(batch: MicroBatch, table: KeyedTable, gap: timedelta) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch into the stored sessions, and return those of its keys before and after."""
-    stored = table.lookup(batch.keys_of(batch.rows, "record_key"), by=["record_key"])
+def _revise_sessions(
+    batch: MicroBatch, table: KeyedTable, gap: timedelta, concerned: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch into the stored sessions. Returns those of the `concerned` rows' keys before and after."""
+    stored = table.lookup(batch.keys_of(concerned, "record_key"), by=["record_key"])
     before = batch.cache(_without(stored, "superseded"))
     after = batch.cache(sessionize(batch.rows, "record_key", "sent_at", gap, earlier=before))
     batch.upsert(table_changes(before, after, SESSION_KEYS, removed="superseded"), table)
@@ -54,7 +57,7 @@ def run_purchase_sessions(
     """
 
     def handle(batch: MicroBatch) -> None:
-        _revise_sessions(batch, batch.table(output, SESSION_KEYS, SESSION_SCHEMA), gap)
+        _revise_sessions(batch, batch.table(output, SESSION_KEYS, SESSION_SCHEMA), gap, batch.rows)
 
     purchases = valid_purchases(open_log(spark, source, PURCHASES.schema, options))
     return run_batches(purchases.select("record_key", "sent_at"), handle, checkpoint, options)
@@ -79,10 +82,17 @@ def purchase_sessions_stream(
     return publish(read_sessions(spark, output), output_dir)
 
 
-def _overdue_by_end_of(sessions: DataFrame, limit: timedelta) -> Column:
-    """Whether a session ended more than `limit` before the last of these did."""
-    (clock,) = sessions.agg(F.unix_micros(F.max("last_at"))).first()
-    return F.lit(False) if clock is None else F.col("last_at") < F.timestamp_micros(F.lit(clock - micros(limit)))
+def _advance_clock(batch: MicroBatch) -> tuple[int | None, int | None]:
+    """The greatest `sent_at` in microseconds before and after a batch; None while there is none."""
+    before = batch.previous(batch.state("clock"), "clock BIGINT").withColumn("is_stored", F.lit(True))
+    readings = before.union(batch.rows.select(F.unix_micros("sent_at"), F.lit(False)))
+    clocks = batch.cache(readings.agg(F.max(F.when(F.col("is_stored"), F.col("clock"))), F.max("clock").alias("clock")))
+    batch.replace(clocks.select("clock"), batch.state("clock"))
+    return tuple(clocks.first())
+
+
+def _is_overdue(ended: Column, clock: int | None, limit: timedelta) -> Column:
+    return F.lit(False) if clock is None else ended < clock - micros(limit)
 
 
 def _silences(sessions: DataFrame, overdue: Column) -> DataFrame:
@@ -104,21 +114,24 @@ def run_idle_alerts(
 
     The stream's clock is its greatest `sent_at`. The state is each account's sessions with `limit`
     as their gap, so silences are what lies after them. An alert is revised when the account
-    returns, and withdrawn if late activity falls inside it.
+    returns, and withdrawn if late activity falls inside it. The ends of sessions are also kept in order
+    of time, so a batch reads only its own accounts and those whose silence has just become too long.
     """
 
     def handle(batch: MicroBatch) -> None:
         sessions = batch.table(batch.state("sessions"), SESSION_KEYS, SESSION_SCHEMA)
-        before, after = _revise_sessions(batch, sessions, limit)
-        was_overdue = _overdue_by_end_of(sessions.versions(), limit)
-        is_overdue = was_overdue | _overdue_by_end_of(after, limit)
-
-        # A session that was not yet overdue is its account's last, as another would lie beyond the clock.
-        fallen_due = _without(sessions.read(), "superseded").where(is_overdue & ~was_overdue)
-        still_silent = fallen_due.join(before.select("record_key").distinct(), "record_key", "left_anti")
-        old_alerts, new_alerts = _silences(before, was_overdue), _silences(after.unionByName(still_silent), is_overdue)
-        revisions = table_changes(old_alerts, new_alerts, SILENCE_KEYS, removed="withdrawn")
-        batch.upsert(revisions, batch.table(output, SILENCE_KEYS, SILENCE_SCHEMA))
+        ends = batch.table(batch.state("ends"), ["ended", "record_key"], "ended BIGINT, record_key STRING")
+        ended, last_at = F.col("ended"), F.unix_micros("last_at")
+        then, now = _advance_clock(batch)
+
+        fallen_due = ends.versions().where(_is_overdue(ended, now, limit) & ~_is_overdue(ended, then, limit))
+        before, after = _revise_sessions(batch, sessions, limit, stack([batch.rows, fallen_due]))
+        new_ends = after.join(before, ["record_key", "last_at"], "left_anti")
+        batch.upsert(new_ends.select(last_at.alias("ended"), "record_key"), ends)
+
+        old_alerts = _silences(before, _is_overdue(last_at, then, limit))
+        new_alerts = _silences(after, _is_overdue(last_at, now, limit))
+        batch.publish_changes(table_changes(old_alerts, new_alerts, SILENCE_KEYS, "withdrawn"), output, SILENCE_KEYS)
 
     activity = open_log(spark, source, TRANSACTIONS.schema, options).where(present("record_key"))
     return run_batches(activity.select("record_key", "sent_at"), handle, checkpoint, options)

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfold.operators.combine import add_up
 from logfold.operators.ranking import top_overall
-from logfold.plans.balances import BALANCE_SCHEMA, balance_value, combine_balances, ledger, total_balances
+from logfold.plans.balances import balance_value, ledger, total_balances
 from logfold.sources.datasets import TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
 from logfold.sources.outputs import read_log, read_table
-from logfold.streaming.booking import book, open_transactions, run_booking
-from logfold.streaming.micro_batch import MicroBatch
+from logfold.streaming.booking import start_booking
+from logfold.streaming.keyed_state import fold_by_key, value_of, versioned
+from logfold.streaming.micro_batch import MicroBatch, side_by_side
 from logfold.streaming.replay import replay, replay_folders
-from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
+from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, run_batches
 
 BALANCE_RECORD_SCHEMA = "record_key STRING, record_value STRING"
 OVERDRAFT_ALERT_SCHEMA = "seq BIGINT, account STRING, alert STRING, balance BIGINT"
 LEADERBOARD_SCHEMA = "place INT, account STRING, balance BIGINT"
 
+# The accounts that are kept in order behind a leaderboard, ready to move up.
+RUNNERS_UP = 1000
+
 
 def _balance_records(balances: DataFrame, *kept: str) -> DataFrame:
     return balances.select(*kept, F.col("account").alias("record_key"), balance_value())
@@ -44,12 +48,10 @@ def run_balances(
     """
 
     def handle(batch: MicroBatch) -> None:
-        batch.upsert(_balance_records(batch.rows), batch.table(output, ["record_key"], BALANCE_RECORD_SCHEMA))
+        batch.publish_changes(_balance_records(batch.rows), output, ["record_key"])
 
-    booked_log = f"{checkpoint}/booked"
-    booking = run_booking(spark, source, booked_log, quarantine, f"{checkpoint}/booking", options)
-    totals = total_balances(open_log(spark, booked_log, "account STRING, amount BIGINT, time TIMESTAMP"))
-    return [booking, run_batches(totals, handle, f"{checkpoint}/totals", options)]
+    booked = start_booking(spark, source, quarantine, checkpoint, options)
+    return booked.read_by(run_batches(total_balances(booked.rows), handle, f"{checkpoint}/totals", options))
 
 
 def read_balances(spark: SparkSession, output: str) -> DataFrame:
@@ -71,14 +73,23 @@ def exactly_once_balance(spark: SparkSession, data_dir: str, work_dir: str | Non
     return read_balances(spark, output)
 
 
-def _continue_ledgers(batch: MicroBatch, quarantine: str) -> DataFrame:
-    """Book a batch, bring the stored balances up to date, and return its ledger entries."""
-    accounts = batch.table(batch.state("accounts"), ["account"], BALANCE_SCHEMA)
-    transactions = batch.cache(book(batch, batch.cache(batch.rows), quarantine))
-    added = batch.cache(total_balances(transactions))
-    opening = batch.cache(accounts.lookup(added))
-    batch.upsert(combine_balances(opening, added), accounts)
-    return ledger(transactions, opening)
+def _run_ledgers(
+    booked: DataFrame, publish: Callable[[DataFrame], DataFrame], output: str, checkpoint: str, options: StreamOptions
+) -> StreamingQuery:
+    """Append what `publish` makes of each batch's ledger entries, which continue from the state store's balances."""
+    time = versioned(booked, F.unix_micros("time"), order="time")
+    moves = booked.select("account", F.lit(1).alias("count"), F.col("amount").alias("balance"), time.alias("time"))
+    opening = fold_by_key(moves, "account", checkpoint, sums=["count", "balance"], maxima=["time"]).select(
+        "account",
+        F.col("previous_count").alias("count"),
+        F.col("previous_balance").alias("balance"),
+        F.timestamp_micros(value_of("previous_time").cast("bigint")).alias("time"),
+    )
+
+    def handle(batch: MicroBatch) -> None:
+        batch.append(publish(ledger(*batch.sides())), output)
+
+    return run_batches(side_by_side(transactions=booked.drop("sent_at"), opening=opening), handle, checkpoint, options)
 
 
 def run_balance_history(
@@ -88,16 +99,17 @@ def run_balance_history(
     quarantine: str,
     checkpoint: str,
     options: StreamOptions = CATCH_UP,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append one JSON balance for every booked transaction, exactly once.
 
     Each batch's ledger continues from the stored balances, so the log should arrive in order.
     """
 
-    def handle(batch: MicroBatch) -> None:
-        batch.append(_balance_records(_continue_ledgers(batch, quarantine), "seq"), output)
+    def revisions(entries: DataFrame) -> DataFrame:
+        return _balance_records(entries, "seq")
 
-    return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
+    booked = start_booking(spark, source, quarantine, checkpoint, options)
+    return booked.read_by(_run_ledgers(booked.rows, revisions, output, f"{checkpoint}/ledgers", options))
 
 
 def balance_history_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -119,7 +131,7 @@ def run_overdraft_alerts(
     quarantine: str,
     checkpoint: str,
     options: StreamOptions = CATCH_UP,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append an alert whenever a transaction takes an account below zero, or back out of it.
 
     Every ledger entry is looked at, so a dip that is made good within one batch is reported too.
@@ -127,11 +139,11 @@ def run_overdraft_alerts(
     overdrawn, was_overdrawn = F.col("balance") < 0, F.col("balance") < F.col("amount")
     alert = F.when(overdrawn, "overdrawn").otherwise("recovered").alias("alert")
 
-    def handle(batch: MicroBatch) -> None:
-        crossings = _continue_ledgers(batch, quarantine).where(overdrawn != was_overdrawn)
-        batch.append(crossings.select("seq", "account", alert, "balance"), output)
+    def crossings(entries: DataFrame) -> DataFrame:
+        return entries.where(overdrawn != was_overdrawn).select("seq", "account", alert, "balance")
 
-    return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
+    booked = start_booking(spark, source, quarantine, checkpoint, options)
+    return booked.read_by(_run_ledgers(booked.rows, crossings, output, f"{checkpoint}/ledgers", options))
 
 
 def overdraft_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -146,6 +158,29 @@ def overdraft_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str |
     return read_log(spark, output, OVERDRAFT_ALERT_SCHEMA)
 
 
+def _revised(balances: DataFrame, changed: DataFrame) -> DataFrame:
+    return balances.join(changed, "account", "left_anti").select(*changed.columns).union(changed)
+
+
+def _front_runners(batch: MicroBatch, checkpoint: str, size: int) -> DataFrame:
+    """The best balances after a batch of changed ones: at least `size` if there are as many, in gapless places.
+
+    `others_follow` tells whether any account is not listed. All of those rank behind the last that is, so a
+    changed balance is certain of its place unless it falls behind that one too.
+    """
+    listed = batch.previous(batch.state("front"), f"{LEADERBOARD_SCHEMA}, others_follow BOOLEAN")
+    changed, last = batch.cache(batch.rows), listed.orderBy(F.desc("place")).first()
+    contenders, others_follow = _revised(listed, changed), bool(last and last.others_follow)
+    if others_follow:
+        wins_tie = (F.col("balance") == last.balance) & (F.col("account") <= last.account)
+        contenders = contenders.where((F.col("balance") > last.balance) | wins_tie)
+        if contenders.count() < size:
+            state = batch.spark.read.format("statestore").option("batchId", batch.number - 1).load(checkpoint)
+            contenders = _revised(state.select("key.account", F.col("value.sum").alias("balance")), changed)
+    front = top_overall(contenders, [F.desc("balance"), F.asc("account")], size + RUNNERS_UP)
+    return front.withColumn("others_follow", F.lit(others_follow or contenders.count() > size + RUNNERS_UP))
+
+
 def run_top_balances(
     spark: SparkSession,
     source: Source,
@@ -154,22 +189,22 @@ def run_top_balances(
     checkpoint: str,
     size: int = 100,
     options: StreamOptions = CATCH_UP,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep a table of the highest balances.
 
-    A debit can let in any account, so all stored balances compete; each task sends on its `size` best.
+    The balances are summed in the state store, and a batch compares only those it changed with the leaders
+    and `RUNNERS_UP` more. The whole store is read only when debits have used up all the runners-up.
     """
+    totals_checkpoint = f"{checkpoint}/totals"
 
     def handle(batch: MicroBatch) -> None:
-        accounts = batch.table(batch.state("accounts"), ["account"], "account STRING, balance BIGINT")
-        transactions = book(batch, batch.cache(batch.rows), quarantine)
-        moved = batch.cache(transactions.groupBy("account").agg(F.sum("amount").alias("balance")))
-        changed = batch.cache(add_up([moved, accounts.lookup(moved)], "account"))
-        everyone = accounts.read().join(changed, "account", "left_anti").unionByName(changed)
-        batch.upsert(changed, accounts)
-        batch.replace(top_overall(everyone, [F.desc("balance"), F.asc("account")], size), output)
-
-    return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
+        front = batch.cache(_front_runners(batch, totals_checkpoint, size))
+        batch.replace(front, batch.state("front"))
+        batch.replace(front.where(F.col("place") <= size).drop("others_follow"), output)
+
+    booked = start_booking(spark, source, quarantine, checkpoint, options)
+    totals = booked.rows.groupBy("account").agg(F.sum("amount").alias("balance"))
+    return booked.read_by(run_batches(totals, handle, totals_checkpoint, options))
 
 
 def top_balances_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

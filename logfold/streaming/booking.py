@@ -2,32 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from logfold.operators.deliveries import all_deliveries, new_deliveries, with_delivery_tallies
 from logfold.plans.records import rejected, typed_transactions, valid
 from logfold.sources.datasets import TRANSACTIONS
 from logfold.sources.outputs import read_log
 from logfold.streaming.micro_batch import MicroBatch
+from logfold.streaming.relay import Relay
 from logfold.streaming.replay import replay, replay_folders
 from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 BOOKED_SCHEMA = "seq BIGINT, account STRING, amount BIGINT, time TIMESTAMP, sent_at TIMESTAMP"
 
 
-def open_transactions(spark: SparkSession, source: Source, options: StreamOptions) -> DataFrame:
-    """The parsed transaction stream, with the tallies of record ids that `book` needs."""
-    log = open_log(spark, source, TRANSACTIONS.schema, options)
-    return with_delivery_tallies(typed_transactions(log), ["record_id"], counted=log)
+def _run_booking(
+    log: DataFrame,
+    write: Callable[[MicroBatch, DataFrame], None],
+    quarantine: str,
+    checkpoint: str,
+    options: StreamOptions,
+) -> StreamingQuery:
+    def handle(batch: MicroBatch) -> None:
+        tallied = batch.cache(batch.rows)
+        batch.append(rejected(all_deliveries(tallied)), quarantine)
+        write(batch, valid(new_deliveries(tallied, ["record_id"])))
 
+    stream = with_delivery_tallies(typed_transactions(log), ["record_id"], counted=log)
+    return run_batches(stream, handle, checkpoint, options)
 
-def book(batch: MicroBatch, tallied: DataFrame, quarantine: str) -> DataFrame:
-    """Append a batch's unreadable rows to `quarantine`, and return its valid rows that are not retries."""
-    batch.append(rejected(all_deliveries(tallied)), quarantine)
-    return valid(new_deliveries(tallied, ["record_id"]))
+
+def start_booking(
+    spark: SparkSession, source: Source, quarantine: str, checkpoint: str, options: StreamOptions
+) -> Relay:
+    """Book transactions for the next query of an application, under that application's checkpoint.
+
+    Which copy of a record counts is settled per batch, so whatever keeps state about the outcome is a second query.
+    """
+    log = open_log(spark, source, TRANSACTIONS.schema, options)
+    schema = StructType([log.schema["seq"], *StructType.fromDDL(BOOKED_SCHEMA).fields[1:]])
+    booked = Relay(spark, f"{checkpoint}/booked", schema)
+    booked.writers.append(_run_booking(log, booked.append, quarantine, f"{checkpoint}/booking", options))
+    return booked
 
 
 def run_booking(
@@ -43,11 +64,8 @@ def run_booking(
     Unreadable rows go to `quarantine` with their raw value and a reason. Of the deliveries of a record
     id, the one with the lowest seq in the first batch that holds any is booked.
     """
-
-    def handle(batch: MicroBatch) -> None:
-        batch.append(book(batch, batch.cache(batch.rows), quarantine), output)
-
-    return run_batches(open_transactions(spark, source, options), handle, checkpoint, options)
+    log = open_log(spark, source, TRANSACTIONS.schema, options)
+    return _run_booking(log, lambda batch, booked: batch.append(booked, output), quarantine, checkpoint, options)
 
 
 def book_transactions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,29 +13,47 @@ from logfold.operators.combine import add_up, stack
 from logfold.plans.records import COLORS, valid_votes
 from logfold.sources.datasets import TRANSACTIONS, VOTES
 from logfold.sources.keyed_table import KeyedTable
-from logfold.streaming.booking import book, open_transactions
-from logfold.streaming.micro_batch import MicroBatch
+from logfold.streaming.booking import start_booking
+from logfold.streaming.keyed_state import fold_by_key, value_of, versioned
+from logfold.streaming.micro_batch import MicroBatch, side_by_side
 from logfold.streaming.replay import replay, replay_folders
 from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
 COLOR_BALANCE_SCHEMA = "color STRING, accounts BIGINT, balance BIGINT"
-_OWNER_SCHEMA = f"user_key STRING, seq BIGINT, {COLOR_BALANCE_SCHEMA}"
 
 
-def _fold_owners(facts: DataFrame) -> DataFrame:
-    """One row per owner, from stored rows, votes, new accounts and moved amounts."""
-    return facts.groupBy("user_key").agg(
-        F.max("seq").alias("seq"),
-        F.max_by("color", "seq").alias("color"),
-        F.coalesce(F.sum("accounts"), F.lit(0)).alias("accounts"),
-        F.coalesce(F.sum("balance"), F.lit(0)).alias("balance"),
+def _owner_totals(events: DataFrame) -> DataFrame:
+    """Running totals per owner, where `account` is null, and per account. A vote brings up its user's row."""
+    levels = F.explode(F.array_distinct(F.array("account", F.lit(None)))).alias("level")
+    return (
+        events.select("*", levels)
+        .groupBy("user_key", F.col("level").alias("account"))
+        .agg(
+            F.count("amount").alias("transactions"),
+            F.zeroifnull(F.sum("amount")).alias("balance"),
+            F.size(F.collect_set("account")).alias("accounts"),
+        )
     )
 
 
-def _contribution(owners: DataFrame, sign: int) -> DataFrame:
-    """What owners add to, or take from, the totals of their colors."""
-    signed = ((sign * F.col(measure)).alias(measure) for measure in ("accounts", "balance"))
-    return owners.select(F.coalesce("color", F.lit("none")).alias("color"), *signed)
+def _color_changes(booked: DataFrame, totals: DataFrame, choices: DataFrame) -> DataFrame:
+    """What the owners of a batch take from their colors as they were before it, and add as they are after it."""
+    moved = booked.groupBy("account").agg(F.count("*").alias("added"), F.sum("amount").alias("moved"))
+    is_opened = F.col("transactions") == F.col("added")
+    news = totals.join(moved, "account").groupBy("user_key")
+    owners = (
+        totals.where(F.col("account").isNull())
+        .join(news.agg(F.count_if(is_opened).alias("opened"), F.sum("moved").alias("moved")), "user_key", "left")
+        .fillna(0, ["opened", "moved"])
+        .join(choices, "user_key")
+    )
+
+    def share(choice: str, accounts: Column, balance: Column) -> Column:
+        color = F.coalesce(value_of(choice), F.lit("none"))
+        return F.struct(color.alias("color"), accounts.cast("bigint").alias("accounts"), balance.alias("balance"))
+
+    before = share("previous_choice", F.col("opened") - F.col("accounts"), F.col("moved") - F.col("balance"))
+    return owners.select(F.inline(F.array(before, share("choice", F.col("accounts"), F.col("balance")))))
 
 
 def run_balance_by_color(
@@ -47,34 +65,25 @@ def run_balance_by_color(
     checkpoint: str,
     colors: Sequence[str] = COLORS,
     options: StreamOptions = CATCH_UP,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Publish the accounts and total balance per current favorite color, revised by either input.
 
     An account's owner is its lower-cased key, and counts under `none` until they vote. Every owner that
     a batch touches is subtracted as stored and added as revised, which moves a whole balance when its
-    owner switches.
+    owner switches. Owners' totals and colors are kept in the state store.
     """
 
     def handle(batch: MicroBatch) -> None:
-        accounts = batch.table(batch.state("accounts"), ["account"], "account STRING")
-        owners = batch.table(batch.state("owners"), ["user_key"], _OWNER_SCHEMA)
-        totals = batch.table(output, ["color"], COLOR_BALANCE_SCHEMA)
-
-        rows, is_vote = batch.cache(batch.rows), F.col("color").isNotNull()
-        booked = book(batch, rows.where(~is_vote).drop("user_key", "color"), quarantine)
-        moved = batch.cache(booked.groupBy("account").agg(F.sum("amount").alias("balance")))
-        opened = moved.select("account").join(accounts.lookup(moved), "account", "left_anti")
-        by_owner = stack([moved, opened.withColumn("accounts", F.lit(1))]).withColumn("user_key", F.lower("account"))
-        news = batch.cache(_fold_owners(stack([by_owner, rows.where(is_vote).select("user_key", "seq", "color")])))
-
-        stored = batch.cache(owners.lookup(news))
-        revised = batch.cache(_fold_owners(stack([stored, news])))
-        batch.upsert(opened, accounts)
-        batch.upsert(revised, owners)
-        batch.upsert(add_up([totals.read(), _contribution(stored, -1), _contribution(revised, 1)], "color"), totals)
-
-    choices = valid_votes(open_log(spark, votes, VOTES.schema, options), colors)
-    return run_batches(stack([open_transactions(spark, transactions, options), choices]), handle, checkpoint, options)
+        totals = batch.table(output, ["color"], COLOR_BALANCE_SCHEMA).read()
+        batch.publish_changes(add_up([totals, _color_changes(*batch.sides())], "color"), output, ["color"])
+
+    booked, joining = start_booking(spark, transactions, quarantine, checkpoint, options), f"{checkpoint}/joining"
+    cast = valid_votes(open_log(spark, votes, VOTES.schema, options), colors)
+    moves = booked.rows.select(F.lower("account").alias("user_key"), "account", "amount")
+    events = stack([moves, cast.select("user_key", versioned(cast, "color").alias("choice"))])
+    choices = fold_by_key(events, "user_key", joining, maxima=["choice"], feeds_aggregation=True)
+    stream = side_by_side(booked=moves, totals=_owner_totals(events), choices=choices)
+    return booked.read_by(run_batches(stream, handle, joining, options))
 
 
 def balance_by_color_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logfold.functions.nulls import present
 from logfold.operators.changelog import latest_by_key, regroup_history
 from logfold.plans.records import COLORS, valid_votes
 from logfold.sources.datasets import LOG_SCHEMA, VOTES
 from logfold.sources.outputs import read_log
 from logfold.streaming.counts import read_counts, run_group_counts
-from logfold.streaming.micro_batch import MicroBatch
+from logfold.streaming.keyed_state import fold_by_key, value_of, versioned
+from logfold.streaming.micro_batch import MicroBatch, side_by_side
 from logfold.streaming.replay import replay, replay_folders
 from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_appends, run_batches
 
@@ -87,20 +89,25 @@ def run_color_history(
     colors: Sequence[str] = COLORS,
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
-    """Append every retraction from and addition to a color's count. Votes must arrive in log order."""
+    """Append every retraction from and addition to a color's count. Votes must arrive in log order.
+
+    The users' colors are kept in the state store. The counts, one row per color, are a small table.
+    """
     votes = valid_votes(open_log(spark, source, VOTES.schema, options), colors).drop("sent_at")
+    choices = votes.withColumn("choice", versioned(votes, "color"))
+    voters = fold_by_key(choices, "user_key", checkpoint, maxima=["choice"]).where(present("previous_choice"))
+    earlier_colors = voters.select("user_key", value_of("previous_choice").alias("color"))
 
     def handle(batch: MicroBatch) -> None:
-        users = batch.table(batch.state("users"), ["user_key"], votes.schema)
-        counts = batch.table(batch.state("counts"), ["color"], "color STRING, count BIGINT")
-        latest = batch.cache(latest_by_key(batch.rows, ["user_key"]))
-        opening = {"opening_groups": users.lookup(latest), "opening_counts": counts.read()}
-        revisions = batch.cache(regroup_history(batch.rows, "user_key", "color", keep=batch.cache, **opening))
+        new_votes, held = batch.sides()
+        counts = batch.previous(batch.state("counts"), "color STRING, count BIGINT, revision BIGINT")
+        opening = {"opening_groups": held, "opening_counts": counts}
+        revisions = batch.cache(regroup_history(new_votes, "user_key", "color", keep=batch.cache, **opening))
+        closing = latest_by_key(counts.union(revisions.select(*counts.columns)), ["color"], ["revision"])
         batch.append(revisions, output)
-        batch.upsert(latest, users)
-        batch.upsert(latest_by_key(revisions, ["color"], ["seq", "sub"]).select("color", "count"), counts)
+        batch.replace(closing, batch.state("counts"))
 
-    return run_batches(votes, handle, checkpoint, options)
+    return run_batches(side_by_side(votes=votes, held=earlier_colors), handle, checkpoint, options)
 
 
 def color_count_history_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

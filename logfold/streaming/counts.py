@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.nulls import present
 from logfold.functions.payloads import decode_count, encode_count
-from logfold.operators.changelog import latest_by_key, newer_changes
-from logfold.operators.combine import add_up
 from logfold.sources.keyed_table import KeyedTable
+from logfold.streaming.keyed_state import fold_by_key, value_of, versioned
 from logfold.streaming.micro_batch import MicroBatch
 from logfold.streaming.runner import StreamOptions, run_batches
 
@@ -31,30 +30,26 @@ def read_counts(spark: SparkSession, output: str, key: str) -> DataFrame:
     return _decoded(KeyedTable(spark, output, ["record_key"], COUNT_RECORD_SCHEMA).read(), key)
 
 
+def move_steps(folded: DataFrame, left: Column, entered: Column) -> DataFrame:
+    """(record_key, step) rows that take each member out of the group it `left` and into the one it `entered`."""
+    ends = folded.select(F.posexplode(F.array(left, entered)).alias("enters", "record_key"))
+    return ends.where(present("record_key")).select("record_key", (2 * F.col("enters") - 1).alias("step"))
+
+
 def run_group_counts(changes: DataFrame, output: str, checkpoint: str, options: StreamOptions) -> StreamingQuery:
     """Publish the members per group from a stream of (member, group, seq) changes in any order.
 
-    A member's latest change moves it out of its old group and into the new one, or into none if
-    that is null. A group is published when first named and whenever its count changes, even to 0.
+    A member's latest change moves it out of its old group and into the new one, or into none if that is null.
+    A group is published whenever a batch names it or moves a member out of it, even with a count of 0. Both
+    the members' groups and the counts are kept in the state store.
     """
-
-    def steps(rows: DataFrame, group: str, step: int) -> DataFrame:
-        return rows.where(present(group)).select(F.col(group).alias("record_key"), F.lit(step).alias("step"))
+    latest = changes.select("member", versioned(changes, "group").alias("choice"))
+    folded = fold_by_key(latest, "member", checkpoint, maxima=["choice"], feeds_aggregation=True)
+    moved = folded.where(~F.col("choice").eqNullSafe(F.col("previous_choice")))
+    named = changes.where(present("group")).select("group", F.lit(0))
+    steps = move_steps(moved, value_of("previous_choice"), value_of("choice")).union(named)
 
     def handle(batch: MicroBatch) -> None:
-        members = batch.table(batch.state("members"), ["member"], changes.schema)
-        counts = batch.table(output, ["record_key"], COUNT_RECORD_SCHEMA)
-        latest = batch.cache(latest_by_key(batch.rows, ["member"]))
-        moves = batch.cache(newer_changes(latest, members.lookup(latest), ["member"]))
-        entered, left = steps(moves, "group", 1), steps(moves, "replaced.group", -1)
-        named = steps(batch.rows, "group", 0)
-        net = batch.cache(add_up([entered, left, named], "record_key"))
-        revised = (
-            net.join(_decoded(counts.lookup(net), "record_key"), "record_key", "left")
-            .where(F.col("count").isNull() | (F.col("step") != 0))
-            .withColumn("count", F.coalesce("count", F.lit(0)) + F.col("step"))
-        )
-        batch.upsert(moves.drop("replaced"), members)
-        batch.upsert(count_records(revised, "record_key"), counts)
-
-    return run_batches(changes, handle, checkpoint, options)
+        batch.publish_changes(count_records(batch.rows, "record_key"), output, ["record_key"])
+
+    return run_batches(steps.groupBy("record_key").agg(F.sum("step").alias("count")), handle, checkpoint, options)

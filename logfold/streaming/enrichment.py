@@ -3,43 +3,88 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfold.operators.changelog import newer_changes
 from logfold.operators.combine import stack_named
 from logfold.operators.joins import lookup_join
 from logfold.plans.enrichment import ENRICHED_SCHEMA, enrich, enriched_records
-from logfold.plans.profiles import current_profiles, last_changes
-from logfold.plans.records import valid_purchases
+from logfold.plans.profiles import current_profiles
+from logfold.plans.records import profile_changes, valid_purchases
 from logfold.sources.datasets import PROFILES, PURCHASES
-from logfold.sources.folders import Folder
-from logfold.sources.outputs import read_log, read_table
-from logfold.streaming.micro_batch import MicroBatch
+from logfold.sources.folders import Folder, read_folders
+from logfold.sources.keyed_table import KeyedTable
+from logfold.sources.outputs import BATCH, read_log, read_table
+from logfold.streaming.micro_batch import MicroBatch, side_by_side
 from logfold.streaming.profiles import profile_table, run_profile_upserts
 from logfold.streaming.replay import replay, replay_folders, replay_live
 from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
+_VERSION_KEYS = ("record_key", "seq")
 
-def _in_step(batch: MicroBatch, wait: bool) -> DataFrame:
-    """The rows that both logs have reached, or all without `wait`. The rest are kept for later.
 
-    A log that has no waiting or new row is behind the other, so nothing is released until it moves.
+def _due_purchases(batch: MicroBatch, bought: DataFrame, changes: DataFrame, held: str, wait: bool) -> DataFrame:
+    """The new and held purchases whose seq the profile log has reached, or all of them without `wait`.
+
+    A purchase that must wait is written to the log `held` once. One row records how far the profile log had come
+    and the oldest batch that still holds a purchase beyond that.
     """
-    waiting = batch.state("waiting")
-    if not wait and not Folder(batch.spark, waiting).exists():
-        return batch.rows
-    rows = batch.rows.unionByName(batch.previous(waiting, batch.rows.schema))
-    reached = F.lit(True)
-    if wait:
-        ends = rows.groupBy("kind").agg(F.max("seq").alias("end"))
-        frontier = batch.cache(ends.agg(F.when(F.count("*") == 2, F.min("end")))).scalar()
-        reached = F.coalesce(F.col("seq") <= frontier, F.lit(False))
-    batch.replace(rows.where(~reached), waiting)
-    return rows.where(reached)
+    progress = batch.state("progress")
+    if not wait and not Folder(batch.spark, progress).exists():
+        return bought
+    bought = bought.withColumn("held_in", F.lit(batch.number))
+    before = batch.previous(progress, bought.select("seq", "held_in").schema)
+    first_held = next((row.held_in for row in before.collect()), batch.number)
+    folders = [f"{held}/{BATCH}{number}" for number in range(first_held, batch.number)]
+
+    def is_reached(frontier: DataFrame) -> Column:
+        return F.coalesce(F.col("seq") <= frontier.select("seq").scalar(), F.lit(False))
+
+    now = batch.cache(changes.union(before.select("seq")).agg(F.max("seq").alias("seq")))
+    waiting = read_folders(batch.spark, folders, bought.schema).where(~is_reached(before)).union(bought)
+    is_due = is_reached(now) if wait else F.lit(True)
+    oldest = waiting.where(~is_due).agg(F.coalesce(F.min("held_in"), F.lit(batch.number + 1)))
+    batch.append(bought.where(~is_due), held)
+    batch.replace(now.withColumn("held_in", oldest.scalar()), progress)
+    return waiting.where(is_due).drop("held_in")
+
+
+def enrich_streams(
+    purchases: DataFrame,
+    profiles: DataFrame,
+    inner_output: str,
+    left_output: str,
+    checkpoint: str,
+    options: StreamOptions,
+    wait: bool = False,
+    fetch_profiles: Callable[[], object] | None = None,
+) -> StreamingQuery:
+    """`run_enricher` on open streams. `fetch_profiles` brings the profile stream's own source up to date."""
+    columns = ("seq", "record_key", "record_value")
+    changes, versions_path = profile_changes(profiles).select(*columns), f"{checkpoint}/profile_versions"
+
+    def store_versions(batch: MicroBatch) -> None:
+        batch.upsert(batch.rows, batch.table(versions_path, _VERSION_KEYS, changes.schema))
+
+    def handle(batch: MicroBatch) -> None:
+        if fetch_profiles:
+            fetch_profiles()
+        run_batches(changes, store_versions, f"{checkpoint}/profiles", replace(options, interval=None))
+        due = _due_purchases(batch, *batch.sides(), f"{checkpoint}/held", wait)
+        buyers = batch.keys_of(due, "record_key")
+        table = KeyedTable(batch.spark, versions_path, _VERSION_KEYS, changes.schema)
+        enriched = enrich(due, table.versions_near(buyers, ["record_key"]).join(buyers, "record_key", "left_semi"))
+        # More profiles may have arrived since a failed attempt, and the two outputs must still agree.
+        left = batch.already_appended(left_output, enriched.schema) or batch.cache(enriched)
+        batch.append(left, left_output)
+        batch.append(left.where("matched"), inner_output)
+
+    stream = side_by_side(bought=valid_purchases(purchases).select(*columns), changes=profiles.select("seq"))
+    return run_batches(stream, handle, f"{checkpoint}/purchases", options)
 
 
 def run_enricher(
@@ -54,28 +99,17 @@ def run_enricher(
 ) -> StreamingQuery:
     """Attach the then-current profile to each purchase, feeding both outputs from one lookup.
 
-    The left output gets every purchase and the inner one the hits. Each log must arrive in order.
-    If they do not arrive in step, set `wait`: whichever is ahead is then held back, so the result
-    does not depend on timing. A record with a null key serves as a heartbeat for a quiet log.
-    """
-    logs = {
-        "purchase": open_log(spark, purchases, PURCHASES.schema, options),
-        "profile": open_log(spark, profiles, PROFILES.schema, options),
-    }
+    The left output gets every purchase and the inner one the hits. Before each batch of purchases, all profile
+    changes that have arrived are added to a table of versions, in as many batches as that takes. A purchase then
+    gets the version in force at its own seq. So neither batch limits, restarts nor the order of arrival matter,
+    as long as no change arrives after a run has read a purchase that it precedes.
 
-    def handle(batch: MicroBatch) -> None:
-        released = batch.cache(_in_step(batch, wait))
-        bought, changed = (released.where(F.col("kind") == kind).drop("kind") for kind in logs)
-        latest = last_changes(changed)
-        table = batch.table(batch.state("profiles"), ["record_key"], latest.schema)
-        stored = batch.cache(table.lookup(batch.keys_of(released, "record_key")))
-        left = batch.cache(enrich(bought, changed, opening=stored))
-        batch.append(left, left_output)
-        batch.append(left.where("matched"), inner_output)
-        batch.upsert(newer_changes(latest, stored, ["record_key"]).drop("replaced"), table)
-
-    records = stack_named("kind", logs).select("kind", "seq", "record_key", "record_value")
-    return run_batches(records, handle, checkpoint, options)
+    If the profile log can lag like that, set `wait`. A purchase is then held until that log, which must arrive in
+    order, has reached its seq. A record with a null key serves as a heartbeat, and a batch without `wait` releases
+    all that is held.
+    """
+    streams = open_log(spark, purchases, PURCHASES.schema, options), open_log(spark, profiles, PROFILES.schema, options)
+    return enrich_streams(*streams, inner_output, left_output, checkpoint, options, wait)
 
 
 def enrich_purchases_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,17 +6,18 @@ batches, so it computes the same rows as its first attempt, and it skips the fol
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logfold.operators.combine import stack
 from logfold.session import cached, run_together
 from logfold.sources.folders import Folder, StagedWrite
-from logfold.sources.keyed_table import KeyedTable
+from logfold.sources.keyed_table import SMALL_PAGES, KeyedTable
 from logfold.sources.outputs import BATCH, VERSION, commit_as, read_log, read_table, stage
 
 BeforeCommit = Callable[[Sequence[str]], None]
@@ -29,6 +30,25 @@ class _Write:
     path: str
     folder: str
     fan_out_by: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    on_commit: Callable[[StagedWrite], None] | None = None
+
+    def stage(self) -> StagedWrite:
+        return stage(self.rows, self.path, self.fan_out_by, **self.options)
+
+
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, which `MicroBatch.sides` takes apart again."""
+    return stack(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+
+
+def claim(spark: SparkSession, path: str, writer: str) -> None:
+    """Tie a destination to one checkpoint. Under another, new batches would pass for replays."""
+    writers = Folder(spark, f"{path}/_writer").children()
+    if not writers:
+        Folder(spark, f"{path}/_writer/{writer}").create()
+    elif writer not in writers:
+        raise RuntimeError(f"{path} was written under another checkpoint. Use that one, or a new output.")
 
 
 class MicroBatch:
@@ -51,6 +71,11 @@ class MicroBatch:
         """Compute rows once for all their uses in this batch."""
         return self._cleanup.enter_context(cached(rows))
 
+    def sides(self) -> list[DataFrame]:
+        """This batch's rows of each stream given to `side_by_side`, in that order and cached."""
+        rows = self.cache(self.rows)
+        return [rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in rows.columns]
+
     def keys_of(self, rows: DataFrame, key: str) -> DataFrame:
         """The distinct values of a key column, cached for `KeyedTable.lookup`."""
         return self.cache(rows.select(key).distinct())
@@ -67,14 +92,31 @@ class MicroBatch:
         """A replaced table as it stood before this batch."""
         return read_table(self.spark, path, schema, below=self.number)
 
-    def append(self, rows: DataFrame, path: str, fan_out_by: str | None = None) -> None:
+    def already_appended(self, path: str, schema: StructType | str) -> DataFrame | None:
+        """What an earlier attempt at this batch committed to a log, if it got that far."""
+        folder = f"{path}/{BATCH}{self.number}"
+        return read_log(self.spark, folder, schema) if Folder(self.spark, folder).exists() else None
+
+    def append(
+        self,
+        rows: DataFrame,
+        path: str,
+        fan_out_by: str | None = None,
+        on_commit: Callable[[StagedWrite], None] | None = None,
+    ) -> None:
         """Append rows to a log, or to one log per value of a column."""
-        self._writes.append(_Write(rows, path, f"{BATCH}{self.number}", fan_out_by))
+        self._writes.append(_Write(rows, path, f"{BATCH}{self.number}", fan_out_by, on_commit=on_commit))
+
+    def publish_changes(self, changed: DataFrame, path: str, keys: Sequence[str]) -> None:
+        """Like `upsert`, for a changelog in which the query looks nothing up, and which therefore needs no sorting."""
+        self.short_lived += self.table(path, keys, changed.schema).merge_folders()
+        self.append(changed, path)
 
     def upsert(self, changed: DataFrame, table: KeyedTable) -> None:
         """Give some keys of a table new rows. Every batch must do so, if only with none."""
         self.short_lived += table.merge_folders()
-        self.append(changed, table.path)
+        in_order = changed.orderBy(*table.keys)
+        self._writes.append(_Write(in_order, table.path, f"{BATCH}{self.number}", options=SMALL_PAGES))
 
     def replace(self, rows: DataFrame, path: str) -> None:
         """Replace a small table with a new version."""
@@ -82,23 +124,17 @@ class MicroBatch:
 
     def commit(self, before: BeforeCommit | None, after: AfterCommit | None) -> None:
         """Stage all writes, and only then make them visible, one destination after the other."""
+        query_id = str(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
         for write in self._writes:
-            self._claim(write.path)
-        staged = run_together(self.spark, (partial(stage, w.rows, w.path, w.fan_out_by) for w in self._writes))
+            claim(self.spark, write.path, query_id)
+        staged = run_together(self.spark, (write.stage for write in self._writes))
         if before:
             before([write.path for write in self._writes])
         for write, files in zip(self._writes, staged, strict=True):
             commit_as(files, write.path, write.folder, fan_out=write.fan_out_by is not None)
             if write.path.startswith(self._state_dir) or write.folder.startswith(VERSION):
                 self.short_lived.append((1, files))
+            if write.on_commit:
+                write.on_commit(files)
             if after and write.fan_out_by is None:
                 after(write.path, read_log(self.spark, f"{write.path}/{write.folder}", write.rows.schema), self.number)
-
-    def _claim(self, path: str) -> None:
-        """Tie a destination to one checkpoint. Under another, new batches would pass for replays."""
-        query_id = str(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        writers = Folder(self.spark, f"{path}/_writer").children()
-        if not writers:
-            Folder(self.spark, f"{path}/_writer/{query_id}").create()
-        elif query_id not in writers:
-            raise RuntimeError(f"{path} was written under another checkpoint. Use that one, or a new output.")

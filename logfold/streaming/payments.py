@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,8 @@ from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log,
 _EVENT_SCHEMA = "seq BIGINT, record_key STRING, sent_micros BIGINT, slot BIGINT"
 _PAYMENT_SCHEMA = f"{_EVENT_SCHEMA}, amount BIGINT"
 MATCH_SCHEMA = f"{_EVENT_SCHEMA}, payment_seq BIGINT, amount BIGINT"
+# The seq alone tells rows apart. The rest makes the tables sort by time.
+_KEYS = ("slot", "record_key", "seq")
 
 
 def _first_payments(purchases: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:
@@ -35,10 +37,11 @@ def _first_payments(purchases: DataFrame, payments: DataFrame, within: timedelta
     return followed.select(*purchases.columns, payment["seq"].alias("payment_seq"), payment["amount"].alias("amount"))
 
 
-def _stored_near(table: KeyedTable, events: DataFrame, step: int, in_reach: Column) -> DataFrame:
+def _stored_near(batch: MicroBatch, table: KeyedTable, events: DataFrame, step: int) -> DataFrame:
     """The stored rows with an event's key that lie in its time slot, or `step` slots from it."""
-    slots = events.select("record_key", F.explode(F.array("slot", F.col("slot") + step)).alias("slot")).distinct()
-    return table.current(lookup_join(table.versions().where(in_reach), slots, ["record_key", "slot"], "left_semi"))
+    near = F.explode(F.array("slot", F.col("slot") + step)).alias("slot")
+    places = batch.cache(events.select(near, "record_key").distinct())
+    return table.current(lookup_join(table.versions_near(places, places.columns), places, places.columns, "left_semi"))
 
 
 def run_payment_matching(
@@ -54,7 +57,7 @@ def run_payment_matching(
 
     A purchase is written at once, unpaid if need be, and revised when a better payment arrives,
     however late. Time is cut into slots of length `within`, so a batch concerns only the stored
-    rows in its own and neighbouring slots, and Parquet statistics skip those of other times.
+    rows in its own and neighbouring slots. A late row adds its two slots, not the time in between.
     """
     paid = valid_transactions(open_log(spark, transactions, TRANSACTIONS.schema, options))
     bought = valid_purchases(open_log(spark, purchases, PURCHASES.schema, options))
@@ -67,18 +70,17 @@ def run_payment_matching(
     )
 
     def handle(batch: MicroBatch) -> None:
-        matches = batch.table(output, ["seq"], MATCH_SCHEMA)
-        payments = batch.table(batch.state("payments"), ["seq"], _PAYMENT_SCHEMA)
+        matches = batch.table(output, _KEYS, MATCH_SCHEMA)
+        payments = batch.table(batch.state("payments"), _KEYS, _PAYMENT_SCHEMA)
         rows = batch.cache(batch.rows)
-        in_reach = F.col("slot").between(*rows.agg(F.min("slot") - 1, F.max("slot") + 1).first())
 
         # New payments reopen the stored purchases just before them. Those and the new purchases are then
         # matched against all payments just after them, stored or new.
         new_payments = rows.where(present("amount"))
         new_purchases = rows.where(F.col("amount").isNull()).withColumn("is_new", F.lit(True))
-        reopened = _stored_near(matches, new_payments, -1, in_reach).withColumnRenamed("payment_seq", "stored_seq")
+        reopened = _stored_near(batch, matches, new_payments, -1).withColumnRenamed("payment_seq", "stored_seq")
         unsettled = batch.cache(stack([new_purchases, reopened]).drop("amount"))
-        candidates = batch.cache(stack([new_payments, _stored_near(payments, unsettled, 1, in_reach)]))
+        candidates = batch.cache(stack([new_payments, _stored_near(batch, payments, unsettled, 1)]))
 
         matched = _first_payments(unsettled, candidates, within)
         revised = matched.where(F.col("is_new") | ~F.col("payment_seq").eqNullSafe(F.col("stored_seq")))
@@ -90,7 +92,7 @@ def run_payment_matching(
 
 def read_matches(spark: SparkSession, output: str) -> DataFrame:
     """Each purchase of `run_payment_matching` with its payment so far."""
-    return KeyedTable(spark, output, ["seq"], MATCH_SCHEMA).read().select("seq", "record_key", "payment_seq", "amount")
+    return KeyedTable(spark, output, _KEYS, MATCH_SCHEMA).read().select("seq", "record_key", "payment_seq", "amount")
 
 
 def purchase_payment_match_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

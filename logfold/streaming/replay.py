@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.operators.combine import stack
-from logfold.session import run_together, scratch_dir
+from logfold.session import run_together, scratch_dir, shuffle_partitions
 from logfold.sources.folders import Folder, StagedWrite
 from logfold.sources.outputs import stage
 from logfold.streaming.runner import CATCH_UP, StreamOptions
 
 DELIVERY_ROWS_SETTING = "spark.logfold.deliveryRows"
 DEFAULT_DELIVERY_ROWS = 1_000_000_000
-
-# A delivery comes from few of the log's files and is read once. Small row groups let all cores share in
-# that, and dictionaries would cost more than they save.
-_DELIVERY_FORMAT = {"parquet.block.size": str(4 * 1024**2), "parquet.enable.dictionary": "false"}
+DELIVERY_BYTES_SETTING = "spark.logfold.deliveryBytes"
+# Applications cache a delivery while they work on it, so by default it holds this much for each core.
+_DELIVERY_BYTES_PER_CORE = 256 * 1024**2
+_FIELD_BYTES = 8
 
 
 class RehearsedCrash(Exception):
@@ -44,9 +44,15 @@ def replay_folders(spark: SparkSession, work_dir: str | None, *names: str) -> li
 
 
 def _delivery_starts(rows: DataFrame) -> list[float]:
-    """Where the deliveries after the first begin: enough even cuts for `spark.logfold.deliveryRows`, one at least."""
-    limit = int(rows.sparkSession.conf.get(DELIVERY_ROWS_SETTING, str(DEFAULT_DELIVERY_ROWS)))
-    count = max(2, math.ceil(rows.count() / limit))
+    """Where the deliveries after the first begin: enough even cuts for the limits on rows and bytes, one at least."""
+    spark = rows.sparkSession
+    usual_bytes = _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    most_rows = int(spark.conf.get(DELIVERY_ROWS_SETTING, str(DEFAULT_DELIVERY_ROWS)))
+    most_bytes = int(spark.conf.get(DELIVERY_BYTES_SETTING, str(usual_bytes)))
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint"))
+    all_rows, all_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    count = max(2, math.ceil(all_rows / most_rows), math.ceil(all_bytes / most_bytes))
     quantiles = rows.approxQuantile("position", [number / count for number in range(1, count)], 0.1 / count)
     return sorted(set(quantiles)) or [0.0]
 
@@ -55,7 +61,7 @@ def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None) ->
     """Append each log to its folder one delivery at a time, yielding how many are still to come.
 
     All logs are cut at the same points, by `seq` unless another `position` is given. They are written
-    once; a delivery only renames its part.
+    once, in ranges of position, so a task writes to few deliveries; a delivery only renames its part.
     """
     position = F.col("seq") if position is None else position
     placed = {folder: log.withColumn("position", position.cast("double")) for folder, log in logs.items()}
@@ -64,7 +70,9 @@ def deliveries(logs: Mapping[str, DataFrame], position: Column | None = None) ->
     cutter = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="position", outputCol="delivery")
 
     def stage_log(folder: str) -> StagedWrite:
-        return stage(cutter.transform(placed[folder]).drop("position"), folder, "delivery", **_DELIVERY_FORMAT)
+        log = placed[folder]
+        ranged = log.repartitionByRange(shuffle_partitions(log.sparkSession), "position", F.xxhash64(*log.columns))
+        return stage(cutter.transform(ranged).drop("position"), folder, "delivery")
 
     staged = run_together(everything.sparkSession, (partial(stage_log, folder) for folder in logs))
     written = [set(files.partitions()) for files in staged]

@@ -1,16 +1,16 @@
 """Starting streaming queries whose micro-batches take effect exactly once.
 
-State that a built-in streaming aggregation can hold lives in Spark's RocksDB store. A job that needs
-a key's value from *before* a batch, to retract it or to continue from it, keeps a `KeyedTable`
-instead. It can then use the batch operators, which split hot keys and stay inside the JVM, where a
-state function would pass all of a key's rows through one Python worker.
+State lives in Spark's RocksDB store: as a built-in aggregation where that suffices, and through `fold_by_key`
+where a job needs a key's value from before the batch. A job that needs many earlier rows of a key, such as its
+profile versions or sessions, looks them up in a `KeyedTable` with the batch operators, which split hot keys.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from threading import Lock
@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 
 from logfold.session import is_local, session_settings
 from logfold.sources.folders import Folder, StagedWrite
-from logfold.sources.keyed_table import FOLDERS_PER_MERGE
-from logfold.streaming.micro_batch import AfterCommit, BeforeCommit, MicroBatch
+from logfold.sources.keyed_table import FOLDERS_PER_MERGE, LOOKUP_SETTINGS
+from logfold.sources.outputs import current_folder
+from logfold.streaming.micro_batch import AfterCommit, BeforeCommit, MicroBatch, claim
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +53,7 @@ PLAIN_FILE_DEFAULTS = {
 BATCH_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    **LOOKUP_SETTINGS,
 }
 
 # A running query removes the state changes and table versions that it wrote itself this many batches
@@ -73,6 +75,7 @@ class StreamOptions:
     interval: trigger interval such as "10 seconds". Without one, the application processes what
         has arrived, then stops and returns.
     max_files_per_batch: limit on the input files of one micro-batch, taken oldest first.
+    max_records_per_batch: the same for the records fetched from a broker.
     before_commit: called with a batch's destinations once its rows are written but still hidden.
     after_commit: called with each log's path, the rows committed to it and the batch number. It is
         called again if the batch is replayed.
@@ -80,6 +83,7 @@ class StreamOptions:
 
     interval: str | None = None
     max_files_per_batch: int | None = None
+    max_records_per_batch: int | None = None
     before_commit: BeforeCommit | None = None
     after_commit: AfterCommit | None = None
 
@@ -94,16 +98,22 @@ def file_reader(spark: SparkSession, schema: StructType | str, options: StreamOp
 
 
 def open_log(
-    spark: SparkSession, source: Source, schema: StructType | str, options: StreamOptions = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    schema: StructType | str,
+    options: StreamOptions = CATCH_UP,
+    reader_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A log as a stream: from its start on a first run, and from the checkpoint on later ones.
 
-    The folder is created if need be, so that an application can start before its senders do.
+    The folder is created if need be, so that an application can start before its senders do. Of a table
+    that a batch job published, the newest version is read; give each version a checkpoint of its own.
     """
     if isinstance(source, DataFrame):
         return source
     Folder(spark, source).create()
-    return file_reader(spark, schema, options).option("recursiveFileLookup", "true").parquet(source)
+    reader = file_reader(spark, schema, options).options(recursiveFileLookup="true", **(reader_options or {}))
+    return reader.parquet(current_folder(spark, source))
 
 
 def run_batches(
@@ -130,20 +140,31 @@ def run_batches(
 
 
 def run_appends(stream: DataFrame, output: str, checkpoint: str, options: StreamOptions) -> StreamingQuery:
-    """Append a stateless stream to Spark's own Parquet sink, whose manifest makes it exactly-once."""
-    return _start(stream.sparkSession, stream.writeStream.format("parquet").option("path", output), checkpoint, options)
+    """Append a stateless stream to Spark's own Parquet sink, whose manifest makes it exactly-once.
+
+    That sink silently skips the batch numbers it has seen, so the output is first tied to this checkpoint.
+    """
+    spark, tokens = stream.sparkSession, f"{checkpoint}/output_token"
+    token = next(iter(Folder(spark, tokens).children()), uuid.uuid4().hex)
+    Folder(spark, f"{tokens}/{token}").create()
+    claim(spark, output, token)
+    return _start(spark, stream.writeStream.format("parquet").option("path", output), checkpoint, options)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The partitions of a new query. Each has a state store, and Spark's 200 are far too many for one machine."""
+    name = "spark.sql.shuffle.partitions"
+    default = str(spark.sparkContext.defaultParallelism) if is_local(spark) else spark.conf.get(name)
+    return int(spark.conf.get(name, default))
 
 
 def _query_settings(spark: SparkSession, checkpoint: str, options: StreamOptions) -> dict[str, str]:
     """The defaults that apply to a query, except where the session has made its own choice."""
-    defaults = dict(STATE_STORE_DEFAULTS)
+    defaults = STATE_STORE_DEFAULTS | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
     if options.interval:
         defaults |= LONG_RUNNING_DEFAULTS
     if Folder(spark, checkpoint).scheme() == "file":
         defaults |= PLAIN_FILE_DEFAULTS
-    if is_local(spark):
-        # Each partition has a state store of its own, and Spark's 200 are far too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {name: spark.conf.get(name, default) for name, default in defaults.items()}
 
 

@@ -3,29 +3,117 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfold.functions.payloads import decode_count
+from logfold.functions.instants import instant
+from logfold.functions.payloads import decode_count, encode_count
 from logfold.operators.combine import stack_named
-from logfold.plans.archive import APPS, as_log, topics_of
-from logfold.session import run_together
-from logfold.sources.broker import WIRE_SCHEMA, Broker, FolderBroker
-from logfold.sources.datasets import ARCHIVE
+from logfold.plans.archive import APP_TOPICS, APPS, check_apps, topics_of
+from logfold.session import materialize, run_together
+from logfold.sources.broker import SENT_SCHEMA, WIRE_SCHEMA, Broker, FolderBroker
+from logfold.sources.datasets import ARCHIVE, FETCHED
 from logfold.sources.keyed_table import KeyedTable
 from logfold.sources.outputs import read_log
-from logfold.streaming.balances import run_balances
-from logfold.streaming.colors import run_favorite_color
-from logfold.streaming.enrichment import run_enricher
+from logfold.streaming.balances import run_balance_history, run_balances
+from logfold.streaming.colors import run_color_history, run_favorite_color
+from logfold.streaming.enrichment import enrich_streams
+from logfold.streaming.intake import Intake, with_log_time
 from logfold.streaming.replay import replay, replay_folders
 from logfold.streaming.runner import CATCH_UP, StreamOptions
-from logfold.streaming.words import run_word_count
-
-OUTPUT_TOPICS = ("words", "colors", "balances", "inner", "left")
+from logfold.streaming.words import run_word_count, run_word_history
+
+COUNT_TOPICS = ("words", "colors")
+TOTAL_TOPICS = (*COUNT_TOPICS, "balances")
+JOIN_TOPICS = ("inner", "left")
+
+
+def _on_the_wire(rows: DataFrame, topic: str) -> DataFrame:
+    """An application's output as byte records. Those caused by a single input record say by which."""
+    key, value, revision = F.col("record_key"), F.col("record_value"), F.lit(None)
+    if "seq" not in rows.columns:
+        return rows.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"))
+    if topic == "words":
+        key, value, revision = F.col("word"), encode_count(F.col("count")), F.col("count")
+    elif topic == "colors":
+        key, value, revision = F.col("color"), encode_count(F.col("count")), F.col("revision")
+    elif topic == "balances":
+        revision = F.get_json_object(value, "$.count")
+    wire = key.cast("binary").alias("key"), value.cast("binary").alias("value")
+    cause = "seq.log_time", "seq.partition_id", "seq.log_offset"
+    return rows.select(*wire, revision.cast("bigint").alias("revision"), *cause)
+
+
+def _read_at(log_time: str, started_at: str | None) -> Column:
+    """When an application gets to see a record: its whole backlog in the last microsecond before it starts."""
+    if started_at is None:
+        return F.col(log_time)
+    return F.greatest(log_time, F.timestamp_micros(F.unix_micros(instant(started_at)) - 1))
+
+
+@dataclass(frozen=True)
+class _Site:
+    """The topics of one site, and the folder for its applications' outputs, quarantines and checkpoints."""
+
+    spark: SparkSession
+    broker: Broker
+    work_dir: str
+    topic_names: Mapping[str, str]
+    options: StreamOptions
+
+    def output(self, topic: str) -> str:
+        return f"{self.work_dir}/outputs/{topic}"
+
+    def intake(self, topic: str) -> Intake:
+        records = self.broker.subscribe(self.spark, self.topic_names.get(topic, topic), self.options)
+        quarantine = f"{self.work_dir}/quarantine/undecodable/{topic}"
+        return Intake(records.withColumn("topic", F.lit(topic)), quarantine, f"{self.work_dir}/checkpoints/{topic}")
+
+    def settings(self, app: str) -> dict:
+        """An application's checkpoint, and options that send on each batch that it commits."""
+
+        def send(path: str, rows: DataFrame, batch: int) -> None:
+            topic = path.removeprefix(self.output(""))
+            if topic != path:
+                self.broker.send(_on_the_wire(rows, topic), self.topic_names.get(topic, topic), batch)
+
+        checkpoint = f"{self.work_dir}/checkpoints/{app}"
+        return {"checkpoint": checkpoint, "options": replace(self.options, after_commit=send)}
+
+    def run_totals(self, app: str, every_revision: bool) -> list[StreamingQuery]:
+        intake = self.intake(*APP_TOPICS[app])
+        intake.start(self.options)
+        common = {"spark": self.spark, "source": intake.rows, "output": self.output(app), **self.settings(app)}
+        if app == "words":
+            return intake.read_by((run_word_history if every_revision else run_word_count)(**common))
+        if app == "colors" and every_revision:
+            return intake.read_by(run_color_history(**common))
+        if app == "colors":
+            return intake.read_by(*run_favorite_color(stage=f"{self.work_dir}/staged_votes", **common))
+        run = run_balance_history if every_revision else run_balances
+        return intake.read_by(*run(quarantine=f"{self.work_dir}/quarantine/unreadable", **common))
+
+    def run_enricher(self, started_at: str | None, wait: bool) -> list[StreamingQuery]:
+        purchases, profiles = self.intake("purchases"), self.intake("profiles")
+        fetch_profiles = partial(profiles.start, replace(self.options, interval=None))
+        purchases.start(self.options)
+        if wait:
+            # Held purchases are released by profiles, so those must keep coming without a purchase to ask for them.
+            purchases.writers.append(profiles.start(self.options))
+        query = enrich_streams(
+            purchases.rows.withColumn("seq", F.col("seq").withField("log_time", _read_at("seq.log_time", started_at))),
+            profiles.rows,
+            *map(self.output, JOIN_TOPICS),
+            wait=wait,
+            fetch_profiles=None if wait else fetch_profiles,
+            **self.settings("enricher"),
+        )
+        profiles.read_by(query)
+        return purchases.read_by(query)
 
 
 def run_between_topics(
@@ -34,56 +122,98 @@ def run_between_topics(
     work_dir: str,
     apps: Sequence[str] = APPS,
     topic_names: Mapping[str, str] | None = None,
+    client_settings: Mapping[str, str] | None = None,
+    every_revision: bool = True,
+    started_at: str | None = None,
+    wait: bool = False,
     options: StreamOptions = CATCH_UP,
 ) -> list[StreamingQuery]:
     """Run the named applications from their input topics to their output topics.
 
-    `topic_names` maps any default name (lines, votes, transactions, profiles, purchases; words,
-    colors, balances, inner, left) to the site's own. Each batch is committed under `work_dir` and
-    sent from there, so a resend carries the same records. Records that are not UTF-8 are skipped.
+    Topics are read from their earliest offsets on the first run, and offsets decide the order within a partition.
+    Records fetched twice and senders' retries are dropped. Undecodable records and unreadable transactions go to
+    `quarantine` in `work_dir`, which also holds the checkpoints. Each batch is committed there and then sent, so a
+    resend carries the same records.
+
+    topic_names: the site's own names for any of lines, votes, transactions, profiles and purchases, and of
+        words, colors, balances, inner and left.
+    client_settings: options for every topic reader and writer, such as those for security.
+    every_revision: publish a total after each record rather than after each batch.
+    started_at: purchases logged before this instant see all the profiles that were, even later ones.
+    wait: as for `run_enricher`.
     """
-    names = {name: name for name in (*topics_of(apps), *OUTPUT_TOPICS)} | dict(topic_names or {})
-    outputs = {name: f"{work_dir}/outputs/{name}" for name in OUTPUT_TOPICS}
-    topic_by_path = {path: names[name] for name, path in outputs.items()}
-
-    def log(topic: str) -> DataFrame:
-        return as_log(broker.subscribe(spark, names[topic]))
-
-    def send(path: str, records: DataFrame, batch: int) -> None:
-        if path in topic_by_path:
-            encoded = records.select(*(F.col(f"record_{part}").cast("binary").alias(part) for part in ("key", "value")))
-            broker.send(encoded, topic_by_path[path], batch)
+    check_apps(apps)
+    broker = replace(broker, settings={**broker.settings, **dict(client_settings or {})})
+    site = _Site(spark, broker, work_dir, dict(topic_names or {}), options)
 
     def start(app: str) -> list[StreamingQuery]:
-        common = {"checkpoint": f"{work_dir}/checkpoints/{app}", "options": replace(options, after_commit=send)}
-        if app == "words":
-            return [run_word_count(spark, log("lines"), outputs[app], **common)]
-        if app == "colors":
-            return run_favorite_color(spark, log("votes"), f"{work_dir}/staged_votes", outputs[app], **common)
-        if app == "balances":
-            return run_balances(spark, log("transactions"), outputs[app], f"{work_dir}/quarantine", **common)
-        return [run_enricher(spark, log("purchases"), log("profiles"), outputs["inner"], outputs["left"], **common)]
+        return site.run_enricher(started_at, wait) if app == "enricher" else site.run_totals(app, every_revision)
 
     return [query for queries in run_together(spark, (partial(start, app) for app in apps)) for query in queries]
 
 
+def _replay_topics(
+    records: DataFrame,
+    work_dir: str | None,
+    apps: Sequence[str],
+    every_revision: bool = True,
+    started_at: str | None = None,
+) -> str:
+    """Deliver stored records in order of log time to `run_between_topics`; returns the folder of its output topics."""
+    spark = records.sparkSession
+    inbox, outbox, work_dir = replay_folders(spark, work_dir, "in", "out", "work")
+    timed = materialize(with_log_time(records.where(F.col("topic").isin(topics_of(apps)))))
+    settings = {"every_revision": every_revision, "started_at": started_at}
+    application = partial(run_between_topics, spark, FolderBroker(inbox, outbox), work_dir, apps, **settings)
+    replay({inbox: timed}, application, position=F.unix_micros(_read_at("log_time", started_at)))
+    return outbox
+
+
+def _as_text(topic: str) -> tuple[Column, Column]:
+    value = decode_count(F.col("value")) if topic in COUNT_TOPICS else F.col("value")
+    return F.col("key").cast("string").alias("record_key"), value.cast("string").alias("record_value")
+
+
 def broker_topics_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replay the archive, as topics kept in folders, through `run_between_topics`, with restarts.
+    """Replay the archive through all four applications of `run_between_topics`, with totals per batch and restarts.
 
     Returns the output topics decoded as `output_name`, `record_key` and `record_value`: each total's last
-    record and every enriched purchase, like the result of `replay_archive`.
+    record and every enriched purchase.
     """
-    inbox, outbox, work_dir = replay_folders(spark, work_dir, "inbox", "outbox", "work")
-    application = partial(run_between_topics, spark, FolderBroker(inbox, outbox), work_dir)
-    replay({inbox: ARCHIVE.read(spark, data_dir).distinct()}, application, position=F.unix_micros("logged_at"))
+    outbox = _replay_topics(ARCHIVE.read(spark, data_dir), work_dir, APPS, every_revision=False)
+    sent = {topic: KeyedTable(spark, f"{outbox}/{topic}", ["key"], WIRE_SCHEMA).read() for topic in TOTAL_TOPICS}
+    sent |= {topic: read_log(spark, f"{outbox}/{topic}", WIRE_SCHEMA) for topic in JOIN_TOPICS}
+    return stack_named("output_name", {topic: records.select(*_as_text(topic)) for topic, records in sent.items()})
+
+
+def topic_revisions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Replay fetched records through the word, color and balance applications, with every revision and restarts.
+
+    Returns the three output topics decoded: the `output_name`, the `record_key`, its `revision` from 1, the new
+    total as `record_value`, and the `partition_id` and `log_offset` of the record that caused it.
+    """
+    outbox = _replay_topics(FETCHED.read(spark, data_dir), work_dir, TOTAL_TOPICS)
 
     def consume(topic: str) -> DataFrame:
-        path, value = f"{outbox}/{topic}", F.col("value")
-        if topic in ("inner", "left"):
-            records = read_log(spark, path, WIRE_SCHEMA)
-        else:
-            records = KeyedTable(spark, path, ["key"], WIRE_SCHEMA).read()
-        text = (decode_count(value) if topic in ("words", "colors") else value).cast("string")
-        return records.select(F.col("key").cast("string").alias("record_key"), text.alias("record_value"))
-
-    return stack_named("output_name", {topic: consume(topic) for topic in OUTPUT_TOPICS})
+        key, value = _as_text(topic)
+        sent = read_log(spark, f"{outbox}/{topic}", SENT_SCHEMA)
+        return sent.select(key, "revision", value, "partition_id", "log_offset")
+
+    return stack_named("output_name", {topic: consume(topic) for topic in TOTAL_TOPICS})
+
+
+def enrich_after_catch_up_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, started_at: str = "2024-03-18T00:00:00Z"
+) -> DataFrame:
+    """Replay fetched records through an enricher that starts with everything before `started_at` as its backlog.
+
+    A purchase sees the whole profile backlog, and the later profiles up to its own log time. Returns both output
+    topics decoded: the `join_type`, the purchase's `partition_id`, `log_offset` and `record_key`, and the published
+    text as `record_value`.
+    """
+    outbox = _replay_topics(FETCHED.read(spark, data_dir), work_dir, ["enricher"], started_at=started_at)
+
+    def consume(topic: str) -> DataFrame:
+        return read_log(spark, f"{outbox}/{topic}", SENT_SCHEMA).select("partition_id", "log_offset", *_as_text(topic))
+
+    return stack_named("join_type", {topic: consume(topic) for topic in JOIN_TOPICS})

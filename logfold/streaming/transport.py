@@ -69,7 +69,8 @@ def route_archive_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def export_json_lines(log: DataFrame, folder: str) -> None:
     """Add a log's records to a folder as JSON lines, in one subfolder per UTC day."""
-    log.select("*", sent_day()).write.mode("append").partitionBy("sent_day").options(**EXACT_JSON_TIMES).json(folder)
+    by_day = log.select("*", sent_day()).hint("rebalance", "sent_day")
+    by_day.write.mode("append").partitionBy("sent_day").options(**EXACT_JSON_TIMES).json(folder)
 
 
 def run_json_ingest(

@@ -59,7 +59,7 @@ def run_velocity_alerts(
     )
 
     def handle(batch: MicroBatch) -> None:
-        batch.upsert(batch.rows, batch.table(output, VELOCITY_KEYS, VELOCITY_SCHEMA))
+        batch.publish_changes(batch.rows, output, VELOCITY_KEYS)
 
     return run_batches(alerts, handle, checkpoint, options)
 

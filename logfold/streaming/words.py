@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfold.functions.nulls import present
+from logfold.operators.combine import add_up
 from logfold.operators.frequent import SUMMARY_SCHEMA, frequent_items, merge_summary
 from logfold.operators.ranking import top_per_key
-from logfold.plans.records import daily_words
-from logfold.plans.words import count_words, word_revisions
+from logfold.plans.records import daily_words, line_tokens
+from logfold.plans.words import count_words, number_occurrences
 from logfold.sources.datasets import LINES
-from logfold.sources.outputs import publish, read_log, read_table
+from logfold.sources.folders import Folder
+from logfold.sources.keyed_table import KeyedTable
+from logfold.sources.outputs import read_log, read_table
 from logfold.streaming.counts import COUNT_RECORD_SCHEMA, count_records, read_counts
-from logfold.streaming.micro_batch import MicroBatch
+from logfold.streaming.micro_batch import MicroBatch, side_by_side
 from logfold.streaming.replay import replay, replay_folders
 from logfold.streaming.runner import CATCH_UP, Source, StreamOptions, open_log, run_batches
 
@@ -33,7 +35,7 @@ def run_word_count(
     """
 
     def handle(batch: MicroBatch) -> None:
-        batch.upsert(count_records(batch.rows, "word"), batch.table(output, ["record_key"], COUNT_RECORD_SCHEMA))
+        batch.publish_changes(count_records(batch.rows, "word"), output, ["record_key"])
 
     return run_batches(count_words(open_log(spark, source, LINES.schema, options)), handle, checkpoint, options)
 
@@ -54,19 +56,33 @@ def read_word_count_state(spark: SparkSession, checkpoint: str, batch: int | Non
     return state.select("key.word", "value.count")
 
 
+def restore_word_changelog(spark: SparkSession, checkpoint: str, output: str) -> DataFrame:
+    """Rebuild the lost output of a stopped `run_word_count` from its checkpoint alone.
+
+    All totals are written to the empty `output` as the last committed batch, so the application carries on
+    there under the same checkpoint. Returns each `word` with its `count`, as read back.
+    """
+    committed = Folder(spark, f"{checkpoint}/commits").numbers("")
+    changelog = KeyedTable(spark, output, ["record_key"], COUNT_RECORD_SCHEMA)
+    if not Folder(spark, f"{checkpoint}/metadata").exists():
+        raise FileNotFoundError(f"{checkpoint} is not the checkpoint of a query.")
+    if changelog.last_batch() is not None:
+        raise FileExistsError(f"{output} already holds a changelog.")
+    if committed:
+        changelog.upsert(count_records(read_word_count_state(spark, checkpoint, committed[-1]), "word"), committed[-1])
+    return read_counts(spark, output, "word")
+
+
 def restore_word_counts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse the loss of the word-count output: replay the line log, then rebuild from the checkpoint alone.
+    """Rehearse the loss of the word-count output: replay the line log, then call `restore_word_changelog`.
 
-    Writes and returns each `word` with the `count` that the application's state store holds for it.
+    Returns each `word` with its `count` from the restored changelog.
     """
-    source, output, checkpoint = replay_folders(spark, work_dir, "lines", "counts", "checkpoint")
-    lines = LINES.read(spark, data_dir)
-    replay({source: lines}, partial(run_word_count, spark, source, output, checkpoint))
-    # An application that never got a line has no state store to read.
-    counts = count_words(lines) if lines.isEmpty() else read_word_count_state(spark, checkpoint)
-    return publish(counts, output_dir)
+    source, lost, restored, checkpoint = replay_folders(spark, work_dir, "lines", "counts", "restored", "checkpoint")
+    replay({source: LINES.read(spark, data_dir)}, partial(run_word_count, spark, source, lost, checkpoint))
+    return restore_word_changelog(spark, checkpoint, output_dir or restored)
 
 
 def run_word_history(
@@ -74,19 +90,18 @@ def run_word_history(
 ) -> StreamingQuery:
     """Append one count revision for every token. Lines must arrive in log order.
 
-    A batch holds its lines and the state store's totals after them. Less the batch's own counts,
+    A batch holds its tokens and the state store's totals after them. Less the batch's own counts,
     those are the totals to continue from.
     """
     lines = open_log(spark, source, LINES.schema, options)
 
     def handle(batch: MicroBatch) -> None:
-        rows = batch.cache(batch.rows)
-        new_lines, totals = rows.where(F.col("word").isNull()), rows.where(present("word")).select("word", "count")
-        added = count_words(new_lines).withColumnRenamed("count", "added")
-        opening = totals.join(added, "word").select("word", (F.col("count") - F.col("added")).alias("count"))
-        batch.append(word_revisions(new_lines, opening), output)
+        occurrences, totals = batch.sides()
+        opening = add_up([totals, occurrences.select("word", F.lit(-1).alias("count"))], "word")
+        batch.append(number_occurrences(occurrences, opening=opening), output)
 
-    return run_batches(lines.unionByName(count_words(lines), allowMissingColumns=True), handle, checkpoint, options)
+    stream = side_by_side(occurrences=line_tokens(lines).drop("sent_at"), totals=count_words(lines))
+    return run_batches(stream, handle, checkpoint, options)
 
 
 def word_count_history_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

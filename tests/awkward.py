@@ -12,6 +12,7 @@ from logfold.sources.datasets import (
     ARCHIVE,
     COMMITS,
     DOCUMENTS,
+    FETCHED,
     LINES,
     PROFILES,
     PURCHASES,
@@ -100,4 +101,5 @@ def awkward_tables(seed: int, size: int = 160) -> dict[Dataset, list[tuple]]:
             for number in rng.sample(range(size), size // 6)
         ],
         DOCUMENTS: [(number, line(), pick(["en", "EN", "", None])) for number in range(size // 2)],
+        FETCHED: (fetched := [(*row, pick([None, rng.randrange(size // 4)])) for row in archive]) + fetched[::5],
     }

@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -6,23 +7,59 @@ import pytest
 from logfold.operators.skew import HOT_KEY_ROWS_SETTING
 from logfold.session import build_session, session_settings
 from tests.awkward import awkward_tables
-from tests.support import write_data_dir
+from tests.support import Site, write_data_dir
+
+_BULKY_EVENTS = (
+    *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "JobStart", "StageSubmitted")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session that retries a failed task, in a zone whose daylight saving no result may notice."""
     settings = {
         "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
     }
     session = build_session("logfold tests", settings)
     session.sparkContext.setLogLevel("FATAL")
     return session
 
 
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
+
+
+@pytest.fixture
+def records_read(spark):
+    """A function that runs an action and returns how many records it read from files, by Spark's event log."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+
+    def measure(action):
+        listeners.waitUntilEmpty()
+        with log.open() as events:
+            events.seek(0, os.SEEK_END)
+            action()
+            listeners.waitUntilEmpty()
+            stages = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerStageCompleted"')]
+        metrics = (metric for stage in stages for metric in stage["Stage Info"]["Accumulables"])
+        return sum(int(metric["Value"]) for metric in metrics if metric["Name"] == "internal.metrics.input.recordsRead")
+
+    return measure
+
+
 @pytest.fixture
 def split_early(spark):
     """Treat a key as hot from a handful of rows on, so that small inputs take the split paths."""
@@ -32,6 +69,8 @@ def split_early(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folders sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -6,6 +6,7 @@ import json
 import math
 import os
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -13,9 +14,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from logfold.sources.datasets import ARCHIVE, COMMITS, DOCUMENTS, LOG_SCHEMA, LOGS, Dataset
+from logfold.sources.datasets import ARCHIVE, COMMITS, DOCUMENTS, FETCHED, LOG_SCHEMA, LOGS, Dataset
+from logfold.sources.outputs import read_log
 
-DATASETS = (*LOGS, ARCHIVE, COMMITS, DOCUMENTS)
+DATASETS = (*LOGS, ARCHIVE, FETCHED, COMMITS, DOCUMENTS)
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
 _ARROW_TYPES = {
@@ -51,12 +53,12 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str = LOG_SCHEMA) -> D
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
-def deliver(folder: Path, rows: list[tuple], schema: str = LOG_SCHEMA) -> None:
-    """Add one file to an input folder, dated after the others, since streams take files by age."""
+def deliver(folder: Path, rows: list[tuple], schema: str = LOG_SCHEMA, dated: datetime | None = None) -> None:
+    """Add one file to an input folder, by default dated after the others, since streams take files by age."""
     folder.mkdir(parents=True, exist_ok=True)
     number, hidden = len(list(folder.iterdir())), folder / ".incoming"
     pq.write_table(arrow_table(rows, schema), hidden)
-    os.utime(hidden, (at(seconds=number).timestamp(),) * 2)
+    os.utime(hidden, ((dated or at(seconds=number)).timestamp(),) * 2)
     hidden.rename(folder / f"part-{number:05}.parquet")
 
 
@@ -112,3 +114,26 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(same, got, wanted)), (got, wanted)
+
+
+class Site:
+    """The folders of one application under test."""
+
+    def __init__(self, spark, root):
+        self.spark, self.root = spark, root
+
+    def __getitem__(self, name):
+        return str(self.root / name)
+
+    def application(self, entry_point, *folders, **settings):
+        return partial(entry_point, self.spark, *(self[name] for name in (*folders, "checkpoint")), **settings)
+
+    def deliver(self, rows, schema=LOG_SCHEMA, to="in"):
+        deliver(self.root / to, rows, schema)
+
+    def log(self, name, schema=None):
+        return read_log(self.spark, self[name], schema)
+
+    def published_counts(self):
+        records = self.spark.read.parquet(self["out"]).select("batch", "record_key", "record_value")
+        return [(batch, key, int.from_bytes(value, "big")) for batch, key, value in rows_of(records)]

@@ -7,11 +7,24 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from logfold.plans import archive, balances, colors, consumers, enrichment, profiles, synthetic, users, words
+from logfold.plans import (
+    archive,
+    balances,
+    colors,
+    consumers,
+    enrichment,
+    profiles,
+    retries,
+    synthetic,
+    transactions,
+    users,
+    words,
+)
 from logfold.plans.records import valid_transactions
 from logfold.session import session_settings
 from logfold.sources.datasets import ARCHIVE, COMMITS, KEYED_LOGS, LINES, PROFILES, PURCHASES, TRANSACTIONS, VOTES
 from logfold.sources.outputs import read_log, read_table
+from logfold.streaming.enrichment import run_enricher
 from tests import examples
 from tests.support import START, at, deliver, frame, rows_of, sql_rows, write_data_dir
 
@@ -75,12 +88,40 @@ def test_loads_are_applied_once_and_in_order(spark, output):
     assert rows_of(table.read()) == [("a", 2, 10, START, 1, 2)]
 
 
-def test_erasing_twice_removes_nothing_more(spark, awkward_data, output, tmp_path):
+def test_erasing_twice_removes_nothing_more(spark, awkward_data, output):
     first = rows_of(users.erase_deleted_users(spark, awkward_data, output))
     assert any(removed for _, removed, _ in first)
-    cleaned = {log: rows_of(read_table(spark, f"{output}/{log.name}")) for log in (PROFILES, PURCHASES, VOTES)}
-    again = users.erase_deleted_users(spark, write_data_dir(tmp_path / "cleaned", cleaned))
-    assert rows_of(again) == [(name, 0, kept) for name, _, kept in first]
+    assert rows_of(users.erase_deleted_users(spark, output)) == [(name, 0, kept) for name, _, kept in first]
+    with pytest.raises(FileExistsError, match="earlier copies"):
+        users.erase_deleted_users(spark, awkward_data, output)
+
+
+def test_jobs_and_streams_read_the_newest_version_of_what_another_job_wrote(spark, data, site):
+    for fraction in (1.0, 0.0, 1.0):
+        users.sample_users_for_replay(spark, data, site["sample"], fraction)
+    retries.dedupe_retries(spark, site["sample"], site["deduped"])
+    for folder in ("sample", "deduped"):
+        assert rows_of(balances.bank_balance(spark, site[folder]).drop("time")) == [("a", 4, 45), ("b", 4, 2147483655)]
+    assert site.log("sample/user_purchases").count() == len(examples.PURCHASES)
+    site.application(run_enricher, "sample/user_purchases", "sample/user_profiles", "inner", "left")()
+    assert rows_of(site.log("left")) == examples.ENRICHED
+
+
+def test_ingestion_quarantines_rejects_with_their_raw_value(spark, data, output):
+    transactions.ingest_transactions(spark, data, output)
+    quarantine = read_table(spark, f"{output}/quarantine").select("seq", "record_value", "reject_reason")
+    assert rows_of(quarantine) == examples.QUARANTINED
+
+
+def test_each_load_and_each_topic_gets_a_folder(spark, site):
+    lines = [(1, None, "go go", at(days=0)), (2, None, "go", at(days=1))]
+    records = [("votes", 0, 7, at(days=0), None, b"v"), ("lines", 1, 3, at(days=1), None, b"l")]
+    data = write_data_dir(site.root / "data", {LINES: lines, ARCHIVE: records})
+    words.word_count_updates(spark, data, site["updates"])
+    archive.sequence_archive(spark, data, site["ordered"])
+    assert rows_of(site.log("updates/version-0/load_day=2024-03-02")) == [("go", 1, 3)]
+    assert rows_of(site.log("ordered/version-0/log=lines")) == [(*records[1], 2)]
+    assert rows_of(ARCHIVE.read(spark, site["ordered"])) == records[::-1]
 
 
 def test_generated_transactions_are_even_readable_and_repeatable(spark):

@@ -1,32 +1,110 @@
-"""The parts of the broker connection that can be checked without a broker."""
+"""The topic path, on rows shaped like the connector's and on folders. The damaged bytes are made up for the tests."""
 
-from logfold.plans.archive import as_log
-from logfold.sources.broker import WIRE_SCHEMA, FolderBroker, KafkaBroker, from_connector
-from logfold.sources.datasets import ARCHIVE
-from logfold.sources.outputs import read_log
+import pytest
+
+from logfold.sources.broker import SENT_SCHEMA, KafkaBroker, broker_at, from_connector, to_connector
+from logfold.sources.datasets import ARCHIVE, COMMITS, FETCHED
+from logfold.streaming.colors import run_color_history
+from logfold.streaming.cut_over import hand_over_applications, run_cut_over
+from logfold.streaming.intake import Intake
+from logfold.streaming.runner import CATCH_UP, StreamOptions, open_log
 from logfold.streaming.topics import run_between_topics
-from tests.support import START, at, deliver, frame, rows_of
+from tests.support import START, at, deliver, frame, payment, rows_of, write_data_dir
+
+CONNECTOR_SCHEMA = (
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+    "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+)
+ONE_FILE_AT_A_TIME = StreamOptions(max_files_per_batch=1)
+
+
+@pytest.fixture
+def run(spark, site):
+    return lambda app, **settings: run_between_topics(spark, broker_at(str(site.root)), site["work"], [app], **settings)
+
+
+def sent(site, topic, *columns):
+    return rows_of(site.log(f"out/{topic}", SENT_SCHEMA).select(*columns))
+
+
+def test_offsets_order_a_partition_whatever_the_senders_clock_says(spark, site):
+    rows = [(None, b"ann,red", "votes", 0, 0, at(seconds=9), None), (None, b"ann,blue", "votes", 0, 1, START, None)]
+    for row in rows:
+        spark.createDataFrame([row], CONNECTOR_SCHEMA).coalesce(1).write.mode("append").parquet(site["in"])
+        intake = Intake(from_connector(open_log(spark, site["in"], CONNECTOR_SCHEMA)), site["bad"], site["intake"])
+        intake.start(CATCH_UP)
+    run_color_history(spark, intake.rows, site["out"], site["checkpoint"])
+    revisions = site.log("out").orderBy("seq", "sub").select("color", "count").collect()
+    assert revisions == [("red", 1), ("red", 0), ("blue", 1)]
+
 
+def test_a_record_id_comes_from_the_last_header_of_that_name(spark):
+    headers = [[("record_id", b"1"), ("record_id", b"42"), ("trace", b"7")], [("record_id", b"\xff")], [], None]
+    rows = spark.createDataFrame([(None, None, "t", 0, 0, START, some) for some in headers], CONNECTOR_SCHEMA)
+    assert [row.record_id for row in from_connector(rows).collect()] == [42, None, None, None]
 
-def test_connector_rows_are_ordered_by_time_then_position(spark):
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    rows = [(b"k", b"third", "t", 0, 1, at(seconds=1)), (b"k", None, "t", 1, 0), (None, b"first", "t", 0, 9)]
-    log = as_log(from_connector(frame(spark, rows, schema))).orderBy("seq")
-    assert log.select("record_key", "record_value").collect() == [(None, "first"), ("k", None), ("k", "third")]
+
+def test_a_keys_revisions_are_sent_in_order_by_one_task(spark):
+    revisions = frame(spark, [(b"k", bytes([n]), n) for n in reversed(range(50))], SENT_SCHEMA).repartition(5)
+    assert to_connector(revisions).collect() == [(b"k", bytes([n])) for n in range(50)]
 
 
 def test_topics_are_read_from_the_start_and_written_idempotently():
-    broker = KafkaBroker("broker.example:9092", {"maxOffsetsPerTrigger": "1000"})
-    source, sink = broker.source_options("in"), broker.sink_options("out")
+    broker = KafkaBroker("broker.example:9092", {"kafka.security.protocol": "SSL"})
+    source, sink = broker.source_options("in", StreamOptions(max_records_per_batch=1000)), broker.sink_options("out")
     assert (source["subscribe"], source["startingOffsets"]) == ("in", "earliest")
     assert source["maxOffsetsPerTrigger"] == "1000"
+    assert source["kafka.security.protocol"] == sink["kafka.security.protocol"] == "SSL"
     assert (sink["topic"], sink["kafka.acks"], sink["kafka.enable.idempotence"]) == ("out", "all", "true")
 
 
-def test_one_application_runs_between_a_sites_own_topics(spark, tmp_path):
-    records = [("chat", 0, 0, START, None, b"Hi hi"), ("lines", 0, 0, START, None, b"elsewhere")]
-    deliver(tmp_path / "in", records, ARCHIVE.schema)
-    broker = FolderBroker(str(tmp_path / "in"), str(tmp_path / "out"))
-    run_between_topics(spark, broker, str(tmp_path / "work"), ["words"], {"lines": "chat", "words": "chat-counts"})
-    published = read_log(spark, str(tmp_path / "out" / "chat-counts"), WIRE_SCHEMA)
-    assert rows_of(published) == [(b"hi", (2).to_bytes(8, "big"))]
+@pytest.mark.parametrize(("every_revision", "counts"), [(True, [1, 2, 3]), (False, [3])])
+def test_one_application_runs_between_a_sites_own_topics(site, run, every_revision, counts):
+    site.deliver([("chat", 0, 0, START, None, b"GO go Go"), ("lines", 0, 0, START, None, b"other")], ARCHIVE.schema)
+    names, settings = {"lines": "chat", "words": "chat-counts"}, {"compression": "gzip"}
+    run("words", topic_names=names, client_settings=settings, every_revision=every_revision)
+    assert sent(site, "chat-counts", "key", "value") == [(b"go", count.to_bytes(8, "big")) for count in counts]
+    assert list(site.root.glob("out/chat-counts/*/*.gz.parquet"))
+
+
+def test_old_files_count_while_repeats_retries_and_damage_do_not(site, run):
+    def record(offset, value, record_id=None):
+        return ("transactions", offset % 2, offset, START, b"a", value, record_id)
+
+    first, undecodable = record(0, payment(5).encode(), 7), record(2, b"\xff", 8)
+    site.deliver([first, undecodable], FETCHED.schema)
+    run("balances")
+    later = [first, undecodable, record(3, first[5], 7), record(4, b"{"), record(5, payment(1).encode(), 8)]
+    deliver(site.root / "in", later, FETCHED.schema, dated=at(days=-8))
+    run("balances")
+    assert sent(site, "balances", "revision", "log_offset") == [(1, 0), (2, 5)]
+    assert rows_of(site.log("work/quarantine/undecodable", FETCHED.schema)) == [undecodable]
+    assert rows_of(site.log("work/quarantine/unreadable").select("seq.log_offset", "record_value")) == [(4, "{")]
+
+
+def test_a_throttled_enricher_loads_the_whole_profile_backlog_first(site, run):
+    def record(topic, day, value):
+        return (topic, 0, day, at(days=day), b"ada", value)
+
+    site.deliver([record("purchases", day, b"Tea") for day in (0, 5, 6)], ARCHIVE.schema)
+    for profiles in ([(1, b"old")], [(2, b"new"), (6, None)]):
+        site.deliver([record("profiles", *profile) for profile in profiles], ARCHIVE.schema)
+    run("enricher", started_at=at(days=4).isoformat(), options=ONE_FILE_AT_A_TIME)
+    hit, miss = b"Purchase=Tea,UserInfo=[new]", b"Purchase=Tea,UserInfo=null"
+    assert sent(site, "left", "log_offset", "value") == [(0, hit), (5, hit), (6, miss)]
+    assert sent(site, "inner", "log_offset") == [(0,), (5,)]
+
+
+def test_a_cut_over_publishes_only_what_pending_records_touch(spark, site):
+    values = {"lines": [b"a b", b"a", b"\xff"], "votes": [b"ann,red", b"ann,blue"], "transactions": [b"[", b"{"]}
+    records = [(topic, 0, n, at(days=-n), b"k", value) for topic in values for n, value in enumerate(values[topic])]
+    commits = [(1, "words", "lines", 0, 1), (2, "colors", "votes", 0, 1), (3, "balances", "transactions", 0, 1)]
+    data = write_data_dir(site.root / "data", {ARCHIVE: records, COMMITS: commits})
+    hand_over_applications(spark, data, site["handover"])
+    site.deliver(records, ARCHIVE.schema)
+    site.application(run_cut_over, "in", "handover", "out", "quarantine")()
+    assert rows_of(site.log("handover/totals")) == [("colors", "red", 1), ("words", "a", 1), ("words", "b", 1)]
+    assert rows_of(site.log("out")) == [("colors", "blue", 1), ("colors", "red", 0), ("words", "a", 2)]
+    assert rows_of(site.log("handover/quarantine").select("record_value")) == [("[",)]
+    assert rows_of(site.log("quarantine/unreadable").select("record_value")) == [("{",)]
+    assert rows_of(site.log("quarantine/undecodable").select("value_bytes")) == [(b"\xff",)]

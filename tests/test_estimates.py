@@ -8,8 +8,9 @@ from logfold.plans import estimates
 from logfold.plans.records_sql import SENT_DAY, TOKENS, TRANSACTIONS, VOTES
 from logfold.plans.words_sql import WORD_COUNT
 from logfold.sources import datasets
+from logfold.sources.outputs import read_table
 from logfold.streaming.words import approx_frequent_words_stream
-from tests.support import payment, rows_of, sql_rows, write_data_dir
+from tests.support import at, payment, rows_of, sql_rows, write_data_dir
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -90,3 +91,11 @@ def test_frequent_words(spark, data):
     assert {word for word, count in exact.items() if count >= total / 1000} <= {word for word, _, _ in reported}
     for word, estimate, total_tokens in reported:
         assert total_tokens == total and exact[word] >= total / 2000 and abs(estimate - exact[word]) <= total / 2000
+
+
+def test_the_stored_daily_sketches_can_be_merged_over_any_days(spark, tmp_path):
+    lines = [(day, None, text, at(days=day)) for day, text in enumerate(["a b", "b c", "d e f"])]
+    data, output = write_data_dir(tmp_path / "data", {datasets.LINES: lines}), str(tmp_path / "sketches")
+    estimates.approx_distinct_words(spark, data, output)
+    two_days = read_table(spark, output).where("sent_day < '2024-03-03'")
+    assert rows_of(two_days.selectExpr("count(*)", "hll_sketch_estimate(hll_union_agg(sketch))")) == [(2, 3)]

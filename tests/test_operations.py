@@ -9,7 +9,7 @@ from logfold.plans.consumers_sql import RESUME_FROM_COMMITS
 from logfold.plans.enrichment import lookup_races
 from logfold.plans.partitioning import copartition_topics, key_placement_report
 from logfold.plans.retries import retry_delays
-from logfold.plans.transactions import salvage_transactions
+from logfold.plans.transactions import misrouted_transactions, salvage_transactions
 from logfold.plans.transactions_sql import SALVAGE_TRANSACTIONS
 from logfold.sources.datasets import ARCHIVE, COMMITS, PROFILES, PURCHASES, TRANSACTIONS
 from logfold.sources.outputs import read_table
@@ -59,6 +59,16 @@ def test_times_in_other_forms_are_salvaged_once(spark, tmp_path):
     assert_matches_sql(salvaged, SALVAGE_TRANSACTIONS, data)
 
 
+def test_money_is_misrouted_if_the_name_is_another_accounts(spark, tmp_path):
+    sent = [("a", "b", 5, 1), ("a", "b", 5, 1), ("a", "a", 7, 2), ("a", "b", -2, None), (None, "b", 9, 3)]
+    log = [
+        (seq, key, payment(amount).replace("ignored", name), START, record_id)
+        for seq, (key, name, amount, record_id) in enumerate(sent)
+    ]
+    data = write_data_dir(tmp_path, {TRANSACTIONS: log})
+    assert rows_of(misrouted_transactions(spark, data)) == [("a", "b", 2, 3, 3)]
+
+
 def test_a_retry_is_timed_by_the_records_that_overtook_it(spark, tmp_path):
     def other(seconds):
         return ("b", "x", at(seconds=seconds), None)
@@ -77,7 +87,8 @@ def test_a_delayed_profile_loses_the_race_with_a_purchase(spark, tmp_path):
 
 
 def test_copartitioning_reunites_keys_and_changes_no_result(spark, awkward_data, tmp_path):
-    rewritten = write_data_dir(tmp_path, {ARCHIVE: rows_of(copartition_topics(spark, awkward_data, partitions=3))})
+    rewritten = str(tmp_path)
+    copartition_topics(spark, awkward_data, rewritten, partitions=3)
     assert not key_placement_report(spark, awkward_data).where("strays > 0").isEmpty()
     assert rows_of(key_placement_report(spark, rewritten).select("strays")) == [(0,)] * 3
     before, after = (replay_archive(spark, data, apps=["balances", "enricher"]) for data in (awkward_data, rewritten))

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' scaling depends."""
 
 import re
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from logfold.operators.ranking import top_per_key
 from logfold.plans.balances import total_balances
 from logfold.plans.enrichment import enrich
 from logfold.plans.records import booked_transactions, typed_transactions, valid_transactions
-from logfold.plans.words import count_words
+from logfold.plans.words import count_words, word_revisions
 from logfold.session import cached, session_settings
 from logfold.sources.datasets import LINES, PROFILES, PURCHASES, TRANSACTIONS
 from logfold.sources.keyed_table import KeyedTable
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -36,9 +38,24 @@ def test_word_count_reads_one_column_and_combines_before_its_only_shuffle(scan,
     assert text.count("Exchange") == 1 and "partial_count" in text
 
 
-def test_balances_parse_each_value_once_and_combine_retries_before_shuffling(scan, plan):
+def test_balances_parse_each_value_once_and_neither_sort_nor_shuffle_transactions(scan, plan):
     text = plan(total_balances(booked_transactions(scan(TRANSACTIONS))))
-    assert text.count("FileScan") == 1 and text.count("Exchange") == 2 and "partial_min_by" in text
+    assert len(re.findall(r"FileScan parquet \[[^]]*record_value", text)) == 1 and "Sort" not in text
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["account"] and "partial_sum" in text
+
+
+@pytest.mark.usefixtures("split_early")
+def test_too_many_retries_to_broadcast_give_the_same_balances(scan, monkeypatch):
+    expected = rows_of(total_balances(booked_transactions(scan(TRANSACTIONS))))
+    monkeypatch.setattr("logfold.operators.deliveries.MAX_BROADCAST_REPEATS", 0)
+    assert rows_of(total_balances(booked_transactions(scan(TRANSACTIONS)))) == expected
+
+
+def test_hot_words_are_found_without_tokenizing_all_lines(scan, plan, monkeypatch):
+    samples = []
+    monkeypatch.setattr("logfold.operators.skew.cached", lambda rows, eager: nullcontext(samples.append(rows)))
+    word_revisions(scan(LINES))
+    assert re.search(r"(?s)Generate .*Filter .*xxhash64\(seq.*FileScan", plan(*samples))
 
 
 def test_filters_do_not_repeat_the_parsing(scan, plan):

@@ -6,6 +6,7 @@ All users, addresses and failures here are made up for the tests.
 import random
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark import TaskContext
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from logfold.operators import deliveries
 from logfold.plans.enrichment import ENRICHED_SCHEMA
 from logfold.plans.enrichment_sql import ENRICH_PURCHASES
+from logfold.session import session_settings
 from logfold.sources import keyed_table
 from logfold.sources.datasets import ARCHIVE, LINES, LOG_SCHEMA, PROFILES, PURCHASES, TRANSACTIONS
 from logfold.sources.folders import StagedWrite
-from logfold.sources.outputs import read_log, read_table
+from logfold.sources.outputs import read_table
 from logfold.streaming import (
     activity,
     balances,
@@ -28,6 +30,7 @@ from logfold.streaming import (
     feed,
     payments,
     profiles,
+    replay,
     results_sql,
     runner,
     transport,
@@ -38,35 +41,7 @@ from logfold.streaming.counts import read_counts
 from logfold.streaming.replay import crash_once
 from logfold.streaming.runner import StreamOptions
 from tests import examples
-from tests.support import START, assert_matches_sql, at, deliver, payment, rows_of, sql_rows, write_data_dir
-
-
-class Site:
-    """The folders of one application under test."""
-
-    def __init__(self, spark, root):
-        self.spark, self.root = spark, root
-
-    def __getitem__(self, name):
-        return str(self.root / name)
-
-    def application(self, entry_point, *folders, **settings):
-        return partial(entry_point, self.spark, *(self[name] for name in (*folders, "checkpoint")), **settings)
-
-    def deliver(self, rows, schema=LOG_SCHEMA, to="in"):
-        deliver(self.root / to, rows, schema)
-
-    def log(self, name, schema=None):
-        return read_log(self.spark, self[name], schema)
-
-    def published_counts(self):
-        records = self.spark.read.parquet(self["out"]).select("batch", "record_key", "record_value")
-        return [(batch, key, int.from_bytes(value, "big")) for batch, key, value in rows_of(records)]
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
+from tests.support import START, assert_matches_sql, at, frame, payment, rows_of, sql_rows, write_data_dir
 
 
 def test_word_count_publishes_only_changed_totals(site):
@@ -200,17 +175,92 @@ def test_an_output_refuses_a_second_checkpoint(spark, site):
         words.run_word_count(spark, site["in"], site["out"], site["fresh_checkpoint"])
 
 
+@pytest.mark.parametrize("entry_point", [colors.run_vote_staging, transport.run_json_ingest])
+def test_a_plain_log_refuses_a_second_checkpoint(spark, site, entry_point):
+    if entry_point is colors.run_vote_staging:
+        site.deliver(examples.VOTES)
+    else:
+        transport.export_json_lines(frame(spark, examples.VOTES), site["in"])
+    site.application(entry_point, "in", "out")()
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        entry_point(spark, site["in"], site["out"], site["fresh_checkpoint"])
+
+
+def test_a_restored_changelog_carries_on_under_the_old_checkpoint(spark, site):
+    for line in [(1, None, "a b a"), (2, None, "c")]:
+        site.deliver([line])
+    site.application(words.run_word_count, "in", "lost")(options=StreamOptions(max_files_per_batch=1))
+    restored = words.restore_word_changelog(spark, site["checkpoint"], site["out"])
+    assert rows_of(restored) == [("a", 2), ("b", 1), ("c", 1)]
+    site.deliver([(3, None, "B")])
+    site.application(words.run_word_count, "in", "out")()
+    assert site.published_counts() == [(1, "a", 2), (1, "b", 1), (1, "c", 1), (2, "b", 2)]
+    with pytest.raises(FileExistsError, match="already holds"):
+        words.restore_word_changelog(spark, site["checkpoint"], site["out"])
+
+
 def test_a_long_run_trims_its_own_state_but_not_its_output(spark, site, monkeypatch):
     monkeypatch.setattr(keyed_table, "FOLDERS_PER_MERGE", 2)
     monkeypatch.setattr(runner, "RETAINED_BATCHES", 4)
-    for seq, user in enumerate("abcdbca"):
-        site.deliver([(seq, user, f"Email=made.up@{seq % 2}.example")])
-    site.application(profiles.run_mail_domain_counts, "in", "out")(options=StreamOptions(max_files_per_batch=1))
-    assert rows_of(read_counts(spark, site["out"], "domain")) == [("0.example", 2), ("1.example", 2)]
+
+    def publish_what_is_replaced(batch):
+        members = batch.table(batch.state("members"), ["record_key"], LOG_SCHEMA)
+        batch.append(members.lookup(batch.rows), site["out"])
+        batch.upsert(batch.rows, members)
+
+    for row in enumerate("abcdbca"):
+        site.deliver([row])
+    options = StreamOptions(max_files_per_batch=1)
+    stream = runner.open_log(spark, site["in"], LOG_SCHEMA, options)
+    runner.run_batches(stream, publish_what_is_replaced, site["checkpoint"], options)
+    assert rows_of(site.log("out").select("seq", "record_key")) == [(0, "a"), (1, "b"), (2, "c")]
     assert len(list(site.root.glob("checkpoint/tables/members/batch=*"))) == 4
     assert len(list(site.root.glob("out/batch=*"))) == 7
 
 
+def test_a_running_application_trims_the_booked_log_behind_its_reader(spark, site):
+    application = site.application(balances.run_balances, "in", "out", "quarantine")
+    queries = application(options=StreamOptions("100 milliseconds"))
+    try:
+        for seq in range(4):
+            site.deliver([(seq, "a", payment(1))], TRANSACTIONS.schema)
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows_of(balances.read_balances(spark, site["out"]).select("balance")) == [(4,)]
+    assert len(list(site.root.glob("checkpoint/booked/batch=*"))) <= 2
+
+
+def test_a_replay_writes_files_by_the_sum_of_tasks_and_deliveries(spark, site):
+    scattered = spark.range(20_000, numPartitions=20).select(F.xxhash64("id").alias("seq"))
+    with session_settings(spark, {replay.DELIVERY_BYTES_SETTING: str(1000 * 16)}):
+        assert len(list(replay.deliveries({site["in"]: scattered}))) == 20
+    assert site.log("in").count() == 20_000 and len(list(site.root.glob("in/delivery-*/*.parquet"))) < 20 + 8
+
+
+def test_a_purchase_in_a_later_batch_does_not_get_a_later_profile(site):
+    application = site.application(enrichment.run_enricher, "purchases", "profiles", "inner", "left")
+    site.deliver([(1, "a", "v1"), (4, "a", "v4")], to="profiles")
+    for purchase in [(2, "a", "Tea"), (5, "a", "Map"), (3, "a", "Ink")]:
+        site.deliver([purchase], to="purchases")
+        application()
+    texts = ["Purchase=Tea,UserInfo=[v1]", "Purchase=Ink,UserInfo=[v1]", "Purchase=Map,UserInfo=[v4]"]
+    assert [row[2] for row in rows_of(site.log("left"))] == texts
+
+
+@pytest.mark.parametrize("ahead", [PURCHASES, PROFILES], ids=lambda log: log.name)
+def test_the_enricher_matches_the_backfill_on_uneven_files_taken_one_by_one(site, awkward_data, ahead):
+    for log in (PURCHASES, PROFILES):
+        rows = sql_rows(f"SELECT * FROM {log.name}", awkward_data)
+        for start, stop in pairwise([0, 150, None] if log is ahead else [0, 10, 40, None]):
+            site.deliver(rows[start:stop], to=log.name)
+    application = site.application(enrichment.run_enricher, PURCHASES.name, PROFILES.name, "inner", "left")
+    application(options=StreamOptions(max_files_per_batch=1))
+    assert_matches_sql(site.log("left"), ENRICH_PURCHASES, awkward_data)
+
+
 @pytest.mark.parametrize("ahead", ["purchases", "profiles"])
 def test_a_waiting_enricher_does_not_depend_on_which_log_is_ahead(site, ahead):
     application = site.application(enrichment.run_enricher, "purchases", "profiles", "inner", "left", wait=True)
@@ -259,7 +309,17 @@ def test_unsynchronized_streams_write_each_purchase_once(spark, awkward_data):
     assert_matches_sql(written.select("seq", "record_key"), valid, awkward_data)
 
 
-def test_a_debit_lets_a_quiet_account_onto_the_leaderboard(spark, site):
+def test_an_overdraft_is_reported_even_if_its_batch_makes_it_good(site):
+    for amounts in ([(1, 5), (2, -7), (3, 2), (4, -1)], [(5, -1), (6, 9)]):
+        site.deliver([(seq, "a", payment(amount)) for seq, amount in amounts], TRANSACTIONS.schema)
+        site.application(balances.run_overdraft_alerts, "in", "out", "quarantine")()
+    alerts = [(2, "overdrawn", -2), (3, "recovered", 0), (4, "overdrawn", -1), (6, "recovered", 7)]
+    assert rows_of(site.log("out").drop("account")) == alerts
+
+
+@pytest.mark.parametrize("runners_up", [0, 1000])
+def test_a_debit_lets_a_quiet_account_onto_the_leaderboard(spark, site, monkeypatch, runners_up):
+    monkeypatch.setattr(balances, "RUNNERS_UP", runners_up)
     boards = []
     for amounts in ([(1, "a", 9), (2, "b", 8), (3, "c", 7)], [(4, "a", -5)]):
         site.deliver([(seq, account, payment(amount)) for seq, account, amount in amounts], TRANSACTIONS.schema)
@@ -305,11 +365,13 @@ def test_an_idle_alert_is_raised_revised_and_withdrawn(spark, site):
 
 def test_a_record_exported_again_later_is_routed_once(site):
     line, vote = ("lines", 0, 1, START, None, b""), ("votes", 0, 1, START, b"k", None)
-    for records in ([line, line], [line, vote]):
+    damaged = ("votes", 0, 2, START, b"k", b"\xff")
+    for records in ([line, line, damaged], [line, vote, damaged]):
         site.deliver(records, ARCHIVE.schema)
         site.application(transport.run_router, "in", "out", "quarantine")()
     assert rows_of(site.log("out/log=lines")) == [(*line[:4], None, "")]
     assert rows_of(site.log("out/log=votes")) == [(*vote[:4], "k", None)]
+    assert rows_of(site.log("quarantine", ARCHIVE.schema)) == [damaged]
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logfold.plans import archive_sql, colors_sql, words_sql
+from logfold.plans import colors_sql, words_sql
 from logfold.session import session_settings
 from logfold.streaming import (
     activity,
@@ -12,6 +12,7 @@ from logfold.streaming import (
     booking,
     color_balances,
     colors,
+    cut_over,
     enrichment,
     micro_batch,
     payments,
@@ -19,6 +20,7 @@ from logfold.streaming import (
     results_sql,
     runner,
     topics,
+    topics_sql,
     transport,
     windows,
     words,
@@ -39,12 +41,15 @@ EXPECTED = {
     colors.color_count_history_stream: colors_sql.COLOR_COUNT_HISTORY,
     colors.favorite_color_stream: colors_sql.FAVORITE_COLOR,
     colors.stage_rekeyed_votes: results_sql.STAGE_REKEYED_VOTES,
+    cut_over.cut_over_stream: topics_sql.CUT_OVER_STREAM,
     enrichment.enrich_purchases_stream: results_sql.ENRICH_PURCHASES_STREAM,
     enrichment.enrich_with_fixed_profiles_stream: results_sql.ENRICH_WITH_FIXED_PROFILES_STREAM,
     payments.purchase_payment_match_stream: results_sql.PURCHASE_PAYMENT_MATCH_STREAM,
     profiles.upsert_profiles_stream: results_sql.UPSERT_PROFILES_STREAM,
     profiles.users_per_mail_domain_stream: results_sql.USERS_PER_MAIL_DOMAIN_STREAM,
-    topics.broker_topics_stream: archive_sql.REPLAY_ARCHIVE,
+    topics.broker_topics_stream: topics_sql.BROKER_TOPICS_STREAM,
+    topics.enrich_after_catch_up_stream: topics_sql.ENRICH_AFTER_CATCH_UP_STREAM,
+    topics.topic_revisions_stream: topics_sql.TOPIC_REVISIONS_STREAM,
     transport.json_file_log_stream: results_sql.JSON_FILE_LOG_STREAM,
     transport.route_archive_stream: results_sql.ROUTE_ARCHIVE_STREAM,
     windows.hourly_totals_with_grace_stream: results_sql.HOURLY_TOTALS_WITH_GRACE_STREAM,
