@@ -9,7 +9,7 @@ import pytest
 
 from logfold.functions.instants import instant
 from logfold.models.lapse import buyer_features, buyer_lapse_model
-from logfold.models.next_color import next_color_model
+from logfold.models.next_color import next_color_model, voting_examples
 from logfold.models.recommendations import index_catalogue, product_recommendations
 from logfold.models.segments import account_segments
 from logfold.models.themes import line_topics
@@ -71,16 +71,18 @@ def test_next_color_beats_the_overall_shares(spark, large_data, tmp_path):
     assert tuple(report(spark, tmp_path)) == pytest.approx((len(result), loss, baseline))
 
 
-def test_only_on_request_is_a_tireless_voter_kept_from_setting_the_model(spark, tmp_path):
+def test_one_tireless_voter_does_not_set_the_model_for_everyone(spark, tmp_path):
     loyal = [f"user{number},{COLORS[number % 3]}" for number in range(150)] * 4
     restless = [f"robot,{color}" for color in COLORS] * 3000
     data = write_data_dir(tmp_path, {VOTES: [(seq, None, vote) for seq, vote in enumerate(loyal + restless)]})
+    predictions = rows_of(next_color_model(spark, data).where("user_key <> 'robot'"))
+    assert min(chances[COLORS.index(actual)] for _, actual, *chances in predictions) > 0.9
 
-    def chance_of_loyalty(**settings):
-        predictions = rows_of(next_color_model(spark, data, **settings).where("user_key <> 'robot'"))
-        return min(chances[COLORS.index(actual)] for _, actual, *chances in predictions)
 
-    assert chance_of_loyalty(full_weight_votes=32) > 0.9 > chance_of_loyalty()
+@pytest.mark.parametrize(("settings", "halvings"), [({}, 0), ({"full_weight_votes": 32}, 3)])
+def test_votes_weigh_the_same_unless_damping_is_asked_for(spark, settings, halvings):
+    votes = spark.range(200).selectExpr("id AS seq", "'robot' AS user_key", "'red' AS color")
+    assert voting_examples(votes, COLORS, **settings).selectExpr("max(halvings)").first()[0] == halvings
 
 
 def test_held_out_colors_influence_no_prediction(spark, tmp_path):
