@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from logfold.sources.folders import Folder
+
 Result = TypeVar("Result")
 
 
@@ -60,10 +62,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts lineage in a way that survives the loss of any executor, and later passes get
-    column pruning and true size statistics.
+    column pruning and true size statistics. The files are removed when the application ends.
     """
     path = scratch_dir(rows.sparkSession, "step")
     rows.write.parquet(path, partitionBy=partition_by)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

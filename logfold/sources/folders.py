@@ -33,6 +33,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that this run has just made removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def usage(self) -> tuple[int, int]:
         """The number of files at or below the path, and their total bytes."""
         summary = self._files.getContentSummary(self._path)
@@ -57,7 +61,7 @@ class StagedWrite:
     """Files that `write` puts under `<destination>/_staging`, where readers do not look.
 
     Every attempt gets a folder of its own, so a failed one cannot mix with its successor. What
-    an instance wrote itself is all that the library ever moves or removes.
+    an instance wrote itself is all that it ever moves or removes.
     """
 
     def __init__(self, spark: SparkSession, destination: str, write: Callable[[str], None]) -> None:
