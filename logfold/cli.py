@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logfold import models, plans, streaming
 from logfold.plans.synthetic import write_synthetic_transactions
 from logfold.session import build_session
-from logfold.sources.broker import Broker, broker_at
 from logfold.sources.outputs import publish
+from logfold.streaming.broker import Broker, broker_at
 from logfold.streaming.cut_over import hand_over_applications
 from logfold.streaming.runner import StreamOptions
 from logfold.streaming.words import restore_word_changelog

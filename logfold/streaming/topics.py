@@ -15,11 +15,11 @@ from logfold.functions.payloads import decode_count, encode_count
 from logfold.operators.combine import stack_named
 from logfold.plans.archive import APP_TOPICS, APPS, check_apps, topics_of
 from logfold.session import materialize, run_together
-from logfold.sources.broker import SENT_SCHEMA, WIRE_SCHEMA, Broker, FolderBroker
 from logfold.sources.datasets import ARCHIVE, FETCHED
 from logfold.sources.keyed_table import KeyedTable
 from logfold.sources.outputs import read_log
 from logfold.streaming.balances import run_balance_history, run_balances
+from logfold.streaming.broker import SENT_SCHEMA, WIRE_SCHEMA, Broker, FolderBroker
 from logfold.streaming.colors import run_color_history, run_favorite_color
 from logfold.streaming.enrichment import enrich_streams
 from logfold.streaming.intake import Intake, with_log_time

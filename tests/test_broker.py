@@ -2,8 +2,8 @@
 
 import pytest
 
-from logfold.sources.broker import SENT_SCHEMA, KafkaBroker, broker_at, from_connector, to_connector
 from logfold.sources.datasets import ARCHIVE, COMMITS, FETCHED
+from logfold.streaming.broker import SENT_SCHEMA, KafkaBroker, broker_at, from_connector, to_connector
 from logfold.streaming.colors import run_color_history
 from logfold.streaming.cut_over import hand_over_applications, run_cut_over
 from logfold.streaming.intake import Intake

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from logfold.cli import build_parser, commands, main
-from logfold.sources.broker import KafkaBroker
 from logfold.sources.datasets import VOTES
 from logfold.sources.outputs import read_table
+from logfold.streaming.broker import KafkaBroker
 from logfold.streaming.counts import read_counts
 from tests import examples
 from tests.support import deliver, rows_of, write_data_dir
@@ -33,6 +33,9 @@ def test_options_take_the_types_of_their_parameters():
     assert parse("compact-profile-log --data-dir d --keep-deletes 90".split()).keep_deletes == timedelta(seconds=90)
     between = parse("run-between-topics --broker host:1 --work-dir w --topic-names lines=chat".split())
     assert between.broker == KafkaBroker("host:1") and dict(between.topic_names) == {"lines": "chat"}
+    limits = "--client-settings a.b=c=d --max-records-per-batch 5"
+    limited = parse(f"run-between-topics --broker host:1 --work-dir w {limits}".split())
+    assert (limited.client_settings, limited.max_records_per_batch) == ([["a.b", "c=d"]], 5)
 
 
 def test_a_report_can_be_written_as_a_table(spark, tmp_path):
