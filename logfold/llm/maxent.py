@@ -28,13 +28,16 @@ TEMPLATES = ((1,), (1, 2), (2,), (1, 3))
 HISTORY = max(map(max, TEMPLATES))
 TABLE_BITS = 17
 
-_MINIBATCH = 2048
+_MINIBATCH_BITS = 10
+_MINIBATCH = 2**_MINIBATCH_BITS
 _LEARNING_RATE = 0.12
 # Occurrences that a row is assumed to have had already, which keeps its first steps small.
 _PRIOR_OCCURRENCES = 16
 _MAX_MOVE = 0.5
 _MAX_LOGIT = 40.0
 _ROWS_PER_MESSAGE = 256
+# A row of weights as one element, which NumPy moves with a single copy.
+_WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
 
 
 class Tokens(NamedTuple):
@@ -104,17 +107,31 @@ class MaxEntModel:
         A row's step shrinks with the square root of its occurrences, and a row that fills a minibatch, as in a
         text of one repeated word, moves by no more than `_MAX_MOVE`.
         """
-        flat, columns, in_batch = self.weights.reshape(-1), np.arange(WIDTH), np.zeros(len(self.weights))
         for factors in self._minibatches(tokens):
-            for rows, error, outcomes in factors:
-                error.reshape(-1)[outcomes] -= 1
-                np.add.at(in_batch, rows.ravel(), 1.0)
-                repeats, in_batch[rows] = in_batch[rows], 0
-                self.occurrences[rows] += repeats
-                rate = _LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + self.occurrences[rows])
-                steps = np.minimum(rate, _MAX_MOVE / repeats).astype(np.float32)
-                for row, step in zip(rows, steps, strict=True):
-                    np.subtract.at(flat, (row[:, None] * WIDTH + columns).ravel(), (step[:, None] * error).ravel())
+            for features, errors, outcomes in factors:
+                errors.reshape(-1)[outcomes] -= 1
+                rows, repeats, gradients = _sum_by_row(features, errors)
+                self.occurrences[rows] = occurrences = self.occurrences.take(rows) + repeats
+                rate = _LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + occurrences)
+                gradients *= np.minimum(rate, _MAX_MOVE / repeats).astype(np.float32)[:, None]
+                moved = np.subtract(self.weights.take(rows, axis=0), gradients, out=gradients)
+                self.weights.view(_WHOLE_ROW).put(rows, moved.view(_WHOLE_ROW))
+
+
+def _sum_by_row(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows among some tokens' features, how often each occurs, and the sum of those tokens' errors."""
+    ordered = np.sort(features << _MINIBATCH_BITS | np.arange(len(errors)), axis=None)
+    rows, tokens = ordered >> _MINIBATCH_BITS, ordered & (_MINIBATCH - 1)
+    is_first = np.ones(len(rows) + 1, bool)
+    is_first[1:-1] = rows[1:] != rows[:-1]
+    bounds = np.flatnonzero(is_first)
+    repeats, sums = bounds[1:] - bounds[:-1], errors.take(tokens[bounds[:-1]], axis=0)
+    # The further occurrences are added from a running sum, in which complex numbers take two columns per pass.
+    further, repeated = errors.take(tokens[~is_first[:-1]], axis=0).view(np.complex64), np.flatnonzero(repeats > 1)
+    running = np.cumsum(further, axis=0).view(np.float32).take(np.cumsum(repeats[repeated] - 1) - 1, axis=0)
+    sums[repeated] += running
+    sums[repeated[1:]] -= running[:-1]
+    return rows[bounds[:-1]], repeats, sums
 
 
 def _message(block: int, moves: np.ndarray, occurrences: np.ndarray) -> pa.RecordBatch:
