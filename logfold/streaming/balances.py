@@ -51,7 +51,7 @@ def run_balances(
         batch.publish_changes(_balance_records(batch.rows), output, ["record_key"])
 
     booked = start_booking(spark, source, quarantine, checkpoint, options)
-    return booked.read_by(run_batches(total_balances(booked.rows), handle, f"{checkpoint}/totals", options))
+    return booked.feed(partial(run_batches, total_balances(booked.rows), handle, f"{checkpoint}/totals"), options)
 
 
 def read_balances(spark: SparkSession, output: str) -> DataFrame:
@@ -109,7 +109,7 @@ def run_balance_history(
         return _balance_records(entries, "seq")
 
     booked = start_booking(spark, source, quarantine, checkpoint, options)
-    return booked.read_by(_run_ledgers(booked.rows, revisions, output, f"{checkpoint}/ledgers", options))
+    return booked.feed(partial(_run_ledgers, booked.rows, revisions, output, f"{checkpoint}/ledgers"), options)
 
 
 def balance_history_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -143,7 +143,7 @@ def run_overdraft_alerts(
         return entries.where(overdrawn != was_overdrawn).select("seq", "account", alert, "balance")
 
     booked = start_booking(spark, source, quarantine, checkpoint, options)
-    return booked.read_by(_run_ledgers(booked.rows, crossings, output, f"{checkpoint}/ledgers", options))
+    return booked.feed(partial(_run_ledgers, booked.rows, crossings, output, f"{checkpoint}/ledgers"), options)
 
 
 def overdraft_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -204,7 +204,7 @@ def run_top_balances(
 
     booked = start_booking(spark, source, quarantine, checkpoint, options)
     totals = booked.rows.groupBy("account").agg(F.sum("amount").alias("balance"))
-    return booked.read_by(run_batches(totals, handle, totals_checkpoint, options))
+    return booked.feed(partial(run_batches, totals, handle, totals_checkpoint), options)
 
 
 def top_balances_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

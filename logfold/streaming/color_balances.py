@@ -83,7 +83,7 @@ def run_balance_by_color(
     events = stack([moves, cast.select("user_key", versioned(cast, "color").alias("choice"))])
     choices = fold_by_key(events, "user_key", joining, maxima=["choice"], feeds_aggregation=True)
     stream = side_by_side(booked=moves, totals=_owner_totals(events), choices=choices)
-    return booked.read_by(run_batches(stream, handle, joining, options))
+    return booked.feed(partial(run_batches, stream, handle, joining), options)
 
 
 def balance_by_color_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -118,7 +118,7 @@ def run_cut_over(
         batch.append(unreadable, f"{quarantine}/unreadable")
 
     stream = side_by_side(changed=totals.where(present("pending")).drop("pending"), unreadable=rejected(typed))
-    return intake.read_by(run_batches(stream, handle, counting, options))
+    return intake.feed(partial(run_batches, stream, handle, counting), options)
 
 
 def cut_over_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

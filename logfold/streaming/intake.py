@@ -41,11 +41,14 @@ class Intake(Relay):
         super().__init__(records.sparkSession, f"{checkpoint}/decoded", _DECODED_SCHEMA)
         self._records, self._quarantine, self._checkpoint = records, quarantine, f"{checkpoint}/fetching"
 
-    def start(self, options: StreamOptions) -> StreamingQuery:
-        """Fetch what has arrived and, given an interval, keep doing so."""
+    def fetch(self, options: StreamOptions) -> StreamingQuery:
+        """Take in what has arrived and, given an interval, keep doing so."""
         tallied = with_delivery_tallies(self._records, RECORD_IDENTITY)
-        self.writers = [run_batches(tallied, self._handle, self._checkpoint, options)]
-        return self.writers[0]
+        return run_batches(tallied, self._handle, self._checkpoint, options)
+
+    def start(self, options: StreamOptions) -> None:
+        """`fetch` as the first query of an application."""
+        self.writers.append(self.fetch(options))
 
     def _handle(self, batch: MicroBatch) -> None:
         records = batch.cache(new_deliveries(batch.cache(batch.rows), RECORD_IDENTITY, order="logged_at"))

@@ -42,6 +42,11 @@ def side_by_side(**streams: DataFrame) -> DataFrame:
     return stack(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
 
 
+def current_query_id(spark: SparkSession) -> str:
+    """The id of the query whose batch this thread is handling. It stays the same across restarts."""
+    return str(spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+
+
 def claim(spark: SparkSession, path: str, writer: str) -> None:
     """Tie a destination to one checkpoint. Under another, new batches would pass for replays."""
     writers = Folder(spark, f"{path}/_writer").children()
@@ -124,9 +129,8 @@ class MicroBatch:
 
     def commit(self, before: BeforeCommit | None, after: AfterCommit | None) -> None:
         """Stage all writes, and only then make them visible, one destination after the other."""
-        query_id = str(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
         for write in self._writes:
-            claim(self.spark, write.path, query_id)
+            claim(self.spark, write.path, current_query_id(self.spark))
         staged = run_together(self.spark, (write.stage for write in self._writes))
         if before:
             before([write.path for write in self._writes])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logfold.sources.folders import StagedWrite
-from logfold.streaming.micro_batch import MicroBatch
-from logfold.streaming.runner import open_log
+from logfold.streaming.micro_batch import MicroBatch, current_query_id
+from logfold.streaming.runner import StreamOptions, open_log
 
 
 class Relay:
     """The reader always takes all that has been committed, so it sees the writer's batches whole and in order.
 
-    While both run, the writer removes the folders that it wrote itself once the reader is past them. What the
-    reader lists at each interval is then only its backlog, however long the application has been running.
+    While both run, the folders that this run wrote are removed once the reader is past them. What it lists at
+    each interval is then only its backlog, however long the application has been running.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
@@ -30,13 +32,28 @@ class Relay:
 
     def append(self, batch: MicroBatch, rows: DataFrame) -> None:
         """Pass on some rows as part of the writer's batch."""
-        # A reader's first batch may repeat one that was planned before a restart, so it proves nothing.
-        progress = self._reader.recentProgress[1:] if self._reader else []
-        while progress and self._committed and self._committed[0][0] < datetime.fromisoformat(progress[-1].timestamp):
-            self._committed.popleft()[1].expire()
         batch.append(rows, self._path, on_commit=lambda files: self._committed.append((datetime.now(UTC), files)))
 
-    def read_by(self, *queries: StreamingQuery) -> list[StreamingQuery]:
-        """Name the reader, followed by any queries after it. Returns all the application's queries in order."""
+    def feed(
+        self, start: Callable[..., StreamingQuery | list[StreamingQuery]], options: StreamOptions
+    ) -> list[StreamingQuery]:
+        """Call `start` with options, to start the reader and any queries after it. Returns those after the writers."""
+
+        def before_commit(destinations: Sequence[str]) -> None:
+            self._trim()
+            if options.before_commit:
+                options.before_commit(destinations)
+
+        started = start(options=replace(options, before_commit=before_commit))
+        queries = started if isinstance(started, list) else [started]
         self._reader = queries[0]
         return [*self.writers, *queries]
+
+    def _trim(self) -> None:
+        """Remove what the reader's earlier batches covered. Only the reader does so, as it is not listing just then."""
+        if self._reader is None or self._reader.id != current_query_id(self.rows.sparkSession):
+            return
+        # A reader's first batch may repeat one that was planned before a restart, so it proves nothing.
+        progress = self._reader.recentProgress[1:]
+        while progress and self._committed and self._committed[0][0] < datetime.fromisoformat(progress[-1].timestamp):
+            self._committed.popleft()[1].expire()

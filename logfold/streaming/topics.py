@@ -68,52 +68,52 @@ class _Site:
     def output(self, topic: str) -> str:
         return f"{self.work_dir}/outputs/{topic}"
 
+    def checkpoint(self, name: str) -> str:
+        return f"{self.work_dir}/checkpoints/{name}"
+
     def intake(self, topic: str) -> Intake:
         records = self.broker.subscribe(self.spark, self.topic_names.get(topic, topic), self.options)
         quarantine = f"{self.work_dir}/quarantine/undecodable/{topic}"
-        return Intake(records.withColumn("topic", F.lit(topic)), quarantine, f"{self.work_dir}/checkpoints/{topic}")
+        return Intake(records.withColumn("topic", F.lit(topic)), quarantine, self.checkpoint(topic))
 
-    def settings(self, app: str) -> dict:
-        """An application's checkpoint, and options that send on each batch that it commits."""
+    def sending(self) -> StreamOptions:
+        """The options with which an application sends on each batch that it commits to an output."""
 
         def send(path: str, rows: DataFrame, batch: int) -> None:
             topic = path.removeprefix(self.output(""))
             if topic != path:
                 self.broker.send(_on_the_wire(rows, topic), self.topic_names.get(topic, topic), batch)
 
-        checkpoint = f"{self.work_dir}/checkpoints/{app}"
-        return {"checkpoint": checkpoint, "options": replace(self.options, after_commit=send)}
+        return replace(self.options, after_commit=send)
 
     def run_totals(self, app: str, every_revision: bool) -> list[StreamingQuery]:
-        intake = self.intake(*APP_TOPICS[app])
+        quarantine = {"quarantine": f"{self.work_dir}/quarantine/unreadable"}
+        per_batch, per_record = {
+            "words": (run_word_count, run_word_history),
+            "colors": (partial(run_favorite_color, stage=f"{self.work_dir}/staged_votes"), run_color_history),
+            "balances": (partial(run_balances, **quarantine), partial(run_balance_history, **quarantine)),
+        }[app]
+        run, intake = per_record if every_revision else per_batch, self.intake(*APP_TOPICS[app])
         intake.start(self.options)
-        common = {"spark": self.spark, "source": intake.rows, "output": self.output(app), **self.settings(app)}
-        if app == "words":
-            return intake.read_by((run_word_history if every_revision else run_word_count)(**common))
-        if app == "colors" and every_revision:
-            return intake.read_by(run_color_history(**common))
-        if app == "colors":
-            return intake.read_by(*run_favorite_color(stage=f"{self.work_dir}/staged_votes", **common))
-        run = run_balance_history if every_revision else run_balances
-        return intake.read_by(*run(quarantine=f"{self.work_dir}/quarantine/unreadable", **common))
+        start = partial(run, self.spark, intake.rows, output=self.output(app), checkpoint=self.checkpoint(app))
+        return intake.feed(start, self.sending())
 
     def run_enricher(self, started_at: str | None, wait: bool) -> list[StreamingQuery]:
         purchases, profiles = self.intake("purchases"), self.intake("profiles")
-        fetch_profiles = partial(profiles.start, replace(self.options, interval=None))
         purchases.start(self.options)
         if wait:
             # Held purchases are released by profiles, so those must keep coming without a purchase to ask for them.
-            purchases.writers.append(profiles.start(self.options))
-        query = enrich_streams(
+            purchases.writers.append(profiles.fetch(self.options))
+        start = partial(
+            enrich_streams,
             purchases.rows.withColumn("seq", F.col("seq").withField("log_time", _read_at("seq.log_time", started_at))),
             profiles.rows,
             *map(self.output, JOIN_TOPICS),
+            self.checkpoint("enricher"),
             wait=wait,
-            fetch_profiles=None if wait else fetch_profiles,
-            **self.settings("enricher"),
+            fetch_profiles=None if wait else partial(profiles.fetch, replace(self.options, interval=None)),
         )
-        profiles.read_by(query)
-        return purchases.read_by(query)
+        return purchases.feed(partial(profiles.feed, start), self.sending())
 
 
 def run_between_topics(

@@ -95,6 +95,20 @@ def test_a_throttled_enricher_loads_the_whole_profile_backlog_first(site, run):
     assert sent(site, "inner", "log_offset") == [(0,), (5,)]
 
 
+def test_a_running_enricher_keeps_its_profiles_current(site, run):
+    queries = run("enricher", options=StreamOptions("100 milliseconds"))
+    try:
+        for n in range(3):
+            records = [(topic, 0, n, at(days=n), b"ada", b"%d" % n) for topic in ("profiles", "purchases")]
+            site.deliver(records, ARCHIVE.schema)
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert sent(site, "inner", "value") == [(b"Purchase=%d,UserInfo=[%d]" % (n, n),) for n in range(3)]
+
+
 def test_a_cut_over_publishes_only_what_pending_records_touch(spark, site):
     values = {"lines": [b"a b", b"a", b"\xff"], "votes": [b"ann,red", b"ann,blue"], "transactions": [b"[", b"{"]}
     records = [(topic, 0, n, at(days=-n), b"k", value) for topic in values for n, value in enumerate(values[topic])]

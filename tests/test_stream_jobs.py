@@ -41,7 +41,7 @@ from logfold.streaming.counts import read_counts
 from logfold.streaming.replay import crash_once
 from logfold.streaming.runner import StreamOptions
 from tests import examples
-from tests.support import START, assert_matches_sql, at, frame, payment, rows_of, sql_rows, write_data_dir
+from tests.support import START, Site, assert_matches_sql, at, frame, payment, rows_of, sql_rows, write_data_dir
 
 
 def test_word_count_publishes_only_changed_totals(site):
