@@ -184,6 +184,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     # The row numbers, fixed by storing them, keep repeated rows apart.
     partial = materialize(_score_frequent(docs, model).withColumn("number", F.monotonically_increasing_id()))
+    # A word that is rare in training can still be common here. Adaptive execution then splits its partition.
     rare = (
         partial.select("number", F.explode("rare_words").alias("word"))
         .join(model.word_counts, "word")
