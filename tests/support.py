@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -12,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.sources.datasets import ARCHIVE, COMMITS, DOCUMENTS, FETCHED, LOG_SCHEMA, LOGS, Dataset
@@ -116,6 +119,27 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert got == wanted or all(map(same, got, wanted)), (got, wanted)
 
 
+def check_jobs(
+    request: pytest.FixtureRequest, expected: Mapping[Callable, str], data_dir: str, settings: Mapping[str, str]
+) -> dict[Callable, Future]:
+    """Compare the `job` of every selected test that uses a fixture with its SQL, and return the outcomes.
+
+    A job on small data mostly waits for Spark's planning, so several run at once, each in a session of its own.
+    """
+    spark = request.getfixturevalue("spark")
+
+    def check(job: Callable) -> None:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        assert_matches_sql(job(session, data_dir), expected[job], data_dir)
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    jobs = [test.callspec.params["job"] for test in tests if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max(os.cpu_count() // 2, 1)) as pool:
+        return {job: pool.submit(check, job) for job in jobs}
+
+
 class Site:
     """The folders of one application under test."""
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from logfold.operators.skew import HOT_KEY_ROWS_SETTING
 from logfold.plans import (
     archive,
     archive_sql,
@@ -30,7 +31,7 @@ from logfold.plans import (
     words,
     words_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import check_jobs
 
 EXPECTED = {
     archive.archive_offset_gaps: archive_sql.ARCHIVE_OFFSET_GAPS,
@@ -94,14 +95,28 @@ EXPECTED = {
 pytestmark = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
-def test_on_stored_tables(spark, stored_data, job):
-    assert_matches_sql(job(spark, stored_data), EXPECTED[job], stored_data)
+@pytest.fixture(scope="module")
+def on_stored_tables(request, stored_data):
+    return check_jobs(request, EXPECTED, stored_data, {})
 
 
-@pytest.mark.usefixtures("split_early")
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_data, job):
-    assert_matches_sql(job(spark, awkward_data), EXPECTED[job], awkward_data)
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, awkward_data):
+    return check_jobs(request, EXPECTED, awkward_data, {HOT_KEY_ROWS_SETTING: "4"})
 
 
-def test_on_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), EXPECTED[job], empty_data)
+@pytest.fixture(scope="module")
+def on_empty_tables(request, empty_data):
+    return check_jobs(request, EXPECTED, empty_data, {})
+
+
+def test_on_stored_tables(on_stored_tables, job):
+    on_stored_tables[job].result()
+
+
+def test_on_awkward_rows_with_hot_keys_split(on_awkward_rows, job):
+    on_awkward_rows[job].result()
+
+
+def test_on_empty_tables(on_empty_tables, job):
+    on_empty_tables[job].result()

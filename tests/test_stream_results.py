@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logfold.operators.skew import HOT_KEY_ROWS_SETTING
 from logfold.plans import colors_sql, words_sql
 from logfold.session import session_settings
 from logfold.streaming import (
@@ -26,7 +27,7 @@ from logfold.streaming import (
     words,
 )
 from logfold.streaming.replay import DELIVERY_ROWS_SETTING
-from tests.support import assert_matches_sql
+from tests.support import check_jobs
 
 EXPECTED = {
     activity.idle_accounts_stream: results_sql.IDLE_ACCOUNTS_STREAM,
@@ -63,7 +64,6 @@ EXPECTED = {
 pytestmark = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
-@pytest.fixture
 def crash_in_every_batch(monkeypatch):
     """Fail each batch once when only its first destination is committed, and start its query again."""
     commit, start, crashed = micro_batch.MicroBatch.commit, runner._start, set()
@@ -89,21 +89,40 @@ def crash_in_every_batch(monkeypatch):
     monkeypatch.setattr(runner, "_start", start_until_caught_up)
 
 
-def test_on_stored_tables(spark, stored_data, job):
-    assert_matches_sql(job(spark, stored_data), EXPECTED[job], stored_data)
+@pytest.fixture(scope="module")
+def on_stored_tables(request, stored_data):
+    return check_jobs(request, EXPECTED, stored_data, {})
 
 
-@pytest.mark.usefixtures("split_early")
-def test_on_awkward_rows_with_more_restarts(spark, awkward_data, job):
-    with session_settings(spark, {DELIVERY_ROWS_SETTING: "79"}):
-        assert_matches_sql(job(spark, awkward_data), EXPECTED[job], awkward_data)
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, awkward_data):
+    settings = {HOT_KEY_ROWS_SETTING: "4", DELIVERY_ROWS_SETTING: "79"}
+    return check_jobs(request, EXPECTED, awkward_data, settings)
 
 
-@pytest.mark.usefixtures("crash_in_every_batch")
-def test_with_a_crash_in_every_batch(spark, awkward_data, job):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        assert_matches_sql(job(spark, awkward_data), EXPECTED[job], awkward_data)
+@pytest.fixture(scope="module")
+def with_crashes(request, awkward_data):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        crash_in_every_batch(monkeypatch)
+        return check_jobs(request, EXPECTED, awkward_data, {"spark.sql.shuffle.partitions": "2"})
 
 
-def test_on_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), EXPECTED[job], empty_data)
+@pytest.fixture(scope="module")
+def on_empty_tables(request, empty_data):
+    return check_jobs(request, EXPECTED, empty_data, {})
+
+
+def test_on_stored_tables(on_stored_tables, job):
+    on_stored_tables[job].result()
+
+
+def test_on_awkward_rows_with_more_restarts(on_awkward_rows, job):
+    on_awkward_rows[job].result()
+
+
+def test_with_a_crash_in_every_batch(with_crashes, job):
+    with_crashes[job].result()
+
+
+def test_on_empty_tables(on_empty_tables, job):
+    on_empty_tables[job].result()
