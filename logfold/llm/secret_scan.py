@@ -111,40 +111,47 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel([round(random - ordinary, 4) for random, ordinary in both])
 
 
+def _ordinary_styles(phrase: Column, digest: Column) -> list[Column]:
+    """A phrase as identifiers and paths, and a number and some filler that vary with its digest."""
+    number, camel_case = F.crc32(digest).cast("string"), F.replace(F.initcap(phrase), F.lit(" "))
+    fillers = F.left(F.base64(digest), F.lit(1)), F.translate(F.right(number, F.lit(1)), "01", "-_")
+    return [
+        *(F.replace(phrase, F.lit(" "), F.lit(separator)) for separator in ("", "_", "-", "/")),
+        camel_case,
+        F.concat(camel_case, F.right(number, F.lit(2))),
+        F.replace(F.upper(phrase), F.lit(" "), F.lit("_")),
+        F.concat_ws("-", F.substring_index(phrase, " ", 1), F.right(number, F.lit(4)), F.left(number, F.lit(2))),
+        number,
+        F.concat(*(F.repeat(filler, 8) for filler in fillers)),
+    ]
+
+
+def _random_styles(digest: Column) -> list[Column]:
+    """Some bytes in the usual encodings of keys."""
+    base64 = F.base64(digest)
+    alphanumeric = F.regexp_replace(base64, "[+/=]", "")
+    in_either_case = (case(text) for text in (F.hex(digest), alphanumeric) for case in (F.lower, F.upper))
+    return [base64, F.translate(base64, "+/", "-_"), alphanumeric, *in_either_case]
+
+
 def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     """Labelled strings (sample, is_random) for a corpus that comes without any.
 
     Phrases from about `max_documents` documents, drawn by `doc_id`, are spelled in the usual styles of
     identifiers, paths, numbers and filler. Their digests, in the usual encodings of keys, are the random strings.
     """
-    chosen = docs.where(draw("doc_id") < max_documents / max(docs.count(), 1))
+
+    def in_turn(styles: Sequence[Column], is_random: bool) -> Column:
+        sample = F.elt(F.col("place") % len(styles) + 1, *styles)
+        return F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
+
     phrases = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z])[a-z]{1,32}(?: [a-z]{1,32}){0,3}"), 0)
-    phrase, digest = F.col("phrase"), F.sha2(F.concat_ws(":", "doc_id", "place", "phrase"), 256)
-    number, base64 = F.crc32(digest).cast("string"), F.base64(F.unhex(digest))
-    ordinary = F.array(
-        *(F.translate(phrase, " ", separator) for separator in ("", "_", "-", "/")),
-        F.translate(F.initcap(phrase), " ", ""),
-        F.concat(F.translate(F.initcap(phrase), " ", ""), F.right(number, F.lit(2))),
-        F.translate(F.upper(phrase), " ", "_"),
-        F.concat_ws("-", F.substring_index(phrase, " ", 1), F.right(number, F.lit(4)), F.left(number, F.lit(2))),
-        number,
-        F.concat(F.repeat(F.left(base64, F.lit(1)), 8), F.repeat(F.translate(F.left(digest, F.lit(1)), "01", "-_"), 8)),
-    )
-    alphanumeric = F.translate(base64, "+/=", "")
-    random = F.array(
-        digest,
-        F.upper(digest),
-        base64,
-        F.translate(base64, "+/", "-_"),
-        alphanumeric,
-        F.upper(alphanumeric),
-        F.lower(alphanumeric),
-    )
-    in_turn = (F.get(styles, F.col("place") % F.size(styles)) for styles in (ordinary, random))
+    ordinary, random = _ordinary_styles(F.col("phrase"), F.col("digest")), _random_styles(F.col("digest"))
     return (
-        chosen.select("doc_id", F.posexplode(phrases).alias("place", "phrase"))
-        .select(F.posexplode(F.array(*in_turn)).alias("side", "sample"))
-        .select("sample", (F.col("side") == 1).alias("is_random"))
+        docs.where(draw("doc_id") < max_documents / max(docs.count(), 1))
+        .select("doc_id", F.posexplode(phrases).alias("place", "phrase"))
+        .withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", "doc_id", "place", "phrase"), 256)))
+        .select(F.inline(F.array(in_turn(ordinary, False), in_turn(random, True))))
     )
 
 
