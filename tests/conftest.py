@@ -46,7 +46,7 @@ def site(spark, tmp_path):
 @pytest.fixture
 def records_read(spark):
     """A function that runs an action and returns how many records it read from files, by Spark's event log."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("*.inprogress")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
 
     def measure(action):
