@@ -18,12 +18,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 from logfold.llm.batches import block_slices, offsets_of
 
 _WORDS_PER_CALL = 64
+# An encoder stops remembering new words once it holds this much. The common ones have come by then.
+_REMEMBERED_BYTES = 12 * 1024**2
+# The libraries make an object of every token, so they get little text at a time.
+_BYTES_PER_CALL = 64 * 1024
 
 
 class TokenIds(NamedTuple):
@@ -48,7 +53,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> TokenIds:
         """The ids of whole texts; none for null."""
         texts, ids, counts = texts.fill_null(""), [np.zeros(0, np.uint32)], []
-        for rows in block_slices(texts, 256 * 1024):
+        for rows in block_slices(texts, _BYTES_PER_CALL):
             encoded = self._encode_each(texts[rows].to_pylist())
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             counts += map(len, encoded)
@@ -149,6 +154,10 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 class _ByteLevelEncoder(_WordEncoder):
     """A plain byte-level BPE. No token runs from a word into the next space, so repeated words are encoded once."""
 
+    def __init__(self, content: bytes) -> None:
+        super().__init__(content)
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
     @staticmethod
     def fits(definition: dict) -> bool:
         splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
@@ -170,13 +179,24 @@ class _ByteLevelEncoder(_WordEncoder):
             lengths[token] = len(added.content.encode())
         return lengths
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The words' ids and where each word's begin. Words that may follow each other share a call."""
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's list of ids. Words that may follow each other share a call."""
         data, offsets = _utf8(words)
         starts_call = ~_word_starts(data)[offsets]
         starts_call[::_WORDS_PER_CALL] = True
         ids, _ = super().encode(_strings(data, offsets[starts_call]))
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+    def _recall_or_encode(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each of some distinct words."""
+        places = pc.index_in(words, self._known_words)
+        is_new = places.is_null().to_numpy(False)
+        new_words = words.filter(is_new)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        places = np.where(is_new, len(self._known_words) + np.cumsum(is_new) - 1, places.fill_null(0))
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
 
     def encode(self, texts: pa.Array) -> TokenIds:
         data, text_offsets = _utf8(texts.fill_null(""))
@@ -184,8 +204,7 @@ class _ByteLevelEncoder(_WordEncoder):
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()
-        ids, first_ids = self._encode_words(words.dictionary)
-        spelled = pa.LargeListArray.from_arrays(first_ids, ids).take(words.indices)
+        spelled = self._recall_or_encode(words.dictionary).take(words.indices)
         text_starts = spelled.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return TokenIds(spelled.values.to_numpy(), np.diff(text_starts))
 

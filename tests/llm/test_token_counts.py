@@ -36,10 +36,12 @@ def tangled_texts(count, most):
 @pytest.mark.parametrize("file", FILES)
 def test_batches_get_the_librarys_ids(file):
     texts = [*ODD_TEXTS, *tangled_texts(2000, 12), prose(random.Random(9), 3000, "fr")]
-    expected = [library_encoder(file)(text or "") for text in texts[1:]]
-    ids, counts = Vocabulary.read(file).load().encode(pa.array(texts)[1:])
-    assert counts.tolist() == list(map(len, expected))
-    assert ids.tolist() == [token for text in expected for token in text]
+    encoder = Vocabulary.read(file).load()
+    for rows in (slice(0, 0), slice(0, 2), slice(1, 900), slice(500, None), slice(600, 700)):
+        expected = [library_encoder(file)(text or "") for text in texts[rows]]
+        ids, counts = encoder.encode(pa.array(texts)[rows])
+        assert counts.tolist() == list(map(len, expected))
+        assert ids.tolist() == [token for text in expected for token in text]
 
 
 def test_every_document_is_counted(spark, corpus):
