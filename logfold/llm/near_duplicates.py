@@ -22,10 +22,9 @@ from xxhash import xxh3_128_digest
 from logfold.llm.batches import block_slices, text_blocks
 from logfold.llm.linking import BlockSize, link_within_groups
 from logfold.llm.odd_sketches import SetTest, Sketcher, SketchTest, shingle_sets
-from logfold.llm.spread import look_up
+from logfold.llm.spread import component_roots, look_up
 from logfold.llm.text import WORD
 from logfold.operators.combine import stack
-from logfold.operators.graph import connected_components
 from logfold.session import materialize
 
 SHINGLE_WORDS = 5
@@ -85,7 +84,7 @@ def _neighbourhoods(crowded: DataFrame, sketcher: Sketcher, size: BlockSize) ->
     """(node, group, centrality), where a group is connected by candidate pairs whose sketches allow a link."""
     payload = F.col("sketch").alias("payload")
     members = crowded.select(F.explode("buckets").alias("group"), "node", "centrality", payload)
-    joined = connected_components(link_within_groups(members, partial(SketchTest, sketcher), size))
+    joined = component_roots(link_within_groups(members, partial(SketchTest, sketcher), size))
     everyone = stack([joined, joined.select(F.col("root").alias("node"), "root").distinct()])
     return everyone.withColumnRenamed("root", "group").join(crowded.select("node", "centrality").distinct(), "node")
 
@@ -119,7 +118,7 @@ def find_near_duplicates(
     members = materialize(members.withColumn("payload", _full_sets(sketcher, shingle_words)).drop("text"))
     links = link_within_groups(members, partial(SetTest, sketcher), block_size)
 
-    roots = connected_components(links.unionByName(copies.drop("digest")))
+    roots = component_roots(links.unionByName(copies.drop("digest")))
     return sketched.join(roots, "node", "left").select(
         F.col("node").alias("doc_id"),
         "n_shingles",

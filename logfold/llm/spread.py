@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logfold.operators.graph import connected_components
 from logfold.operators.joins import lookup_join
-from logfold.session import shuffle_partitions
+from logfold.operators.skew import HOT_KEY_ROWS_SETTING, PIECES_PER_PARTITION, SAMPLES_PER_PIECE
+from logfold.session import materialize, session_settings, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.logfold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024**2
@@ -36,6 +38,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, sp
     return lookup_join(rows, table, keys, how, spread_by)
 
 
+def component_roots(links: DataFrame) -> DataFrame:
+    """`connected_components`, with a hub salted once it fills a fixed share of a partition, however few the links."""
+    spark, stored = links.sparkSession, materialize(links)
+    piece_rows = max(stored.count() // (PIECES_PER_PARTITION * shuffle_partitions(spark)), SAMPLES_PER_PIECE)
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: str(piece_rows)}):
+        return connected_components(stored)
+
+
 def with_total_before(rows: DataFrame, key: str, amount: Column, order: Sequence[str], name: str) -> DataFrame:
     """Add the sum of `amount` over the earlier rows of each row's non-null key.
 
