@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 4000
 MAX_LANGUAGES = 512
 MIN_SCORE = 0.5
+MIN_FAMILIARITY = 0.8
 
 # ISO 639-1 codes of widely written languages, by family.
 _MEMBERS = {
@@ -141,21 +142,32 @@ class Tournament:
         return self.labels[best], float(1 / (1 + np.exp(-_CONFIDENCE_SLOPE * closest[best])))
 
 
+def _familiarities(examples: Sequence[Features]) -> np.ndarray:
+    """How strongly each n-gram speaks for the examples' languages against noise, scaled so that they average 1."""
+    shares = np.zeros(2**_FEATURE_BITS)
+    for indices, values in examples:
+        shares[indices] += values**2 / len(examples)
+    evidence = np.log((1 + shares * len(shares)) / 2)
+    return (evidence / (shares @ evidence or 1)).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A tournament among families, and one among the languages of each."""
+    """A tournament among families, one among the languages of each, and how familiar every n-gram is."""
 
     families: Tournament
     languages: Mapping[str, Tournament]
+    familiarities: np.ndarray
 
     def predict(self, text: str | None) -> dict:
-        """A text's `lang`, `family` and `score`, the product of the confidences of both choices."""
+        """A text's `lang`, `family`, `familiarity` and `score`, the product of the confidences of both choices."""
         if not (self.languages and text and any(map(str.isalpha, text))):
-            return {"lang": UNDETERMINED, "family": None, "score": 0.0}
+            return {"lang": UNDETERMINED, "family": None, "score": 0.0, "familiarity": 0.0}
         features = text_features(text)
         family, family_confidence = self.families.winner(features)
         language, confidence = self.languages[family].winner(features)
-        return {"lang": language, "family": family, "score": family_confidence * confidence}
+        familiarity = float(features.values**2 @ self.familiarities.take(features.indices))
+        return {"lang": language, "family": family, "score": family_confidence * confidence, "familiarity": familiarity}
 
 
 def _training_examples(labelled: DataFrame, max_rows: int) -> dict[str, list[Features]]:
@@ -198,26 +210,42 @@ def train_identifier(
         raise ValueError(f"{machines} machines are too many to broadcast; divide the languages into more families.")
     pooled = {family: [one for part in members.values() for one in part] for family, members in by_family.items()}
     return LanguageIdentifier(
-        Tournament.fit(pooled), {family: Tournament.fit(members) for family, members in by_family.items()}
+        Tournament.fit(pooled),
+        {family: Tournament.fit(members) for family, members in by_family.items()},
+        _familiarities([one for examples in pooled.values() for one in examples]),
     )
 
 
 def identify(spark: SparkSession, identifier: LanguageIdentifier, text: Column | str = "text") -> Column:
-    """The struct (lang, family, score) for a whole text, from nothing but that text.
+    """The struct (lang, family, score, familiarity) for a whole text, from nothing but that text.
 
     A null text or one without a letter is `und` with score 0. A score near 1 is a clear choice, and one
     below 0.5 means that some choice was little better than a guess. Exact ties go to the first label in order.
+    The familiarity is about 1 for text in any mix of the learned languages, and about 0 for another script.
     """
     shared = broadcast(spark, identifier)
-    prediction_type = pa.struct({"lang": pa.string(), "family": pa.string(), "score": pa.float64()})
+    prediction_type = pa.struct(
+        {"lang": pa.string(), "family": pa.string(), "score": pa.float64(), "familiarity": pa.float64()}
+    )
 
-    @F.arrow_udf("lang STRING, family STRING, score DOUBLE")
+    @F.arrow_udf("lang STRING, family STRING, score DOUBLE, familiarity DOUBLE")
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.predict(text.as_py()) for text in texts], prediction_type)
 
     return predict(text)
 
 
-def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged and repeats included, whose `text` is in a learned language with a positive `min_score`."""
-    return docs.where(identify(docs.sparkSession, identifier)["score"] >= min_score)
+def keep_identified(
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    min_score: float = MIN_SCORE,
+    min_familiarity: float = MIN_FAMILIARITY,
+) -> DataFrame:
+    """The rows, unchanged and repeats included, whose `text` is in the learned languages. Both limits are positive.
+
+    A text stays if one language wins with `min_score`. One that is too short for a clear winner, or quotes a second
+    language at length, stays if it has `min_familiarity`; pass infinity to drop those too. A null text or one without
+    a letter goes.
+    """
+    found = identify(docs.sparkSession, identifier)
+    return docs.where((found["score"] >= min_score) | (found["familiarity"] >= min_familiarity))

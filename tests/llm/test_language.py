@@ -1,11 +1,22 @@
 """Language identification on held-out documents."""
 
+import math
 import random
 
 import numpy as np
 
 from logfold.llm import language, queries
-from tests.llm.corpus import documents, fold_of, odd_documents, prose, store, stored_rows, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    fold_of,
+    numbered,
+    odd_documents,
+    plan_of,
+    prose,
+    store,
+    stored_rows,
+    with_clashing_columns,
+)
 
 
 def test_held_out_documents_get_their_language(spark, corpus):
@@ -53,5 +64,15 @@ def test_the_filter_drops_only_what_it_cannot_identify(spark):
     assert sorted((row[:4] for row in kept.collect()), key=repr) == sorted(known, key=repr)
 
 
+def test_short_and_mixed_texts_stay_although_no_language_wins(spark):
+    rng, identifier = random.Random(8), language.train_identifier(documents(spark, odd_documents()))
+    texts = [" ".join(prose(rng, count, lang) for lang in ("en", "de", "fr", "es")) for count in (3, 50, 400) * 20]
+    unclear = numbered(spark, [text for text in texts if identifier.predict(text)["score"] < language.MIN_SCORE])
+    kept = language.keep_identified(unclear, identifier)
+    assert plan_of(kept).count("predict(") == 1
+    assert kept.count() == unclear.count() > 10
+    assert language.keep_identified(unclear, identifier, min_familiarity=math.inf).isEmpty()
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     assert language.train_identifier(documents(spark, [(1, "no label")])).predict("text")["lang"] == "und"
