@@ -9,6 +9,7 @@ model is the unigram model, and training learns only what the history adds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -27,9 +28,12 @@ SLOTS = WIDTH * WIDTH
 TEMPLATES = ((1,), (1, 2), (2,), (1, 3))
 HISTORY = max(map(max, TEMPLATES))
 TABLE_BITS = 17
+# The table is broadcast, and at this size holds 512 MB. A row and a place in a minibatch then fill 32 bits.
+MAX_TABLE_BITS = 22
 
 _MINIBATCH_BITS = 10
 _MINIBATCH = 2**_MINIBATCH_BITS
+_HASHED_AT_ONCE = 16 * _MINIBATCH
 _LEARNING_RATE = 0.12
 # Occurrences that a row is assumed to have had already, which keeps its first steps small.
 _PRIOR_OCCURRENCES = 16
@@ -38,6 +42,16 @@ _MAX_LOGIT = 40.0
 _ROWS_PER_MESSAGE = 256
 # A row of weights as one element, which NumPy moves with a single copy.
 _WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
+_ONES = np.ones(WIDTH, np.float32)
+_GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_SALTS = scramble(np.arange(1, 1 + WIDTH + len(TEMPLATES), dtype=np.uint64) << np.uint64(32)).astype(np.uint32)
+_CLASS_SALTS, _TEMPLATE_SALTS = _SALTS[:WIDTH], _SALTS[WIDTH:]
+
+_MANTISSA_BITS = np.finfo(np.float32).nmant
+# Adding this rounds a small number to an integer, which is then the sum's lowest bits.
+_ROUNDER = np.float32(1.5 * 2**_MANTISSA_BITS)
+# The coefficients of a cubic close to 2 ** x from -1/2 to 1/2, highest first.
+_POWER_OF_TWO = (0.05500893, 0.24221097, 0.69328293, 1.0)
 
 
 class Tokens(NamedTuple):
@@ -52,12 +66,25 @@ class Tokens(NamedTuple):
 
 
 class _Softmax(NamedTuple):
-    """One factor for a minibatch: the rows that fed it, its probabilities, and the outcomes' flat positions there."""
+    """One factor for a minibatch: the rows that fed it, each token's odds and their total, and the true outcomes.
+
+    `outcomes` holds flat positions in `odds`.
+    """
 
     rows: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
     outcomes: np.ndarray
 
+    def likelihoods(self) -> np.ndarray:
+        return np.divide(self.odds.take(self.outcomes), self.totals, dtype=float)
+
+    def errors(self) -> np.ndarray:
+        """The gradient of each token's loss by its logits."""
+        errors = self.odds * (1 / self.totals)[:, None]
+        errors.reshape(-1)[self.outcomes] -= 1
+        return errors
+
 
 @dataclass(frozen=True)
 class MaxEntModel:
@@ -69,37 +96,47 @@ class MaxEntModel:
 
     @classmethod
     def untrained(cls, shares: np.ndarray, table_bits: int = TABLE_BITS) -> MaxEntModel:
+        if not 1 <= table_bits <= MAX_TABLE_BITS:
+            raise ValueError(f"The table of weights takes 1 to {MAX_TABLE_BITS} bits, not {table_bits}.")
         return cls(shares, np.zeros((2**table_bits, WIDTH), np.float32), np.zeros(2**table_bits))
 
-    def _softmax(self, keys: np.ndarray, prior: np.ndarray, outcomes: np.ndarray) -> _Softmax:
-        rows = (scramble(keys) & np.uint64(len(self.weights) - 1)).astype(np.intp)
-        logits = self.weights.take(rows, axis=0).sum(axis=0)
-        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        odds *= prior
-        odds /= odds @ np.ones((WIDTH, 1), np.float32)
-        return _Softmax(rows, odds, np.arange(len(outcomes)) * WIDTH + outcomes)
+    def _feature_rows(self, word_hashes: np.ndarray, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The rows of weights by softmax, template and token. Those of the member softmax depend on the class too."""
+        behind = {distance: word_hashes.take(places - distance) for distance in range(1, HISTORY + 1)}
+        keys = np.empty((2, len(TEMPLATES), len(places)), np.uint32)
+        for key, template, salt in zip(keys[0], TEMPLATES, _TEMPLATE_SALTS, strict=True):
+            key[:] = salt
+            for distance in template:
+                key ^= behind[distance]
+                key *= _GOLDEN_RATIO
+        keys[1] = (keys[0] ^ _CLASS_SALTS.take(classes)) * _GOLDEN_RATIO
+        return keys >> np.uint32(32 - (len(self.weights) - 1).bit_length())
+
+    def _softmax(self, rows: np.ndarray, biases: np.ndarray, outcomes: np.ndarray) -> _Softmax:
+        """The logits are summed in `biases`, which holds a row for each token."""
+        for feature in rows:
+            biases += self.weights.take(feature, axis=0)
+        odds = exponentials(biases)
+        return _Softmax(rows, odds, odds @ _ONES, np.arange(0, odds.size, WIDTH) + outcomes)
 
     def _minibatches(self, tokens: Tokens) -> Iterator[tuple[_Softmax, _Softmax]]:
-        shares = self.shares.reshape(WIDTH, WIDTH).astype(np.float32)
-        for start in range(0, len(tokens.places), _MINIBATCH):
-            places = tokens.places[start : start + _MINIBATCH]
-            classes, members = np.divmod(tokens.slots[start : start + _MINIBATCH], WIDTH)
-            keys = np.repeat(np.arange(1, len(TEMPLATES) + 1, dtype=np.uint64)[:, None], len(places), axis=1)
-            for key, template in zip(keys, TEMPLATES, strict=True):
-                for distance in template:
-                    key[:] = scramble(key) + tokens.context[places - distance]
-            yield (
-                self._softmax(keys, shares.sum(axis=1), classes),
-                self._softmax(~scramble(keys) + classes.astype(np.uint64), shares[classes], members),
-            )
+        shares = np.maximum(self.shares, np.exp(-_MAX_LOGIT), dtype=np.float32).reshape(WIDTH, WIDTH)
+        class_biases = np.log(shares.sum(axis=1, keepdims=True))
+        member_biases, word_hashes = np.log(shares) - class_biases, scramble(tokens.context).astype(np.uint32)
+        for chunk in _slices(len(tokens.places), _HASHED_AT_ONCE):
+            classes, members = np.divmod(tokens.slots[chunk], WIDTH)
+            class_rows, member_rows = self._feature_rows(word_hashes, tokens.places[chunk], classes)
+            for batch in _slices(len(classes), _MINIBATCH):
+                chosen = classes[batch]
+                yield (
+                    self._softmax(class_rows[:, batch], class_biases.T.repeat(len(chosen), axis=0), chosen),
+                    self._softmax(member_rows[:, batch], member_biases.take(chosen, axis=0), members[batch]),
+                )
 
     def log10_lift(self, tokens: Tokens) -> np.ndarray:
         """For each token, log10 of its slot's probability given the history, over that slot's unigram share."""
-        likelihoods = [
-            np.prod([factor.probabilities.take(factor.outcomes) for factor in factors], axis=0, dtype=float)
-            for factors in self._minibatches(tokens)
-        ]
-        return np.log10(np.concatenate(likelihoods).clip(min=np.finfo(np.float32).tiny) / self.shares[tokens.slots])
+        likelihoods = [first.likelihoods() * second.likelihoods() for first, second in self._minibatches(tokens)]
+        return np.log10(np.concatenate(likelihoods) / self.shares[tokens.slots])
 
     def learn(self, tokens: Tokens) -> None:
         """Take one gradient step per minibatch, in place.
@@ -108,30 +145,59 @@ class MaxEntModel:
         text of one repeated word, moves by no more than `_MAX_MOVE`.
         """
         for factors in self._minibatches(tokens):
-            for features, errors, outcomes in factors:
-                errors.reshape(-1)[outcomes] -= 1
-                rows, repeats, gradients = _sum_by_row(features, errors)
+            for factor in factors:
+                rows, repeats, gradients = _sum_by_row(factor.rows, factor.errors())
                 self.occurrences[rows] = occurrences = self.occurrences.take(rows) + repeats
                 rate = _LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + occurrences)
-                gradients *= np.minimum(rate, _MAX_MOVE / repeats).astype(np.float32)[:, None]
-                moved = np.subtract(self.weights.take(rows, axis=0), gradients, out=gradients)
-                self.weights.view(_WHOLE_ROW).put(rows, moved.view(_WHOLE_ROW))
+                gradients *= np.minimum(rate, _MAX_MOVE / repeats, dtype=np.float32)[:, None]
+                _put_rows(self.weights, rows, np.subtract(self.weights.take(rows, axis=0), gradients, out=gradients))
+
+
+def _slices(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
+def exponentials(logits: np.ndarray) -> np.ndarray:
+    """e to the power of single-precision logits, to within 0.011%. The logits are overwritten.
+
+    A cubic gives the fractional power of two, and the whole one is added to the result's exponent bits. These few
+    passes are vectorized on every processor, whereas on ARM `np.exp` is not and takes twice as long.
+    """
+    fraction = logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    fraction *= math.log2(math.e)
+    whole = fraction + _ROUNDER
+    power = whole - _ROUNDER
+    fraction -= power
+    power.fill(_POWER_OF_TWO[0])
+    for coefficient in _POWER_OF_TWO[1:]:
+        power *= fraction
+        power += coefficient
+    bits = whole.view(np.uint32)
+    bits <<= _MANTISSA_BITS
+    bits += power.view(np.uint32)
+    return bits.view(np.float32)
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    matrix.view(_WHOLE_ROW).put(rows, values.view(_WHOLE_ROW))
 
 
 def _sum_by_row(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct rows among some tokens' features, how often each occurs, and the sum of those tokens' errors."""
-    ordered = np.sort(features << _MINIBATCH_BITS | np.arange(len(errors)), axis=None)
+    ordered = np.sort(features << _MINIBATCH_BITS | np.arange(len(errors), dtype=np.uint32), axis=None)
     rows, tokens = ordered >> _MINIBATCH_BITS, ordered & (_MINIBATCH - 1)
     is_first = np.ones(len(rows) + 1, bool)
     is_first[1:-1] = rows[1:] != rows[:-1]
     bounds = np.flatnonzero(is_first)
-    repeats, sums = bounds[1:] - bounds[:-1], errors.take(tokens[bounds[:-1]], axis=0)
+    firsts, repeats = bounds[:-1], bounds[1:] - bounds[:-1]
+    sums, repeated = errors.take(tokens.take(firsts), axis=0), np.flatnonzero(repeats > 1)
     # The further occurrences are added from a running sum, in which complex numbers take two columns per pass.
-    further, repeated = errors.take(tokens[~is_first[:-1]], axis=0).view(np.complex64), np.flatnonzero(repeats > 1)
-    running = np.cumsum(further, axis=0).view(np.float32).take(np.cumsum(repeats[repeated] - 1) - 1, axis=0)
-    sums[repeated] += running
-    sums[repeated[1:]] -= running[:-1]
-    return rows[bounds[:-1]], repeats, sums
+    further = errors.take(tokens.compress(~is_first[:-1]), axis=0).view(np.complex64)
+    running = np.cumsum(further, axis=0).view(np.float32).take(np.cumsum(repeats.take(repeated) - 1) - 1, axis=0)
+    completed = sums.take(repeated, axis=0) + running
+    completed[1:] -= running[:-1]
+    _put_rows(sums, repeated, completed)
+    return rows.take(firsts).astype(np.intp), repeats, sums
 
 
 def _message(block: int, moves: np.ndarray, occurrences: np.ndarray) -> pa.RecordBatch:

@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from logfold.llm import lm_scoring, queries
+from logfold.llm import lm_scoring, maxent, queries
 from tests.llm.corpus import documents, fold_of, numbered, stored_rows, with_clashing_columns, words_of
 
 VOCABULARY = [f"w{n}" for n in range(60)]
@@ -81,3 +82,10 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(spark):
         tokens = model.frequent.read(pa.array([f"w1 w8 w57 {token or ''}"])).tokens
         total += (counts[token] + 1) / model.smoothed_total * 10 ** model.history.log10_lift(tokens)[3]
     assert total == pytest.approx(1, abs=1e-5)
+
+
+def test_exponentials_are_precise_and_never_overflow():
+    logits = np.linspace(-40, 40, 100_001, dtype=np.float32)
+    np.testing.assert_allclose(maxent.exponentials(logits.copy()), np.exp(logits, dtype=float), rtol=1.1e-4)
+    extremes = maxent.exponentials(np.array([-np.inf, -1e30, 1e30, np.inf], np.float32))
+    assert np.isfinite(extremes).all() and extremes.all()
