@@ -12,8 +12,9 @@ all others stay in a table and are joined.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,7 @@ _MAX_FREQUENT_BYTES = 64
 _OWN_SLOTS = SLOTS * 3 // 4
 _COUNT_GRADES_PER_DOUBLING = 8
 _COUNTING_BYTES = 12 * 1024**2
+_BLOCKS_PER_LOOKUP = 8
 # A training task sends a whole table of weights, so it should learn from far more text than that.
 _MIN_TASK_TOKENS, _MAX_TASK_TOKENS = 500_000, 20_000_000
 
@@ -63,11 +65,18 @@ class FrequentWords:
         dealt = _OWN_SLOTS + numbers % (SLOTS - 1 - _OWN_SLOTS)
         return np.where(numbers == len(self.words), SLOTS - 1, np.where(numbers < _OWN_SLOTS, numbers, dealt))
 
-    def read(self, texts: pa.Array) -> _Block:
-        words, per_text = split_words(texts)
-        found = pc.index_in(words, self.words)
+    def read(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Block]]:
+        """The rows in blocks, each with its tokens. A lookup hashes all frequent words anew, so blocks share one."""
+        for blocks in batched(text_blocks(batches), _BLOCKS_PER_LOOKUP):
+            split = [split_words(block["text"]) for block in blocks]
+            found = pc.index_in(pa.chunked_array([words for words, _ in split]), self.words).combine_chunks()
+            for block, (words, per_text) in zip(blocks, split, strict=True):
+                yield block, self._block(words, per_text, found[: len(words)])
+                found = found[len(words) :]
+
+    def _block(self, words: pa.Array, per_text: np.ndarray, found: pa.Array) -> _Block:
         numbers = np.insert(found.fill_null(len(self.words)).to_numpy(), offsets_of(per_text)[1:], 0)
-        owners = np.repeat(np.arange(len(texts)), per_text + 1)
+        owners = np.repeat(np.arange(len(per_text)), per_text + 1)
         places = np.arange(len(numbers)) + (owners + 1) * HISTORY
         context = np.zeros(places[-1] + 1, np.uint64)
         context[places] = numbers
@@ -140,7 +149,7 @@ def train_language_model(
     shared, cores = broadcast(docs.sparkSession, frequent), docs.sparkSession.sparkContext.defaultParallelism
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-        return (shared.value.read(block["text"]).tokens for block in text_blocks(batches))
+        return (block.tokens for _, block in shared.value.read(batches))
 
     per_round = tokens // rounds
     tasks = max(1, min(cores, per_round // _MIN_TASK_TOKENS), per_round // _MAX_TASK_TOKENS)
@@ -157,15 +166,15 @@ def _score_frequent(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, history = shared.value
         counts = np.append(frequent.counts, 0)
-        for texts in text_blocks(batches):
-            tokens, owners, numbers, rare_words = frequent.read(texts["text"])
+        is_known, log_counts = counts > 0, np.log10(counts + 1)
+        for texts, (tokens, owners, numbers, rare_words) in frequent.read(batches):
             rare_per_text = np.bincount(owners[numbers == len(frequent.words)], minlength=len(texts))
             yield pa.record_batch(
                 {
                     "doc_id": texts["doc_id"],
                     "n_tokens": np.bincount(owners),
-                    "n_known": np.bincount(owners[counts[numbers] > 0], minlength=len(texts)),
-                    "log_counts": np.bincount(owners, np.log10(counts + 1)[numbers]),
+                    "n_known": np.bincount(owners[is_known.take(numbers)], minlength=len(texts)),
+                    "log_counts": np.bincount(owners, log_counts.take(numbers)),
                     "lift": np.bincount(owners, history.log10_lift(tokens)),
                     "rare_words": as_lists(rare_words, rare_per_text),
                 }

@@ -79,8 +79,8 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(spark):
     model = lm_scoring.train_language_model(numbered(spark, texts), rounds=1, table_bits=12, frequent_words=2000)
     counts, total = Counter(token for text in texts for token in tokens_of(text)), 0.0
     for token in [*counts, "unknown"]:
-        tokens = model.frequent.read(pa.array([f"w1 w8 w57 {token or ''}"])).tokens
-        total += (counts[token] + 1) / model.smoothed_total * 10 ** model.history.log10_lift(tokens)[3]
+        ((_, block),) = model.frequent.read([pa.record_batch({"text": [f"w1 w8 w57 {token or ''}"]})])
+        total += (counts[token] + 1) / model.smoothed_total * 10 ** model.history.log10_lift(block.tokens)[3]
     assert total == pytest.approx(1, abs=1e-5)
 
 
@@ -89,3 +89,11 @@ def test_exponentials_are_precise_and_never_overflow():
     np.testing.assert_allclose(maxent.exponentials(logits.copy()), np.exp(logits, dtype=float), rtol=1.1e-4)
     extremes = maxent.exponentials(np.array([-np.inf, -1e30, 1e30, np.inf], np.float32))
     assert np.isfinite(extremes).all() and extremes.all()
+
+
+def test_blocks_that_share_a_lookup_get_their_own_words():
+    frequent = lm_scoring.FrequentWords(pa.array([lm_scoring.END, "a", "b"]), np.array([3, 2, 1]))
+    texts = ["A b c", None, "b", "", "c a a"] * 4 + [None] * 12
+    blocks = frequent.read(pa.record_batch({"text": pa.array([text], pa.string())}) for text in texts)
+    expected = [[1, 2, 3, 0], [0], [2, 0], [0], [3, 1, 1, 0]] * 4 + [[0]] * 12
+    assert [block.numbers.tolist() for _, block in blocks] == expected
