@@ -171,9 +171,9 @@ class LanguageIdentifier:
 
 
 def _training_examples(labelled: DataFrame, max_rows: int) -> dict[str, list[Features]]:
-    """The features of a sample that gives each language an equal part of `max_rows`, in a repeatable order."""
+    """The features of a sample of distinct texts, an equal part of `max_rows` per language, in a repeatable order."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     if not counts:
@@ -185,7 +185,7 @@ def _training_examples(labelled: DataFrame, max_rows: int) -> dict[str, list[Fea
     def extract(texts: pa.Array) -> pa.Array:
         return pa.array([text_features(text.as_py()) for text in texts], feature_type)
 
-    chosen = usable.where(draw("doc_id", "text") < shares[F.col("lang")])
+    chosen = usable.where(draw("text") < shares[F.col("lang")]).select("lang", "text").distinct()
     sample = chosen.select("lang", F.xxhash64("text").alias("order"), extract("text").alias("features")).toArrow()
     examples = {}
     for row in pc.sort_indices(sample, [("order", "ascending")]).to_pylist():
@@ -197,10 +197,11 @@ def _training_examples(labelled: DataFrame, max_rows: int) -> dict[str, list[Fea
 def train_identifier(
     labelled: DataFrame, families: Mapping[str, str] = FAMILIES, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> LanguageIdentifier:
-    """Fit the machines to about `max_training_rows` of the (doc_id, text, lang) rows, shared equally by language.
+    """Fit the machines to about `max_training_rows` of the (text, lang) rows, shared equally by language.
 
-    Rows without a label or a letter are ignored, and the id serves only to draw the sample. Languages that
-    `families` does not name form one more family. Without any usable row every text is undetermined.
+    Rows without a label or a letter are ignored, and copies count once, so no flood of them can swell or starve
+    the sample. Languages that `families` does not name form one more family. Without any usable row every text
+    is undetermined.
     """
     by_family = {}
     for language, examples in sorted(_training_examples(labelled, max_training_rows).items()):

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from logfold.llm import language, queries
 from tests.llm.corpus import (
@@ -76,3 +77,11 @@ def test_short_and_mixed_texts_stay_although_no_language_wins(spark):
 
 def test_without_labels_every_text_is_undetermined(spark):
     assert language.train_identifier(documents(spark, [(1, "no label")])).predict("text")["lang"] == "und"
+
+
+def test_copies_neither_crowd_out_a_language_nor_swell_the_sample(spark):
+    docs = documents(spark, odd_documents()[:12])
+    flooded = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    plain, copied = (language.train_identifier(rows, max_training_rows=40) for rows in (docs, flooded))
+    assert {label for choice in copied.languages.values() for label in choice.labels} == {"en", "de", "fr", "es"}
+    assert np.array_equal(copied.families.weights, plain.families.weights)
