@@ -48,18 +48,23 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     A rule (verdict, host, path) fits its host and all subdomains if the row's path starts with its own. The
     longest wins, and `allow` wins a tie. A rule without a host or a known verdict is ignored, and a null path
-    is empty. Rules are found by an equi-join on parent domains, so the list may have any length.
+    is empty.
+
+    A row's path is cut at each length that its parent domains' rules have, and the cuts are looked up by equality.
+    So the list may have any length, and a host with many pages and many rules does not pair them all.
     """
     usable = rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK)).select(
         ascii_lower(F.col("host")).alias("domain"), or_empty("path").alias("prefix"), "verdict"
     )
     most_labels = usable.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = rows.withColumn("domain", F.explode(_parent_domains(F.col("host"), most_labels)))
+    reaches = usable.select("domain", F.length("prefix").alias("reach")).distinct()
+    cuts = look_up(domains, reaches, ["domain"], "left", rows.columns).withColumn("prefix", F.left("path", "reach"))
     rule = F.concat("domain", "prefix")
     ranked = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
     return (
-        look_up(domains, usable, ["domain"], "left", spread_by=rows.columns)
+        look_up(cuts, usable.distinct(), ["domain", "prefix"], "left", spread_by=rows.columns)
         .groupBy(*rows.columns)
-        .agg(F.max(F.when(F.startswith("path", "prefix"), ranked)).alias("winner"))
+        .agg(F.max(F.when(F.col("verdict").isNotNull(), ranked)).alias("winner"))
         .select(*rows.columns, "winner.rule", "winner.verdict")
     )

@@ -8,7 +8,8 @@ import pytest
 from logfold.llm import queries
 from logfold.llm.tables import PAGES
 from logfold.llm.url_filter import judge_pages
-from logfold.llm.url_rules import rule_table
+from logfold.llm.url_rules import match_rules, rule_table
+from logfold.session import session_settings
 from tests.llm.corpus import ascii_lower, least_connected, store, stored_rows, with_clashing_columns
 from tests.support import arrow_table, frame, rows_of
 
@@ -93,3 +94,22 @@ def test_allow_wins_a_tie_and_unusable_rules_are_ignored(spark):
     for rules, winner in [(tied + unusable, "a.example"), ([], None)]:
         judged = judge_pages(pages, rule_table(spark, rules))
         assert rows_of(judged) == [(None, "a.example", "/x", winner, "allow", None)]
+
+
+def most_rows_of_any_step(plan):
+    rows, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = (most_rows_of_any_step(children.apply(child)) for child in range(children.size()))
+    return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+
+def test_a_host_with_many_pages_and_many_rules_does_not_pair_them_all(spark):
+    rules = [("block" if n % 3 else "allow", "big.example", f"/{n}") for n in range(600)]
+    pages = frame(spark, [("www.big.example", f"/{n}") for n in range(0, 3000, 3)], "host STRING, path STRING")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matched = match_rules(pages, rule_table(spark, rules))
+        found = matched.collect()
+    assert len(found) == 1000
+    for row in found:
+        verdict, host, prefix = [rule for rule in rules if row.path.startswith(rule[2])][-1]
+        assert (row.rule, row.verdict) == (host + prefix, verdict)
+    assert most_rows_of_any_step(matched._jdf.queryExecution().executedPlan()) <= 4 * len(found)
