@@ -77,7 +77,7 @@ def _crowded(originals: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     )
-    return sharing.join(originals.select("node", "sketch"), "node")
+    return sharing.join(originals.select("node", "sketch").distinct(), "node")
 
 
 def _neighbourhoods(crowded: DataFrame, sketcher: Sketcher, size: BlockSize) -> DataFrame:
@@ -89,6 +89,13 @@ def _neighbourhoods(crowded: DataFrame, sketcher: Sketcher, size: BlockSize) ->
     return everyone.withColumnRenamed("root", "group").join(crowded.select("node", "centrality").distinct(), "node")
 
 
+def _with_full_sets(suspects: DataFrame, texts: DataFrame, sketcher: Sketcher, shingle_words: int) -> DataFrame:
+    """The stored suspects with their sets as `payload`. Repeated rows would all share a tile, so one of them stays."""
+    wanted = look_up(texts.dropna(), suspects, ["node"], "inner", spread_by=["node"]).where(F.col("text").rlike(WORD))
+    members = materialize(wanted.withColumn("payload", _full_sets(sketcher, shingle_words)).drop("text"))
+    return materialize(members.distinct()) if members.count() > suspects.count() else members
+
+
 def find_near_duplicates(
     docs: DataFrame,
     threshold: float = THRESHOLD,
@@ -114,8 +121,7 @@ def find_near_duplicates(
     copies = materialize(_exact_copies(linkable))
     originals = look_up(linkable, copies.drop("neighbour"), ["node", "digest"], "left_anti", spread_by=["node"])
     suspects = materialize(_neighbourhoods(materialize(_crowded(originals)), sketcher, block_size))
-    members = look_up(texts.dropna(), suspects, ["node"], "inner", spread_by=["node"]).where(F.col("text").rlike(WORD))
-    members = materialize(members.withColumn("payload", _full_sets(sketcher, shingle_words)).drop("text"))
+    members = _with_full_sets(suspects, texts, sketcher, shingle_words)
     links = link_within_groups(members, partial(SetTest, sketcher), block_size)
 
     roots = component_roots(links.unionByName(copies.drop("digest")))

@@ -88,3 +88,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [*staying, (5, text.upper()), (6, edited(rng, text, 1)), (6, None), (7, other)])
     kept = near_duplicates.drop_near_duplicates(with_clashing_columns(docs))
     assert rows_of(kept) == rows_of(with_clashing_columns(documents(spark, staying)))
+
+
+def test_a_row_repeated_under_one_id_enters_each_group_once(spark, monkeypatch):
+    rng, largest_groups = random.Random(21), []
+    text = prose(rng, 200)
+    texts = {1: edited(rng, text, 1), 2: text, 3: prose(rng, 200)}
+
+    def measured(members, *settings):
+        largest_groups.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return linking.link_within_groups(members, *settings)
+
+    monkeypatch.setattr(near_duplicates, "link_within_groups", measured)
+    found = rows_of(near_duplicates.find_near_duplicates(documents(spark, [*texts.items(), *[(2, text)] * 999])))
+    assert [(row[0], *row[2:]) for row in found] == [(1, 1, True), *[(2, 1, False)] * 1000, (3, 3, True)]
+    assert largest_groups == [2, 2]
