@@ -164,8 +164,8 @@ def _score_frequent(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = broadcast(docs.sparkSession, (model.frequent, model.history))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, history = shared.value
-        counts = np.append(frequent.counts, 0)
+        frequent, trained = shared.value
+        history, counts = trained.working_copy(), np.append(frequent.counts, 0)
         is_known, log_counts = counts > 0, np.log10(counts + 1)
         for texts, (tokens, owners, numbers, rare_words) in frequent.read(batches):
             rare_per_text = np.bincount(owners[numbers == len(frequent.words)], minlength=len(texts))

@@ -10,9 +10,10 @@ model is the unigram model, and training learns only what the history adds.
 from __future__ import annotations
 
 import math
+import platform
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -100,6 +101,13 @@ class MaxEntModel:
             raise ValueError(f"The table of weights takes 1 to {MAX_TABLE_BITS} bits, not {table_bits}.")
         return cls(shares, np.zeros((2**table_bits, WIDTH), np.float32), np.zeros(2**table_bits))
 
+    def working_copy(self) -> MaxEntModel:
+        """A copy for one task, placed so that a row of weights fills two cache lines instead of touching three."""
+        room = np.empty(self.weights.nbytes + _WHOLE_ROW.itemsize, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, room, offset=-room.ctypes.data % _WHOLE_ROW.itemsize)
+        weights[:] = self.weights
+        return replace(self, weights=weights, occurrences=self.occurrences.copy())
+
     def _feature_rows(self, word_hashes: np.ndarray, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The rows of weights by softmax, template and token. Those of the member softmax depend on the class too."""
         behind = {distance: word_hashes.take(places - distance) for distance in range(1, HISTORY + 1)}
@@ -119,7 +127,8 @@ class MaxEntModel:
         odds = exponentials(biases)
         return _Softmax(rows, odds, odds @ _ONES, np.arange(0, odds.size, WIDTH) + outcomes)
 
-    def _minibatches(self, tokens: Tokens) -> Iterator[tuple[_Softmax, _Softmax]]:
+    def _factors(self, tokens: Tokens) -> Iterator[_Softmax]:
+        """Each minibatch's class softmax and then its member softmax, from the weights as they are by then."""
         shares = np.maximum(self.shares, np.exp(-_MAX_LOGIT), dtype=np.float32).reshape(WIDTH, WIDTH)
         class_biases = np.log(shares.sum(axis=1, keepdims=True))
         member_biases, word_hashes = np.log(shares) - class_biases, scramble(tokens.context).astype(np.uint32)
@@ -128,14 +137,13 @@ class MaxEntModel:
             class_rows, member_rows = self._feature_rows(word_hashes, tokens.places[chunk], classes)
             for batch in _slices(len(classes), _MINIBATCH):
                 chosen = classes[batch]
-                yield (
-                    self._softmax(class_rows[:, batch], class_biases.T.repeat(len(chosen), axis=0), chosen),
-                    self._softmax(member_rows[:, batch], member_biases.take(chosen, axis=0), members[batch]),
-                )
+                yield self._softmax(class_rows[:, batch], class_biases.T.repeat(len(chosen), axis=0), chosen)
+                yield self._softmax(member_rows[:, batch], member_biases.take(chosen, axis=0), members[batch])
 
     def log10_lift(self, tokens: Tokens) -> np.ndarray:
         """For each token, log10 of its slot's probability given the history, over that slot's unigram share."""
-        likelihoods = [first.likelihoods() * second.likelihoods() for first, second in self._minibatches(tokens)]
+        factors = map(_Softmax.likelihoods, self._factors(tokens))
+        likelihoods = [of_class * of_member for of_class, of_member in batched(factors, 2)]
         return np.log10(np.concatenate(likelihoods) / self.shares[tokens.slots])
 
     def learn(self, tokens: Tokens) -> None:
@@ -144,27 +152,34 @@ class MaxEntModel:
         A row's step shrinks with the square root of its occurrences, and a row that fills a minibatch, as in a
         text of one repeated word, moves by no more than `_MAX_MOVE`.
         """
-        for factors in self._minibatches(tokens):
-            for factor in factors:
-                rows, repeats, gradients = _sum_by_row(factor.rows, factor.errors())
-                self.occurrences[rows] = occurrences = self.occurrences.take(rows) + repeats
-                rate = _LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + occurrences)
-                gradients *= np.minimum(rate, _MAX_MOVE / repeats, dtype=np.float32)[:, None]
-                _put_rows(self.weights, rows, np.subtract(self.weights.take(rows, axis=0), gradients, out=gradients))
+        for factor in self._factors(tokens):
+            rows, repeats, gradients = _sum_by_row(factor.rows, factor.errors())
+            self.occurrences[rows] = occurrences = self.occurrences.take(rows) + repeats
+            rate = _LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + occurrences)
+            gradients *= np.minimum(rate, _MAX_MOVE / repeats, dtype=np.float32)[:, None]
+            _put_rows(self.weights, rows, np.subtract(self.weights.take(rows, axis=0), gradients, out=gradients))
 
 
 def _slices(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 
 
+def _has_vectorized_exp() -> bool:
+    return platform.machine() in ("x86_64", "AMD64")
+
+
 def exponentials(logits: np.ndarray) -> np.ndarray:
-    """e to the power of single-precision logits, to within 0.011%. The logits are overwritten.
+    """e to the power of single-precision logits, to within 0.011%. The logits are overwritten."""
+    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits) if _has_vectorized_exp() else _cubic_exp(logits)
+
+
+def _cubic_exp(logits: np.ndarray) -> np.ndarray:
+    """Twice as fast as `np.exp` where that is not vectorized, as on ARM.
 
-    A cubic gives the fractional power of two, and the whole one is added to the result's exponent bits. These few
-    passes are vectorized on every processor, whereas on ARM `np.exp` is not and takes twice as long.
+    A cubic gives the fractional power of two, and the whole one is added to the result's exponent bits.
     """
-    fraction = logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
-    fraction *= math.log2(math.e)
+    fraction = np.multiply(logits, math.log2(math.e), out=logits)
     whole = fraction + _ROUNDER
     power = whole - _ROUNDER
     fraction -= power
@@ -238,7 +253,7 @@ def train_round(
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        local = replace(start, weights=start.weights.copy(), occurrences=start.occurrences.copy())
+        local = start.working_copy()
         for tokens in read(batches):
             local.learn(tokens)
         seen = local.occurrences - start.occurrences

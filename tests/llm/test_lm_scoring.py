@@ -84,7 +84,18 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(spark):
     assert total == pytest.approx(1, abs=1e-5)
 
 
-def test_exponentials_are_precise_and_never_overflow():
+def test_a_working_copy_is_aligned_and_leaves_the_shared_model_alone():
+    shared = maxent.MaxEntModel.untrained(np.full(maxent.SLOTS, 1 / maxent.SLOTS), table_bits=4)
+    shared.weights[:] = np.arange(maxent.WIDTH)
+    copy = shared.working_copy()
+    assert copy.weights.ctypes.data % 128 == 0 and np.array_equal(copy.weights, shared.weights)
+    assert not np.shares_memory(copy.weights, shared.weights)
+    assert not np.shares_memory(copy.occurrences, shared.occurrences)
+
+
+@pytest.mark.parametrize("vectorized", [False, True], ids=["cubic", "numpy"])
+def test_exponentials_are_precise_and_never_overflow(monkeypatch, vectorized):
+    monkeypatch.setattr(maxent, "_has_vectorized_exp", lambda: vectorized)
     logits = np.linspace(-40, 40, 100_001, dtype=np.float32)
     np.testing.assert_allclose(maxent.exponentials(logits.copy()), np.exp(logits, dtype=float), rtol=1.1e-4)
     extremes = maxent.exponentials(np.array([-np.inf, -1e30, 1e30, np.inf], np.float32))

@@ -3,7 +3,11 @@
 import pickle
 import subprocess
 import sys
+from functools import partial
 
+import numpy as np
+
+from logfold.llm.maxent import SLOTS, MaxEntModel, Tokens
 from logfold.llm.shipping import _WithCode
 from logfold.llm.tokenizer import Vocabulary
 
@@ -13,8 +17,20 @@ import pyarrow as pa
 sys.modules["logfold"] = None
 print(pickle.load(sys.stdin.buffer).load().encode(pa.array(["Hello world"])).ids.tolist())
 """
+_CALLER = """
+import pickle, sys
+sys.modules["logfold"] = None
+print(pickle.load(sys.stdin.buffer)().item())
+"""
 
 
 def test_a_broadcast_model_carries_its_code():
     message = pickle.dumps(_WithCode(Vocabulary.read("byte_bpe_50k.json")))
     assert subprocess.check_output([sys.executable, "-c", _EXECUTOR], input=message).strip() == b"[15496, 995]"
+
+
+def test_the_language_model_scores_without_the_library():
+    model = MaxEntModel.untrained(np.full(SLOTS, 1 / SLOTS), table_bits=4).working_copy()
+    one_token = Tokens(np.zeros(4, np.uint64), np.array([3]), np.array([0]))
+    message = pickle.dumps(_WithCode(partial(model.log10_lift, one_token)))
+    assert abs(float(subprocess.check_output([sys.executable, "-c", _CALLER], input=message))) < 1e-5
