@@ -1,19 +1,16 @@
 """Scoring whole texts with a language model that is trained on the corpus itself.
 
-A text's tokens are its words, with A to Z lower-cased, and one end token. The model's probability of a token is
-
-    P(token | history) = P(slot | history) * P(token | slot).
-
-The first factor is the maximum-entropy model. The second comes from the exact, add-one smoothed counts of all
-training tokens, so the vocabulary is open and grows with the corpus. The frequent words' counts are broadcast;
-all others stay in a table and are joined.
+A text's tokens are its words, with A to Z lower-cased, and one end token. Every token that occurred in training has
+a number and an output of its own in the maximum-entropy model, and one more output stands for all unknown ones. The
+model starts from the exact, add-one smoothed counts. The frequent words' numbers are broadcast; all others stay in a
+table and are joined, so the vocabulary is open and grows with the corpus.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import batched
 from typing import NamedTuple
 
@@ -23,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logfold.llm.batches import as_lists, offsets_of, split_words, text_blocks
-from logfold.llm.maxent import HISTORY, SLOTS, TABLE_BITS, MaxEntModel, Tokens, train_round
+from logfold.llm.batches import as_lists, block_slices, offsets_of, split_words, text_blocks
+from logfold.llm.maxent import HISTORY, TABLE_BITS, MaxEntModel, Tokens, train_round
 from logfold.llm.shipping import broadcast
-from logfold.llm.spread import draw
+from logfold.llm.spread import draw, with_total_before
+from logfold.llm.word_tree import WordTree
 from logfold.session import materialize
 
 FREQUENT_WORDS = 2**18
@@ -36,34 +34,26 @@ ROUNDS = 3
 END = ""
 
 _MAX_FREQUENT_BYTES = 64
-_OWN_SLOTS = SLOTS * 3 // 4
-_COUNT_GRADES_PER_DOUBLING = 8
 _COUNTING_BYTES = 12 * 1024**2
+_DECODING_BYTES = 512 * 1024
 _BLOCKS_PER_LOOKUP = 8
 # A training task sends a whole table of weights, so it should learn from far more text than that.
 _MIN_TASK_TOKENS, _MAX_TASK_TOKENS = 500_000, 20_000_000
 
 
 class _Block(NamedTuple):
-    """Some texts' tokens, each token's text and word number, and the words that are not frequent."""
+    """Some texts' tokens as `FrequentWords` numbers them, how many each text has, and the words that are rare."""
 
-    tokens: Tokens
-    owners: np.ndarray
     numbers: np.ndarray
-    rare_words: pa.Array
+    per_text: np.ndarray
+    rare_words: pa.ListArray
 
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """The end token and the most frequent words, numbered by falling count. All others share the next number."""
+    """The end token and the most frequent words, each at its number. The next number marks a word left to the join."""
 
     words: pa.Array
-    counts: np.ndarray
-
-    def slots(self, numbers: np.ndarray) -> np.ndarray:
-        """The commonest words have slots of their own, the next are dealt over the rest, and rare ones get the last."""
-        dealt = _OWN_SLOTS + numbers % (SLOTS - 1 - _OWN_SLOTS)
-        return np.where(numbers == len(self.words), SLOTS - 1, np.where(numbers < _OWN_SLOTS, numbers, dealt))
 
     def read(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Block]]:
         """The rows in blocks, each with its tokens. A lookup hashes all frequent words anew, so blocks share one."""
@@ -75,19 +65,17 @@ class FrequentWords:
                 found = found[len(words) :]
 
     def _block(self, words: pa.Array, per_text: np.ndarray, found: pa.Array) -> _Block:
-        numbers = np.insert(found.fill_null(len(self.words)).to_numpy(), offsets_of(per_text)[1:], 0)
-        owners = np.repeat(np.arange(len(per_text)), per_text + 1)
-        places = np.arange(len(numbers)) + (owners + 1) * HISTORY
-        context = np.zeros(places[-1] + 1, np.uint64)
-        context[places] = numbers
-        return _Block(Tokens(context, places, self.slots(numbers)), owners, numbers, words.filter(found.is_null()))
+        bounds, is_rare = offsets_of(per_text), found.is_null()
+        numbers = np.insert(found.fill_null(len(self.words)).to_numpy(), bounds[1:], 0)
+        rare_per_text = np.diff(np.flatnonzero(is_rare).searchsorted(bounds))
+        return _Block(numbers, per_text + 1, as_lists(words.filter(is_rare), rare_per_text))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored (word, count) table of all training tokens, its totals and frequent part, and the history model."""
+    """The stored (word, number) table of all training words, its totals and frequent part, and the history model."""
 
-    word_counts: DataFrame
+    vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     frequent: FrequentWords
@@ -111,77 +99,162 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _summarize(word_counts: DataFrame, limit: int) -> tuple[int, int, FrequentWords]:
-    """All tokens, the distinct ones, and up to `limit` short words above a count read off a coarse histogram."""
-    grade = F.floor(F.log2("count") * _COUNT_GRADES_PER_DOUBLING)
-    grades = word_counts.groupBy(grade).agg(F.min("count"), F.count("*"), F.sum("count")).collect()
-    tokens, distinct, least = 0, 0, math.inf
-    for _, lowest, words, occurrences in sorted(grades, reverse=True):
-        tokens, distinct = tokens + occurrences, distinct + words
-        least = lowest if distinct <= limit else least
-    is_end = F.col("word") == END
-    is_frequent = (F.col("count") >= least) & (F.octet_length("word") <= _MAX_FREQUENT_BYTES)
-    chosen = word_counts.where(is_end | is_frequent).select("word", "count", is_end.alias("is_end")).toArrow()
-    chosen = chosen.sort_by([("is_end", "descending"), ("count", "descending"), ("word", "ascending")])
-    if not tokens:
-        chosen = pa.table({"word": [END], "count": [0]})
-    return tokens, distinct, FrequentWords(chosen["word"].combine_chunks(), chosen["count"].to_numpy())
+def _number_words(word_counts: DataFrame, counts: np.ndarray, lengths: np.ndarray) -> DataFrame:
+    """(word, number), from 1 and without gaps, given the falling `counts` and how many words have each."""
+    runs = pa.table({"count": counts, "first": offsets_of(lengths)[:-1] + 1})
+    firsts = word_counts.sparkSession.createDataFrame(runs)
+    ranked = with_total_before(word_counts.withColumn("draw", draw("word")), "count", F.lit(1), ["draw", "word"], "tie")
+    return ranked.join(F.broadcast(firsts), "count").select("word", (F.col("first") + F.col("tie")).alias("number"))
 
 
-def _slot_shares(frequent: FrequentWords, smoothed_total: int) -> np.ndarray:
-    mass = np.bincount(frequent.slots(np.arange(len(frequent.words))), frequent.counts + 1, SLOTS)
-    mass[-1] = max(smoothed_total - mass.sum(), 1)
-    return mass / mass.sum()
+def _frequent_words(vocabulary: DataFrame, limit: int) -> FrequentWords:
+    """The first `limit` words. A long one is left to the join, and a null keeps its place."""
+    short = F.when(F.octet_length("word") <= _MAX_FREQUENT_BYTES, F.col("word"))
+    chosen = vocabulary.where(F.col("number") <= limit).select("number", short.alias("word")).toArrow()
+    return FrequentWords(pa.concat_arrays([pa.array([END]), *chosen.sort_by("number")["word"].cast("string").chunks]))
 
 
-def train_language_model(
-    docs: DataFrame, rounds: int = ROUNDS, table_bits: int = TABLE_BITS, frequent_words: int = FREQUENT_WORDS
-) -> LanguageModel:
-    """Count and learn from every token of all (doc_id, text) rows, repeated ones included.
+def unigram_model(docs: DataFrame, table_bits: int = TABLE_BITS, frequent_words: int = FREQUENT_WORDS) -> LanguageModel:
+    """Count and number every token of the `text` column. The model has yet to learn from the history."""
+    token_counts, is_word = materialize(count_tokens(docs)), F.col("word") != END
+    histogram = token_counts.groupBy(is_word, "count").agg(F.count("*")).collect()
+    texts = sum(count for of_words, count, _ in histogram if not of_words)
+    runs = sorted(((count, length) for of_words, count, length in histogram if of_words), reverse=True)
+    counts, lengths = np.array(runs, np.int64).reshape(-1, 2).T
+    vocabulary = materialize(_number_words(token_counts.where(is_word), counts, lengths))
+    tokens, distinct = texts + int(counts @ lengths), min(texts, 1) + int(lengths.sum())
+    # The end token comes first, and the output for unknown words last.
+    tree = WordTree([1, *lengths, 1], np.array([texts, *counts, 0]) + 1)
+    history = MaxEntModel.untrained(tree, table_bits)
+    return LanguageModel(vocabulary, tokens, distinct, _frequent_words(vocabulary, frequent_words), history)
 
-    The rows are dealt into `rounds` parts, and the tasks' weights are averaged after each. The hashed table has
-    2 ** `table_bits` rows of 128 bytes; give it more for a large corpus. `frequent_words` bounds what is broadcast
-    and which words the history tells apart, not which are counted. A null text is the end token alone.
+
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of 32-bit values as a binary column, which Spark moves without visiting each value."""
+    offsets = (4 * offsets_of(lengths)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32)
+
+
+def encode_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Store every row of (doc_id, text) with its tokens looked up, for `learn_history` and `score_encoded`.
+
+    `numbers` holds all tokens, with the rare ones marked. `joined` has the number of each rare one that is known, and
+    its place among the text's rare ones.
     """
-    word_counts = materialize(count_tokens(docs))
-    tokens, distinct, frequent = _summarize(word_counts, frequent_words)
-    history = MaxEntModel.untrained(_slot_shares(frequent, tokens + distinct + 1), table_bits)
-    shared, cores = broadcast(docs.sparkSession, frequent), docs.sparkSession.sparkContext.defaultParallelism
+    shared = broadcast(docs.sparkSession, model.frequent)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, (numbers, per_text, rare_words) in shared.value.read(batches):
+            yield pa.record_batch(
+                {
+                    "doc_id": texts["doc_id"],
+                    "numbers": _packed(numbers, per_text),
+                    "rare_words": rare_words,
+                }
+            )
+
+    schema = "doc_id BIGINT, numbers BINARY, rare_words ARRAY<STRING>"
+    partial = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, schema)
+    # The row numbers, fixed by storing them, keep repeated rows apart.
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    # A word that is rare in training can still be common here. Adaptive execution then splits its partition.
+    rare = (
+        partial.select("row", F.posexplode("rare_words").alias("place", "word"))
+        .join(model.vocabulary, "word")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("place", "number")).alias("joined"))
+    )
+    return materialize(partial.drop("rare_words").join(rare, "row", "left").drop("row"))
+
+
+def _decode(texts: pa.RecordBatch, rare_mark: int, unknown: int) -> tuple[Tokens, np.ndarray]:
+    """The tokens of some encoded texts, and the text that each belongs to."""
+    numbers = _unpacked(texts["numbers"]).astype(np.int64)
+    per_text = pc.binary_length(texts["numbers"]).to_numpy() // 4
+    rare, joined = np.flatnonzero(numbers == rare_mark), texts["joined"].flatten()
+    first_rare = rare.searchsorted(offsets_of(per_text)[:-1]).repeat(texts["joined"].value_lengths().fill_null(0))
+    numbers[rare] = unknown
+    numbers[rare[first_rare + joined.field("place").to_numpy()]] = joined.field("number").to_numpy()
+    owners = np.repeat(np.arange(len(texts)), per_text)
+    places = np.arange(len(numbers)) + (owners + 1) * HISTORY
+    context = np.zeros(places[-1] + 1, np.uint64)
+    context[places] = numbers
+    return Tokens(context, places, numbers), owners
+
+
+def _decoder(model: LanguageModel) -> Callable[[Iterable[pa.RecordBatch]], Iterator[tuple]]:
+    """A function for tasks that reads encoded rows in blocks, each as its ids, its tokens and each token's row."""
+    rare_mark, unknown = len(model.frequent.words), model.history.tree.size - 1
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Tokens, np.ndarray]]:
+        for batch in batches:
+            for rows in block_slices(batch["numbers"], _DECODING_BYTES):
+                yield batch["doc_id"][rows], *_decode(batch[rows], rare_mark, unknown)
+
+    return decode
+
+
+def learn_history(encoded: DataFrame, model: LanguageModel, rounds: int = ROUNDS) -> LanguageModel:
+    """Train the model on the texts that it counted, as `encode_texts` returns them."""
+    decode, cores = _decoder(model), encoded.sparkSession.sparkContext.defaultParallelism
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-        return (block.tokens for _, block in shared.value.read(batches))
+        return (tokens for _, tokens, _ in decode(batches))
 
-    per_round = tokens // rounds
+    history, per_round = model.history, model.train_tokens // rounds
     tasks = max(1, min(cores, per_round // _MIN_TASK_TOKENS), per_round // _MAX_TASK_TOKENS)
     for part in range(rounds):
-        texts = docs.where(F.floor(draw("doc_id") * rounds) == part).select("text")
+        texts = encoded.where(F.floor(draw("doc_id") * rounds) == part)
         history = train_round(history, texts.coalesce(tasks), read)
-    return LanguageModel(word_counts, tokens, distinct, frequent, history)
+    return replace(model, history=history)
+
+
+def train_language_model(
+    docs: DataFrame, rounds: int = ROUNDS, table_bits: int = TABLE_BITS, frequent_words: int = FREQUENT_WORDS
+) -> LanguageModel:
+    """Count and learn from every token of all (doc_id, text) rows, repeated ones included.
+
+    The rows are dealt into `rounds` parts, and the tasks' weights are averaged after each. The hashed table has
+    2 ** `table_bits` rows of 128 bytes; give it more for a large corpus. `frequent_words` only decides which words
+    are broadcast and which are joined. A null text is the end token alone.
+    """
+    model = unigram_model(docs, table_bits, frequent_words)
+    return learn_history(encode_texts(docs, model), model, rounds)
 
 
-def _score_frequent(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Everything about a text that the broadcast parts of the model decide, with the words that they leave open."""
-    shared = broadcast(docs.sparkSession, (model.frequent, model.history))
+def score_encoded(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """`score_texts` for rows that `encode_texts` has already looked up in the model's vocabulary."""
+    decode, shared = _decoder(model), broadcast(encoded.sparkSession, model.history)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, trained = shared.value
-        history, counts = trained.working_copy(), np.append(frequent.counts, 0)
-        is_known, log_counts = counts > 0, np.log10(counts + 1)
-        for texts, (tokens, owners, numbers, rare_words) in frequent.read(batches):
-            rare_per_text = np.bincount(owners[numbers == len(frequent.words)], minlength=len(texts))
+        history = shared.value.working_copy()
+        for ids, tokens, owners in decode(batches):
+            smoothed_counts = history.tree.masses(tokens.numbers)
             yield pa.record_batch(
                 {
-                    "doc_id": texts["doc_id"],
+                    "doc_id": ids,
                     "n_tokens": np.bincount(owners),
-                    "n_known": np.bincount(owners[is_known.take(numbers)], minlength=len(texts)),
-                    "log_counts": np.bincount(owners, log_counts.take(numbers)),
+                    "n_known": np.bincount(owners[smoothed_counts > 1], minlength=len(ids)),
+                    "log_counts": np.bincount(owners, np.log10(smoothed_counts)),
                     "lift": np.bincount(owners, history.log10_lift(tokens)),
-                    "rare_words": as_lists(rare_words, rare_per_text),
                 }
             )
 
-    schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, lift DOUBLE, rare_words ARRAY<STRING>"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, schema)
+    sums = encoded.mapInArrow(score, "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, lift DOUBLE")
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.smoothed_total)
+    full_score = base_score + F.col("lift")
+    return sums.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        base_score.alias("base_score"),
+        full_score.alias("score"),
+        F.pow(10, -full_score / F.col("n_tokens")).alias("perplexity"),
+    )
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -191,23 +264,4 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model. `n_known` counts the tokens that occurred in training. A null text is the end token alone; a model
     trained on nothing scores 0. Repeated rows and null ids are passed on, and other columns ignored.
     """
-    # The row numbers, fixed by storing them, keep repeated rows apart.
-    partial = materialize(_score_frequent(docs, model).withColumn("number", F.monotonically_increasing_id()))
-    # A word that is rare in training can still be common here. Adaptive execution then splits its partition.
-    rare = (
-        partial.select("number", F.explode("rare_words").alias("word"))
-        .join(model.word_counts, "word")
-        .groupBy("number")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
-    )
-    log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
-    base_score = log_counts - F.col("n_tokens") * math.log10(model.smoothed_total)
-    score = base_score + F.col("lift")
-    return partial.join(rare, "number", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-        base_score.alias("base_score"),
-        score.alias("score"),
-        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-    )
+    return score_encoded(encode_texts(docs, model), model)

@@ -1,10 +1,10 @@
 """A hashed maximum-entropy model of the next token, and its training on a cluster.
 
-Tokens are mapped to `SLOTS` outputs. The softmax over those is factored into a class and a member of it, so a
-token costs two small softmaxes (Goodman, "Classes for Fast Maximum Entropy Training", 2001). Each n-gram and skip
-feature of the history is hashed to one row of weights per softmax (Mikolov et al., "Strategies for Training Large
-Scale Neural Network Language Models", 2011). The biases are fixed at the unigram distribution, so an untrained
-model is the unigram model, and training learns only what the history adds.
+The softmax over the vocabulary is factored into classes, classes of those and so on, down to single words, so a token
+costs one small softmax for each step of its path in a `WordTree` (Goodman, "Classes for Fast Maximum Entropy
+Training", 2001). Each n-gram and skip feature of the history is hashed to one row of weights per softmax (Mikolov et
+al., "Strategies for Training Large Scale Neural Network Language Models", 2011). The biases are fixed at the unigram
+distribution, so an untrained model is the unigram model, and training learns only what the history adds.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import math
 import platform
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import batched, groupby
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame
 
 from logfold.llm.batches import scramble
 from logfold.llm.shipping import broadcast
+from logfold.llm.word_tree import WIDTH, WordTree
 
-WIDTH = 32
-SLOTS = WIDTH * WIDTH
 # How far back each feature looks: the bigram, the trigram, and two with a skipped token.
 TEMPLATES = ((1,), (1, 2), (2,), (1, 3))
 HISTORY = max(map(max, TEMPLATES))
@@ -45,8 +44,7 @@ _ROWS_PER_MESSAGE = 256
 _WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
 _ONES = np.ones(WIDTH, np.float32)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
-_SALTS = scramble(np.arange(1, 1 + WIDTH + len(TEMPLATES), dtype=np.uint64) << np.uint64(32)).astype(np.uint32)
-_CLASS_SALTS, _TEMPLATE_SALTS = _SALTS[:WIDTH], _SALTS[WIDTH:]
+_TEMPLATE_SALTS = scramble(np.arange(1, 1 + len(TEMPLATES), dtype=np.uint64) << np.uint64(32)).astype(np.uint32)
 
 _MANTISSA_BITS = np.finfo(np.float32).nmant
 # Adding this rounds a small number to an integer, which is then the sum's lowest bits.
@@ -56,14 +54,14 @@ _POWER_OF_TWO = (0.05500893, 0.24221097, 0.69328293, 1.0)
 
 
 class Tokens(NamedTuple):
-    """The tokens to predict: their `slots`, and their `places` in the word numbers `context`.
+    """The tokens to predict: their `numbers` in the tree, and their `places` in the word numbers `context`.
 
     Every text in `context` is preceded by `HISTORY` numbers that mark its start.
     """
 
     context: np.ndarray
     places: np.ndarray
-    slots: np.ndarray
+    numbers: np.ndarray
 
 
 class _Softmax(NamedTuple):
@@ -89,17 +87,17 @@ class _Softmax(NamedTuple):
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """The unigram `shares` of the slots, the hashed `weights`, and the `occurrences` that trained each row."""
+    """The `tree` of all words, the hashed `weights`, and the `occurrences` that trained each row."""
 
-    shares: np.ndarray
+    tree: WordTree
     weights: np.ndarray
     occurrences: np.ndarray
 
     @classmethod
-    def untrained(cls, shares: np.ndarray, table_bits: int = TABLE_BITS) -> MaxEntModel:
+    def untrained(cls, tree: WordTree, table_bits: int = TABLE_BITS) -> MaxEntModel:
         if not 1 <= table_bits <= MAX_TABLE_BITS:
             raise ValueError(f"The table of weights takes 1 to {MAX_TABLE_BITS} bits, not {table_bits}.")
-        return cls(shares, np.zeros((2**table_bits, WIDTH), np.float32), np.zeros(2**table_bits))
+        return cls(tree, np.zeros((2**table_bits, WIDTH), np.float32), np.zeros(2**table_bits))
 
     def working_copy(self) -> MaxEntModel:
         """A copy for one task, placed so that a row of weights fills two cache lines instead of touching three."""
@@ -108,17 +106,10 @@ class MaxEntModel:
         weights[:] = self.weights
         return replace(self, weights=weights, occurrences=self.occurrences.copy())
 
-    def _feature_rows(self, word_hashes: np.ndarray, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The rows of weights by softmax, template and token. Those of the member softmax depend on the class too."""
-        behind = {distance: word_hashes.take(places - distance) for distance in range(1, HISTORY + 1)}
-        keys = np.empty((2, len(TEMPLATES), len(places)), np.uint32)
-        for key, template, salt in zip(keys[0], TEMPLATES, _TEMPLATE_SALTS, strict=True):
-            key[:] = salt
-            for distance in template:
-                key ^= behind[distance]
-                key *= _GOLDEN_RATIO
-        keys[1] = (keys[0] ^ _CLASS_SALTS.take(classes)) * _GOLDEN_RATIO
-        return keys >> np.uint32(32 - (len(self.weights) - 1).bit_length())
+    def _feature_rows(self, keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The rows of weights by template and token, for the softmax at each token's node."""
+        salted = (keys ^ scramble(nodes.astype(np.uint64)).astype(np.uint32)) * _GOLDEN_RATIO
+        return salted >> np.uint32(32 - (len(self.weights) - 1).bit_length())
 
     def _softmax(self, rows: np.ndarray, biases: np.ndarray, outcomes: np.ndarray) -> _Softmax:
         """The logits are summed in `biases`, which holds a row for each token."""
@@ -127,24 +118,23 @@ class MaxEntModel:
         odds = exponentials(biases)
         return _Softmax(rows, odds, odds @ _ONES, np.arange(0, odds.size, WIDTH) + outcomes)
 
-    def _factors(self, tokens: Tokens) -> Iterator[_Softmax]:
-        """Each minibatch's class softmax and then its member softmax, from the weights as they are by then."""
-        shares = np.maximum(self.shares, np.exp(-_MAX_LOGIT), dtype=np.float32).reshape(WIDTH, WIDTH)
-        class_biases = np.log(shares.sum(axis=1, keepdims=True))
-        member_biases, word_hashes = np.log(shares) - class_biases, scramble(tokens.context).astype(np.uint32)
+    def _factors(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, _Softmax]]:
+        """Each minibatch of tokens at a level of the tree, and its softmax from the weights as they are by then."""
+        word_hashes = scramble(tokens.context).astype(np.uint32)
         for chunk in _slices(len(tokens.places), _HASHED_AT_ONCE):
-            classes, members = np.divmod(tokens.slots[chunk], WIDTH)
-            class_rows, member_rows = self._feature_rows(word_hashes, tokens.places[chunk], classes)
-            for batch in _slices(len(classes), _MINIBATCH):
-                chosen = classes[batch]
-                yield self._softmax(class_rows[:, batch], class_biases.T.repeat(len(chosen), axis=0), chosen)
-                yield self._softmax(member_rows[:, batch], member_biases.take(chosen, axis=0), members[batch])
+            keys = _feature_keys(word_hashes, tokens.places[chunk])
+            for reaching, nodes, children in self.tree.paths(tokens.numbers[chunk]):
+                rows = self._feature_rows(keys.take(reaching, axis=1), nodes)
+                for batch in _slices(len(nodes), _MINIBATCH):
+                    softmax = self._softmax(rows[:, batch], self.tree.log_shares(nodes[batch]), children[batch])
+                    yield chunk.start + reaching[batch], softmax
 
     def log10_lift(self, tokens: Tokens) -> np.ndarray:
-        """For each token, log10 of its slot's probability given the history, over that slot's unigram share."""
-        factors = map(_Softmax.likelihoods, self._factors(tokens))
-        likelihoods = [of_class * of_member for of_class, of_member in batched(factors, 2)]
-        return np.log10(np.concatenate(likelihoods) / self.shares[tokens.slots])
+        """For each token, log10 of its probability given the history, over its unigram share."""
+        lifts = self.tree.total / self.tree.masses(tokens.numbers)
+        for chosen, factor in self._factors(tokens):
+            lifts[chosen] *= factor.likelihoods()
+        return np.log10(lifts)
 
     def learn(self, tokens: Tokens) -> None:
         """Take one gradient step per minibatch, in place.
@@ -152,7 +142,7 @@ class MaxEntModel:
         A row's step shrinks with the square root of its occurrences, and a row that fills a minibatch, as in a
         text of one repeated word, moves by no more than `_MAX_MOVE`.
         """
-        for factor in self._factors(tokens):
+        for _, factor in self._factors(tokens):
             rows, repeats, gradients = _sum_by_row(factor.rows, factor.errors())
             self.occurrences[rows] = occurrences = self.occurrences.take(rows) + repeats
             rate = _LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + occurrences)
@@ -160,6 +150,18 @@ class MaxEntModel:
             _put_rows(self.weights, rows, np.subtract(self.weights.take(rows, axis=0), gradients, out=gradients))
 
 
+def _feature_keys(word_hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The hashes of the tokens' histories, by template and token."""
+    behind = {distance: word_hashes.take(places - distance) for distance in range(1, HISTORY + 1)}
+    keys = np.empty((len(TEMPLATES), len(places)), np.uint32)
+    for key, template, salt in zip(keys, TEMPLATES, _TEMPLATE_SALTS, strict=True):
+        key[:] = salt
+        for distance in template:
+            key ^= behind[distance]
+            key *= _GOLDEN_RATIO
+    return keys
+
+
 def _slices(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 

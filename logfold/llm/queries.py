@@ -100,9 +100,11 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score (maximum entropy), and perplexity.
     """
     docs, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(2, 7)
-    model = lm_scoring.train_language_model(docs.where(~held_out))
+    unigrams = lm_scoring.unigram_model(docs.where(~held_out))
+    encoded = lm_scoring.encode_texts(docs, unigrams)
+    model = lm_scoring.learn_history(encoded.where(~held_out), unigrams)
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
-    return lm_scoring.score_texts(docs, model).select(
+    return lm_scoring.score_encoded(encoded, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 

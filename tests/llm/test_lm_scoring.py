@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from logfold.llm import lm_scoring, maxent, queries
+from logfold.llm.word_tree import WordTree
 from tests.llm.corpus import documents, fold_of, numbered, stored_rows, with_clashing_columns, words_of
 
 VOCABULARY = [f"w{n}" for n in range(60)]
@@ -78,14 +79,40 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(spark):
     texts = [chain(rng, 1) for _ in range(200)] + [" ".join(f"r{n}" for n in range(size)) for size in (1500, 3000)]
     model = lm_scoring.train_language_model(numbered(spark, texts), rounds=1, table_bits=12, frequent_words=2000)
     counts, total = Counter(token for text in texts for token in tokens_of(text)), 0.0
-    for token in [*counts, "unknown"]:
-        ((_, block),) = model.frequent.read([pa.record_batch({"text": [f"w1 w8 w57 {token or ''}"]})])
-        total += (counts[token] + 1) / model.smoothed_total * 10 ** model.history.log10_lift(block.tokens)[3]
+    candidates = [*counts, "unknown"]
+    encoded = lm_scoring.encode_texts(numbered(spark, [f"w1 w8 w57 {token or ''}" for token in candidates]), model)
+    rows = lm_scoring._decoder(model)(encoded.orderBy("doc_id").toArrow().to_batches(1))
+    for token, (_, tokens, _) in zip(candidates, rows, strict=True):
+        total += (counts[token] + 1) / model.smoothed_total * 10 ** model.history.log10_lift(tokens)[3]
     assert total == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("frequent_words", [8, lm_scoring.FREQUENT_WORDS], ids=["joined", "broadcast"])
+def test_every_word_of_a_large_vocabulary_is_predicted_from_its_history(spark, frequent_words):
+    rng = random.Random(15)
+    cues = {f"w{n}": rng.sample(["left", "right"], 2) for n in range(2000)}
+    seen, swapped = ([f"{pair[side]} {word}" for word, pair in cues.items()] for side in (0, 1))
+    model = lm_scoring.train_language_model(numbered(spark, seen * 60), rounds=1, frequent_words=frequent_words)
+    scored = lm_scoring.score_texts(numbered(spark, seen + swapped), model).orderBy("doc_id").collect()
+    after_own_cue, after_other_cue = np.reshape([row.score - row.base_score for row in scored], (2, -1))
+    assert (after_own_cue > after_other_cue).all()
+
+
+@pytest.mark.parametrize("singles", [1, 29, 30, 1021, 1022, 300_000])
+def test_a_tree_of_any_size_starts_as_the_unigram_model_and_tells_all_words_apart(singles):
+    tree = WordTree([1, 2, singles], [5, 40_000, 2])
+    model, numbers = maxent.MaxEntModel.untrained(tree, table_bits=16), np.arange(singles + 3)
+    tokens = maxent.Tokens(np.arange(4, dtype=np.uint64), np.full(len(numbers), 3), numbers)
+    np.testing.assert_allclose(model.log10_lift(tokens), 0, atol=3e-4)
+
+    model.weights[:] = np.random.default_rng(16).normal(0, 0.3, model.weights.shape)
+    lifts, masses = 10 ** model.log10_lift(tokens), np.repeat([5, 40_000, 2], [1, 2, singles])
+    assert lifts @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
+    assert len(np.unique(lifts)) == len(numbers)
+
+
 def test_a_working_copy_is_aligned_and_leaves_the_shared_model_alone():
-    shared = maxent.MaxEntModel.untrained(np.full(maxent.SLOTS, 1 / maxent.SLOTS), table_bits=4)
+    shared = maxent.MaxEntModel.untrained(WordTree([1024], [1]), table_bits=4)
     shared.weights[:] = np.arange(maxent.WIDTH)
     copy = shared.working_copy()
     assert copy.weights.ctypes.data % 128 == 0 and np.array_equal(copy.weights, shared.weights)
@@ -103,7 +130,7 @@ def test_exponentials_are_precise_and_never_overflow(monkeypatch, vectorized):
 
 
 def test_blocks_that_share_a_lookup_get_their_own_words():
-    frequent = lm_scoring.FrequentWords(pa.array([lm_scoring.END, "a", "b"]), np.array([3, 2, 1]))
+    frequent = lm_scoring.FrequentWords(pa.array([lm_scoring.END, "a", "b"]))
     texts = ["A b c", None, "b", "", "c a a"] * 4 + [None] * 12
     blocks = frequent.read(pa.record_batch({"text": pa.array([text], pa.string())}) for text in texts)
     expected = [[1, 2, 3, 0], [0], [2, 0], [0], [3, 1, 1, 0]] * 4 + [[0]] * 12

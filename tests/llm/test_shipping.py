@@ -7,9 +7,10 @@ from functools import partial
 
 import numpy as np
 
-from logfold.llm.maxent import SLOTS, MaxEntModel, Tokens
+from logfold.llm.maxent import MaxEntModel, Tokens
 from logfold.llm.shipping import _WithCode
 from logfold.llm.tokenizer import Vocabulary
+from logfold.llm.word_tree import WordTree
 
 _EXECUTOR = """
 import pickle, sys
@@ -30,7 +31,7 @@ def test_a_broadcast_model_carries_its_code():
 
 
 def test_the_language_model_scores_without_the_library():
-    model = MaxEntModel.untrained(np.full(SLOTS, 1 / SLOTS), table_bits=4).working_copy()
+    model = MaxEntModel.untrained(WordTree([1024], [1]), table_bits=4).working_copy()
     one_token = Tokens(np.zeros(4, np.uint64), np.array([3]), np.array([0]))
     message = pickle.dumps(_WithCode(partial(model.log10_lift, one_token)))
     assert abs(float(subprocess.check_output([sys.executable, "-c", _CALLER], input=message))) < 1e-5
