@@ -3,7 +3,8 @@
 A text's tokens are its words, with A to Z lower-cased, and one end token. Every token that occurred in training has
 a number and an output of its own in the maximum-entropy model, and one more output stands for all unknown ones. The
 model starts from the exact, add-one smoothed counts. The frequent words' numbers are broadcast; all others stay in a
-table and are joined, so the vocabulary is open and grows with the corpus.
+table and are joined, so the vocabulary is open and grows with the corpus. A history is made of the hashes of the
+words themselves, whether frequent, rare or unknown.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from logfold.llm.batches import as_lists, block_slices, offsets_of, split_words, text_blocks
-from logfold.llm.maxent import HISTORY, TABLE_BITS, MaxEntModel, Tokens, train_round
+from logfold.llm.maxent import HISTORY, MaxEntModel, Tokens, store_step, table_bits_for, train_round
 from logfold.llm.shipping import broadcast
 from logfold.llm.spread import draw, with_total_before
 from logfold.llm.word_tree import WordTree
@@ -114,21 +116,27 @@ def _frequent_words(vocabulary: DataFrame, limit: int) -> FrequentWords:
     return FrequentWords(pa.concat_arrays([pa.array([END]), *chosen.sort_by("number")["word"].cast("string").chunks]))
 
 
-def unigram_model(docs: DataFrame, table_bits: int = TABLE_BITS, frequent_words: int = FREQUENT_WORDS) -> LanguageModel:
+def unigram_model(
+    docs: DataFrame, table_bits: int | None = None, frequent_words: int = FREQUENT_WORDS
+) -> LanguageModel:
     """Count and number every token of the `text` column. The model has yet to learn from the history."""
-    token_counts, is_word = materialize(count_tokens(docs)), F.col("word") != END
+    token_counts, is_word = store_step(count_tokens(docs)), F.col("word") != END
     histogram = token_counts.groupBy(is_word, "count").agg(F.count("*")).collect()
     texts = sum(count for of_words, count, _ in histogram if not of_words)
     runs = sorted(((count, length) for of_words, count, length in histogram if of_words), reverse=True)
     counts, lengths = np.array(runs, np.int64).reshape(-1, 2).T
-    vocabulary = materialize(_number_words(token_counts.where(is_word), counts, lengths))
+    vocabulary = store_step(_number_words(token_counts.where(is_word), counts, lengths))
     tokens, distinct = texts + int(counts @ lengths), min(texts, 1) + int(lengths.sum())
     # The end token comes first, and the output for unknown words last.
     tree = WordTree([1, *lengths, 1], np.array([texts, *counts, 0]) + 1)
-    history = MaxEntModel.untrained(tree, table_bits)
+    history = MaxEntModel.untrained(tree, table_bits_for(tokens) if table_bits is None else table_bits)
     return LanguageModel(vocabulary, tokens, distinct, _frequent_words(vocabulary, frequent_words), history)
 
 
+def _hash_words(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh32_intdigest, words.cast("binary").to_numpy(False)), np.uint32, len(words))
+
+
 def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of 32-bit values as a binary column, which Spark moves without visiting each value."""
     offsets = (4 * offsets_of(lengths)).astype(np.int32)
@@ -142,8 +150,8 @@ def _unpacked(column: pa.Array) -> np.ndarray:
 def encode_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Store every row of (doc_id, text) with its tokens looked up, for `learn_history` and `score_encoded`.
 
-    `numbers` holds all tokens, with the rare ones marked. `joined` has the number of each rare one that is known, and
-    its place among the text's rare ones.
+    `numbers` holds all tokens, with the rare ones marked, and `rare_hashes` their hashes. `joined` has the number of
+    each rare one that is known, and its place among the text's rare ones.
     """
     shared = broadcast(docs.sparkSession, model.frequent)
 
@@ -153,11 +161,12 @@ def encode_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 {
                     "doc_id": texts["doc_id"],
                     "numbers": _packed(numbers, per_text),
+                    "rare_hashes": _packed(_hash_words(rare_words.flatten()), rare_words.value_lengths().to_numpy()),
                     "rare_words": rare_words,
                 }
             )
 
-    schema = "doc_id BIGINT, numbers BINARY, rare_words ARRAY<STRING>"
+    schema = "doc_id BIGINT, numbers BINARY, rare_hashes BINARY, rare_words ARRAY<STRING>"
     partial = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, schema)
     # The row numbers, fixed by storing them, keep repeated rows apart.
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
@@ -168,32 +177,34 @@ def encode_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("row")
         .agg(F.collect_list(F.struct("place", "number")).alias("joined"))
     )
-    return materialize(partial.drop("rare_words").join(rare, "row", "left").drop("row"))
+    return store_step(partial.drop("rare_words").join(rare, "row", "left").drop("row"))
 
 
-def _decode(texts: pa.RecordBatch, rare_mark: int, unknown: int) -> tuple[Tokens, np.ndarray]:
+def _decode(texts: pa.RecordBatch, frequent_hashes: np.ndarray, unknown: int) -> tuple[Tokens, np.ndarray]:
     """The tokens of some encoded texts, and the text that each belongs to."""
     numbers = _unpacked(texts["numbers"]).astype(np.int64)
     per_text = pc.binary_length(texts["numbers"]).to_numpy() // 4
-    rare, joined = np.flatnonzero(numbers == rare_mark), texts["joined"].flatten()
+    rare, joined = np.flatnonzero(numbers == len(frequent_hashes)), texts["joined"].flatten()
+    hashes = frequent_hashes.take(numbers, mode="clip")
+    hashes[rare] = _unpacked(texts["rare_hashes"])
     first_rare = rare.searchsorted(offsets_of(per_text)[:-1]).repeat(texts["joined"].value_lengths().fill_null(0))
     numbers[rare] = unknown
     numbers[rare[first_rare + joined.field("place").to_numpy()]] = joined.field("number").to_numpy()
     owners = np.repeat(np.arange(len(texts)), per_text)
     places = np.arange(len(numbers)) + (owners + 1) * HISTORY
     context = np.zeros(places[-1] + 1, np.uint64)
-    context[places] = numbers
+    context[places] = hashes
     return Tokens(context, places, numbers), owners
 
 
 def _decoder(model: LanguageModel) -> Callable[[Iterable[pa.RecordBatch]], Iterator[tuple]]:
     """A function for tasks that reads encoded rows in blocks, each as its ids, its tokens and each token's row."""
-    rare_mark, unknown = len(model.frequent.words), model.history.tree.size - 1
+    frequent_hashes, unknown = _hash_words(model.frequent.words.fill_null(END)), model.history.tree.size - 1
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Tokens, np.ndarray]]:
         for batch in batches:
             for rows in block_slices(batch["numbers"], _DECODING_BYTES):
-                yield batch["doc_id"][rows], *_decode(batch[rows], rare_mark, unknown)
+                yield batch["doc_id"][rows], *_decode(batch[rows], frequent_hashes, unknown)
 
     return decode
 
@@ -205,22 +216,23 @@ def learn_history(encoded: DataFrame, model: LanguageModel, rounds: int = ROUNDS
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
         return (tokens for _, tokens, _ in decode(batches))
 
-    history, per_round = model.history, model.train_tokens // rounds
+    history = replace(model.history, weights=model.history.weights.copy(), occurrences=model.history.occurrences.copy())
+    per_round = model.train_tokens // rounds
     tasks = max(1, min(cores, per_round // _MIN_TASK_TOKENS), per_round // _MAX_TASK_TOKENS)
     for part in range(rounds):
         texts = encoded.where(F.floor(draw("doc_id") * rounds) == part)
-        history = train_round(history, texts.coalesce(tasks), read)
+        train_round(history, texts.coalesce(tasks), read)
     return replace(model, history=history)
 
 
 def train_language_model(
-    docs: DataFrame, rounds: int = ROUNDS, table_bits: int = TABLE_BITS, frequent_words: int = FREQUENT_WORDS
+    docs: DataFrame, rounds: int = ROUNDS, table_bits: int | None = None, frequent_words: int = FREQUENT_WORDS
 ) -> LanguageModel:
     """Count and learn from every token of all (doc_id, text) rows, repeated ones included.
 
     The rows are dealt into `rounds` parts, and the tasks' weights are averaged after each. The hashed table has
-    2 ** `table_bits` rows of 128 bytes; give it more for a large corpus. `frequent_words` only decides which words
-    are broadcast and which are joined. A null text is the end token alone.
+    2 ** `table_bits` rows of 128 bytes, by default as many as the number of tokens calls for. `frequent_words` only
+    decides which words are broadcast and which are joined. A null text is the end token alone.
     """
     model = unigram_model(docs, table_bits, frequent_words)
     return learn_history(encode_texts(docs, model), model, rounds)
@@ -228,12 +240,13 @@ def train_language_model(
 
 def score_encoded(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """`score_texts` for rows that `encode_texts` has already looked up in the model's vocabulary."""
-    decode, shared = _decoder(model), broadcast(encoded.sparkSession, model.history)
+    decode, tree = _decoder(model), model.history.tree
+    shared = encoded.sparkSession.sparkContext.broadcast((model.history.weights, model.history.occurrences))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        history = shared.value.working_copy()
+        history = MaxEntModel(tree, *shared.value).working_copy()
         for ids, tokens, owners in decode(batches):
-            smoothed_counts = history.tree.masses(tokens.numbers)
+            smoothed_counts = tree.masses(tokens.numbers)
             yield pa.record_batch(
                 {
                     "doc_id": ids,

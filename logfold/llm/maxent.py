@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logfold.llm.batches import scramble
-from logfold.llm.shipping import broadcast
 from logfold.llm.word_tree import WIDTH, WordTree
+from logfold.session import materialize, session_settings
 
 # How far back each feature looks: the bigram, the trigram, and two with a skipped token.
 TEMPLATES = ((1,), (1, 2), (2,), (1, 3))
 HISTORY = max(map(max, TEMPLATES))
-TABLE_BITS = 17
-# The table is broadcast, and at this size holds 512 MB. A row and a place in a minibatch then fill 32 bits.
+TOKENS_PER_ROW = 128
+MIN_TABLE_BITS = 17
+# Every task holds the table, at this size 512 MB. A row and a place in a minibatch then fill 32 bits.
 MAX_TABLE_BITS = 22
 
 _MINIBATCH_BITS = 10
@@ -53,10 +54,16 @@ _ROUNDER = np.float32(1.5 * 2**_MANTISSA_BITS)
 _POWER_OF_TWO = (0.05500893, 0.24221097, 0.69328293, 1.0)
 
 
+def table_bits_for(tokens: int) -> int:
+    """The smallest allowed table with a row for every `TOKENS_PER_ROW` training tokens, or else the largest."""
+    bits = (max(tokens - 1, 0) // TOKENS_PER_ROW).bit_length()
+    return min(max(bits, MIN_TABLE_BITS), MAX_TABLE_BITS)
+
+
 class Tokens(NamedTuple):
-    """The tokens to predict: their `numbers` in the tree, and their `places` in the word numbers `context`.
+    """The tokens to predict: their `numbers` in the tree, and their `places` in the word hashes `context`.
 
-    Every text in `context` is preceded by `HISTORY` numbers that mark its start.
+    Every text in `context` is preceded by `HISTORY` zeros that mark its start.
     """
 
     context: np.ndarray
@@ -87,21 +94,24 @@ class _Softmax(NamedTuple):
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """The `tree` of all words, the hashed `weights`, and the `occurrences` that trained each row."""
+    """The `tree` of all words, the hashed `weights`, and the `occurrences` that trained each row.
+
+    Weights travel in half precision, like their moves. Tasks compute on a `working_copy` in single precision.
+    """
 
     tree: WordTree
     weights: np.ndarray
     occurrences: np.ndarray
 
     @classmethod
-    def untrained(cls, tree: WordTree, table_bits: int = TABLE_BITS) -> MaxEntModel:
+    def untrained(cls, tree: WordTree, table_bits: int) -> MaxEntModel:
         if not 1 <= table_bits <= MAX_TABLE_BITS:
             raise ValueError(f"The table of weights takes 1 to {MAX_TABLE_BITS} bits, not {table_bits}.")
-        return cls(tree, np.zeros((2**table_bits, WIDTH), np.float32), np.zeros(2**table_bits))
+        return cls(tree, np.zeros((2**table_bits, WIDTH), np.float16), np.zeros(2**table_bits))
 
     def working_copy(self) -> MaxEntModel:
         """A copy for one task, placed so that a row of weights fills two cache lines instead of touching three."""
-        room = np.empty(self.weights.nbytes + _WHOLE_ROW.itemsize, np.uint8)
+        room = np.empty((len(self.weights) + 1) * _WHOLE_ROW.itemsize, np.uint8)
         weights = np.ndarray(self.weights.shape, np.float32, room, offset=-room.ctypes.data % _WHOLE_ROW.itemsize)
         weights[:] = self.weights
         return replace(self, weights=weights, occurrences=self.occurrences.copy())
@@ -137,7 +147,7 @@ class MaxEntModel:
         return np.log10(lifts)
 
     def learn(self, tokens: Tokens) -> None:
-        """Take one gradient step per minibatch, in place.
+        """Take one gradient step per minibatch, in place, on a working copy.
 
         A row's step shrinks with the square root of its occurrences, and a row that fills a minibatch, as in a
         text of one repeated word, moves by no more than `_MAX_MOVE`.
@@ -242,19 +252,27 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _message(block, weighted / np.maximum(total, 1)[:, None], total)
 
 
+def store_step(rows: DataFrame) -> DataFrame:
+    """`materialize`, and have Spark release the step's shuffle files now rather than at a later garbage collection."""
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows)
+
+
 def train_round(
     model: MaxEntModel, texts: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[Tokens]]
-) -> MaxEntModel:
-    """Descend from the model on every partition at once, and average where the partitions end up.
+) -> None:
+    """Descend from the model on every partition at once, and move it, in place, to the average of where they end up.
 
     This is the iterative parameter mixing of McDonald et al., "Distributed Training Strategies for the Structured
-    Perceptron" (2010). The averaging is a shuffle by blocks of rows, so only one table's worth is ever collected.
+    Perceptron" (2010). The averaging is a shuffle by blocks of rows, whose result is fetched a part at a time.
     A lost task simply starts again from the broadcast model.
     """
-    shared, schema = broadcast(texts.sparkSession, model), "block BIGINT, moves BINARY, occurrences BINARY"
+    # Bare arrays are written to the broadcast without a copy in memory.
+    shared = texts.sparkSession.sparkContext.broadcast((model.weights, model.occurrences))
+    tree, schema = model.tree, "block BIGINT, moves BINARY, occurrences BINARY"
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = shared.value
+        start = MaxEntModel(tree, *shared.value)
         local = start.working_copy()
         for tokens in read(batches):
             local.learn(tokens)
@@ -264,10 +282,8 @@ def train_round(
             yield _message(block, local.weights[rows] - start.weights[rows], seen[rows])
 
     by_block = texts.mapInArrow(descend, schema).repartition("block").sortWithinPartitions("block")
-    weights, occurrences = model.weights.copy(), model.occurrences.copy()
-    for message in by_block.mapInArrow(_average, schema).collect():
+    for message in store_step(by_block.mapInArrow(_average, schema)).toLocalIterator():
         moves, seen = _opened(message)
-        weights[_block_rows(message["block"])] += moves
-        occurrences[_block_rows(message["block"])] += seen
+        model.weights[_block_rows(message["block"])] += moves
+        model.occurrences[_block_rows(message["block"])] += seen
     shared.destroy()
-    return replace(model, weights=weights, occurrences=occurrences)

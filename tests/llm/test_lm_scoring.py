@@ -101,7 +101,7 @@ def test_every_word_of_a_large_vocabulary_is_predicted_from_its_history(spark, f
 @pytest.mark.parametrize("singles", [1, 29, 30, 1021, 1022, 300_000])
 def test_a_tree_of_any_size_starts_as_the_unigram_model_and_tells_all_words_apart(singles):
     tree = WordTree([1, 2, singles], [5, 40_000, 2])
-    model, numbers = maxent.MaxEntModel.untrained(tree, table_bits=16), np.arange(singles + 3)
+    model, numbers = maxent.MaxEntModel.untrained(tree, table_bits=16).working_copy(), np.arange(singles + 3)
     tokens = maxent.Tokens(np.arange(4, dtype=np.uint64), np.full(len(numbers), 3), numbers)
     np.testing.assert_allclose(model.log10_lift(tokens), 0, atol=3e-4)
 
@@ -111,6 +111,26 @@ def test_a_tree_of_any_size_starts_as_the_unigram_model_and_tells_all_words_apar
     assert len(np.unique(lifts)) == len(numbers)
 
 
+def test_histories_tell_rare_long_and_unknown_words_apart(spark):
+    long = "x" * 100
+    texts = ["a yes", "b no", f"{long}a yes", f"{long}b no"] * 200
+    model = lm_scoring.train_language_model(numbered(spark, texts), rounds=1, frequent_words=2)
+    probes = ["a yes", "b yes", f"{long}a yes", f"{long}b yes"]
+    scores = [row.score for row in lm_scoring.score_texts(numbered(spark, probes), model).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 0.1 and scores[2] > scores[3] + 0.1
+
+    encoded = lm_scoring.encode_texts(numbered(spark, ["yes a b never seen NEVER"]), model)
+    ((_, tokens, _),) = lm_scoring._decoder(model)(encoded.toArrow().to_batches())
+    hashes = tokens.context[tokens.places[:-1]]
+    assert len(set(hashes)) == 5 and hashes[3] == hashes[5]
+
+
+def test_the_table_of_weights_grows_with_the_training_tokens(spark, monkeypatch):
+    assert [maxent.table_bits_for(tokens) for tokens in (0, 2**24, 2**24 + 1, 2**27, 2**40)] == [17, 17, 18, 20, 22]
+    monkeypatch.setattr(maxent, "TOKENS_PER_ROW", 1)
+    assert len(lm_scoring.unigram_model(numbered(spark, ["a b " * 70_000])).history.weights) == 2**18
+
+
 def test_a_working_copy_is_aligned_and_leaves_the_shared_model_alone():
     shared = maxent.MaxEntModel.untrained(WordTree([1024], [1]), table_bits=4)
     shared.weights[:] = np.arange(maxent.WIDTH)
