@@ -156,38 +156,40 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
 
 
 def _matches(text: Column, pattern: _Pattern, kind: str) -> Column:
-    """A pattern's long enough secrets as (start, precedence, end, kind, secret).
+    """A pattern's long enough secrets as (start, precedence, end, kind, secret, match_start).
 
     Spark's regular expressions return no positions, so these are summed from the lengths of the matches
     and of the gaps between them. A text without a match is scanned only once.
     """
 
-    def span(end: Column, secret: Column) -> Column:
+    def span(end: Column, match: Column) -> Column:
+        secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
         return F.struct(
             (end - F.length(secret)).alias("start"),
             F.lit(KINDS.index(kind)).alias("precedence"),
             end.alias("end"),
             F.lit(kind).alias("kind"),
             secret.alias("secret"),
+            (end - F.length(match)).alias("match_start"),
         )
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(found))
         ends = running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-        secrets = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group) if pattern.group else found
-        spans = F.filter(F.zip_with(ends, secrets, span), lambda one: one["end"] - one["start"] >= pattern.min_length)
+        spans = F.filter(F.zip_with(ends, found, span), lambda one: one["end"] - one["start"] >= pattern.min_length)
         return F.when(F.size(found) > 0, spans).otherwise(F.array())
 
     return evaluated_once(F.regexp_extract_all(text, F.lit(pattern.regex), 0), locate)
 
 
 def find_secrets(text: Column | str, model: RandomnessModel, min_evidence: float = MIN_EVIDENCE_BITS) -> Column:
-    """The secrets in a whole text, as an array of (kind, start, end) ordered by start and then as in `KINDS`.
+    """The secrets in a whole text, as an array of (kind, start, end, match_start) by start and then as in `KINDS`.
 
     Positions count code points from 0, and the end is exclusive. The kinds are `assign`, a value of 8 or
     more characters assigned to a name such as `password`; `access`, a key id that begins with `AKIA`; `hex`,
     32 or more hex digits; and `random`, a run of 16 or more key characters with `min_evidence` bits in favour
     of being random. Spans of different kinds may overlap, but the model never repeats a pattern's span.
+    `match_start` is where the whole match begins: at the name for `assign`, and at `start` for the other kinds.
     A null or empty text has none.
     """
     text = or_empty(text)
@@ -206,7 +208,8 @@ def find_secrets(text: Column | str, model: RandomnessModel, min_evidence: float
     candidates = _matches(text, _CANDIDATE, MODEL_KIND)
     learned = F.filter(candidates, lambda span: model.evidence(span["secret"]) >= min_evidence)
     ordered = evaluated_once(F.sort_array(F.concat(*known, learned)), without_repeats)
-    return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    fields = ("kind", "start", "end", "match_start")
+    return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
 def redact(text: Column, spans: Column, marker: str = REDACTED) -> Column:
