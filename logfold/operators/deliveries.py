@@ -71,7 +71,7 @@ def all_deliveries(batch: DataFrame) -> DataFrame:
 
 
 def new_deliveries(batch: DataFrame, identity: Sequence[str], order: str = "seq") -> DataFrame:
-    """The first copy of each record that no earlier micro-batch held. Cache the batch first.
+    """The first copy of each record that no earlier micro-batch held. Store the batch first.
 
     A record is new if it has no tally, or if this batch holds all the deliveries that its tally counts.
     While the tallies are few enough to broadcast, only the records that have one are shuffled.

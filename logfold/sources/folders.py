@@ -74,6 +74,10 @@ class StagedWrite:
         """The names of the partition folders of a partitioned write."""
         return self._folder.children()
 
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The staged rows, for as long as they are neither committed nor discarded."""
+        return read_folders(self.spark, [self._folder.path], schema)
+
     def commit(self, target: str, partition: str = "") -> bool:
         """Rename the files, or one partition of them, to `target`; false if that exists already."""
         source, destination = Folder(self.spark, f"{self._folder.path}/{partition}"), Folder(self.spark, target)

@@ -73,7 +73,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """The rows whose keys, or the part of them named in `by`, occur in `wanted`, which holds each once.
 
-        Cache `wanted` first. Spark then knows its true size and, if that allows a broadcast, reads the
+        Cache or store `wanted` first. Spark then knows its true size and, if that allows a broadcast, reads the
         table without shuffling it.
         """
         by = list(by or self.keys)

@@ -44,7 +44,7 @@ def run_purchase_counts(
 
     def handle(batch: MicroBatch) -> None:
         table = batch.table(output, ["record_key"], PURCHASE_COUNT_SCHEMA)
-        streamed = batch.cache(batch.rows)
+        streamed = batch.stored_rows()
         joined = streamed.join(table.lookup(streamed).drop("count"), "record_key", "left").fillna(0, "backfilled")
         batch.upsert(joined.withColumn("count", F.col("backfilled") + F.col("count")), table)
 

@@ -169,7 +169,7 @@ def _front_runners(batch: MicroBatch, checkpoint: str, size: int) -> DataFrame:
     changed balance is certain of its place unless it falls behind that one too.
     """
     listed = batch.previous(batch.state("front"), f"{LEADERBOARD_SCHEMA}, others_follow BOOLEAN")
-    changed, last = batch.cache(batch.rows), listed.orderBy(F.desc("place")).first()
+    changed, last = batch.stored_rows(), listed.orderBy(F.desc("place")).first()
     contenders, others_follow = _revised(listed, changed), bool(last and last.others_follow)
     if others_follow:
         wins_tie = (F.col("balance") == last.balance) & (F.col("account") <= last.account)

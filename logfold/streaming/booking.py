@@ -29,7 +29,7 @@ def _run_booking(
     options: StreamOptions,
 ) -> StreamingQuery:
     def handle(batch: MicroBatch) -> None:
-        tallied = batch.cache(batch.rows)
+        tallied = batch.stored_rows()
         batch.append(rejected(all_deliveries(tallied)), quarantine)
         write(batch, valid(new_deliveries(tallied, ["record_id"])))
 

@@ -51,7 +51,7 @@ class Intake(Relay):
         self.writers.append(self.fetch(options))
 
     def _handle(self, batch: MicroBatch) -> None:
-        records = batch.cache(new_deliveries(batch.cache(batch.rows), RECORD_IDENTITY, order="logged_at"))
+        records = batch.cache(new_deliveries(batch.stored_rows(), RECORD_IDENTITY, order="logged_at"))
         clocks = batch.previous(batch.state("clocks"), _CLOCK_SCHEMA)
         readings = clocks.union(records.select(*PARTITION, "logged_at"))
         seq, sent_at = F.struct("log_time", *RECORD_IDENTITY).alias("seq"), F.col("logged_at").alias("sent_at")

@@ -76,9 +76,19 @@ class MicroBatch:
         """Compute rows once for all their uses in this batch."""
         return self._cleanup.enter_context(cached(rows))
 
+    def stored_rows(self) -> DataFrame:
+        """This batch's rows, computed once and kept in files under the checkpoint until the batch ends.
+
+        A cache would keep the stream's stateful operators in the lineage. They have a metric for every state
+        partition, and each task that read the cache would send all of those to the driver.
+        """
+        files = stage(self.rows, self.state("rows"))
+        self._cleanup.callback(files.discard)
+        return files.read(self.rows.schema)
+
     def sides(self) -> list[DataFrame]:
-        """This batch's rows of each stream given to `side_by_side`, in that order and cached."""
-        rows = self.cache(self.rows)
+        """This batch's `stored_rows` of each stream given to `side_by_side`, in that order."""
+        rows = self.stored_rows()
         return [rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in rows.columns]
 
     def keys_of(self, rows: DataFrame, key: str) -> DataFrame:

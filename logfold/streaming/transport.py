@@ -41,7 +41,7 @@ def run_router(
     """
 
     def handle(batch: MicroBatch) -> None:
-        records = new_deliveries(batch.cache(batch.rows), RECORD_IDENTITY, order="logged_at")
+        records = new_deliveries(batch.stored_rows(), RECORD_IDENTITY, order="logged_at")
         routed = records.where(is_decodable()).select(*RECORD_IDENTITY, "logged_at", *decoded_columns())
         batch.append(routed.withColumn("log", topic_folder()), output, fan_out_by="log")
         batch.append(records.where(~is_decodable()), quarantine)

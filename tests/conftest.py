@@ -1,5 +1,6 @@
 import json
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -44,12 +45,12 @@ def site(spark, tmp_path):
 
 
 @pytest.fixture
-def records_read(spark):
-    """A function that runs an action and returns how many records it read from files, by Spark's event log."""
+def task_total(spark):
+    """A function that runs an action and returns the sum of a metric over its tasks, by Spark's event log."""
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("*.inprogress")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
 
-    def measure(action):
+    def measure(name, action):
         listeners.waitUntilEmpty()
         with log.open() as events:
             events.seek(0, os.SEEK_END)
@@ -57,11 +58,17 @@ def records_read(spark):
             listeners.waitUntilEmpty()
             stages = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerStageCompleted"')]
         metrics = (metric for stage in stages for metric in stage["Stage Info"]["Accumulables"])
-        return sum(int(metric["Value"]) for metric in metrics if metric["Name"] == "internal.metrics.input.recordsRead")
+        return sum(int(metric["Value"]) for metric in metrics if metric["Name"] == f"internal.metrics.{name}")
 
     return measure
 
 
+@pytest.fixture
+def records_read(task_total):
+    """A function that runs an action and returns how many records it read from files."""
+    return partial(task_total, "input.recordsRead")
+
+
 @pytest.fixture
 def split_early(spark):
     """Treat a key as hot from a handful of rows on, so that small inputs take the split paths."""

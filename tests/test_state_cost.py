@@ -1,12 +1,15 @@
-"""What one record costs an application that already holds many keys."""
+"""What one record costs an application that already holds many keys, and what a batch costs in task results."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import instant
-from logfold.sources.datasets import TRANSACTIONS
+from logfold.session import session_settings
+from logfold.sources.datasets import LOG_SCHEMA, TRANSACTIONS
 from logfold.streaming import activity, balances, colors, enrichment, payments, profiles
 from logfold.streaming.counts import read_counts
+from logfold.streaming.micro_batch import side_by_side
+from logfold.streaming.runner import CATCH_UP, open_log, run_batches
 from tests.support import START, at, payment, rows_of
 
 
@@ -56,3 +59,21 @@ def test_one_record_reads_under_a_twentieth_of_the_stored_rows(site, records_rea
     application()
     site.deliver([(300_000, "u100000", payment(-9), at(minutes=1))], TRANSACTIONS.schema)
     assert 0 < records_read(application) < 10_000
+
+
+def test_reading_a_batch_again_reports_no_state_metrics_and_leaves_no_files(spark, site, task_total):
+    sent = []
+
+    def handle(batch):
+        (totals,) = batch.sides()
+        result_bytes = task_total("resultSize", totals.write.format("noop").mode("append").save)
+        sent.append(result_bytes / totals.rdd.getNumPartitions())
+        batch.append(totals, site["out"])
+
+    deliver_many(site, 1000, "user")
+    counts = open_log(spark, site["in"], LOG_SCHEMA).groupBy("record_key").count()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        run_batches(side_by_side(totals=counts), handle, site["checkpoint"], CATCH_UP)
+    assert rows_of(site.log("out")) == sorted((f"u{n}", 1) for n in range(1000))
+    assert 0 < max(sent) < 4000
+    assert not list(site.root.glob("checkpoint/tables/**/*.parquet"))
