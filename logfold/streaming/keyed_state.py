@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
 from logfold.sources.folders import Folder
-from logfold.streaming.runner import state_partitions
+from logfold.streaming.runner import batch_partitions
 
 # The functions below travel with their tasks, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,7 +98,7 @@ def _slot_count(spark: SparkSession, checkpoint: str) -> int:
     recorded = Folder(spark, checkpoint).numbers("slots-")
     if recorded:
         return recorded[0]
-    slots = int(spark.conf.get(SLOTS_SETTING, str(_SLOTS_PER_PARTITION * state_partitions(spark))))
+    slots = int(spark.conf.get(SLOTS_SETTING, str(_SLOTS_PER_PARTITION * batch_partitions(spark))))
     Folder(spark, f"{checkpoint}/slots-{slots}").create()
     return slots
 

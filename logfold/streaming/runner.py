@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -35,6 +35,11 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+STATE_PARTITIONS_SETTING = "spark.logfold.statePartitions"
+_STORES_PER_CORE = 2
+# A small cluster may grow, or its executors may not all have started yet.
+_STORES_ON_ANY_CLUSTER = 32
+
 # A query that keeps running commits faster by saving only the changes to its state. One that catches up
 # and stops does not, since every start would have to replay them.
 LONG_RUNNING_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
@@ -62,7 +67,7 @@ BATCH_SETTINGS = {
 RETAINED_BATCHES = 2 * FOLDERS_PER_MERGE
 
 # A query copies the session's settings as it starts, so queries start one at a time.
-_STARTING = Lock()
+_STARTING = RLock()
 
 # A folder of Parquet files, or a stream that is already open.
 Source = str | DataFrame
@@ -121,8 +126,11 @@ def run_batches(
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle` and commit its writes. Aggregates arrive as changed rows."""
     spark = stream.sparkSession
-    # Spark turns adaptive execution off for a stateful query, but the work on each batch can use it.
-    settings = BATCH_SETTINGS | {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
+    # A stateful query has fixed partitions and no adaptive execution, but the work on each batch follows the session.
+    settings = BATCH_SETTINGS | {
+        "spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled"),
+        "spark.sql.shuffle.partitions": str(batch_partitions(spark)),
+    }
     expiring: dict[int, list[StagedWrite]] = defaultdict(list)
 
     def process(rows: DataFrame, number: int) -> None:
@@ -151,21 +159,32 @@ def run_appends(stream: DataFrame, output: str, checkpoint: str, options: Stream
     return _start(spark, stream.writeStream.format("parquet").option("path", output), checkpoint, options)
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """The partitions of a new query. Each has a state store, and Spark's 200 are far too many for one machine."""
+def batch_partitions(spark: SparkSession) -> int:
+    """The shuffle partitions for the work on a micro-batch. Spark's 200 are far too many for one machine."""
     name = "spark.sql.shuffle.partitions"
-    default = str(spark.sparkContext.defaultParallelism) if is_local(spark) else spark.conf.get(name)
-    return int(spark.conf.get(name, default))
+    with _STARTING:
+        default = str(spark.sparkContext.defaultParallelism) if is_local(spark) else spark.conf.get(name)
+        return int(spark.conf.get(name, default))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The partitions of a new query, each with a state store on disk. By default the cores limit their number.
+
+    Every stateful task sends the driver a metric for each partition, so that traffic grows with their square.
+    """
+    enough = max(_STORES_ON_ANY_CLUSTER, _STORES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(STATE_PARTITIONS_SETTING, str(min(batch_partitions(spark), enough))))
 
 
 def _query_settings(spark: SparkSession, checkpoint: str, options: StreamOptions) -> dict[str, str]:
     """The defaults that apply to a query, except where the session has made its own choice."""
-    defaults = STATE_STORE_DEFAULTS | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
+    defaults = dict(STATE_STORE_DEFAULTS)
     if options.interval:
         defaults |= LONG_RUNNING_DEFAULTS
     if Folder(spark, checkpoint).scheme() == "file":
         defaults |= PLAIN_FILE_DEFAULTS
-    return {name: spark.conf.get(name, default) for name, default in defaults.items()}
+    chosen = {name: spark.conf.get(name, default) for name, default in defaults.items()}
+    return chosen | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: StreamOptions) -> StreamingQuery:

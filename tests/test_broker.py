@@ -2,6 +2,7 @@
 
 import pytest
 
+from logfold.session import session_settings, shuffle_partitions
 from logfold.sources.datasets import ARCHIVE, COMMITS, FETCHED
 from logfold.streaming.broker import SENT_SCHEMA, KafkaBroker, broker_at, from_connector, to_connector
 from logfold.streaming.colors import run_color_history
@@ -122,3 +123,21 @@ def test_a_cut_over_publishes_only_what_pending_records_touch(spark, site):
     assert rows_of(site.log("handover/quarantine").select("record_value")) == [("[",)]
     assert rows_of(site.log("quarantine/unreadable").select("record_value")) == [("{",)]
     assert rows_of(site.log("quarantine/undecodable").select("value_bytes")) == [(b"\xff",)]
+
+
+def test_more_shuffle_partitions_add_no_state_stores_unless_asked_for(spark, site, run):
+    enough, shuffles = max(32, 2 * spark.sparkContext.defaultParallelism), set()
+    options = StreamOptions(after_commit=lambda _, rows, __: shuffles.add(shuffle_partitions(rows.sparkSession)))
+
+    def stores(queries):
+        return {op.numShufflePartitions for query in queries for op in query.lastProgress.stateOperators}
+
+    records = [("lines", 0, 0, START, None, b"go go", None), ("votes", 0, 0, START, None, b"ann,red", None)]
+    site.deliver(records, FETCHED.schema)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(enough + 8)}):
+        assert stores(run("words", every_revision=False, options=options)) == {enough}
+        with session_settings(spark, {"spark.logfold.statePartitions": "3"}):
+            assert stores(run("colors", every_revision=False, options=options)) == {3}
+    assert shuffles == {enough + 8}
+    assert sent(site, "words", "key", "value") == [(b"go", (2).to_bytes(8))]
+    assert sent(site, "colors", "key", "value") == [(b"red", (1).to_bytes(8))]
