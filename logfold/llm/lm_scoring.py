@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from logfold.llm.batches import as_lists, block_slices, offsets_of, split_words, text_blocks
-from logfold.llm.maxent import HISTORY, MaxEntModel, Tokens, store_step, table_bits_for, train_round
+from logfold.llm.maxent import HISTORY, MaxEntModel, Tokens, store_step, table_bits_for, temporary_step, train_round
 from logfold.llm.shipping import broadcast
 from logfold.llm.spread import draw, with_total_before
 from logfold.llm.word_tree import WordTree
-from logfold.session import materialize
 
 FREQUENT_WORDS = 2**18
 ROUNDS = 3
@@ -120,12 +119,13 @@ def unigram_model(
     docs: DataFrame, table_bits: int | None = None, frequent_words: int = FREQUENT_WORDS
 ) -> LanguageModel:
     """Count and number every token of the `text` column. The model has yet to learn from the history."""
-    token_counts, is_word = store_step(count_tokens(docs)), F.col("word") != END
-    histogram = token_counts.groupBy(is_word, "count").agg(F.count("*")).collect()
-    texts = sum(count for of_words, count, _ in histogram if not of_words)
-    runs = sorted(((count, length) for of_words, count, length in histogram if of_words), reverse=True)
-    counts, lengths = np.array(runs, np.int64).reshape(-1, 2).T
-    vocabulary = store_step(_number_words(token_counts.where(is_word), counts, lengths))
+    is_word = F.col("word") != END
+    with temporary_step(count_tokens(docs)) as token_counts:
+        histogram = token_counts.groupBy(is_word, "count").agg(F.count("*")).collect()
+        texts = sum(count for of_words, count, _ in histogram if not of_words)
+        runs = sorted(((count, length) for of_words, count, length in histogram if of_words), reverse=True)
+        counts, lengths = np.array(runs, np.int64).reshape(-1, 2).T
+        vocabulary = store_step(_number_words(token_counts.where(is_word), counts, lengths))
     tokens, distinct = texts + int(counts @ lengths), min(texts, 1) + int(lengths.sum())
     # The end token comes first, and the output for unknown words last.
     tree = WordTree([1, *lengths, 1], np.array([texts, *counts, 0]) + 1)
@@ -169,15 +169,15 @@ def encode_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = "doc_id BIGINT, numbers BINARY, rare_hashes BINARY, rare_words ARRAY<STRING>"
     partial = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, schema)
     # The row numbers, fixed by storing them, keep repeated rows apart.
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    # A word that is rare in training can still be common here. Adaptive execution then splits its partition.
-    rare = (
-        partial.select("row", F.posexplode("rare_words").alias("place", "word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("place", "number")).alias("joined"))
-    )
-    return store_step(partial.drop("rare_words").join(rare, "row", "left").drop("row"))
+    with temporary_step(partial.withColumn("row", F.monotonically_increasing_id())) as stored:
+        # A word that is rare in training can still be common here. Adaptive execution then splits its partition.
+        rare = (
+            stored.select("row", F.posexplode("rare_words").alias("place", "word"))
+            .join(model.vocabulary, "word")
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("place", "number")).alias("joined"))
+        )
+        return store_step(stored.drop("rare_words").join(rare, "row", "left").drop("row"))
 
 
 def _decode(texts: pa.RecordBatch, frequent_hashes: np.ndarray, unknown: int) -> tuple[Tokens, np.ndarray]:
@@ -244,7 +244,7 @@ def score_encoded(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast((model.history.weights, model.history.occurrences))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        history = MaxEntModel(tree, *shared.value).working_copy()
+        history = MaxEntModel(tree, *shared.value)
         for ids, tokens, owners in decode(batches):
             smoothed_counts = tree.masses(tokens.numbers)
             yield pa.record_batch(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import platform
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import NamedTuple
@@ -22,14 +23,15 @@ from pyspark.sql import DataFrame
 
 from logfold.llm.batches import scramble
 from logfold.llm.word_tree import WIDTH, WordTree
-from logfold.session import materialize, session_settings
+from logfold.session import materialize, scratch_dir, session_settings
+from logfold.sources.outputs import stage
 
 # How far back each feature looks: the bigram, the trigram, and two with a skipped token.
 TEMPLATES = ((1,), (1, 2), (2,), (1, 3))
 HISTORY = max(map(max, TEMPLATES))
 TOKENS_PER_ROW = 128
 MIN_TABLE_BITS = 17
-# Every task holds the table, at this size 512 MB. A row and a place in a minibatch then fill 32 bits.
+# Every training task holds the table, at this size 512 MB. A row and a place in a minibatch then fill 32 bits.
 MAX_TABLE_BITS = 22
 
 _MINIBATCH_BITS = 10
@@ -47,6 +49,10 @@ _ONES = np.ones(WIDTH, np.float32)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _TEMPLATE_SALTS = scramble(np.arange(1, 1 + len(TEMPLATES), dtype=np.uint64) << np.uint64(32)).astype(np.uint32)
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Each batch is buffered several times between Spark and Python, all outside the heap and beside the table.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 _MANTISSA_BITS = np.finfo(np.float32).nmant
 # Adding this rounds a small number to an integer, which is then the sum's lowest bits.
 _ROUNDER = np.float32(1.5 * 2**_MANTISSA_BITS)
@@ -96,7 +102,7 @@ class _Softmax(NamedTuple):
 class MaxEntModel:
     """The `tree` of all words, the hashed `weights`, and the `occurrences` that trained each row.
 
-    Weights travel in half precision, like their moves. Tasks compute on a `working_copy` in single precision.
+    Weights travel and score in half precision. Only training needs a `working_copy` in single precision.
     """
 
     tree: WordTree
@@ -254,10 +260,21 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def store_step(rows: DataFrame) -> DataFrame:
     """`materialize`, and have Spark release the step's shuffle files now rather than at a later garbage collection."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows)
 
 
+@contextmanager
+def temporary_step(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `store_step`, for rows that are read only within a block. The files written here go when it ends."""
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        files = stage(rows, scratch_dir(rows.sparkSession, "step"))
+    try:
+        yield files.read(rows.schema)
+    finally:
+        files.discard()
+
+
 def train_round(
     model: MaxEntModel, texts: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[Tokens]]
 ) -> None:
@@ -272,18 +289,22 @@ def train_round(
     tree, schema = model.tree, "block BIGINT, moves BINARY, occurrences BINARY"
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker still holds what Arrow allocated for its earlier tasks.
+        pa.default_memory_pool().release_unused()
         start = MaxEntModel(tree, *shared.value)
         local = start.working_copy()
         for tokens in read(batches):
             local.learn(tokens)
-        seen = local.occurrences - start.occurrences
-        for block in np.unique(np.flatnonzero(seen) // _ROWS_PER_MESSAGE).tolist():
-            rows = _block_rows(block)
-            yield _message(block, local.weights[rows] - start.weights[rows], seen[rows])
+        for block, rows in enumerate(_slices(len(local.weights), _ROWS_PER_MESSAGE)):
+            seen = local.occurrences[rows] - start.occurrences[rows]
+            if seen.any():
+                yield _message(block, local.weights[rows] - start.weights[rows], seen)
 
     by_block = texts.mapInArrow(descend, schema).repartition("block").sortWithinPartitions("block")
-    for message in store_step(by_block.mapInArrow(_average, schema)).toLocalIterator():
-        moves, seen = _opened(message)
-        model.weights[_block_rows(message["block"])] += moves
-        model.occurrences[_block_rows(message["block"])] += seen
+    averaged = by_block.mapInArrow(_average, schema)
+    with session_settings(texts.sparkSession, _SMALL_BATCHES), temporary_step(averaged) as messages:
+        for message in messages.toLocalIterator():
+            moves, seen = _opened(message)
+            model.weights[_block_rows(message["block"])] += moves
+            model.occurrences[_block_rows(message["block"])] += seen
     shared.destroy()

@@ -10,6 +10,7 @@ import pytest
 
 from logfold.llm import lm_scoring, maxent, queries
 from logfold.llm.word_tree import WordTree
+from logfold.session import session_settings
 from tests.llm.corpus import documents, fold_of, numbered, stored_rows, with_clashing_columns, words_of
 
 VOCABULARY = [f"w{n}" for n in range(60)]
@@ -155,3 +156,36 @@ def test_blocks_that_share_a_lookup_get_their_own_words():
     blocks = frequent.read(pa.record_batch({"text": pa.array([text], pa.string())}) for text in texts)
     expected = [[1, 2, 3, 0], [0], [2, 0], [0], [3, 1, 1, 0]] * 4 + [[0]] * 12
     assert [block.numbers.tolist() for _, block in blocks] == expected
+
+
+def test_scoring_reads_the_shared_weights_without_a_working_copy(spark, monkeypatch):
+    class Uncopied(maxent.MaxEntModel):
+        def working_copy(self):
+            raise MemoryError("The table was copied.")
+
+    rng = random.Random(17)
+    model = lm_scoring.train_language_model(numbered(spark, [chain(rng, 1) for _ in range(20)]), 1, table_bits=10)
+    encoded = lm_scoring.encode_texts(numbered(spark, [chain(rng, 1)]), model)
+    ((_, tokens, _),) = lm_scoring._decoder(model)(encoded.toArrow().to_batches())
+    monkeypatch.setattr(lm_scoring, "MaxEntModel", Uncopied)
+    row = lm_scoring.score_encoded(encoded, model).first()
+    assert row.score - row.base_score == pytest.approx(model.history.working_copy().log10_lift(tokens).sum(), rel=1e-12)
+
+
+def test_training_takes_its_texts_a_few_megabytes_at_a_time(spark):
+    def read(batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 1024**2:
+                raise MemoryError(f"A batch held {batch.nbytes} bytes.")
+            yield maxent.Tokens(np.arange(4, dtype=np.uint64), np.full(len(batch), 3), np.zeros(len(batch), np.int64))
+
+    model = maxent.MaxEntModel.untrained(WordTree([2], [1]), table_bits=10)
+    maxent.train_round(model, spark.range(0, 2000, 1, 1).selectExpr("repeat(string(id), 2500) AS text"), read)
+    assert model.occurrences.sum() == 2000 * len(maxent.TEMPLATES)
+
+
+def test_training_keeps_only_the_vocabulary_and_the_encoded_texts_on_disk(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            lm_scoring.train_language_model(numbered(spark, ["a b", "b c"]), rounds=1, table_bits=10)
+    assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 2
