@@ -36,6 +36,7 @@ MAX_TABLE_BITS = 22
 
 _MINIBATCH_BITS = 10
 _MINIBATCH = 2**_MINIBATCH_BITS
+_SCORED_AT_ONCE = 2 * _MINIBATCH
 _HASHED_AT_ONCE = 16 * _MINIBATCH
 _LEARNING_RATE = 0.12
 # Occurrences that a row is assumed to have had already, which keeps its first steps small.
@@ -59,6 +60,11 @@ _ROUNDER = np.float32(1.5 * 2**_MANTISSA_BITS)
 # The coefficients of a cubic close to 2 ** x from -1/2 to 1/2, highest first.
 _POWER_OF_TWO = (0.05500893, 0.24221097, 0.69328293, 1.0)
 
+# The sign, exponent and mantissa of a half, moved to their places in a single, read as its value times `_HALF_SCALE`.
+_HALF_SHIFT = _MANTISSA_BITS - np.finfo(np.float16).nmant
+_HALF_FIELDS = np.uint32(1 << 31 | 0x7FFF << _HALF_SHIFT)
+_HALF_SCALE = np.float32(2.0 ** (np.finfo(np.float32).minexp - np.finfo(np.float16).minexp))
+
 
 def table_bits_for(tokens: int) -> int:
     """The smallest allowed table with a row for every `TOKENS_PER_ROW` training tokens, or else the largest."""
@@ -80,10 +86,11 @@ class Tokens(NamedTuple):
 class _Softmax(NamedTuple):
     """One factor for a minibatch: the rows that fed it, each token's odds and their total, and the true outcomes.
 
-    `outcomes` holds flat positions in `odds`.
+    `weights` holds a copy of each template's rows, and `outcomes` flat positions in `odds`.
     """
 
     rows: np.ndarray
+    weights: list[np.ndarray]
     odds: np.ndarray
     totals: np.ndarray
     outcomes: np.ndarray
@@ -129,26 +136,25 @@ class MaxEntModel:
 
     def _softmax(self, rows: np.ndarray, biases: np.ndarray, outcomes: np.ndarray) -> _Softmax:
         """The logits are summed in `biases`, which holds a row for each token."""
-        for feature in rows:
-            biases += self.weights.take(feature, axis=0)
-        odds = exponentials(biases)
-        return _Softmax(rows, odds, odds @ _ONES, np.arange(0, odds.size, WIDTH) + outcomes)
+        weights = [self.weights.take(feature, axis=0) for feature in rows]
+        odds = exponentials(_add_weights(biases, weights))
+        return _Softmax(rows, weights, odds, odds @ _ONES, np.arange(0, odds.size, WIDTH) + outcomes)
 
-    def _factors(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, _Softmax]]:
+    def _factors(self, tokens: Tokens, batch_size: int) -> Iterator[tuple[np.ndarray, _Softmax]]:
         """Each minibatch of tokens at a level of the tree, and its softmax from the weights as they are by then."""
         word_hashes = scramble(tokens.context).astype(np.uint32)
         for chunk in _slices(len(tokens.places), _HASHED_AT_ONCE):
             keys = _feature_keys(word_hashes, tokens.places[chunk])
             for reaching, nodes, children in self.tree.paths(tokens.numbers[chunk]):
-                rows = self._feature_rows(keys.take(reaching, axis=1), nodes)
-                for batch in _slices(len(nodes), _MINIBATCH):
-                    softmax = self._softmax(rows[:, batch], self.tree.log_shares(nodes[batch]), children[batch])
-                    yield chunk.start + reaching[batch], softmax
+                rows, shares = self._feature_rows(keys.take(reaching, axis=1), nodes), self.tree.share_rows(nodes)
+                for batch in _slices(len(nodes), batch_size):
+                    biases = self.tree.log_shares.take(shares[batch], axis=0)
+                    yield chunk.start + reaching[batch], self._softmax(rows[:, batch], biases, children[batch])
 
     def log10_lift(self, tokens: Tokens) -> np.ndarray:
         """For each token, log10 of its probability given the history, over its unigram share."""
         lifts = self.tree.total / self.tree.masses(tokens.numbers)
-        for chosen, factor in self._factors(tokens):
+        for chosen, factor in self._factors(tokens, _SCORED_AT_ONCE):
             lifts[chosen] *= factor.likelihoods()
         return np.log10(lifts)
 
@@ -158,12 +164,25 @@ class MaxEntModel:
         A row's step shrinks with the square root of its occurrences, and a row that fills a minibatch, as in a
         text of one repeated word, moves by no more than `_MAX_MOVE`.
         """
-        for _, factor in self._factors(tokens):
-            rows, repeats, gradients = _sum_by_row(factor.rows, factor.errors())
-            self.occurrences[rows] = occurrences = self.occurrences.take(rows) + repeats
-            rate = _LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + occurrences)
-            gradients *= np.minimum(rate, _MAX_MOVE / repeats, dtype=np.float32)[:, None]
-            _put_rows(self.weights, rows, np.subtract(self.weights.take(rows, axis=0), gradients, out=gradients))
+        for _, factor in self._factors(tokens, _MINIBATCH):
+            rows, errors = factor.rows.astype(np.intp), factor.errors()
+            repeated, repeats, gradients = _sum_repeated(factor.rows, errors)
+            occurrences = self.occurrences.take(repeated) + repeats
+            moved = self.weights.take(repeated, axis=0) - gradients * _step_sizes(occurrences, repeats)
+            # Most rows occur once. All are moved as if they did, from the copy that the softmax has fetched
+            # from the table, and the repeated ones are then overwritten.
+            self.occurrences[rows] = once_more = self.occurrences.take(rows) + 1
+            for feature, weights, steps in zip(rows, factor.weights, _step_sizes(once_more, 1), strict=True):
+                weights -= errors * steps
+                _put_rows(self.weights, feature, weights)
+            self.occurrences[repeated] = occurrences
+            _put_rows(self.weights, repeated, moved)
+
+
+def _step_sizes(occurrences: np.ndarray, repeats: np.ndarray | int) -> np.ndarray:
+    """The factor for each row's gradient, given its occurrences so far and how many of them are in this minibatch."""
+    rate = _LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + occurrences)
+    return np.minimum(rate, _MAX_MOVE / repeats, dtype=np.float32)[..., None]
 
 
 def _feature_keys(word_hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -182,13 +201,34 @@ def _slices(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 
 
+def _add_weights(logits: np.ndarray, templates: list[np.ndarray]) -> np.ndarray:
+    """Add each template's weights to the logits, in place.
+
+    NumPy converts halves one at a time on x86, which takes about as long as all the rest of scoring. Their bits are
+    moved for a whole array at once instead, and the sum is taken at the scale that this gives them.
+    """
+    if templates[0].dtype != np.float16:
+        for weights in templates:
+            logits += weights
+        return logits
+    logits *= _HALF_SCALE
+    for weights in templates:
+        bits = weights.view(np.int16).astype(np.uint32)
+        bits <<= _HALF_SHIFT
+        bits &= _HALF_FIELDS
+        logits += bits.view(np.float32)
+    logits *= 1 / _HALF_SCALE
+    return logits
+
+
 def _has_vectorized_exp() -> bool:
     return platform.machine() in ("x86_64", "AMD64")
 
 
 def exponentials(logits: np.ndarray) -> np.ndarray:
     """e to the power of single-precision logits, to within 0.011%. The logits are overwritten."""
-    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    if logits.min(initial=0) < -_MAX_LOGIT or logits.max(initial=0) > _MAX_LOGIT:
+        logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
     return np.exp(logits, out=logits) if _has_vectorized_exp() else _cubic_exp(logits)
 
 
@@ -215,22 +255,21 @@ def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     matrix.view(_WHOLE_ROW).put(rows, values.view(_WHOLE_ROW))
 
 
-def _sum_by_row(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows among some tokens' features, how often each occurs, and the sum of those tokens' errors."""
+def _sum_repeated(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that recur among some tokens' features, how often each occurs, and the sum of those tokens' errors."""
     ordered = np.sort(features << _MINIBATCH_BITS | np.arange(len(errors), dtype=np.uint32), axis=None)
     rows, tokens = ordered >> _MINIBATCH_BITS, ordered & (_MINIBATCH - 1)
-    is_first = np.ones(len(rows) + 1, bool)
-    is_first[1:-1] = rows[1:] != rows[:-1]
-    bounds = np.flatnonzero(is_first)
-    firsts, repeats = bounds[:-1], bounds[1:] - bounds[:-1]
-    sums, repeated = errors.take(tokens.take(firsts), axis=0), np.flatnonzero(repeats > 1)
+    further = np.flatnonzero(rows[1:] == rows[:-1]) + 1
+    is_second = np.ones(len(further) + 1, bool)
+    is_second[1:-1] = further[1:] - further[:-1] > 1
+    bounds = np.flatnonzero(is_second)
+    firsts = further.take(bounds[:-1]) - 1
     # The further occurrences are added from a running sum, in which complex numbers take two columns per pass.
-    further = errors.take(tokens.compress(~is_first[:-1]), axis=0).view(np.complex64)
-    running = np.cumsum(further, axis=0).view(np.float32).take(np.cumsum(repeats.take(repeated) - 1) - 1, axis=0)
-    completed = sums.take(repeated, axis=0) + running
-    completed[1:] -= running[:-1]
-    _put_rows(sums, repeated, completed)
-    return rows.take(firsts).astype(np.intp), repeats, sums
+    pairs = errors.take(tokens.take(further), axis=0).view(np.complex64)
+    running = np.cumsum(pairs, axis=0).view(np.float32).take(bounds[1:] - 1, axis=0)
+    sums = errors.take(tokens.take(firsts), axis=0) + running
+    sums[1:] -= running[:-1]
+    return rows.take(firsts).astype(np.intp), bounds[1:] - bounds[:-1] + 1, sums
 
 
 def _message(block: int, moves: np.ndarray, occurrences: np.ndarray) -> pa.RecordBatch:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ from logfold.llm.batches import offsets_of
 
 WIDTH = 32
 
+# Most tokens are among the first words and pass only the first nodes. Tasks list those, and search for the others.
+_LISTED = 2**18
+
 
 class Steps(NamedTuple):
     """One level of some tokens' paths: the tokens that reach it, the nodes they come from, and the children taken."""
@@ -46,14 +50,14 @@ class WordTree:
         self._uneven = np.unique(np.concatenate([steps.nodes for steps in self.paths(ends - 1)]))
         children = np.array([*map(self._child_masses, self._uneven), np.ones(WIDTH)])
         with np.errstate(divide="ignore"):
-            self._log_shares = np.log(children / children.sum(axis=1, keepdims=True)).astype(np.float32)
+            self.log_shares = np.log(children / children.sum(axis=1, keepdims=True)).astype(np.float32)
 
     @property
     def depth(self) -> int:
         return len(self._level_starts)
 
     def masses(self, numbers: np.ndarray) -> np.ndarray:
-        return self._run_masses.take(self._runs(numbers))
+        return _look_up(numbers, self._listed_masses, self._search_masses)
 
     def paths(self, numbers: np.ndarray) -> Iterator[Steps]:
         """The steps between the root and each of the words, deepest level first."""
@@ -65,11 +69,25 @@ class WordTree:
             positions[tokens] = start + parents
             yield Steps(tokens, parents * self.depth + level, within - parents * WIDTH)
 
-    def log_shares(self, nodes: np.ndarray) -> np.ndarray:
-        """For each node, the natural logarithm of each child's share of its mass."""
+    def share_rows(self, nodes: np.ndarray) -> np.ndarray:
+        """Each node's row in `log_shares`, which has the natural logarithm of each child's share of its mass."""
+        return _look_up(nodes, self._listed_share_rows, self._search_share_rows)
+
+    @cached_property
+    def _listed_masses(self) -> np.ndarray:
+        return self._search_masses(np.arange(min(self.size, _LISTED)))
+
+    @cached_property
+    def _listed_share_rows(self) -> np.ndarray:
+        return self._search_share_rows(np.arange(min(self.size, _LISTED))).astype(np.int32)
+
+    def _search_masses(self, numbers: np.ndarray) -> np.ndarray:
+        return self._run_masses.take(self._runs(numbers))
+
+    def _search_share_rows(self, nodes: np.ndarray) -> np.ndarray:
         rows = self._uneven.searchsorted(nodes)
         rows[self._uneven.take(rows, mode="clip") != nodes] = len(self._uneven)
-        return self._log_shares.take(rows, axis=0)
+        return rows
 
     def _runs(self, numbers: np.ndarray) -> np.ndarray:
         return self._run_starts.searchsorted(numbers, "right") - 1
@@ -82,7 +100,7 @@ class WordTree:
         """How many of a level's nodes go to words. Each saves its word a step, and lengthens all later words' paths."""
 
         def costs_more_than_it_saves(leaf: int) -> bool:
-            saved = self.masses(start + leaf) * math.log(WIDTH) * (room - leaf - 1)
+            saved = self._search_masses(start + leaf) * math.log(WIDTH) * (room - leaf - 1)
             return self.total - self._mass_before(start + leaf + 1) > saved
 
         return bisect_left(range(room - 1), True, key=costs_more_than_it_saves)
@@ -95,3 +113,10 @@ class WordTree:
             masses += np.diff(self._mass_before(np.minimum(bounds, end)))
             bounds = end + np.clip(bounds - end, 0, self.size) * WIDTH
         return masses
+
+
+def _look_up(keys: np.ndarray, listed: np.ndarray, search: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """What `search` gives for the keys, where `listed` already has its answers for the keys from 0 on."""
+    found, unlisted = listed.take(keys, mode="clip"), np.flatnonzero(keys >= len(listed))
+    found[unlisted] = search(keys.take(unlisted))
+    return found

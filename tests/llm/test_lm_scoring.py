@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logfold.llm import lm_scoring, maxent, queries
+from logfold.llm import lm_scoring, maxent, queries, word_tree
 from logfold.llm.word_tree import WordTree
 from logfold.session import session_settings
 from tests.llm.corpus import documents, fold_of, numbered, stored_rows, with_clashing_columns, words_of
@@ -34,6 +34,13 @@ def chain(rng, lag):
     return " ".join(VOCABULARY[number] for number in numbers)
 
 
+def random_tokens(count, words):
+    """One text of words that are drawn evenly from the first `words`."""
+    numbers = np.random.default_rng(18).integers(words, size=count)
+    context = np.concatenate([np.zeros(maxent.HISTORY), numbers + 1]).astype(np.uint64)
+    return maxent.Tokens(context, np.arange(count) + maxent.HISTORY, numbers)
+
+
 def test_counts_are_exact_and_the_history_helps_on_held_out_documents(spark, corpus):
     docs = stored_rows(corpus)
     counts = Counter(token for doc in docs if fold_of(doc["doc_id"], 7) != 2 for token in tokens_of(doc["text"]))
@@ -189,3 +196,68 @@ def test_training_keeps_only_the_vocabulary_and_the_encoded_texts_on_disk(spark,
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             lm_scoring.train_language_model(numbered(spark, ["a b", "b c"]), rounds=1, table_bits=10)
     assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 2
+
+
+def test_scoring_does_no_arithmetic_on_halves_and_loses_no_precision():
+    class Unconverted(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, out=()):
+            assert np.float16 not in [np.asarray(value).dtype for value in inputs]
+            return getattr(ufunc, method)(*map(np.asarray, (*inputs, *out)), casting="unsafe")
+
+    model, tokens = maxent.MaxEntModel.untrained(WordTree([3, 2000], [900, 2]), 12), random_tokens(5000, 2003)
+    model.weights[:] = np.random.default_rng(19).normal(0, 0.3, model.weights.shape)
+    watched = maxent.MaxEntModel(model.tree, model.weights.view(Unconverted), model.occurrences)
+    np.testing.assert_array_equal(watched.log10_lift(tokens), model.working_copy().log10_lift(tokens))
+
+
+@pytest.mark.parametrize("bias", [0, -0.001, -3.4657, -np.inf])
+def test_every_finite_half_is_added_exactly(bias):
+    halves = np.arange(2**16, dtype=np.uint16).view(np.float16)
+    halves = halves[np.isfinite(halves)]
+    biases, others = np.full(len(halves), bias, np.float32), np.random.default_rng(20).permutation(halves)
+    np.testing.assert_array_equal(maxent._add_weights(biases.copy(), [halves]), biases + halves)
+    np.testing.assert_array_equal(maxent._add_weights(biases.copy(), [halves, others]), biases + halves + others)
+
+
+def test_training_fetches_a_row_that_occurs_once_only_once():
+    fetched = Counter()
+
+    class Watched(np.ndarray):
+        def take(self, rows, axis):
+            fetched.update(rows.ravel().tolist())
+            return np.asarray(self).take(rows, axis)
+
+    model = maxent.MaxEntModel.untrained(WordTree([1024], [1]), table_bits=16).working_copy()
+    maxent.MaxEntModel(model.tree, model.weights.view(Watched), model.occurrences).learn(random_tokens(1000, 1024))
+    assert {fetched[row] for row in np.flatnonzero(model.occurrences == 1)} == {1}
+
+
+@pytest.mark.parametrize(("count", "words"), [(1, 32), (1024, 32), (1024, 1)], ids=["single", "mixed", "one word"])
+def test_a_minibatch_moves_each_row_by_the_sum_of_its_errors(count, words):
+    model = maxent.MaxEntModel.untrained(WordTree([32], [1]), table_bits=12).working_copy()
+    rng, tokens = np.random.default_rng(21), random_tokens(count, words)
+    model.weights[:], model.occurrences[:] = rng.normal(0, 0.3, model.weights.shape), rng.integers(50, size=2**12)
+    ((_, factor),) = model._factors(tokens, count)
+    repeats, gradients = np.bincount(factor.rows.ravel(), minlength=2**12), np.zeros(model.weights.shape)
+    for rows in factor.rows:
+        np.add.at(gradients, rows, factor.errors())
+    occurrences = model.occurrences + repeats
+    steps = np.minimum(0.12 / np.sqrt(16 + occurrences), 0.5 / np.maximum(repeats, 1))
+    weights = model.weights - gradients * steps[:, None]
+
+    model.learn(tokens)
+    np.testing.assert_array_equal(model.occurrences, occurrences)
+    np.testing.assert_allclose(model.weights, weights, atol=1e-4)
+
+
+def test_only_words_and_nodes_beyond_the_listed_ones_are_searched_for(monkeypatch):
+    tree, numbers = WordTree([3, 500, 400_000], [90_000, 700, 2]), np.arange(400_503)
+    masses, searched, search = tree.masses(numbers), [], tree._runs
+    assert np.array_equal(masses, np.repeat([90_000, 700, 2], [3, 500, 400_000]))
+    monkeypatch.setattr(tree, "_runs", lambda numbers: searched.extend(numbers) or search(numbers))
+    assert tree.masses(np.array([0, 400_502, 3, 503])).tolist() == [90_000, 2, 700, 2] and searched == [400_502]
+
+    monkeypatch.setattr(word_tree, "_LISTED", 5)
+    tree = WordTree([3, 500, 4000], [90_000, 700, 2])
+    lifts = maxent.MaxEntModel.untrained(tree, table_bits=4).log10_lift(random_tokens(50_000, tree.size))
+    np.testing.assert_allclose(lifts, 0, atol=3e-4)
