@@ -93,7 +93,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _COUNTING_BYTES):
-            yield pa.record_batch(split_words(block["text"])[0].value_counts().flatten(), names=["word", "count"])
+            words = pa.table({"word": split_words(block["text"])[0]}).group_by("word", use_threads=False)
+            yield from words.aggregate([([], "count_all")]).rename_columns({"count_all": "count"}).to_batches()
             yield pa.record_batch({"word": [END], "count": [len(block)]})
 
     partial = texts.select("text").mapInArrow(count, "word STRING, count BIGINT")

@@ -11,17 +11,17 @@ from __future__ import annotations
 
 import math
 import platform
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import batched, groupby, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logfold.llm.batches import scramble
+from logfold.llm.batches import offsets_of, scramble
 from logfold.llm.word_tree import WIDTH, WordTree
 from logfold.session import materialize, scratch_dir, session_settings
 from logfold.sources.outputs import stage
@@ -38,15 +38,18 @@ _MINIBATCH_BITS = 10
 _MINIBATCH = 2**_MINIBATCH_BITS
 _SCORED_AT_ONCE = 2 * _MINIBATCH
 _HASHED_AT_ONCE = 16 * _MINIBATCH
+_PLANNED_MINIBATCHES = 64
 _LEARNING_RATE = 0.12
 # Occurrences that a row is assumed to have had already, which keeps its first steps small.
 _PRIOR_OCCURRENCES = 16
 _MAX_MOVE = 0.5
 _MAX_LOGIT = 40.0
 _ROWS_PER_MESSAGE = 256
+_MESSAGES_PER_BATCH = 32
 # A row of weights as one element, which NumPy moves with a single copy.
 _WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
 _ONES = np.ones(WIDTH, np.float32)
+_PLACES = np.arange(_MINIBATCH, dtype=np.uint32)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _TEMPLATE_SALTS = scramble(np.arange(1, 1 + len(TEMPLATES), dtype=np.uint64) << np.uint64(32)).astype(np.uint32)
 
@@ -83,6 +86,45 @@ class Tokens(NamedTuple):
     numbers: np.ndarray
 
 
+class _Minibatch(NamedTuple):
+    """Some tokens at one level of the tree: their rows of weights by template, their rows of biases, and outcomes."""
+
+    tokens: np.ndarray
+    rows: np.ndarray
+    shares: np.ndarray
+    outcomes: np.ndarray
+
+
+class _Repeats(NamedTuple):
+    """The `rows` that recur in a minibatch, their `counts`, and the tokens of their `first` and `further` occurrences.
+
+    `further` is ordered by row, and `lasts` has the place of each row's last occurrence in it.
+    """
+
+    rows: np.ndarray
+    counts: np.ndarray
+    first: np.ndarray
+    further: np.ndarray
+    lasts: np.ndarray
+
+    def sums(self, errors: np.ndarray) -> np.ndarray:
+        """The sum of the errors of each row's tokens."""
+        # The further occurrences are added from a running sum, in which complex numbers take two columns per pass.
+        pairs = errors.take(self.further, axis=0).view(np.complex64)
+        running = pairs.cumsum(axis=0).view(np.float32).take(self.lasts, axis=0)
+        sums = errors.take(self.first, axis=0) + running
+        sums[1:] -= running[:-1]
+        return sums
+
+
+class _Plan(NamedTuple):
+    """A minibatch's step sizes by template and token, and the rows that recur in it with their limited ones."""
+
+    steps: np.ndarray
+    repeats: _Repeats
+    repeated_steps: np.ndarray
+
+
 class _Softmax(NamedTuple):
     """One factor for a minibatch: the rows that fed it, each token's odds and their total, and the true outcomes.
 
@@ -90,7 +132,7 @@ class _Softmax(NamedTuple):
     """
 
     rows: np.ndarray
-    weights: list[np.ndarray]
+    weights: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
     outcomes: np.ndarray
@@ -100,7 +142,7 @@ class _Softmax(NamedTuple):
 
     def errors(self) -> np.ndarray:
         """The gradient of each token's loss by its logits."""
-        errors = self.odds * (1 / self.totals)[:, None]
+        errors = _scale_rows(self.odds, 1 / self.totals)
         errors.reshape(-1)[self.outcomes] -= 1
         return errors
 
@@ -131,25 +173,32 @@ class MaxEntModel:
 
     def _feature_rows(self, keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The rows of weights by template and token, for the softmax at each token's node."""
-        salted = (keys ^ scramble(nodes.astype(np.uint64)).astype(np.uint32)) * _GOLDEN_RATIO
-        return salted >> np.uint32(32 - (len(self.weights) - 1).bit_length())
-
-    def _softmax(self, rows: np.ndarray, biases: np.ndarray, outcomes: np.ndarray) -> _Softmax:
-        """The logits are summed in `biases`, which holds a row for each token."""
-        weights = [self.weights.take(feature, axis=0) for feature in rows]
-        odds = exponentials(_add_weights(biases, weights))
-        return _Softmax(rows, weights, odds, odds @ _ONES, np.arange(0, odds.size, WIDTH) + outcomes)
-
-    def _factors(self, tokens: Tokens, batch_size: int) -> Iterator[tuple[np.ndarray, _Softmax]]:
-        """Each minibatch of tokens at a level of the tree, and its softmax from the weights as they are by then."""
+        salted = keys ^ _node_salts(nodes)
+        salted *= _GOLDEN_RATIO
+        salted >>= 32 - (len(self.weights) - 1).bit_length()
+        return salted
+
+    def _softmax(self, batch: _Minibatch) -> _Softmax:
+        weights = self.weights.take(batch.rows, axis=0)
+        odds = exponentials(_add_weights(self.tree.log_shares.take(batch.shares, axis=0), weights))
+        return _Softmax(batch.rows, weights, odds, odds @ _ONES, batch.outcomes)
+
+    def _minibatches(self, tokens: Tokens, size: int) -> Iterator[_Minibatch]:
+        """The tokens' paths in minibatches of at most `size`, a chunk of tokens and a level of the tree at a time."""
         word_hashes = scramble(tokens.context).astype(np.uint32)
+        row_starts = np.arange(_HASHED_AT_ONCE) % size * WIDTH
         for chunk in _slices(len(tokens.places), _HASHED_AT_ONCE):
             keys = _feature_keys(word_hashes, tokens.places[chunk])
             for reaching, nodes, children in self.tree.paths(tokens.numbers[chunk]):
-                rows, shares = self._feature_rows(keys.take(reaching, axis=1), nodes), self.tree.share_rows(nodes)
-                for batch in _slices(len(nodes), batch_size):
-                    biases = self.tree.log_shares.take(shares[batch], axis=0)
-                    yield chunk.start + reaching[batch], self._softmax(rows[:, batch], biases, children[batch])
+                reaching_keys = keys if len(reaching) == keys.shape[1] else keys.take(reaching, axis=1)
+                rows, shares = self._feature_rows(reaching_keys, nodes), self.tree.share_rows(nodes)
+                chosen, outcomes = chunk.start + reaching, row_starts[: len(nodes)] + children
+                for batch in _slices(len(nodes), size):
+                    yield _Minibatch(chosen[batch], rows[:, batch], shares[batch], outcomes[batch])
+
+    def _factors(self, tokens: Tokens, batch_size: int) -> Iterator[tuple[np.ndarray, _Softmax]]:
+        """Each minibatch of tokens at a level of the tree, and its softmax."""
+        return ((batch.tokens, self._softmax(batch)) for batch in self._minibatches(tokens, batch_size))
 
     def log10_lift(self, tokens: Tokens) -> np.ndarray:
         """For each token, log10 of its probability given the history, over its unigram share."""
@@ -164,25 +213,50 @@ class MaxEntModel:
         A row's step shrinks with the square root of its occurrences, and a row that fills a minibatch, as in a
         text of one repeated word, moves by no more than `_MAX_MOVE`.
         """
-        for _, factor in self._factors(tokens, _MINIBATCH):
-            rows, errors = factor.rows.astype(np.intp), factor.errors()
-            repeated, repeats, gradients = _sum_repeated(factor.rows, errors)
-            occurrences = self.occurrences.take(repeated) + repeats
-            moved = self.weights.take(repeated, axis=0) - gradients * _step_sizes(occurrences, repeats)
-            # Most rows occur once. All are moved as if they did, from the copy that the softmax has fetched
-            # from the table, and the repeated ones are then overwritten.
-            self.occurrences[rows] = once_more = self.occurrences.take(rows) + 1
-            for feature, weights, steps in zip(rows, factor.weights, _step_sizes(once_more, 1), strict=True):
-                weights -= errors * steps
-                _put_rows(self.weights, feature, weights)
-            self.occurrences[repeated] = occurrences
-            _put_rows(self.weights, repeated, moved)
-
-
-def _step_sizes(occurrences: np.ndarray, repeats: np.ndarray | int) -> np.ndarray:
-    """The factor for each row's gradient, given its occurrences so far and how many of them are in this minibatch."""
-    rate = _LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + occurrences)
-    return np.minimum(rate, _MAX_MOVE / repeats, dtype=np.float32)[..., None]
+        # Counts are read at random, which is fastest in the narrowest type that these tokens cannot overflow.
+        ceiling = int(self.occurrences.max()) + len(tokens.numbers) * self.tree.depth * len(TEMPLATES)
+        occurrences = self.occurrences.astype(np.min_scalar_type(ceiling))
+        for batches in batched(self._minibatches(tokens, _MINIBATCH), _PLANNED_MINIBATCHES):
+            for batch, plan in zip(batches, _plan_steps([batch.rows for batch in batches], occurrences), strict=True):
+                self._step(self._softmax(batch), plan)
+        self.occurrences[:] = occurrences
+
+    def _step(self, factor: _Softmax, plan: _Plan) -> None:
+        errors, repeats = factor.errors(), plan.repeats
+        moved = self.weights.take(repeats.rows, axis=0) - _scale_rows(repeats.sums(errors), plan.repeated_steps)
+        # Most rows occur once. All are moved as if they did, from the copy that the softmax has fetched
+        # from the table, and the repeated ones are then overwritten.
+        for weights, steps in zip(factor.weights, plan.steps, strict=True):
+            weights -= _scale_rows(errors, steps)
+        _put_rows(self.weights, factor.rows, factor.weights)
+        _put_rows(self.weights, repeats.rows, moved)
+
+
+def _plan_steps(minibatches: list[np.ndarray], occurrences: np.ndarray) -> list[_Plan]:
+    """Add each minibatch's rows to the `occurrences`, in place, and prepare what its step needs besides the weights.
+
+    Every step sweeps the processor's caches, so this is much cheaper for many minibatches in a row than between steps.
+    """
+    plans, one = [], occurrences.dtype.type(1)
+    for features, repeats in zip(minibatches, _find_repeats(minibatches), strict=True):
+        rows = np.concatenate([*features, repeats.rows], dtype=np.intp)
+        np.add.at(occurrences, rows[: features.size], one)
+        steps = _step_sizes(occurrences.take(rows))
+        limited = np.minimum(steps[features.size :], _MAX_MOVE / repeats.counts, dtype=np.float32)
+        plans.append(_Plan(steps[: features.size].reshape(features.shape), repeats, limited))
+    return plans
+
+
+def _step_sizes(occurrences: np.ndarray) -> np.ndarray:
+    """The factor for each row's gradient, given its occurrences so far."""
+    return (_LEARNING_RATE / np.sqrt(_PRIOR_OCCURRENCES + occurrences.astype(float))).astype(np.float32)
+
+
+def _scale_rows(matrix: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor. For rows this short, writing the factors out is faster than broadcasting them."""
+    scaled = factors.repeat(WIDTH).reshape(matrix.shape)
+    scaled *= matrix
+    return scaled
 
 
 def _feature_keys(word_hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -197,11 +271,19 @@ def _feature_keys(word_hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _node_salts(nodes: np.ndarray) -> np.ndarray:
+    """The nodes' hashes. Near the root there are far fewer nodes than tokens, and each is hashed only once."""
+    count = nodes.max(initial=0) + 1
+    if count < len(nodes):
+        return scramble(np.arange(count, dtype=np.uint64)).astype(np.uint32).take(nodes)
+    return scramble(nodes.astype(np.uint64)).astype(np.uint32)
+
+
 def _slices(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 
 
-def _add_weights(logits: np.ndarray, templates: list[np.ndarray]) -> np.ndarray:
+def _add_weights(logits: np.ndarray, templates: Sequence[np.ndarray]) -> np.ndarray:
     """Add each template's weights to the logits, in place.
 
     NumPy converts halves one at a time on x86, which takes about as long as all the rest of scoring. Their bits are
@@ -212,8 +294,9 @@ def _add_weights(logits: np.ndarray, templates: list[np.ndarray]) -> np.ndarray:
             logits += weights
         return logits
     logits *= _HALF_SCALE
+    bits = np.empty(logits.shape, np.uint32)
     for weights in templates:
-        bits = weights.view(np.int16).astype(np.uint32)
+        bits[:] = weights.view(np.int16)
         bits <<= _HALF_SHIFT
         bits &= _HALF_FIELDS
         logits += bits.view(np.float32)
@@ -255,28 +338,31 @@ def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     matrix.view(_WHOLE_ROW).put(rows, values.view(_WHOLE_ROW))
 
 
-def _sum_repeated(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that recur among some tokens' features, how often each occurs, and the sum of those tokens' errors."""
-    ordered = np.sort(features << _MINIBATCH_BITS | np.arange(len(errors), dtype=np.uint32), axis=None)
-    rows, tokens = ordered >> _MINIBATCH_BITS, ordered & (_MINIBATCH - 1)
-    further = np.flatnonzero(rows[1:] == rows[:-1]) + 1
-    is_second = np.ones(len(further) + 1, bool)
-    is_second[1:-1] = further[1:] - further[:-1] > 1
-    bounds = np.flatnonzero(is_second)
-    firsts = further.take(bounds[:-1]) - 1
-    # The further occurrences are added from a running sum, in which complex numbers take two columns per pass.
-    pairs = errors.take(tokens.take(further), axis=0).view(np.complex64)
-    running = np.cumsum(pairs, axis=0).view(np.float32).take(bounds[1:] - 1, axis=0)
-    sums = errors.take(tokens.take(firsts), axis=0) + running
-    sums[1:] -= running[:-1]
-    return rows.take(firsts).astype(np.intp), bounds[1:] - bounds[:-1] + 1, sums
-
-
-def _message(block: int, moves: np.ndarray, occurrences: np.ndarray) -> pa.RecordBatch:
+def _find_repeats(minibatches: list[np.ndarray]) -> Iterator[_Repeats]:
+    """The recurring rows of each minibatch, given its rows by template and token. All are searched in one pass."""
+    ordered = [np.sort(rows << _MINIBATCH_BITS | _PLACES[: rows.shape[1]], axis=None) for rows in minibatches]
+    starts, keys = offsets_of([len(part) for part in ordered]), np.concatenate(ordered)
+    same_row = (keys[1:] ^ keys[:-1]) < _MINIBATCH
+    same_row[starts[1:-1] - 1] = False
+    further = np.flatnonzero(same_row) + 1
+    bounds = np.flatnonzero(np.diff(further, prepend=-1, append=len(keys) + 1) > 1)
+    firsts, counts = further.take(bounds[:-1]) - 1, np.diff(bounds) + 1
+    first_keys, further_keys = keys.take(firsts).astype(np.intp), keys.take(further).astype(np.intp)
+    rows = first_keys >> _MINIBATCH_BITS
+    first_tokens, further_tokens = first_keys & (_MINIBATCH - 1), further_keys & (_MINIBATCH - 1)
+    for low, high in pairwise(firsts.searchsorted(starts).tolist()):
+        others, lasts = further_tokens[bounds[low] : bounds[high]], bounds[low + 1 : high + 1] - (bounds[low] + 1)
+        yield _Repeats(rows[low:high], counts[low:high], first_tokens[low:high], others, lasts)
+
+
+def _message(block: int, moves: np.ndarray, occurrences: np.ndarray) -> dict:
     """A block of rows: how far training moved them, in half precision, and on how many occurrences."""
-    return pa.record_batch(
-        {"block": [block], "moves": [moves.astype(np.float16).tobytes()], "occurrences": [occurrences.tobytes()]}
-    )
+    return {"block": block, "moves": moves.astype(np.float16).tobytes(), "occurrences": occurrences.tobytes()}
+
+
+def _bundled(messages: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """The messages, many to a batch, since handing a batch to Spark costs more than writing a message."""
+    return (pa.RecordBatch.from_pylist(list(bundle)) for bundle in batched(messages, _MESSAGES_PER_BATCH))
 
 
 def _opened(message: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -287,14 +373,25 @@ def _block_rows(block: int) -> slice:
     return slice(block * _ROWS_PER_MESSAGE, (block + 1) * _ROWS_PER_MESSAGE)
 
 
+def _moves(start: MaxEntModel, trained: MaxEntModel) -> Iterator[dict]:
+    """A message for every block in which training has met a row."""
+    for block, rows in enumerate(_slices(len(start.weights), _ROWS_PER_MESSAGE)):
+        seen = trained.occurrences[rows] - start.occurrences[rows]
+        if seen.any():
+            yield _message(block, trained.weights[rows] - start.weights[rows], seen)
+
+
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Average the moves of each block's consecutive messages, one at a time, weighted by their occurrences."""
-    messages = (row.as_py() for batch in batches for row in batch.to_struct_array())
-    for block, group in groupby(messages, lambda message: message["block"]):
+
+    def mean(block: int, group: Iterator[dict]) -> dict:
         weighted, total = 0.0, 0.0
         for moves, occurrences in map(_opened, group):
             weighted, total = weighted + moves * occurrences[:, None], total + occurrences
-        yield _message(block, weighted / np.maximum(total, 1)[:, None], total)
+        return _message(block, weighted / np.maximum(total, 1)[:, None], total)
+
+    messages = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    return _bundled(starmap(mean, groupby(messages, lambda message: message["block"])))
 
 
 def store_step(rows: DataFrame) -> DataFrame:
@@ -334,10 +431,7 @@ def train_round(
         local = start.working_copy()
         for tokens in read(batches):
             local.learn(tokens)
-        for block, rows in enumerate(_slices(len(local.weights), _ROWS_PER_MESSAGE)):
-            seen = local.occurrences[rows] - start.occurrences[rows]
-            if seen.any():
-                yield _message(block, local.weights[rows] - start.weights[rows], seen)
+        yield from _bundled(_moves(start, local))
 
     by_block = texts.mapInArrow(descend, schema).repartition("block").sortWithinPartitions("block")
     averaged = by_block.mapInArrow(_average, schema)

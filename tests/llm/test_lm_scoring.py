@@ -261,3 +261,49 @@ def test_only_words_and_nodes_beyond_the_listed_ones_are_searched_for(monkeypatc
     tree = WordTree([3, 500, 4000], [90_000, 700, 2])
     lifts = maxent.MaxEntModel.untrained(tree, table_bits=4).log10_lift(random_tokens(50_000, tree.size))
     np.testing.assert_allclose(lifts, 0, atol=3e-4)
+
+
+def test_a_step_reads_and_writes_the_rows_of_all_templates_together():
+    visits = Counter()
+
+    class Watched(np.ndarray):
+        def take(self, rows, axis):
+            visits["read"] += 1
+            return np.asarray(self).take(rows, axis)
+
+        def put(self, rows, values):
+            visits["written"] += 1
+            np.asarray(self).put(rows, values)
+
+    model = maxent.MaxEntModel.untrained(WordTree([32], [1]), table_bits=12).working_copy()
+    maxent.MaxEntModel(model.tree, model.weights.view(Watched), model.occurrences).learn(random_tokens(1000, 32))
+    assert visits == {"read": 2, "written": 2}
+
+
+@pytest.mark.parametrize(("table_bits", "seen"), [(1, 0), (12, 0), (12, 2**16 - 1), (12, 2**32 - 1)])
+def test_steps_that_are_planned_together_equal_steps_taken_one_by_one(table_bits, seen):
+    start = maxent.MaxEntModel.untrained(WordTree([3, 2000], [900, 2]), table_bits)
+    start.occurrences[:] = seen
+    model, plain, tokens = start.working_copy(), start.working_copy(), random_tokens(30_000, 2003)
+    for _, factor in plain._factors(tokens, 1024):
+        repeats, gradients = np.bincount(factor.rows.ravel(), minlength=2**table_bits), np.zeros(plain.weights.shape)
+        np.add.at(gradients, factor.rows, factor.errors())
+        plain.occurrences[:] += repeats
+        steps = np.minimum(0.12 / np.sqrt(16 + plain.occurrences), 0.5 / np.maximum(repeats, 1))
+        plain.weights[:] -= gradients * steps[:, None]
+
+    model.learn(tokens)
+    np.testing.assert_array_equal(model.occurrences, plain.occurrences)
+    np.testing.assert_allclose(model.weights, plain.weights, atol=1e-4 * abs(plain.weights).max())
+
+
+def test_blocks_of_weights_are_averaged_and_handed_over_many_to_a_batch():
+    messages = [
+        {"block": block, "moves": np.full(32, move, np.float16).tobytes(), "occurrences": np.float64(seen).tobytes()}
+        for block in range(100)
+        for move, seen in [(block, 3), (block + 4, 1)]
+    ]
+    batches = list(maxent._average(pa.Table.from_pylist(messages).to_batches(7)))
+    averaged = {message["block"]: maxent._opened(message) for batch in batches for message in batch.to_pylist()}
+    assert len(batches) <= 4 and list(averaged) == list(range(100))
+    assert all((moves == block + 1).all() and seen == 4 for block, (moves, seen) in averaged.items())
