@@ -2,25 +2,26 @@
 
 A text's language family is chosen first, and then a language within it. Each choice is a vote among
 one-versus-one machines over hashed character n-grams, so the machine for two close relatives spends all
-its weights on what separates just those two. The machines are fitted to a bounded sample; features are
-extracted and whole texts classified in tasks, without a shuffle.
+its weights on what separates just those two. The machines are fitted side by side in tasks, to a
+bounded sample, and only their weights are collected. Whole texts are classified in tasks, without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfold.llm.batches import text_blocks
 from logfold.llm.shipping import broadcast
 from logfold.llm.spread import draw
+from logfold.session import materialize
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 4000
@@ -58,6 +59,10 @@ _TOLERANCE = 0.05
 _CONFIDENCE_SLOPE = 3.0
 _MAX_MACHINES = 1024
 
+# A side is the languages that stand together. In a contest, an empty second side stands for noise.
+Side = tuple[str, ...]
+Contest = tuple[Side, Side]
+
 
 class Features(NamedTuple):
     """A sparse vector of unit length."""
@@ -114,6 +119,11 @@ def _fit_machine(positive: Sequence[Features], negative: Sequence[Features]) ->
     return weights
 
 
+def _contests(sides: Mapping[str, Side]) -> list[Contest]:
+    """Every pair of sides, in the order of their labels."""
+    return list(combinations((sides[label] for label in sorted(sides)), 2))
+
+
 @dataclass(frozen=True)
 class Tournament:
     """A choice among labels by one machine per pair of them: row i of `pairs` has column i of `weights`."""
@@ -123,12 +133,13 @@ class Tournament:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Mapping[str, Sequence[Features]]) -> Tournament:
-        labels = sorted(examples)
+    def among(cls, sides: Mapping[str, Side], machines: Mapping[Contest, np.ndarray]) -> Tournament:
+        """The tournament of labels that each stand for some languages, from the machines fitted to those."""
+        labels = sorted(sides)
         pairs = np.array(list(combinations(range(len(labels)), 2)), int).reshape(-1, 2)
         weights = np.zeros((2**_FEATURE_BITS, len(pairs)), np.float32)
-        for machine, (first, second) in enumerate(pairs):
-            weights[:, machine] = _fit_machine(examples[labels[first]], examples[labels[second]])
+        for machine, contest in enumerate(_contests(sides)):
+            weights[:, machine] = machines[contest]
         return cls(labels, pairs, weights)
 
     def winner(self, features: Features) -> tuple[str, float]:
@@ -142,11 +153,11 @@ class Tournament:
         return self.labels[best], float(1 / (1 + np.exp(-_CONFIDENCE_SLOPE * closest[best])))
 
 
-def _familiarities(examples: Sequence[Features]) -> np.ndarray:
+def _familiarities(examples: Iterable[Features], count: int) -> np.ndarray:
     """How strongly each n-gram speaks for the examples' languages against noise, scaled so that they average 1."""
     shares = np.zeros(2**_FEATURE_BITS)
     for indices, values in examples:
-        shares[indices] += values**2 / len(examples)
+        shares[indices] += values**2 / count
     evidence = np.log((1 + shares * len(shares)) / 2)
     return (evidence / (shares @ evidence or 1)).astype(np.float32)
 
@@ -170,28 +181,51 @@ class LanguageIdentifier:
         return {"lang": language, "family": family, "score": family_confidence * confidence, "familiarity": familiarity}
 
 
-def _training_examples(labelled: DataFrame, max_rows: int) -> dict[str, list[Features]]:
-    """The features of a sample of distinct texts, an equal part of `max_rows` per language, in a repeatable order."""
+def _training_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """A stored sample of distinct (lang, text) rows, an equal part of `max_rows` per language."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     if not counts:
-        return {}
+        return usable.select("lang", "text").limit(0)
     shares = F.create_map(*(F.lit(value) for lang, rows in counts for value in (lang, max_rows / len(counts) / rows)))
-    feature_type = pa.struct({"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
+    return materialize(usable.where(draw("text") < shares[F.col("lang")]).select("lang", "text").distinct())
 
-    @F.arrow_udf("indices ARRAY<INT>, values ARRAY<FLOAT>")
-    def extract(texts: pa.Array) -> pa.Array:
-        return pa.array([text_features(text.as_py()) for text in texts], feature_type)
 
-    chosen = usable.where(draw("text") < shares[F.col("lang")]).select("lang", "text").distinct()
-    sample = chosen.select("lang", F.xxhash64("text").alias("order"), extract("text").alias("features")).toArrow()
-    examples = {}
-    for row in pc.sort_indices(sample, [("order", "ascending")]).to_pylist():
-        parts = (part.values.to_numpy() for part in sample["features"][row].values())
-        examples.setdefault(sample["lang"][row].as_py(), []).append(Features(*parts))
-    return examples
+def _fit_contests(sample: DataFrame, sizes: Mapping[str, int], contests: list[Contest]) -> dict[Contest, np.ndarray]:
+    """The weights of each contest's machine or, against noise, its familiarities.
+
+    Each contest has a task of its own, which gets the texts of its languages in a repeatable order. It extracts
+    their features itself, since those are several times as large as the texts.
+    """
+    entrants = [
+        {"lang": language, "contest": number, "side": side, "place": place}
+        for number, contest in enumerate(contests)
+        for side, languages in enumerate(contest)
+        for place, language in enumerate(languages)
+    ]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for block in text_blocks(batches) for row in block.to_pylist())
+        for number, entered in groupby(rows, lambda row: row["contest"]):
+            (first, second), examples = contests[number], (text_features(row["text"]) for row in entered)
+            count = sum(sizes[language] for language in first)
+            if second:
+                examples = list(examples)
+                weights = _fit_machine(examples[:count], examples[count:])
+            else:
+                weights = _familiarities(examples, count)
+            yield pa.record_batch([[number], [weights.tobytes()]], names=["contest", "weights"])
+
+    fitted = (
+        sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(entrants))), "lang")
+        .repartitionById(len(contests), F.col("contest").cast("int"))
+        .sortWithinPartitions("contest", "side", "place", F.xxhash64("text"))
+        .select("contest", "text")
+        .mapInArrow(fit, "contest BIGINT, weights BINARY")
+    )
+    return {contests[number]: np.frombuffer(weights, np.float32) for number, weights in fitted.collect()}
 
 
 def train_identifier(
@@ -203,17 +237,25 @@ def train_identifier(
     the sample. Languages that `families` does not name form one more family. Without any usable row every text
     is undetermined.
     """
+    sample = _training_sample(labelled, max_training_rows)
+    sizes = dict(sample.groupBy("lang").count().collect())
+    if not sizes:
+        return LanguageIdentifier(Tournament.among({}, {}), {}, _familiarities([], 0))
     by_family = {}
-    for language, examples in sorted(_training_examples(labelled, max_training_rows).items()):
-        by_family.setdefault(families.get(language, OTHER_FAMILY), {})[language] = examples
-    machines = sum(len(group) * (len(group) - 1) // 2 for group in (by_family, *by_family.values()))
-    if machines > _MAX_MACHINES:
-        raise ValueError(f"{machines} machines are too many to broadcast; divide the languages into more families.")
-    pooled = {family: [one for part in members.values() for one in part] for family, members in by_family.items()}
+    for language in sorted(sizes):
+        by_family.setdefault(families.get(language, OTHER_FAMILY), {})[language] = (language,)
+    pooled = {family: tuple(members) for family, members in by_family.items()}
+    contests = [contest for sides in (pooled, *by_family.values()) for contest in _contests(sides)]
+    if len(contests) > _MAX_MACHINES:
+        raise ValueError(
+            f"{len(contests)} machines are too many to broadcast; divide the languages into more families."
+        )
+    against_noise = (tuple(language for side in pooled.values() for language in side), ())
+    fitted = _fit_contests(sample, sizes, [*contests, against_noise])
     return LanguageIdentifier(
-        Tournament.fit(pooled),
-        {family: Tournament.fit(members) for family, members in by_family.items()},
-        _familiarities([one for examples in pooled.values() for one in examples]),
+        Tournament.among(pooled, fitted),
+        {family: Tournament.among(members, fitted) for family, members in by_family.items()},
+        fitted[against_noise],
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -85,3 +86,29 @@ def test_copies_neither_crowd_out_a_language_nor_swell_the_sample(spark):
     plain, copied = (language.train_identifier(rows, max_training_rows=40) for rows in (docs, flooded))
     assert {label for choice in copied.languages.values() for label in choice.labels} == {"en", "de", "fr", "es"}
     assert np.array_equal(copied.families.weights, plain.families.weights)
+
+
+def test_training_collects_only_the_weights(spark, task_total):
+    # Random letters, made up for the test: they have many different n-grams, about 15 MB of features in all.
+    rng = random.Random(9)
+    texts = ("".join(rng.choices(string.ascii_lowercase, k=2000)) for _ in range(400))
+    docs = documents(spark, [(doc_id, text, ("en", "de")[doc_id % 2]) for doc_id, text in enumerate(texts)])
+    assert task_total("resultSize", lambda: language.train_identifier(docs)) < 2 * 1024**2
+
+
+def test_every_machine_is_fitted_to_all_sampled_texts_of_its_two_sides(spark):
+    docs = documents(spark, odd_documents()[:120])
+    identifier = language.train_identifier(docs, families={"de": "west", "fr": "west", "es": "east"})
+    ordered = docs.select("lang", "text").distinct().orderBy("lang", F.xxhash64("text")).collect()
+
+    def examples(side):
+        return [language.text_features(text) for lang, text in ordered if lang in side.split()]
+
+    def machines(*contests):
+        return np.column_stack([language._fit_machine(*map(examples, sides)) for sides in contests])
+
+    assert identifier.families.labels == ["east", "other", "west"]
+    assert np.array_equal(identifier.families.weights, machines(("es", "en"), ("es", "de fr"), ("en", "de fr")))
+    assert np.array_equal(identifier.languages["west"].weights, machines(("de", "fr")))
+    everyone = examples("de fr") + examples("en es")
+    assert np.array_equal(identifier.familiarities, language._familiarities(everyone, len(everyone)))
